@@ -9,16 +9,19 @@ from tidehouse.operators.routing import dimension_changes, with_rule_in_force
 from tidehouse.operators.rules import rejected_rules, table_definitions, versions_of
 from tidehouse.session import concurrently
 from tidehouse.storage.dimension_store import DimensionStore
+from tidehouse.storage.journal import Batch
 from tidehouse.storage.scratch import materialize
 from tidehouse.storage.tables import VersionedTable
 
 
-def provision_tables(history: DataFrame, store: DimensionStore, rejects: VersionedTable) -> None:
+def provision_tables(
+    history: DataFrame, store: DimensionStore, rejects: VersionedTable, batch: Batch | None = None
+) -> None:
     """Create the tables that the rules ask for, and list in `rejects` the rules that are no use."""
     definitions, _ = concurrently(
         store.spark,
         table_definitions(history).collect,
-        lambda: rejects.replace(rejected_rules(history)),
+        lambda: rejects.replace(rejected_rules(history), batch),
     )
     for table in definitions:
         store.create(table.sink_table, table.listed, table.key_column)

@@ -1,81 +1,80 @@
-"""The two matching rules that have to walk a transaction's events in order.
+"""The two matching rules that have to walk a transaction in order.
 
-They run inside tasks, on bursts that Spark has already cut, reduced and sorted, and hold only
-the events that are still waiting. Each yields outcomes as (status, event, counterpart or None).
+They run inside tasks, on bursts that Spark has already cut, sorted and reduced to a few rows per
+second, and they hold only what is still waiting. A row waits from `since` to `until`.
 """
 
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from heapq import heappop, heappush
 from itertools import chain, groupby, islice
-from typing import NamedTuple
+from operator import itemgetter
 
 import pyarrow as pa
 
-_OUTCOMES_PER_BATCH = 10_000
+Matcher = Callable[[Iterable[dict]], Iterator[dict]]
 
+_ROWS_PER_BATCH = 10_000
 
-class Event(NamedTuple):
-    tx_id: str
-    burst_start: int
-    burst_end: int
-    ts: int
-    side: str
-    seq: int
-    user_id: int | None
-    channel: str | None
 
+def one_at_a_time(events: Iterable[dict]) -> Iterator[dict]:
+    """Yield each `event` that had to wait, with its `status` and, if matched, its `counterpart`.
 
-Outcome = tuple[str, Event, Event | None]
-Matcher = Callable[[Iterable[Event]], Iterator[Outcome]]
-
-
-def match_until_deadline(events: Iterable[Event], waits: dict[str, int]) -> Iterator[Outcome]:
-    """One event waits at a time; a newer one of its side supersedes it.
-
-    Deadlines are never cancelled, so an old one can expire a newer event.
+    A newer event of the same side supersedes the waiting one. Deadlines are never cancelled, so an
+    old one can expire a newer event.
     """
     waiting, deadlines = None, []
     for event in events:
-        while deadlines and deadlines[0] < event.ts:
+        while deadlines and deadlines[0] < event["since"]:
             heappop(deadlines)
             if waiting:
-                yield f"unmatched_{waiting.side}", waiting, None
+                yield {"status": f"unmatched_{waiting['side']}", "event": waiting}
                 waiting = None
-        if waiting and waiting.side != event.side:
-            yield "matched", waiting, event
+        if waiting and waiting["side"] != event["side"]:
+            yield {"status": "matched", "event": waiting, "counterpart": event}
             waiting = None
             continue
         if waiting:
-            yield "superseded", waiting, None
+            yield {"status": "superseded", "event": waiting}
         waiting = event
-        heappush(deadlines, event.ts + waits[event.side])
+        heappush(deadlines, event["until"])
     if waiting:
-        yield f"unmatched_{waiting.side}", waiting, None
+        yield {"status": f"unmatched_{waiting['side']}", "event": waiting}
 
 
-def match_oldest_first(events: Iterable[Event], allowance_s: int) -> Iterator[Outcome]:
-    """Events queue up for `allowance_s`, and a counterpart takes the one that has waited longest."""
-    queue = deque()
-    for event in events:
-        while queue and queue[0].ts + allowance_s < event.ts:
-            yield f"open_{queue[0].side}", queue.popleft(), None
-        if queue and queue[0].side != event.side:
-            yield "recovered", queue.popleft(), event
+def oldest_first(runs: Iterable[dict]) -> Iterator[dict]:
+    """Queue up runs of `count` like events; a counterpart takes the one that has waited longest.
+
+    Yields each run with the number of its events that are `paired`, which are its first ones.
+    Pairs are numbered as they form, and those of a run count up from its `first_pair`.
+    """
+    queue, pairs = deque(), 0
+    for run in runs:
+        run |= {"paired": 0, "first_pair": pairs}
+        while queue and queue[0]["until"] < run["since"]:
+            yield queue.popleft()
+        while queue and queue[0]["side"] != run["side"] and run["paired"] < run["count"]:
+            oldest = queue[0]
+            oldest["first_pair"] = pairs - oldest["paired"]
+            formed = min(run["count"] - run["paired"], oldest["count"] - oldest["paired"])
+            run["paired"] += formed
+            oldest["paired"] += formed
+            pairs += formed
+            if oldest["paired"] == oldest["count"]:
+                yield queue.popleft()
+        if run["paired"] < run["count"]:
+            queue.append(run)
         else:
-            queue.append(event)
-    for event in queue:
-        yield f"open_{event.side}", event, None
+            yield run
+    yield from queue
 
 
 def match_partition(
     batches: Iterable[pa.RecordBatch], matcher: Matcher, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """Stream a sorted partition through `matcher`, burst by burst."""
-    events = chain.from_iterable(
-        map(Event, *(batch[name].to_pylist() for name in Event._fields)) for batch in batches
-    )
-    bursts = groupby(events, key=lambda event: (event.tx_id, event.burst_start))
-    outcomes = chain.from_iterable(matcher(burst) for _, burst in bursts)
-    while chunk := list(islice(outcomes, _OUTCOMES_PER_BATCH)):
-        yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(schema)))
+    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+    bursts = groupby(rows, key=itemgetter("tx_id", "burst_start"))
+    results = chain.from_iterable(matcher(burst) for _, burst in bursts)
+    while chunk := list(islice(results, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, schema)

@@ -33,6 +33,10 @@ class Bounds(NamedTuple):
     before: int = 3
     after: int = 5
 
+    def wait(self) -> Column:
+        """How long an event waits, by its `side`."""
+        return F.when(is_pay(), self.after).otherwise(self.before)
+
 
 DEFAULT_BOUNDS = Bounds()
 
@@ -119,6 +123,12 @@ def time_reached(lines: DataFrame, earlier: Mapping[str, int]) -> dict[str, int]
     return {**earlier, **{feed: max(time, earlier.get(feed, time)) for feed, time in greatest}}
 
 
+def can_still_pair(deadline: Column, reached: Mapping[str, int]) -> Column:
+    """Whether the time that the other side's feed has `reached` is yet to pass `deadline`."""
+    other = F.when(is_pay(), reached.get(RECEIPT_FEED, 0)).otherwise(reached.get(ORDER_FEED, 0))
+    return other <= deadline
+
+
 def interval_pairs(
     payments: DataFrame,
     receipts: DataFrame,

@@ -1,140 +1,28 @@
-"""Matching payments and receipts one to one, and explaining what is left over.
+"""Reconciling payments with receipts one to one, and explaining what is left over."""
 
-An outcome has a `status`, a `tx_id` and the columns of one or both sides. It also has the times
-`burst_start` and `burst_end`: only events near that stretch can change it.
-"""
-
-from functools import partial
-
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tidehouse.functions.times import slot_start
-from tidehouse.operators import matchers
-from tidehouse.operators.joins import split_join, stack
+from tidehouse.operators.joins import split_join
+from tidehouse.operators.pairing import BURST, oldest_first, one_at_a_time, pair_up
 from tidehouse.operators.payments import (
     DEFAULT_BOUNDS,
+    DISORDER_S,
     PAY,
     RECEIPT,
     Bounds,
     is_pay,
-    pair_columns,
-)
-from tidehouse.operators.sequences import (
-    sum_before,
-    with_chain_start,
-    with_nearest_marks,
-    with_running,
+    payment_events,
 )
+from tidehouse.operators.sequences import with_nearest_marks
 from tidehouse.storage.scratch import materialize
 
-# The matchers travel with their tasks, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(matchers)
-
 SECOND_PASS_ALLOWANCE_S = 3_600
-UNMATCHED = ("unmatched_pay", "unmatched_receipt")
-BURST = ("burst_start", "burst_end")
-
-_BURST_SLOT_S = 600
-_EVENT = (
-    "struct<tx_id string, burst_start bigint, burst_end bigint, ts bigint, side string, "
-    "seq bigint, user_id bigint, channel string>"
-)
-
-
-def _details() -> Column:
-    return F.struct("seq", "ts", "user_id", "channel")
-
-
-def _sides() -> list[Column]:
-    """An event as the structs `pay` and `receipt`, one of them null."""
-    return [F.when(F.col("side") == side, _details()).alias(side) for side in (PAY, RECEIPT)]
-
-
-def _match_bursts(events: DataFrame, quiet_s: int, matcher: matchers.Matcher) -> DataFrame:
-    """Run `matcher` over each transaction's events, in order and in parallel pieces.
-
-    Nothing is remembered across a silence of more than `quiet_s`, so a transaction is cut wherever
-    such a silence spans the border of two time slots. The resulting bursts are independent.
-    """
-    slotted = materialize(events.withColumn("slot", slot_start(F.col("ts"), _BURST_SLOT_S)))
-    slots = slotted.groupBy("tx_id", "slot").agg(
-        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts")
-    )
-    bursts = with_chain_start(slots, "tx_id", quiet_s).select(
-        "tx_id",
-        "slot",
-        F.col("chain_start").alias("burst_start"),
-        F.max("end_ts").over(Window.partitionBy("tx_id", "chain_start")).alias("burst_end"),
-    )
-    schema = StructType.fromDDL(f"status string, event {_EVENT}, counterpart {_EVENT}")
-    walk = partial(matchers.match_partition, matcher=matcher, schema=to_arrow_schema(schema))
-    sides = {
-        side: F.when(F.col("event.side") == side, F.col("event")).otherwise(F.col("counterpart"))
-        for side in (PAY, RECEIPT)
-    }
-    return (
-        slotted.join(bursts, ["tx_id", "slot"])
-        .repartition("tx_id", "burst_start")
-        .sortWithinPartitions("tx_id", "ts", "side", "seq")
-        .mapInArrow(walk, schema)
-        .withColumns(sides)
-        .select("status", "event.tx_id", *pair_columns(), "event.burst_start", "event.burst_end")
-    )
-
-
-def _settle_plain(transactions: DataFrame, bounds: Bounds) -> DataFrame:
-    """The outcomes of transactions with at most one event per side, which the gap alone decides."""
-    pay, receipt, absent = F.col(PAY), F.col(RECEIPT), F.lit(None)
-
-    def outcome(status: str, own_pay: Column, own_receipt: Column) -> Column:
-        return F.struct(F.lit(status).alias("status"), own_pay.alias(PAY), own_receipt.alias(RECEIPT))
-
-    outcomes = F.when(
-        (receipt["ts"] - pay["ts"]).between(-bounds.before, bounds.after),
-        F.array(outcome("matched", pay, receipt)),
-    ).otherwise(
-        F.array(outcome("unmatched_pay", pay, absent), outcome("unmatched_receipt", absent, receipt))
-    )
-    close = F.abs(receipt["ts"] - pay["ts"]) <= max(bounds)
-    times = F.when(close, F.array(pay["ts"], receipt["ts"]))
-    return (
-        transactions.select("tx_id", times.alias("times"), outcomes.alias("outcomes"))
-        .select("tx_id", "times", F.inline("outcomes"))
-        .filter(pay.isNotNull() | receipt.isNotNull())
-        .select(
-            "status",
-            "tx_id",
-            *pair_columns(),
-            F.least(pay["ts"], receipt["ts"], F.array_min("times")).alias("burst_start"),
-            F.greatest(pay["ts"], receipt["ts"], F.array_max("times")).alias("burst_end"),
-        )
-    )
-
-
-def _settle_contested(events: DataFrame, bounds: Bounds) -> DataFrame:
-    """The outcomes of transactions with several events on a side.
-
-    Of one side's events in one second, only the first can find a counterpart and only the last is
-    left waiting. Those in between are superseded whatever else arrives, so they have no burst.
-    The matcher therefore sees at most four events per transaction and second.
-    """
-    ends = (
-        events.groupBy("tx_id", "ts", "side")
-        .agg(F.array_distinct(F.array(F.min(_details()), F.max(_details()))).alias("ends"))
-        .select("tx_id", "side", F.inline("ends"))
-    )
-    waits = {PAY: bounds.after, RECEIPT: bounds.before}
-    walked = _match_bursts(ends, max(bounds), partial(matchers.match_until_deadline, waits=waits))
-    in_between = (
-        events.join(ends, ["side", "seq"], "left_anti")
-        .select("tx_id", *_sides())
-        .select(F.lit("superseded").alias("status"), "tx_id", *pair_columns())
-    )
-    return stack(walked, in_between)
+SECOND_PASS_STATUS = {
+    "matched": "recovered",
+    "unmatched_pay": "open_pay",
+    "unmatched_receipt": "open_receipt",
+}
 
 
 def reconcile(events: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
@@ -146,19 +34,21 @@ def reconcile(events: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """
     if min(bounds) < 0:
         raise ValueError(f"waits can't be negative: {bounds}")
-    transactions = (
-        events.select("tx_id", *_sides())
-        .groupBy("tx_id")
-        .agg(
-            F.max(PAY).alias(PAY),
-            F.max(RECEIPT).alias(RECEIPT),
-            (F.greatest(F.count(PAY), F.count(RECEIPT)) > 1).alias("contested"),
-        )
-    )
-    repeated = transactions.filter("contested").select("tx_id")
-    contested = materialize(split_join(events, repeated, ["tx_id"], "left_semi"))
-    plain = transactions.filter(~F.col("contested"))
-    return stack(_settle_plain(plain, bounds), _settle_contested(contested, bounds))
+    time = F.col("ts")
+    return pair_up(events.withColumns({"since": time, "until": time + bounds.wait()}), one_at_a_time)
+
+
+def waits_from_arrival(
+    timed_lines: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, disorder_s: int = DISORDER_S
+) -> DataFrame:
+    """The events among lines that have watermarks, set up for pairing on arrival.
+
+    An event's deadline counts from the time that its feed had reached when it came. It takes any
+    counterpart whose deadline that feed's watermark hadn't passed, however far apart their times.
+    """
+    reached = F.greatest("ts", F.col("watermark_ts") + disorder_s)
+    since = F.coalesce("watermark_ts", F.col("ts") - disorder_s)
+    return payment_events(timed_lines, since.alias("since"), (reached + bounds.wait()).alias("until"))
 
 
 def events_of(outcomes: DataFrame) -> DataFrame:
@@ -182,29 +72,14 @@ def events_of(outcomes: DataFrame) -> DataFrame:
 
 def leftovers(outcomes: DataFrame) -> DataFrame:
     """The events that timed out unmatched."""
-    return events_of(outcomes.filter(F.col("status").isin(*UNMATCHED)))
+    return events_of(outcomes.filter(F.col("status").startswith("unmatched")))
 
 
 def second_pass(events: DataFrame, allowance_s: int = SECOND_PASS_ALLOWANCE_S) -> DataFrame:
     """Pair leftovers oldest first within `allowance_s`: recovered, open_pay or open_receipt."""
-    matcher = partial(matchers.match_oldest_first, allowance_s=allowance_s)
-    return _match_bursts(events, allowance_s, matcher).drop(*BURST)
-
-
-def pair_in_arrival_order(events: DataFrame) -> DataFrame:
-    """Match a transaction's n-th payment to arrive with its n-th receipt, whatever their times."""
-    turns = with_running(events, ["tx_id", "side"], ["seq"], turn=sum_before(F.lit(1)))
-    status = (
-        F.when(F.col(RECEIPT).isNull(), "unmatched_pay")
-        .when(F.col(PAY).isNull(), "unmatched_receipt")
-        .otherwise("matched")
-    )
-    return (
-        turns.select("tx_id", "turn", *_sides())
-        .groupBy("tx_id", "turn")
-        .agg(F.max(PAY).alias(PAY), F.max(RECEIPT).alias(RECEIPT))
-        .select(status.alias("status"), "tx_id", *pair_columns())
-    )
+    time = F.col("ts")
+    waiting = materialize(events.withColumns({"since": time, "until": time + allowance_s}))
+    return pair_up(waiting, oldest_first).replace(SECOND_PASS_STATUS, subset="status").drop(*BURST)
 
 
 def explain_unmatched(

@@ -6,23 +6,25 @@ from pyspark.sql import functions as F
 from tidehouse.functions.documents import elements, members
 from tidehouse.storage.scratch import materialize
 
-# What a JSON value's first character says about its type; any other starts a number.
+# What the first character of a JSON value says about its type, with 0 standing for any number.
 _TYPE_BY_FIRST_CHARACTER = {
     '"': "string",
-    "{": "object",
-    "[": "array",
+    "0": "number",
     "t": "boolean",
-    "f": "boolean",
     "n": "null",
+    "{": "object",
+    "[": "array",
 }
 
 
 def _members_of(node: Column, prefix: Column) -> Column:
-    """An object's members, each as the first character of its value followed by its path."""
-    marked = F.transform_values(
-        members("", node), lambda key, value: F.concat(F.to_json(value).substr(1, 1), prefix, key)
-    )
-    return F.coalesce(F.map_values(marked), F.array())
+    """An object's members, each as the character for its type followed by its path."""
+
+    def marked(key: Column, value: Column) -> Column:
+        first = F.translate(F.to_json(value).substr(1, 1), "f-123456789", "t0000000000")
+        return F.concat(first, prefix, key)
+
+    return F.coalesce(F.map_values(F.transform_values(members("", node), marked)), F.array())
 
 
 def _below(key: Column, value: Column) -> Column:
@@ -52,7 +54,7 @@ def field_types(messages: DataFrame) -> DataFrame:
     types = F.map_from_arrays(
         F.lit(list(_TYPE_BY_FIRST_CHARACTER)), F.lit(list(_TYPE_BY_FIRST_CHARACTER.values()))
     )
-    json_type = F.coalesce(F.try_element_at(types, F.col("field").substr(1, 1)), F.lit("number"))
+    json_type = F.element_at(types, F.col("field").substr(1, 1))
     return (
         shapes.withColumn("field", F.explode("shape"))
         .groupBy(F.substr("field", F.lit(2)).alias("field_path"), json_type.alias("json_type"))

@@ -74,4 +74,4 @@ def dim_fresh_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
         enriched,
         f"{work}/checkpoint",
     ).awaitTermination()
-    return enriched.read().withColumnRenamed("record_id", "detail_id")
+    return enriched.read().select(F.col("record_id").alias("detail_id"), "*").drop("record_id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidehouse.functions.times import day_of_seconds
+from tidehouse.operators.pairing import timed_out
 from tidehouse.operators.payments import (
     DEFAULT_BOUNDS,
     Bounds,
@@ -18,9 +19,13 @@ from tidehouse.operators.payments import (
 from tidehouse.operators.reconcile import explain_unmatched, leftovers, reconcile, second_pass
 from tidehouse.plans.inputs import read_payment_events, read_payment_lines, stream_payment_feeds
 from tidehouse.storage.scratch import materialize, scratch_path
-from tidehouse.storage.tables import AppendTable, publish
+from tidehouse.storage.tables import AppendTable, VersionedTable, publish
 from tidehouse.streaming.payments import start_payment_join
-from tidehouse.streaming.reconcile import OutcomeTable, start_reconciliation
+from tidehouse.streaming.reconcile import (
+    OutcomeTable,
+    start_reconciliation,
+    start_reconciliation_on_arrival,
+)
 
 SWEPT_BEFORE_S = (0, 3, 10, 60)
 SWEPT_AFTER_S = (1, 5, 30, 300, 3600)
@@ -70,6 +75,22 @@ def payment_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.outcomes()
 
 
+def payment_reconcile_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both feeds, match events as they arrive, and report the timeouts; one row per outcome.
+
+    The statuses `unmatched_pay` and `unmatched_receipt` are the alerts. What is still waiting when
+    the input ends times out too.
+    """
+    work = scratch_path(spark)
+    outcomes = AppendTable(spark, f"{work}/outcomes", ["status"])
+    waiting = VersionedTable(spark, f"{work}/waiting")
+    quarantine = AppendTable(spark, f"{work}/quarantine")
+    start_reconciliation_on_arrival(
+        *stream_payment_feeds(spark, data_dir), outcomes, waiting, quarantine, f"{work}/checkpoint"
+    ).awaitTermination()
+    return outcomes.read().unionByName(timed_out(waiting.read()))
+
+
 def unmatched_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unmatched payment and receipt with its nearest counterpart and the cause of the miss."""
     events = materialize(read_payment_events(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidehouse.operators.pairing import BURST
 from tidehouse.operators.payments import (
     ORDER_FEED,
     RECEIPT_FEED,
@@ -13,7 +14,7 @@ from tidehouse.operators.payments import (
     payment_events,
     with_watermark,
 )
-from tidehouse.operators.reconcile import BURST, reconcile
+from tidehouse.operators.reconcile import reconcile
 from tidehouse.plans.inputs import read_payment_events, read_payment_lines
 from tidehouse.sources.archive import read_table
 from tidehouse.storage.scratch import scratch_path

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,9 +10,8 @@ from tidehouse.operators.joins import split_join
 from tidehouse.operators.payments import (
     DEFAULT_BOUNDS,
     DISORDER_S,
-    ORDER_FEED,
-    RECEIPT_FEED,
     Bounds,
+    can_still_pair,
     interval_pairs,
     is_pay,
     pair_columns,
@@ -56,19 +55,6 @@ def start_late_lines(
     return start_job(handle, checkpoint, interval, lines=lines)
 
 
-def can_still_pair(reached: dict[str, int], bounds: Bounds, disorder_s: int) -> Column:
-    """Whether the other feed can still bring an event's counterpart in bounds and on time."""
-
-    def open_for(feed: str, wait_s: int) -> Column:
-        if feed not in reached:
-            return F.lit(True)
-        return F.col("ts") + wait_s >= reached[feed] - disorder_s
-
-    return F.when(is_pay(), open_for(RECEIPT_FEED, bounds.after)).otherwise(
-        open_for(ORDER_FEED, bounds.before)
-    )
-
-
 def start_payment_join(
     orders: DataFrame,
     receipts: DataFrame,
@@ -110,7 +96,7 @@ def start_payment_join(
             lambda: quarantine.append(rejects, batch),
         )
         _log.info("batch %d had %d late lines", batch.number, late_count)
-        kept = events.filter(can_still_pair(reached, bounds, disorder_s))
+        kept = events.filter(can_still_pair(F.col("ts") + bounds.wait() + disorder_s, reached))
         waiting.replace(kept.withColumn("new", F.lit(False)), batch, reached=reached)
 
     return start_job(handle, checkpoint, interval, lines=parse_feeds(orders, receipts))

@@ -6,27 +6,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidehouse.functions.times import day_of_seconds
 from tidehouse.operators.joins import split_join, stack
+from tidehouse.operators.pairing import BURST, oldest_first, pair_up, timed_out
 from tidehouse.operators.payments import (
     DEFAULT_BOUNDS,
     DISORDER_S,
     Bounds,
+    can_still_pair,
     parse_feeds,
     payment_events,
     time_reached,
+    with_watermark,
 )
-from tidehouse.operators.reconcile import (
-    BURST,
-    events_of,
-    leftovers,
-    pair_in_arrival_order,
-    reconcile,
-)
+from tidehouse.operators.reconcile import events_of, leftovers, reconcile, waits_from_arrival
 from tidehouse.operators.rejects import rejected
 from tidehouse.session import concurrently
 from tidehouse.storage.journal import Batch
 from tidehouse.storage.scratch import materialize
 from tidehouse.storage.tables import AppendTable, DatedTable, VersionedTable
-from tidehouse.streaming.payments import can_still_pair
 from tidehouse.streaming.runner import start_job
 
 
@@ -42,8 +38,8 @@ class OutcomeTable(DatedTable):
     def still_waiting(self) -> DataFrame:
         """The events listed as unmatched whose deadline the other feed hasn't reached yet."""
         properties = self.properties()
-        is_open = can_still_pair(properties["reached"], Bounds(*properties["bounds"]), 0)
-        return leftovers(self.read()).filter(is_open)
+        deadline = F.col("ts") + Bounds(*properties["bounds"]).wait()
+        return leftovers(self.read()).filter(can_still_pair(deadline, properties["reached"]))
 
 
 def start_reconciliation(
@@ -60,18 +56,15 @@ def start_reconciliation(
 
     A late event can change earlier verdicts, so outcomes are revised rather than appended. Every
     event is in exactly one outcome, which makes the table its own state: a micro-batch takes apart
-    the outcomes of its transactions on the days within its reach, and reconciles them again.
+    the outcomes of its transactions on the days of its events, and reconciles them again.
     """
-    reach_s = max(bounds)
 
     def handle(batch: Batch, lines: DataFrame) -> None:
         if table.has_applied(batch):
             return
         events = payment_events(lines)
         time = F.col("ts")
-        days = table.overlapping(
-            events, day_of_seconds(time - reach_s), day_of_seconds(time + reach_s)
-        )
+        days = table.overlapping(events, day_of_seconds(time), day_of_seconds(time + bounds.wait()))
 
         def revised() -> DataFrame:
             if not table.holds(days):
@@ -97,40 +90,41 @@ def start_reconciliation_on_arrival(
     orders: DataFrame,
     receipts: DataFrame,
     outcomes: AppendTable,
+    waiting: VersionedTable,
+    quarantine: AppendTable,
     checkpoint: str,
     *,
     bounds: Bounds = DEFAULT_BOUNDS,
     disorder_s: int = DISORDER_S,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Match an event in the micro-batch that brings its counterpart, with no check of the time gap.
+    """Match an event as soon as its counterpart arrives, with no check of the time gap.
 
-    An event still alone when the other feed's watermark passes its deadline is reported as
-    unmatched. Outcomes are final and come with the least delay; the price is that they depend on
-    how the input is batched. Each event ends in exactly one outcome.
+    An event stays in `waiting` until a counterpart takes it, oldest first, or until the other
+    feed's watermark passes its deadline and it is reported as unmatched. Outcomes are final. As
+    watermarks move line by line, a backlog gives the same outcomes as the live feeds would have.
     """
-    waiting = VersionedTable(orders.sparkSession, f"{checkpoint}/waiting")
 
     def handle(batch: Batch, lines: DataFrame) -> None:
         if waiting.has_applied(batch):
             return
-        events = payment_events(lines)
-        if waiting.exists():
-            events = stack(events, events_of(waiting.read()))
-        reached = time_reached(lines, waiting.properties().get("reached", {}))
-        paired = materialize(pair_in_arrival_order(events))
-        alone = {
-            "side": F.substring_index("status", "_", -1),
-            "ts": F.coalesce("pay_ts", "receipt_ts"),
-        }
-        waits = (F.col("status") != "matched") & can_still_pair(reached, bounds, disorder_s)
-        judged = paired.withColumns(alone)
-        outcomes.append(judged.filter(~waits).select(paired.columns), batch)
-        waiting.replace(judged.filter(waits).select(paired.columns), batch, reached=reached)
-
-    return start_job(handle, checkpoint, interval, lines=parse_feeds(orders, receipts).drop("line"))
-
-
-def open_on_arrival(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """What is waiting in `start_reconciliation_on_arrival`, as the outcomes it times out to."""
-    return VersionedTable(spark, f"{checkpoint}/waiting").read()
+        earlier = waiting.properties().get("reached", {})
+
+        def pair() -> tuple[DataFrame, DataFrame]:
+            timed = with_watermark(lines, disorder_s, earlier)
+            events = materialize(waiting.plus(waits_from_arrival(timed, bounds, disorder_s)))
+            return events, materialize(pair_up(events, oldest_first).drop(*BURST))
+
+        (events, paired), reached, _ = concurrently(
+            lines.sparkSession,
+            pair,
+            lambda: time_reached(lines, earlier),
+            lambda: quarantine.append(rejected(lines, F.col("feed"), "line"), batch),
+        )
+        alone = events.join(leftovers(paired), ["side", "seq"], "left_semi")
+        has_time = can_still_pair(F.col("until") + disorder_s, reached)
+        matched = paired.filter(F.col("status") == "matched")
+        outcomes.append(matched.unionByName(timed_out(alone.filter(~has_time))), batch)
+        waiting.replace(alone.filter(has_time), batch, reached=reached)
+
+    return start_job(handle, checkpoint, interval, lines=parse_feeds(orders, receipts))

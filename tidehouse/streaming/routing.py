@@ -56,7 +56,7 @@ def start_change_routing(
         rejects = rejected(lost.withColumn("reason", F.col("fate")), CHANGE_FEED, "payload")
 
         def update_dimensions() -> None:
-            provision_tables(history, store, rejected_rules)
+            provision_tables(history, store, rejected_rules, batch)
             store.merge(materialize(dimension_writes(routed)), batch, apply_deletes)
 
         concurrently(
