@@ -28,7 +28,7 @@ def text(node: object, *path: str) -> str | None:
         node = node.get(key) if isinstance(node, dict) else None
     if isinstance(node, Decimal):
         return f"{node.normalize():f}"
-    return node if node is None or isinstance(node, str) else json.dumps(node, separators=(",", ":"))
+    return node if isinstance(node, str | None) else json.dumps(node, separators=(",", ":"))
 
 
 def without_nulls(fields: dict) -> dict:
@@ -54,7 +54,8 @@ def split_logs(data_dir: str) -> dict[tuple[str, int, int], dict]:
             if first_days.setdefault(device, day) != day:
                 log["common"]["is_new"] = "0"
         is_start = isinstance(log.get("start"), dict)
-        published["dwd_start_log" if is_start else "dwd_page_log", row["seq"], 0] = without_nulls(log)
+        topic = "dwd_start_log" if is_start else "dwd_page_log"
+        published[topic, row["seq"], 0] = without_nulls(log)
         displays = log.get("displays")
         if is_start or not isinstance(log.get("page"), dict) or not isinstance(displays, list):
             continue

@@ -19,7 +19,16 @@ USERS = [1, "1", 2, 3, 4, 5, 7, 10, "01", ""]
 PRODUCTS = [1, 1, "1", "1", 2, 3, 4, 5, 10, "02", "", "é"]
 PAGES = ["detail"] * 4 + ["home", "search", "cart", "cart", "checkout", "confirm", "", 5]
 OFFSETS_MS = [0, 0, -1, 1, 10_000, 10_001, 300_000, 300_001, 599_999, 1_800_000, 1_800_001]
-KEYWORDS = ["Red  shoe", "shoe\tSHOE\n", "ΟΔΟΣ İz", "红\N{IDEOGRAPHIC SPACE}鞋", "no\N{NO-BREAK SPACE}break", " ", 42]
+KEYWORDS = [
+    "Red  shoe",
+    "shoe\tSHOE\n",
+    "ΟΔΟΣ İz",
+    "红\N{IDEOGRAPHIC SPACE}鞋",
+    "no\N{NO-BREAK SPACE}break",
+    " ",
+    42,
+]
+BLANK_NAMES = ["", " \t\N{EM SPACE}", "\N{NO-BREAK SPACE}"]
 AMOUNTS = [5, 5.0, "5.00", 19.99, -3.5, "07.1", 999_999_999.99, "1.234", " 5", 1e3]
 BROKEN = [None, "", " ", "null", "17", "[]", '"text"', '{"common":', "{'a':1}", '{"a":1} x']
 SOURCE_FIELDS = {
@@ -113,7 +122,7 @@ class _Maker(Random):
         kinds = ["insert", "insert", "bootstrap-insert", "update", "update", "delete"]
         return self.record(
             database="shop",
-            table=self.mostly([source], "", " \t\N{EM SPACE}", "\N{NO-BREAK SPACE}", source.upper(), "../表"),
+            table=self.mostly([source], *BLANK_NAMES, source.upper(), "../表"),
             type=self.mostly(kinds, "INSERT", "bootstrap-start"),
             ts=self.mostly([self.moment_ms() // 1000], START_MS),
             data=self.mostly([row], {}, []),
@@ -139,13 +148,15 @@ class _Maker(Random):
         ]
 
     def broker_time(self):
-        return START + timedelta(hours=12 * self.randrange(-6, 6), microseconds=self.choice([0, -1]))
+        hours = 12 * self.randrange(-6, 6)
+        return START + timedelta(hours=hours, microseconds=self.choice([0, -1]))
 
     def csv_lines(self, make_fields, count: int) -> list[dict]:
         """Lines whose time mostly creeps forward over a midnight, with some far behind."""
         texts, now = [], START_S - 200
         for _ in range(count):
-            now += self.choice([0, 0, 0, 1, 1, 2, 4]) + (3_300 if len(texts) == count * 3 // 4 else 0)
+            now += self.choice([0, 0, 0, 1, 1, 2, 4])
+            now += 3_300 if len(texts) == count * 3 // 4 else 0
             time = now - self.choice([0] * 14 + [1, 1, 2, 6, 900, 3_600, 86_400])
             rare = f"r{(time - START_S) // 8}"
             fields = make_fields(self.choice([self.choice(TRANSACTIONS)] * 2 + [rare]), str(time))

@@ -3,8 +3,9 @@
 import json
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tidehouse.operators.rules import rule_history
 from tidehouse.plans.catalogue import with_terms
 from tidehouse.sources.archive import RULE_FIELDS
 
@@ -84,7 +86,8 @@ def deliver(folder: Path, name: str, rows: Iterable[dict]) -> None:
     """Add a file to a feed that is being read as a stream."""
     feed = folder / f"{name}.parquet"
     feed.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table(name, rows), feed / f"part-{len(list(feed.iterdir())):04d}.parquet")
+    pq.write_table(table(name, rows), feed / "_draft")
+    (feed / "_draft").rename(feed / f"part-{len(list(feed.iterdir())):04d}.parquet")
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -133,3 +136,35 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def log(mid: object = "d", is_new: object = "0", ts: object = START_MS, **fields) -> dict:
+    return {"common": {"mid": mid, "is_new": is_new}, "ts": ts, **fields}
+
+
+def change(source: object, kind: object, **row) -> dict:
+    return {"table": source, "type": kind, "data": row}
+
+
+def rule(*values: str | None) -> dict:
+    """A rule from its leading fields, in the order of `RULE_FIELDS`."""
+    return dict(zip(RULE_FIELDS, values))
+
+
+def rule_change(second: int, op: str, before: dict | None, after: dict | None) -> dict:
+    committed_at = START + timedelta(seconds=second)
+    images = {"before_rule": before, "after_rule": after}
+    return {"seq": second, "committed_at": committed_at, "op": op, **images}
+
+
+def history(spark: SparkSession, rules: list[dict], changes: Iterable[dict] = ()) -> DataFrame:
+    snapshot = frame(spark, "route_rules", ({"seq": seq, **row} for seq, row in enumerate(rules)))
+    return rule_history(snapshot, frame(spark, "rule_changes", changes))
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and describe the plan that adaptive execution ended up with."""
+    result.collect()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]

@@ -1,7 +1,7 @@
 """The queries without SQL agree with plain Python, exactly or within their stated error."""
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
 
@@ -85,7 +85,8 @@ def test_a_backlog_reconciles_on_arrival_as_live_feeds_of_any_pace_would(spark,
 def test_identity_groups_are_the_connected_devices(spark, archive):
     logs = run_sql("WITH {{logs}} SELECT mid, uid, is_new, day FROM logs ORDER BY seq", archive)
     links = {
-        (("device", mid), ("user", uid) if uid else ("device", mid)) for mid, uid, *_ in tuples(logs)
+        (("device", mid), ("user", uid) if uid else ("device", mid))
+        for mid, uid, *_ in tuples(logs)
     }
     groups, first_days = brute_force.components(links), {}
     for mid, _, is_new, day in tuples(logs):
@@ -117,9 +118,8 @@ def test_browse_rank_is_within_a_percent_of_its_limit(spark, archive):
 
 
 def test_active_device_estimates_are_within_five_percent(spark, archive):
-    active = defaultdict(list)
-    for day, mid in tuples(run_sql("WITH {{logs}} SELECT day, mid FROM logs WHERE ts >= 0", archive)):
-        active[day].append(mid)
+    statement = "WITH {{logs}} SELECT day, list(mid) FROM logs WHERE ts IS NOT NULL GROUP BY day"
+    active = dict(tuples(run_sql(statement, archive)))
     rows = approx_active_devices(spark, archive).collect()
     assert sorted(row.day for row in rows) == sorted(active)
     for day, logs, daily, weekly in rows:

@@ -10,6 +10,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# How the escape of any ASCII character begins.
+UNICODE_ESCAPE = "\\u00"
+
 _END_MARK = "end of payload"
 _EXPONENT_SOMEWHERE = r"[0-9][eE][-+]?[0-9]+\s*[,}\]]"
 _EXPONENT_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?[eE][-+]?0*[0-9]{1,2}\z"
@@ -30,15 +33,18 @@ def _without_exponents(payload: Column) -> Column:
 
 
 def with_document(messages: DataFrame) -> DataFrame:
-    """Add `doc`: the `payload` as a variant, or null unless it is exactly one JSON object."""
+    """Add `doc`: the parsed `payload`, or null unless that is exactly one JSON object.
+
+    Spark's parser ignores text after the first value, but not inside an array, so `doc` holds the
+    payload as the first element of one. The readers in this module look there by default.
+    """
     # Without this setting a repeated key makes the whole payload unreadable; now the last wins.
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     payload = F.col("payload")
-    # Spark's parser ignores text after the first value, but not inside an array.
     framed = F.concat(F.lit("["), _without_exponents(payload), F.lit(f',"{_END_MARK}"]'))
     parsed = F.when(F.ltrim(payload, F.lit(" \t\r\n")).startswith("{"), F.try_parse_json(framed))
     complete = F.try_variant_get("framed", "$[1]", "string") == _END_MARK
-    doc = F.when(complete, F.try_variant_get("framed", "$[0]", "variant"))
+    doc = F.when(complete, F.col("framed"))
     # Filters can't move below a generator, so they don't each get their own copy of the parse.
     return (
         messages.withColumn("framed", parsed)
@@ -48,37 +54,48 @@ def with_document(messages: DataFrame) -> DataFrame:
 
 
 def mentioning(messages: DataFrame, *words: str) -> DataFrame:
-    """Skip, before parsing, the payloads in which none of these plain words can occur."""
+    """Skip, before parsing, the payloads in which no key or string can be one of `words`.
+
+    JSON can spell a plain word only as it is or with Unicode escapes. For any other word there is
+    no such cheap test, and nothing is skipped.
+    """
+    if not all(word.isascii() and word.isidentifier() for word in words):
+        return messages
     payload = F.col("payload")
-    escaped = payload.contains("\\u00")
-    return messages.filter(reduce(or_, map(payload.contains, words), escaped))
+    return messages.filter(reduce(or_, map(payload.contains, [*words, UNICODE_ESCAPE])))
+
+
+def _get(node: Column | None, path: str, data_type: str) -> Column:
+    source, root = (F.col("doc"), "$[0]") if node is None else (node, "$")
+    return F.try_variant_get(source, f"{root}.{path}" if path else root, data_type)
 
 
-def _get(node: str | Column, path: str, data_type: str) -> Column:
-    return F.try_variant_get(node, f"$.{path}" if path else "$", data_type)
+def document() -> Column:
+    """The whole payload as a variant."""
+    return _get(None, "", "variant")
 
 
-def text(path: str, node: str | Column = "doc") -> Column:
+def text(path: str, node: Column | None = None) -> Column:
     """A field as text, so that 1 and "1" read alike; null if it is absent or JSON null."""
     return _get(node, path, "string")
 
 
-def is_object(path: str, node: str | Column = "doc") -> Column:
+def is_object(path: str, node: Column | None = None) -> Column:
     """Whether a field is a JSON object, even an empty one."""
     return _get(node, path, "struct<>").isNotNull()
 
 
-def members(path: str, node: str | Column = "doc") -> Column:
+def members(path: str, node: Column | None = None) -> Column:
     """An object as a map whose values keep their JSON types; null for anything else."""
     return _get(node, path, "map<string, variant>")
 
 
-def member_texts(path: str, node: str | Column = "doc") -> Column:
+def member_texts(path: str, node: Column | None = None) -> Column:
     """An object as a map of texts, in which a null-valued key is still present."""
     return _get(node, path, "map<string, string>")
 
 
-def elements(path: str, element_type: str = "variant", node: str | Column = "doc") -> Column:
+def elements(path: str, element_type: str = "variant", node: Column | None = None) -> Column:
     """An array's elements, each null unless it fits `element_type`; null for anything else."""
     return _get(node, path, f"array<{element_type}>")
 

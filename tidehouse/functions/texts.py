@@ -7,7 +7,7 @@ SAFE_NAME = r"\A[a-z0-9_]+\z"
 
 
 def _fitting(text: Column, pattern: str, data_type: str) -> Column:
-    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(data_type))
+    return F.regexp_extract(text, rf"\A{pattern}\z", 0).try_cast(data_type)
 
 
 def as_millis(text: Column) -> Column:

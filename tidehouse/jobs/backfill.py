@@ -16,12 +16,14 @@ from tidehouse.operators.logs import (
     parse_logs,
     repair_flags,
     split_logs,
+    with_messages,
 )
 from tidehouse.operators.rejects import accepted, raw_if_rejected, rejected
 from tidehouse.operators.routing import (
     fact_messages,
     kept_data,
     kept_names,
+    route,
     with_current_rule,
     with_next_usable_rule,
     with_rule_in_force,
@@ -60,7 +62,7 @@ def backfill_logs(
             "seq", "mid", "is_new", "day", "reason", raw_if_rejected("payload")
         )
     )
-    logs, partitions = accepted(parsed), None
+    logs, partitions = with_messages(accepted(parsed)), None
     if days is not None:
         logs = logs.filter(F.col("day").isin(*days) | (F.col("day").isNull() & (None in days)))
         partitions = {"day": days}
@@ -79,6 +81,14 @@ def backfill_facts(messages: DataFrame, versions: DataFrame, path: str) -> DataF
     return publish(fact_messages(routed), path, ["topic"])
 
 
+def account_for_changes(messages: DataFrame, versions: DataFrame, path: str) -> DataFrame:
+    """Store every change's fate, divided by `output`; the `lost` ones keep their `raw` text."""
+    fates = route(messages, versions).select(
+        "seq", "fate", "source_table", "operation", "sink_table", "row_key", "raw", "output"
+    )
+    return publish(fates, path, ["output"])
+
+
 def replay_parked(messages: DataFrame, versions: DataFrame, path: str) -> DataFrame:
     """Store the changes that met no usable rule, divided by `status` and sink.
 

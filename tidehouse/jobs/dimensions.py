@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidehouse.operators.changes import CHANGE_FEED, valid_changes
+from tidehouse.operators.changes import CHANGE_FEED
 from tidehouse.operators.rejects import accepted, rejected
-from tidehouse.operators.routing import dimension_changes, with_rule_in_force
+from tidehouse.operators.routing import bound_for_dimensions, route
 from tidehouse.operators.rules import rejected_rules, table_definitions, versions_of
 from tidehouse.session import concurrently
 from tidehouse.storage.dimension_store import DimensionStore
@@ -36,8 +36,9 @@ def merge_changes(
     apply_deletes: bool = False,
 ) -> None:
     """Merge the dimension writes among raw changes into `store`; repeating it changes nothing."""
-    routed = with_rule_in_force(valid_changes(messages), versions_of(history))
-    changes = materialize(dimension_changes(routed))
+    versions = materialize(versions_of(history))
+    routed = route(bound_for_dimensions(messages, versions), versions)
+    changes = materialize(routed.filter(F.col("fate").isin("dimension", "no_key")).drop("payload"))
     concurrently(
         store.spark,
         lambda: store.merge(accepted(changes), apply_deletes=apply_deletes),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidehouse.functions.documents import members
+from tidehouse.functions.documents import document, members
 from tidehouse.functions.texts import name_list
 from tidehouse.operators.changes import parse_changes
 from tidehouse.operators.logs import parse_logs
@@ -50,9 +50,11 @@ class LandedFeed:
 
 
 def ingest_logs(messages: DataFrame, landed: LandedFeed) -> None:
-    """Land behaviour logs. The variant `doc` keeps every field, known or not, with its JSON type."""
+    """Land behaviour logs. The variant `doc` keeps even unknown fields, with their JSON types."""
     unknown_keys = F.array_except(F.map_keys(members("")), F.lit(list(KNOWN_LOG_KEYS)))
-    logs = parse_logs(messages).withColumn("extra_keys", name_list(unknown_keys))
+    logs = parse_logs(messages).withColumns(
+        {"extra_keys": name_list(unknown_keys), "doc": document()}
+    )
     typed = [name for name in logs.columns if name not in ("seq", "payload", "reason")]
     landed.load(logs, "payload", *typed)
 
@@ -60,7 +62,7 @@ def ingest_logs(messages: DataFrame, landed: LandedFeed) -> None:
 def ingest_changes(messages: DataFrame, landed: LandedFeed) -> None:
     """Land database changes. The variant `doc` keeps the whole message."""
     typed = ("arrived_at", "source_table", "operation", "ts", "record_id", "doc")
-    landed.load(parse_changes(messages), "payload", *typed)
+    landed.load(parse_changes(messages).withColumn("doc", document()), "payload", *typed)
 
 
 def ingest_orders(lines: DataFrame, landed: LandedFeed) -> None:

@@ -19,23 +19,25 @@ def with_silent_hours(hourly: DataFrame) -> DataFrame:
     """Add a row of zeros for each `hour` (epoch ms) in which a running `feed` sent nothing.
 
     Hours far outside the bulk of a feed's activity come from wrong clocks. They keep their own
-    rows, but the years between them and the rest don't count as silence.
+    rows but aren't marked `running`, and the years between them and the rest aren't silence.
     """
     hour, of_feed = F.col("hour"), Window.partitionBy("feed")
     low, high = (F.percentile("hour", share).over(of_feed) for share in (0.25, 0.75))
+    margin = 3 * (high - low)
     running = (
-        hourly.withColumn("plausible", hour.between(low - 3 * (high - low), high + 3 * (high - low)))
+        hourly.withColumn("plausible", hour.between(low - margin, high + margin))
         .filter("plausible")
         .groupBy("feed")
         .agg(F.sequence(F.min(hour), F.max(hour), F.lit(HOUR_MS)).alias("hours"))
-        .select("feed", F.explode("hours").alias("hour"))
+        .select("feed", F.explode("hours").alias("hour"), F.lit(True).alias("running"))
     )
-    return running.join(hourly, ["feed", "hour"], "full").fillna(0)
+    return running.join(hourly, ["feed", "hour"], "full").fillna(0).fillna(False)
 
 
 def _scored(rows: DataFrame, metric: str, residual: Column) -> DataFrame:
     """Express residuals in units of the feed's usual scatter, at least that of pure chance."""
-    scatter = _MAD_TO_DEVIATION * F.median(F.abs("residual")).over(Window.partitionBy("feed"))
+    usual_size = F.median(F.when(F.col("running"), F.abs("residual")))
+    scatter = _MAD_TO_DEVIATION * usual_size.over(Window.partitionBy("feed"))
     return rows.withColumn("residual", residual).select(
         "feed",
         F.lit(metric).alias("metric"),
@@ -48,10 +50,9 @@ def _scored(rows: DataFrame, metric: str, residual: Column) -> DataFrame:
 
 def score_volume(hourly: DataFrame, count: str) -> DataFrame:
     """Compare each hour's `count` with the feed's median for that time of day."""
-    same_time_of_day = Window.partitionBy("feed", F.pmod("hour", F.lit(DAY_MS)))
-    rows = hourly.withColumns(
-        {"observed": F.col(count), "expected": F.median(count).over(same_time_of_day)}
-    )
+    same_time_of_day = Window.partitionBy("feed", "running", F.pmod("hour", F.lit(DAY_MS)))
+    usual = F.when(F.col("running"), F.median(count).over(same_time_of_day)).otherwise(0)
+    rows = hourly.withColumns({"observed": F.col(count), "expected": usual})
     # Anscombe's transform gives counts of any size a variance near 1.
     residual = 2 * (F.sqrt(F.col("observed") + 3 / 8) - F.sqrt(F.col("expected") + 3 / 8))
     return _scored(rows, "volume", residual)
@@ -88,4 +89,5 @@ def alerts(scores: DataFrame, threshold: float = ALERT_SCORE) -> DataFrame:
     """The hours to act on: volumes that are too high or too low, and rates that are too high."""
     score = F.col("score")
     alarming = (score >= threshold) | ((F.col("metric") == "volume") & (score <= -threshold))
-    return scores.filter(alarming).withColumn("direction", F.when(score > 0, "high").otherwise("low"))
+    direction = F.when(score > 0, "high").otherwise("low")
+    return scores.filter(alarming).withColumn("direction", direction)

@@ -19,21 +19,35 @@ PLACEMENTS = {
     "kind_rate": ("pos", "kind"),
     "page_rate": ("pos", "kind", "page_id"),
 }
-PRIOR_IMPRESSIONS = 30
+MAX_PRIOR_IMPRESSIONS = 1_000
 PRIOR_CLICKS = 20
 
 
-def _with_estimate(
-    impressions: DataFrame, placements: DataFrame, name: str, columns: tuple[str, ...]
-) -> DataFrame:
-    placement = F.struct(*columns).alias("placement")
-    estimates = placements.groupBy(placement).agg(F.max(name).alias(name))
-    return split_join(impressions.select("*", placement), estimates, ["placement"]).drop("placement")
+def _with_estimate(rows: DataFrame, table: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Add the column `name` of a model table by `keys`, in which null is a value like any other."""
+    key = F.struct(*keys).alias("key")
+    estimates = table.groupBy(key).agg(F.max(name).alias(name))
+    return split_join(rows.select("*", key), estimates, ["key"]).drop("key")
+
+
+def _prior_weight(placements: DataFrame, columns: tuple[str, ...], prior: Column) -> float:
+    """How many impressions the coarser rate is worth: more, the less finer rates differ from it.
+
+    The method of moments takes the scatter that chance would cause out of the scatter observed.
+    """
+    shown, rate = F.col("shown"), F.col("rate")
+    groups = placements.groupBy(*columns).agg(
+        F.sum("shown").alias("shown"), F.sum("clicks").alias("clicks"), F.max(prior).alias("rate")
+    )
+    excess = (F.col("clicks") - shown * rate) ** 2 / (rate * (1 - rate)) - shown
+    (scatter,) = groups.agg(F.sum(excess) / F.sum(shown**2)).first()
+    return 1 + 1 / max(scatter or 0, 1 / MAX_PRIOR_IMPRESSIONS)
 
 
 def log_loss(probability: str) -> Column:
     """The mean log loss of a column of probabilities against `clicked`."""
-    return -F.avg(F.ln(F.when(F.col("clicked"), F.col(probability)).otherwise(1 - F.col(probability))))
+    chance = F.col(probability)
+    return -F.avg(F.ln(F.when(F.col("clicked"), chance).otherwise(1 - chance)))
 
 
 class ClickModel:
@@ -55,15 +69,16 @@ class ClickModel:
         shown, clicks = counts.agg(*sums).first()
         overall_rate = (clicks + 1) / (shown + 2)
 
-        def shrunk(columns: tuple[str, ...], prior: Column, weight: int) -> Column:
+        def shrunk(columns: tuple[str, ...], prior: Column, weight: float) -> Column:
             group = Window.partitionBy(*columns)
             return (F.sum("clicks").over(group) + weight * prior) / (
                 F.sum("shown").over(group) + weight
             )
 
-        placements, coarser = counts.groupBy(*finest).agg(*sums), F.lit(overall_rate)
+        placements, coarser = materialize(counts.groupBy(*finest).agg(*sums)), F.lit(overall_rate)
         for name, columns in PLACEMENTS.items():
-            placements = placements.withColumn(name, shrunk(columns, coarser, PRIOR_IMPRESSIONS))
+            weight = _prior_weight(placements, columns, coarser)
+            placements = placements.withColumn(name, shrunk(columns, coarser, weight))
             coarser = F.col(name)
         baseline = shrunk(PLACEMENTS["kind_rate"], F.lit(0.5), 2)
         self._placements.replace(placements.withColumn("baseline", baseline), rate=overall_rate)
@@ -74,11 +89,10 @@ class ClickModel:
 
     def score(self, impressions: DataFrame) -> DataFrame:
         """Add `probability`, and as `baseline` the smoothed rate of the kind and position alone."""
-        rated = split_join(self._with_rate(impressions), self._products.read(), ["item"])
+        rated = self._with_rate(impressions)
+        rated = _with_estimate(rated, self._products.read(), "appeal", "item")
         odds = F.col("rate") / (1 - F.col("rate")) * F.coalesce("appeal", F.lit(1.0))
-        return _with_estimate(
-            rated, self._placements.read(), "baseline", PLACEMENTS["kind_rate"]
-        ).select(
+        return _with_estimate(rated, self._placements.read(), "baseline", "pos", "kind").select(
             *impressions.columns,
             (odds / (1 + odds)).alias("probability"),
             F.coalesce("baseline", F.lit(0.5)).alias("baseline"),
@@ -87,6 +101,6 @@ class ClickModel:
     def _with_rate(self, impressions: DataFrame) -> DataFrame:
         placements = self._placements.read()
         for name, columns in PLACEMENTS.items():
-            impressions = _with_estimate(impressions, placements, name, columns)
+            impressions = _with_estimate(impressions, placements, name, *columns)
         overall_rate = F.lit(self._placements.properties()["rate"])
         return impressions.withColumn("rate", F.coalesce(*reversed(PLACEMENTS), overall_rate))

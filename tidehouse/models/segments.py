@@ -80,11 +80,10 @@ class Segments:
     def assign(self, habits: DataFrame) -> DataFrame:
         """Add `segment`, the 0-based number of the nearest centre."""
         point = _standardised(self.means, self.deviations)
-        distances = [
-            F.struct(
-                sum((feature - value) ** 2 for feature, value in zip(point, centre)).alias("squared"),
-                F.lit(number).alias("segment"),
-            )
-            for number, centre in enumerate(self.centres)
-        ]
-        return habits.withColumn("segment", F.array_min(F.array(*distances))["segment"])
+
+        def squared_distance(centre: list[float]) -> Column:
+            return sum((feature - value) ** 2 for feature, value in zip(point, centre))
+
+        distances = F.array(*map(squared_distance, self.centres))
+        nearest = F.array_position(distances, F.array_min(distances)) - 1
+        return habits.withColumn("segment", nearest.cast("int"))

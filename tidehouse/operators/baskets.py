@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidehouse.operators.joins import split_join
+from tidehouse.operators.joins import TILE_SIZE, split_join, tiled_join
 from tidehouse.storage.scratch import materialize
 
 
-def repeated_pairs(members: DataFrame, tile_size: int = 256) -> DataFrame:
+def repeated_pairs(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """The pairs of items that share at least two baskets, exactly and for baskets of any size.
 
     `members` holds distinct rows of `basket` and `item`. Gives `item_a` and `item_b` (the smaller
@@ -17,35 +17,22 @@ def repeated_pairs(members: DataFrame, tile_size: int = 256) -> DataFrame:
     largest basket of either item, so each item is left out of its largest basket when candidates
     are formed. A giant basket and items bought only once thus form no candidates at all. The one
     shared basket that this may hide, the smaller of the two largest, is looked up afterwards.
-    What remains of a basket is joined in tiles of about `tile_size` items a side.
+    What remains of a basket is joined in tiles of about `tile_size` items.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     sized = materialize(split_join(members, sizes, ["basket"], "inner"))
     items = sized.groupBy("item").agg(
         F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest")
     )
-    tiles = F.ceil(F.col("size") / tile_size)
     prefixes = materialize(
         split_join(sized, items, ["item"], "inner")
         .filter(F.col("basket") != F.col("largest.basket"))
-        .select(
-            "basket",
-            tiles.alias("tiles"),
-            F.pmod(F.xxhash64("item"), tiles).alias("tile"),
-            F.struct("item", "baskets", "largest").alias("member"),
-        )
+        .select("basket", F.struct("item", "baskets", "largest").alias("member"))
     )
-
-    def tiled(name: str, own: str, across: str) -> DataFrame:
-        every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(across)
-        return prefixes.select(
-            "basket", F.col("tile").alias(own), every_tile, F.col("member").alias(name)
-        )
-
+    a, b = (prefixes.withColumnRenamed("member", name) for name in "ab")
     a_is_lower = F.col("a.largest") <= F.col("b.largest")
     candidates = (
-        tiled("a", "row", "column")
-        .join(tiled("b", "column", "row"), ["basket", "row", "column"])
+        tiled_join(a, b, ["basket"], tile_size)
         .filter(F.col("a.item") < F.col("b.item"))
         .groupBy(
             F.col("a.item").alias("item_a"),

@@ -94,7 +94,9 @@ def find_gaps(changes: DataFrame) -> DataFrame:
         F.when(F.col("operation") == "update", member_texts("old")).alias("old"),
     )
     distinct = materialize(first_per_key(images, ["digest"]).drop("digest"))
-    ever_updated = distinct.select("source_table", F.explode(F.map_keys("old")).alias("field"))
+    ever_updated = materialize(
+        distinct.select("source_table", F.explode(F.map_keys("old")).alias("field")).distinct()
+    )
 
     field = F.col("field")
     names = F.array_union(F.map_keys("new"), F.coalesce(F.map_keys("old"), F.array()))
@@ -107,7 +109,7 @@ def find_gaps(changes: DataFrame) -> DataFrame:
         F.map_contains_key("old", field).alias("replaces"),
         F.try_element_at("old", field).alias("old_text"),
     )
-    checked = split_join(mentions, ever_updated.distinct(), ["source_table", "field"], "left_semi")
+    checked = split_join(mentions, ever_updated, ["source_table", "field"], "left_semi")
     return (
         with_running(checked, [*ROW_KEY, "field"], ["seq"], prior=greatest_before(F.col("said")))
         .filter(F.col("replaces") & F.col("prior").isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidehouse.functions.texts import non_empty
-from tidehouse.operators.joins import split_join, stack
+from tidehouse.operators.joins import referenced, split_join, stack
 from tidehouse.operators.sequences import (
     first_per_key,
     greatest_before,
@@ -85,7 +85,8 @@ def changed_rows(
         stands = new.isNotNull() & (never_wiped | (new["seq"] > F.col("#wiped")))
         return F.when(stands, new["text"]).when(never_wiped, old).alias(name)
 
-    return patches.join(stored, KEY, "left").select(KEY, DELETED, *map(merged, columns.values()))
+    touched = referenced(stored, KEY, writes, "row_key")
+    return patches.join(touched, KEY, "left").select(KEY, DELETED, *map(merged, columns.values()))
 
 
 def _with_prior_row(
@@ -112,7 +113,7 @@ def lookup_as_of(
     facts: DataFrame, reference: str, stored: DataFrame, writes: DataFrame, fields: Sequence[str]
 ) -> DataFrame:
     """Add `found` and `fields` of the dimension row after exactly the writes with a lower `seq`."""
-    needed = stored.join(facts.select(F.col(reference).alias(KEY)).distinct(), KEY, "left_semi")
+    needed = referenced(stored, KEY, facts, reference)
     events = stack(
         facts.withColumns({"row_key": F.col(reference), "writes": F.lit(False)}),
         writes.select("row_key", "seq", "cells", F.lit(True).alias("writes")),

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms as joins and aggregations. Each step is stored in the shared folder."""
+"""Graph algorithms as repeated joins and aggregations, stored in the shared folder as they go."""
 
 import math
 
@@ -9,7 +9,7 @@ from tidehouse.functions.aggregates import total
 from tidehouse.operators.joins import split_join, stack
 from tidehouse.storage.scratch import materialize
 
-_WALK_STEPS_PER_CHECK = 4
+_WALK_STEPS_PER_CHECK = 6
 
 
 def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
@@ -71,46 +71,50 @@ def ancestry(nodes: DataFrame, key: str, parent: str) -> DataFrame:
         reach *= 2
 
 
+def _walk(scores: DataFrame, shares: DataFrame, jump: DataFrame) -> DataFrame:
+    """Pass scores along the links for a few steps, adding what jumps bring at each."""
+    for _ in range(_WALK_STEPS_PER_CHECK):
+        passed = split_join(shares, scores, ["node"], "inner").select(
+            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score")
+        )
+        scores = jump.union(passed).groupBy("node").agg(F.sum("score").alias("score"))
+    return scores
+
+
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Weighted PageRank: `node`, `in_weight`, `out_weight` and a `score`; the scores sum to 1.
 
     `links` has one row per `source` and `target`, with a `weight`; a null target merely declares
     its source. Iteration stops when every score is within the relative `tolerance` of its limit.
     """
-    links = materialize(links)
-    weight = F.when(F.col("target").isNotNull(), F.col("weight"))
+    links = materialize(links.withColumnRenamed("source", "node"))
+    outgoing = links.dropna()
     ends = stack(
-        links.select(F.col("source").alias("node"), weight.alias("out_weight")),
-        links.select(F.col("target").alias("node"), weight.alias("in_weight")).dropna(),
+        links.select("node", F.nvl2("target", "weight", F.lit(0)).alias("out_weight")),
+        outgoing.select(F.col("target").alias("node"), F.col("weight").alias("in_weight")),
     )
     nodes = materialize(
         ends.groupBy("node").agg(*(total(name).alias(name) for name in ("in_weight", "out_weight")))
     )
-    outgoing = links.dropna().withColumnRenamed("source", "node")
-    share = damping * F.col("weight") / F.col("out_weight")
-    shares = materialize(
-        split_join(outgoing, nodes, ["node"], "inner").select("node", "target", share.alias("share"))
-    )
-
-    # Scores are kept at a mean of 1. An error in one step lingers for as long as walks last, and
-    # the walks that end in any one node last at most this many steps on average.
-    size, stranded = nodes.agg(F.count("*"), F.count_if(F.col("out_weight") == 0)).first()
-    walk_length = 1 + (1 + math.log(max(size, 1) / (1 - damping))) / (1 - damping)
-    ranks, stranded, change = nodes.withColumn("score", F.lit(1.0)), stranded / max(size, 1), size
-    mass = size
-    while change > tolerance / (2.5 * walk_length):
+    ranks = nodes.withColumn("score", F.lit(1.0))
+    dead_end_score = F.when(F.col("out_weight") == 0, F.col("score"))
+    in_dead_ends = F.try_divide(total(dead_end_score), F.sum("score"))
+    size, stranded = ranks.agg(F.count("*"), in_dead_ends).first()
+    if not size:
+        return ranks
+    share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
+    shares = materialize(split_join(outgoing, nodes, ["node"]).select("node", "target", share))
+
+    # An error lingers for as long as walks last, and those that end in any one node last at most
+    # this many steps on average. Scaling the scores to a sum of 1 can double what remains.
+    walk_length = 1 + (1 + math.log(size / (1 - damping))) / (1 - damping)
+    while True:
         jump = nodes.select("node", F.lit(1 - damping + damping * stranded).alias("score"))
-        scores = ranks.select("node", "score")
-        for _ in range(_WALK_STEPS_PER_CHECK):
-            passed = split_join(shares, scores, ["node"], "inner").select(
-                F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score")
-            )
-            scores = stack(jump, passed).groupBy("node").agg(F.sum("score").alias("score"))
+        scores = _walk(ranks.select("node", "score"), shares, jump)
         earlier = ranks.select(*nodes.columns, F.col("score").alias("earlier"))
         ranks = materialize(earlier.join(scores, "node"))
         mass, stranded, change = ranks.agg(
-            F.sum("score"),
-            total(F.when(F.col("out_weight") == 0, F.col("score"))) / F.sum("score"),
-            F.max(F.abs(F.col("score") / F.col("earlier") - 1)),
+            F.sum("score"), in_dead_ends, F.max(F.abs(F.col("score") / F.col("earlier") - 1))
         ).first()
-    return ranks.select(*nodes.columns, (F.col("score") / mass).alias("score"))
+        if 2 * walk_length * change / _WALK_STEPS_PER_CHECK <= tolerance:
+            return ranks.select(*nodes.columns, (F.col("score") / mass).alias("score"))

@@ -3,10 +3,15 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidehouse.storage.scratch import materialize
+
+TILE_SIZE = 256
+
 _ROUTE = "#route"
+_TILE = "#tile"
 
 
 def split_join(
@@ -27,6 +32,35 @@ def split_join(
     return joined.drop(_ROUTE)
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """An inner equi-join for keys that may have many rows on both sides.
+
+    Such a key is small in bytes but huge in output, so adaptive execution wouldn't split it. Its
+    right rows, which must differ, are dealt into tiles that each meet a copy of its left rows. No
+    task then emits much more than `tile_size` rows for each row that it reads.
+    """
+    crowded = materialize(right.groupBy(*keys).count().filter(F.col("count") > tile_size))
+    tiles = F.coalesce(F.ceil(F.col("count") / tile_size), F.lit(1))
+
+    def tiled(rows: DataFrame, tile: Column) -> DataFrame:
+        return split_join(rows, crowded, keys).select(*rows.columns, tile.alias(_TILE))
+
+    copied = tiled(left, F.explode(F.sequence(F.lit(0), tiles - 1)))
+    dealt = tiled(right, F.pmod(F.xxhash64(*right.columns), tiles))
+    return split_join(copied, dealt, [*keys, _TILE], "inner").drop(_TILE)
+
+
+def referenced(table: DataFrame, key: str, rows: DataFrame, reference: str) -> DataFrame:
+    """The part of a keyed table that `rows` refer to.
+
+    A left join can't broadcast its left side, so it would shuffle all of a large table for the
+    sake of a small batch. This semi-join can broadcast the batch's keys while they are few.
+    """
+    return table.join(rows.select(F.col(reference).alias(key)).distinct(), key, "left_semi")
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """The union of frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

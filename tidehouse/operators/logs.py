@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidehouse.functions.documents import (
+    UNICODE_ESCAPE,
     elements,
     is_object,
     members,
@@ -29,6 +30,7 @@ CLICK = FollowUp(["mid", "item"], earliest=1, latest=5 * MINUTE_MS)
 
 _COMMON_FIELDS = ("mid", "is_new", "uid", "area", "channel", "os", "version")
 _PAGE_FIELDS = ("page_id", "last_page_id", "item", "keyword")
+_FLAG_MEMBER = r'"is_new"\s*:\s*[^\s,}]+'
 
 
 def is_claim() -> Column:
@@ -124,39 +126,61 @@ def repaired_flag() -> Column:
 
 
 def repair_flags(logs: DataFrame, devices: DataFrame) -> DataFrame:
-    """Turn claims made on any day but the device's `first_day` into "0", and mark them `cleared`."""
+    """Turn claims on any day but the device's `first_day` into "0", and mark them `cleared`."""
     return split_join(logs, devices, ["mid"]).withColumns(
         {"is_new": repaired_flag(), "cleared": is_false_claim()}
     )
 
 
+def with_messages(logs: DataFrame) -> DataFrame:
+    """Add the JSON that a log gives rise to: its own `message` and its `display_messages`.
+
+    Messages omit top-level nulls; a log that can't have any goes out as it came, which is far
+    cheaper than writing it anew. A display is stamped with the page's id. One that can't be
+    published has a `reason`, and its own text as payload.
+    """
+    payload = F.col("payload")
+    message = F.when(payload.contains("null"), to_message(members(""))).otherwise(payload)
+
+    def display_message(display: Column) -> Column:
+        def reject(reason: str) -> Column:
+            return F.struct(F.to_json(display).alias("payload"), F.lit(reason).alias("reason"))
+
+        stamped = with_member(members("", display), "page_id", F.col("page_id").cast("variant"))
+        return (
+            F.when(~is_object("", display), reject("display_not_object"))
+            .when(~is_object("page"), reject("display_without_page"))
+            .otherwise(F.struct(to_message(stamped).alias("payload"), F.lit(None).alias("reason")))
+        )
+
+    displays = F.when(~F.col("is_start"), F.transform(elements("displays"), display_message))
+    return logs.withColumns({"message": message, "display_messages": displays})
+
+
+def repaired_message() -> Column:
+    """A log's `message` after the repair. A flag that can't be mistaken is cleared in place."""
+    message = F.col("message")
+    unmistakable = ~message.like("%is_new%is_new%") & ~message.contains(UNICODE_ESCAPE)
+    doc = F.parse_json(message)
+    common = with_member(members("common", doc), "is_new", F.lit("0").cast("variant"))
+    rewritten = F.to_json(with_member(members("", doc), "common", F.to_variant_object(common)))
+    edited = F.regexp_replace(message, _FLAG_MEMBER, '"is_new":"0"')
+    return F.when(~F.col("cleared"), message).when(unmistakable, edited).otherwise(rewritten)
+
+
 def split_logs(logs: DataFrame, *inherited: str) -> DataFrame:
-    """Turn repaired logs into messages: `topic`, `seq`, `pos`, `payload` and `inherited`.
+    """One row per message of repaired logs: `topic`, `seq`, `pos`, `payload` and `reason`.
 
     Every log goes whole to the start or the page topic, with `pos` 0. Each display of a page log
-    goes to the display topic, stamped with the page's id. A display that can't be published has a
-    `reason` and its raw text as payload.
+    goes to the display topic, with its 1-based place. The `inherited` columns go along.
     """
-    cleared_common = with_member(members("common"), "is_new", F.lit("0").cast("variant"))
-    whole = F.when(
-        F.col("cleared"), with_member(members(""), "common", F.to_variant_object(cleared_common))
-    ).otherwise(members(""))
-    stamped = with_member(members("", "part"), "page_id", text("page.page_id").cast("variant"))
-
-    displays = F.when(~F.col("is_start"), elements("displays"))
-    parts = F.coalesce(F.concat(F.array("doc"), displays), F.array("doc"))
-    is_display = F.col("pos") > 0
-    reason = F.when(is_display & ~is_object("", "part"), "display_not_object").when(
-        is_display & ~is_object("page"), "display_without_page"
-    )
+    whole = F.struct(repaired_message().alias("payload"), F.lit(None).alias("reason"))
+    parts = F.concat(F.array(whole), F.coalesce("display_messages", F.array()))
     topic = (
-        F.when(is_display, DISPLAY_TOPIC).when(F.col("is_start"), START_TOPIC).otherwise(PAGE_TOPIC)
-    )
-    payload = F.when(F.col("reason").isNotNull(), F.to_json("part")).otherwise(
-        to_message(F.when(is_display, stamped).otherwise(whole))
+        F.when(F.col("pos") > 0, DISPLAY_TOPIC)
+        .when(F.col("is_start"), START_TOPIC)
+        .otherwise(PAGE_TOPIC)
     )
-    return (
-        logs.select("*", F.posexplode(parts).alias("pos", "part"))
-        .withColumn("reason", reason)
-        .select(topic.alias("topic"), "seq", "pos", payload.alias("payload"), "reason", *inherited)
+    return logs.select("*", F.posexplode(parts).alias("pos", "part")).select(
+        topic.alias("topic"), "seq", "pos", "part.payload", "part.reason", *inherited
     )

@@ -123,7 +123,9 @@ def oldest_first(events: DataFrame) -> DataFrame:
     Events of one side that wait over the same stretch form a run. The matcher sees only the size of
     each run; an event's place in its run then tells whether, and in which pair, it is matched.
     """
-    runs = _in_bursts(events.groupBy(_RUN).agg(F.min("seq").alias("seq"), F.count("*").alias("count")))
+    runs = _in_bursts(
+        events.groupBy(_RUN).agg(F.min("seq").alias("seq"), F.count("*").alias("count"))
+    )
     allotment = StructType(list(runs.schema)).add("paired", "long").add("first_pair", "long")
     allotted = _walk(runs, matchers.oldest_first, allotment).drop("seq")
     placed = with_running(events, _RUN, ["seq"], place=sum_before(F.lit(1)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidehouse.functions.aggregates import total
 from tidehouse.functions.texts import as_integer, as_seconds, non_empty
 from tidehouse.functions.times import slot_start
-from tidehouse.operators.joins import stack
+from tidehouse.operators.joins import stack, tiled_join
 from tidehouse.operators.sequences import greatest_before, with_running
 
 ORDER_FEED = "order_log"
@@ -27,7 +27,7 @@ DISORDER_S = 1
 class Bounds(NamedTuple):
     """How many seconds a receipt may lie before and after its payment.
 
-    Put the other way round, a receipt waits `before` seconds and a payment `after` seconds.
+    In other words, a receipt waits `before` seconds and a payment `after` seconds.
     """
 
     before: int = 3
@@ -129,40 +129,27 @@ def can_still_pair(deadline: Column, reached: Mapping[str, int]) -> Column:
     return other <= deadline
 
 
-def interval_pairs(
-    payments: DataFrame,
-    receipts: DataFrame,
-    bounds: Bounds = DEFAULT_BOUNDS,
-    disorder_s: int = DISORDER_S,
-) -> DataFrame:
+def interval_pairs(events: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """Pair each payment with every receipt of its transaction within `bounds`, ends included.
 
     Gives `tx_id` and the structs `pay` and `receipt`. A slot of time is part of the join key, so a
     reused transaction id is spread over the cluster and compared only with its neighbours in time.
-    On streams this is a stream-stream join, whose state Spark drops `disorder_s` after its use.
     """
     if bounds.before + bounds.after < 0:
         raise ValueError(f"no time lies within {bounds}")
-    width = 8 * (bounds.before + bounds.after + 1)
+    width = 4 * (bounds.before + bounds.after + 1)
     time = F.col("ts")
 
-    def keyed(events: DataFrame, side: str, slot: Column) -> DataFrame:
-        return events.select(
-            "tx_id",
-            slot.alias("slot"),
-            F.struct(*events.columns).alias(side),
-            F.timestamp_seconds(time).alias(f"{side}_time"),
-        ).withWatermark(f"{side}_time", f"{disorder_s + 1} seconds")
+    def keyed(side: str, slot: Column) -> DataFrame:
+        whole = F.struct(*(name for name in events.columns if name not in ("tx_id", "side")))
+        own = events.filter(F.col("side") == side)
+        return own.select("tx_id", slot.alias("slot"), whole.alias(side))
 
     first, last = slot_start(time - bounds.before, width), slot_start(time + bounds.after, width)
-    left = keyed(payments, PAY, F.explode(F.sequence(first, last, F.lit(width)))).alias("left")
-    right = keyed(receipts, RECEIPT, slot_start(time, width)).alias("right")
-    in_reach = F.col("receipt_time").between(
-        F.col("pay_time") - F.expr(f"interval {bounds.before} seconds"),
-        F.col("pay_time") + F.expr(f"interval {bounds.after} seconds"),
-    )
-    same_key = [F.col(f"left.{key}") == F.col(f"right.{key}") for key in ("tx_id", "slot")]
-    return left.join(right, [*same_key, in_reach]).select("left.tx_id", PAY, RECEIPT)
+    payments = keyed(PAY, F.explode(F.sequence(first, last, F.lit(width))))
+    near = tiled_join(payments, keyed(RECEIPT, slot_start(time, width)), ["tx_id", "slot"])
+    gap = F.col("receipt.ts") - F.col("pay.ts")
+    return near.filter(gap.between(-bounds.before, bounds.after)).drop("slot")
 
 
 def pair_columns() -> list[Column]:

@@ -34,8 +34,8 @@ def reconcile(events: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """
     if min(bounds) < 0:
         raise ValueError(f"waits can't be negative: {bounds}")
-    time = F.col("ts")
-    return pair_up(events.withColumns({"since": time, "until": time + bounds.wait()}), one_at_a_time)
+    waiting = events.withColumns({"since": F.col("ts"), "until": F.col("ts") + bounds.wait()})
+    return pair_up(waiting, one_at_a_time)
 
 
 def waits_from_arrival(
@@ -46,9 +46,9 @@ def waits_from_arrival(
     An event's deadline counts from the time that its feed had reached when it came. It takes any
     counterpart whose deadline that feed's watermark hadn't passed, however far apart their times.
     """
-    reached = F.greatest("ts", F.col("watermark_ts") + disorder_s)
     since = F.coalesce("watermark_ts", F.col("ts") - disorder_s)
-    return payment_events(timed_lines, since.alias("since"), (reached + bounds.wait()).alias("until"))
+    until = F.greatest("ts", F.col("watermark_ts") + disorder_s) + bounds.wait()
+    return payment_events(timed_lines, since.alias("since"), until.alias("until"))
 
 
 def events_of(outcomes: DataFrame) -> DataFrame:

@@ -7,11 +7,15 @@ aren't shuffled, and falls back to a shuffle join should they ever outgrow that.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidehouse.functions.documents import member_texts, members, to_message
+from tidehouse.functions.documents import member_texts, members, mentioning, to_message
 from tidehouse.functions.texts import non_empty
-from tidehouse.operators.rejects import accepted, raw_if_rejected
+from tidehouse.operators.changes import parse_changes
 from tidehouse.operators.rules import DIMENSION_SINK, FACT_SINK, RULE_KEY
 
+OUTPUTS = ("fact", "dimension", "lost")
+
+# Searching a payload for more names than this costs as much as parsing it.
+_MAX_SEARCHED_NAMES = 20
 _ATTACHED = ("sink_type", "sink_table", "listed", "key_column", "usable", "valid_from")
 
 
@@ -85,10 +89,6 @@ def row_key() -> Column:
     return F.when(F.array_contains("rule.listed", key_column), value)
 
 
-def _goes_to(sink_type: str) -> Column:
-    return F.col("reason").isNull() & F.col("rule.usable") & (F.col("rule.sink_type") == sink_type)
-
-
 def fate() -> Column:
     """Where routing sends a parsed change (`fact` or `dimension`), or why it reaches no sink."""
     return (
@@ -101,35 +101,57 @@ def fate() -> Column:
     )
 
 
-def is_delivered() -> Column:
-    return F.col("fate").isin("fact", "dimension")
-
-
 def fact_messages(routed: DataFrame) -> DataFrame:
-    """One message per fact: `topic`, `seq`, and its kept data as `payload`."""
-    return routed.filter(_goes_to(FACT_SINK)).select(
+    """One message per fact among valid changes: `topic`, `seq`, and its kept data as `payload`."""
+    return routed.filter(F.col("rule.usable") & (F.col("rule.sink_type") == FACT_SINK)).select(
         F.col("rule.sink_table").alias("topic"), "seq", to_message(kept_data()).alias("payload")
     )
 
 
-def dimension_changes(routed: DataFrame) -> DataFrame:
-    """The changes bound for a `dim_table`, with their `row_key` and the `cells` that they set.
+def route(messages: DataFrame, versions: DataFrame) -> DataFrame:
+    """Give every raw change its `fate` and its `output`, along with what that output needs.
 
-    One without a key has the `reason` no_key and its `raw` text.
+    A `fact` has its message as `payload`, and a `dimension` write its `row_key` and the `cells`
+    that it sets. A change that is `lost` has its fate as `reason`, and its `raw` text.
     """
+    changes = parse_changes(messages).withColumns(
+        {
+            name: F.when(F.col("reason").isNull(), F.col(name))
+            for name in ("source_table", "operation")
+        }
+    )
+    is_fact, is_write = F.col("fate") == "fact", F.col("fate") == "dimension"
+    is_lost = ~(is_fact | is_write)
     return (
-        routed.filter(_goes_to(DIMENSION_SINK))
-        .withColumn("row_key", row_key())
-        .withColumn("reason", F.when(F.col("row_key").isNull(), "no_key"))
+        with_rule_in_force(changes, versions)
+        .withColumn("fate", fate())
         .select(
-            F.col("rule.sink_table").alias("dim_table"),
-            *("row_key", "seq", "arrived_at", "operation", "reason"),
-            kept_texts().alias("cells"),
-            raw_if_rejected("payload"),
+            *("seq", "arrived_at", "fate", "source_table", "operation", "rule.sink_table"),
+            F.when(is_lost, "lost").otherwise(F.col("fate")).alias("output"),
+            F.when(is_fact, to_message(kept_data())).alias("payload"),
+            F.when(is_write, row_key()).alias("row_key"),
+            F.when(is_write, kept_texts()).alias("cells"),
+            F.when(is_lost, F.col("fate")).alias("reason"),
+            F.when(is_lost, F.col("payload")).alias("raw"),
         )
     )
 
 
-def dimension_writes(routed: DataFrame) -> DataFrame:
-    """The dimension changes that have a key."""
-    return accepted(dimension_changes(routed)).drop("raw")
+def bound_for_dimensions(messages: DataFrame, versions: DataFrame, *tables: str) -> DataFrame:
+    """Skip, before parsing, the changes that no rule can send to `tables`, or to any dimension."""
+    rules = versions.filter(F.col("usable") & (F.col("sink_type") == DIMENSION_SINK))
+    if tables:
+        rules = rules.filter(F.col("sink_table").isin(*tables))
+    sources = rules.select("source_table").distinct().take(_MAX_SEARCHED_NAMES + 1)
+    if len(sources) > _MAX_SEARCHED_NAMES:
+        return messages
+    return mentioning(messages, *sorted(name for (name,) in sources))
+
+
+def dimension_writes(messages: DataFrame, versions: DataFrame, *tables: str) -> DataFrame:
+    """The writes that raw changes make to the given dimension tables."""
+    return (
+        route(bound_for_dimensions(messages, versions, *tables), versions)
+        .filter(F.col("sink_table").isin(*tables) & (F.col("fate") == "dimension"))
+        .select("sink_table", "row_key", "seq", "arrived_at", "operation", "cells")
+    )

@@ -123,7 +123,7 @@ def table_requests(history: DataFrame) -> DataFrame:
 
 
 def table_definitions(history: DataFrame) -> DataFrame:
-    """Per `sink_table`, the `listed` names and `key_column` of the first sound rule to ask for it."""
+    """Per `sink_table`, the `listed` names and `key_column` of its first sound request."""
     sound = table_requests(history).filter(F.col("reason").isNull())
     definitions = sound.select("sink_table", "listed", "key_column", "position")
     return first_per_key(definitions, ["sink_table"], "position").drop("position")

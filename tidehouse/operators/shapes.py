@@ -6,25 +6,22 @@ from pyspark.sql import functions as F
 from tidehouse.functions.documents import elements, members
 from tidehouse.storage.scratch import materialize
 
-# What the first character of a JSON value says about its type, with 0 standing for any number.
-_TYPE_BY_FIRST_CHARACTER = {
-    '"': "string",
-    "0": "number",
-    "t": "boolean",
-    "n": "null",
-    "{": "object",
-    "[": "array",
-}
+# The JSON type that goes with the first two letters of a variant's Spark type, if not a number.
+_JSON_TYPES = {"ST": "string", "BO": "boolean", "VO": "null", "OB": "object", "AR": "array"}
 
 
-def _members_of(node: Column, prefix: Column) -> Column:
-    """An object's members, each as the character for its type followed by its path."""
+def _members_of(node: Column | None, prefix: Column) -> Column:
+    """An object's members, each as its `field_path` and `json_type`."""
+    types = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
 
-    def marked(key: Column, value: Column) -> Column:
-        first = F.translate(F.to_json(value).substr(1, 1), "f-123456789", "t0000000000")
-        return F.concat(first, prefix, key)
+    def described(member: Column) -> Column:
+        known = F.try_element_at(types, F.schema_of_variant(member["value"]).substr(1, 2))
+        return F.struct(
+            F.concat(prefix, member["key"]).alias("field_path"),
+            F.coalesce(known, F.lit("number")).alias("json_type"),
+        )
 
-    return F.coalesce(F.map_values(F.transform_values(members("", node), marked)), F.array())
+    return F.coalesce(F.transform(F.map_entries(members("", node)), described), F.array())
 
 
 def _below(key: Column, value: Column) -> Column:
@@ -35,13 +32,13 @@ def _below(key: Column, value: Column) -> Column:
 
 
 def field_types(messages: DataFrame) -> DataFrame:
-    """Per `field_path` and `json_type`: the documents that have it, their share, and when they came.
+    """Per `field_path` and `json_type`: how many documents have it, and when they came.
 
     Paths are top-level keys, the keys of an object below one (`k.c`), and the keys of the objects
     in an array below one (`k[].c`). Documents are first counted by shape, of which there are few.
     """
     nested = F.flatten(F.map_values(F.transform_values(members(""), _below)))
-    shape = F.array_union(_members_of(F.col("doc"), F.lit("")), nested)
+    shape = F.array_union(_members_of(None, F.lit("")), nested)
     shapes = materialize(
         messages.filter(F.col("doc").isNotNull())
         .groupBy(shape.alias("shape"))
@@ -51,13 +48,9 @@ def field_types(messages: DataFrame) -> DataFrame:
             F.max("arrived_at").alias("last_seen"),
         )
     )
-    types = F.map_from_arrays(
-        F.lit(list(_TYPE_BY_FIRST_CHARACTER)), F.lit(list(_TYPE_BY_FIRST_CHARACTER.values()))
-    )
-    json_type = F.element_at(types, F.col("field").substr(1, 1))
     return (
-        shapes.withColumn("field", F.explode("shape"))
-        .groupBy(F.substr("field", F.lit(2)).alias("field_path"), json_type.alias("json_type"))
+        shapes.select("*", F.inline("shape"))
+        .groupBy("field_path", "json_type")
         .agg(
             F.sum("logs").alias("logs"),
             (F.sum("logs") / shapes.agg(F.sum("logs")).scalar()).alias("share"),

@@ -8,8 +8,7 @@ from tidehouse.functions.texts import non_empty
 from tidehouse.operators.changes import data, is_row_change, records
 from tidehouse.operators.dimensions import written_cell
 from tidehouse.operators.joins import split_join, stack
-from tidehouse.operators.routing import dimension_writes
-from tidehouse.plans.inputs import read_changes, read_routed
+from tidehouse.plans.inputs import read_changes, read_writes
 from tidehouse.sources.archive import STORED_DIMENSIONS, read_table
 
 # Each dimension, with the source table and field that refer to it.
@@ -45,8 +44,9 @@ def dim_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in REFERENCES
         if name in STORED_DIMENSIONS
     ]
+    writes = read_writes(spark, data_dir, *REFERENCES).withColumnRenamed("sink_table", "dim_table")
     known = (
-        stack(dimension_writes(read_routed(spark, data_dir)).select(*key, "seq"), *stored)
+        stack(writes.select(*key, "seq"), *stored)
         .groupBy(key)
         .agg(F.min("seq").alias("filled_seq"), F.bool_or(F.col("seq").isNull()).alias("stored"))
     )
@@ -84,7 +84,7 @@ def dim_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter(is_row_change())
         .select(F.col("record_id").alias("row_key"), "seq", member_texts("data").alias("cells"))
     )
-    writes = dimension_writes(read_routed(spark, data_dir)).filter(F.col("dim_table") == "dim_user")
+    writes = read_writes(spark, data_dir, "dim_user")
     return (
         last_cells(source, "sent")
         .join(last_cells(writes, "routed"), "id", "left")

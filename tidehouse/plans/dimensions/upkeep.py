@@ -1,12 +1,10 @@
 """Creating the dimension tables, merging changes into them, and keeping their history."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidehouse.jobs.dimensions import merge_changes, provision_tables
 from tidehouse.operators.dimensions import KEY, version_history
-from tidehouse.operators.routing import dimension_writes
-from tidehouse.plans.inputs import read_routed, read_rule_history, seeded_store
+from tidehouse.plans.inputs import read_rule_history, read_writes, seeded_store
 from tidehouse.sources.archive import read_table
 from tidehouse.storage.dimension_store import DimensionStore
 from tidehouse.storage.scratch import materialize, scratch_path
@@ -47,6 +45,6 @@ def dim_upsert_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_sku_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's title, category and price as dated versions."""
     stored = read_table(spark, data_dir, "dim_sku").withColumnRenamed("id", KEY)
-    writes = dimension_writes(read_routed(spark, data_dir)).filter(F.col("dim_table") == "dim_sku")
+    writes = read_writes(spark, data_dir, "dim_sku")
     history = version_history(stored, materialize(writes), ["title", "category_id", "price"])
     return publish(history.withColumnRenamed("row_key", "sku_id"), scratch_path(spark))

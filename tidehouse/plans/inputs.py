@@ -9,11 +9,11 @@ from tidehouse.functions.times import SECOND_MS
 from tidehouse.operators.changes import parse_changes, records, valid_changes
 from tidehouse.operators.logs import page_views, parse_logs, valid_logs
 from tidehouse.operators.payments import parse_feeds, payment_events
-from tidehouse.operators.routing import with_rule_in_force
+from tidehouse.operators.routing import dimension_writes, with_rule_in_force
 from tidehouse.operators.rules import rule_history, versions_of
 from tidehouse.sources.archive import STORED_DIMENSIONS, read_table, stream_table
 from tidehouse.storage.dimension_store import DimensionStore
-from tidehouse.storage.scratch import scratch_path
+from tidehouse.storage.scratch import materialize, scratch_path
 
 
 def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,12 @@ def read_routed(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_rule_in_force(read_changes(spark, data_dir), read_rule_versions(spark, data_dir))
 
 
+def read_writes(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
+    """The writes that routing makes to the given dimension tables."""
+    messages = read_table(spark, data_dir, "db_changes")
+    return dimension_writes(messages, materialize(read_rule_versions(spark, data_dir)), *tables)
+
+
 def read_payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_feeds(
         read_table(spark, data_dir, "order_log"), read_table(spark, data_dir, "receipt_log")

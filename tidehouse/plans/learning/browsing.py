@@ -23,9 +23,10 @@ def sku_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     moves_on = (F.col("next.item") != F.col("item")) & (
         F.col("next.ts") - F.col("ts") <= SESSION_GAP_MS
     )
+    target = F.when(moves_on, F.col("next.item"))
     links = (
         with_running(materialize(views), ["mid"], ["ts", "seq"], next=following)
-        .groupBy(F.col("item").alias("source"), F.when(moves_on, F.col("next.item")).alias("target"))
+        .groupBy(F.col("item").alias("source"), target.alias("target"))
         .agg(F.count("*").alias("weight"))
     )
     return page_rank(links).withColumnRenamed("node", "sku_id")

@@ -7,6 +7,7 @@ SELECT seq,
        logs.mid, logs.uid, logs.is_new, logs.ts, logs.page_id,
        len(logs.displays)::INT AS display_count,
        array_to_string(list_sort(list_filter(
-           json_keys(logs.doc), lambda name: name NOT IN ('common', 'ts', 'start', 'page', 'displays')
+           json_keys(logs.doc),
+           lambda name: name NOT IN ('common', 'ts', 'start', 'page', 'displays')
        )), ',') AS extra_keys
 FROM log_fields AS sent LEFT JOIN logs USING (seq)

@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidehouse.operators.logs import (
-    DISPLAY_TOPIC,
-    PAGE_TOPIC,
-    START_TOPIC,
     first_days,
     is_claim,
     repair_flags,
-    split_logs,
+    repaired_message,
+    with_messages,
 )
-from tidehouse.operators.rejects import accepted
 from tidehouse.plans.inputs import read_logs
 from tidehouse.sources.archive import stream_table
 from tidehouse.sources.topics import FolderTopics
@@ -22,35 +19,38 @@ from tidehouse.streaming.topic_tables import start_topic_sink
 RAW_TOPIC = "ods_app_log"
 
 
-def _repaired(spark: SparkSession, data_dir: str) -> DataFrame:
-    logs = read_logs(spark, data_dir)
+def _repaired(logs: DataFrame) -> DataFrame:
     return repair_flags(logs, first_days(logs.filter(is_claim())))
 
 
-def _messages(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    logs = _repaired(spark, data_dir).filter(F.col("is_start") == (topic == START_TOPIC))
-    published = accepted(split_logs(logs)).filter(F.col("topic") == topic)
-    return published.select("seq", "pos", F.col("payload").alias("message"))
+def _whole_logs(spark: SparkSession, data_dir: str, starts: bool) -> DataFrame:
+    logs = _repaired(with_messages(read_logs(spark, data_dir))).filter(F.col("is_start") == starts)
+    return logs.select("seq", repaired_message().alias("message"))
 
 
 def new_visitor_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid log with its repaired new-visitor flag, and whether the repair cleared it."""
-    return _repaired(spark, data_dir).select("seq", "mid", "day", "is_new", "cleared")
+    return _repaired(read_logs(spark, data_dir)).select("seq", "mid", "day", "is_new", "cleared")
 
 
 def start_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The app launches, whole and with repaired flags."""
-    return _messages(spark, data_dir, START_TOPIC).drop("pos")
+    return _whole_logs(spark, data_dir, starts=True)
 
 
 def page_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs that aren't app launches, whole and with repaired flags."""
-    return _messages(spark, data_dir, PAGE_TOPIC).drop("pos")
+    return _whole_logs(spark, data_dir, starts=False)
 
 
 def display_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every display on a page, stamped with that page's id."""
-    return _messages(spark, data_dir, DISPLAY_TOPIC)
+    return (
+        with_messages(read_logs(spark, data_dir))
+        .select("seq", F.posexplode_outer("display_messages").alias("index", "display"))
+        .filter(F.col("display").isNotNull() & F.col("display.reason").isNull())
+        .select("seq", (F.col("index") + 1).alias("pos"), F.col("display.payload").alias("message"))
+    )
 
 
 def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Estimates from mergeable sketches, whose size doesn't grow with the data."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidehouse.functions.times import day_of_millis
@@ -19,6 +19,8 @@ QUANTILE_ACCURACY = 2_000
 # Counts are off by at most 0.1% of the rows, so a key with 1% is reported and one with 0.5% isn't.
 TRACKED_KEYS = 3_000
 HOT_SHARE = 0.0075
+# The sketches of all scanning tasks are merged in this many groups rather than in one task.
+SKETCH_MERGERS = 256
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +82,16 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         user=F.array(F.col("user_id").cast("string")),
         transaction=F.array(F.when(is_pay(), F.col("tx_id"))),
     )
-    frequent = F.call_function(
-        "approx_top_k", F.col("key"), F.lit(round(2 / HOT_SHARE)), F.lit(TRACKED_KEYS)
-    )
+    frequent = F.call_function("approx_top_k", F.col("key"), *[F.lit(TRACKED_KEYS)] * 2)
+    population = F.sum("rows").over(Window.partitionBy("key_kind"))
     return (
         stack(in_logs, in_orders)
-        .groupBy("key_kind")
-        .agg(F.count("*").alias("population"), frequent.alias("frequent"))
-        .select("key_kind", "population", F.inline("frequent").alias("hot_key", "occurrences"))
+        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("key_kind", "merger")
+        .agg(F.count("*").alias("rows"), frequent.alias("frequent"))
+        .withColumn("population", population)
+        .select("key_kind", "population", F.inline("frequent").alias("hot_key", "count"))
+        .groupBy("key_kind", "hot_key", "population")
+        .agg(F.sum("count").alias("occurrences"))
         .filter(F.col("occurrences") >= HOT_SHARE * F.col("population"))
-        .select("key_kind", "hot_key", "population", "occurrences")
     )

@@ -5,7 +5,8 @@ silences AS (
 ),
 ranked AS (
     SELECT channel,
-           row_number() OVER (PARTITION BY channel ORDER BY start_ts - end_ts, start_ts)::INT AS place,
+           row_number() OVER (PARTITION BY channel ORDER BY start_ts - end_ts, start_ts)::INT
+               AS place,
            start_ts, end_ts, end_ts - start_ts AS silent_s
     FROM silences
     WHERE start_ts IS NOT NULL

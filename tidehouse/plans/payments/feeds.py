@@ -47,7 +47,7 @@ def late_payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment channel's ten longest stretches without a receipt, and the backlog after them."""
+    """Each channel's ten longest stretches without a receipt, and the backlog after them."""
     receipts = payment_events(parse_receipts(read_table(spark, data_dir, RECEIPT_FEED)))
     seconds = materialize(receipts.dropna(subset="channel").groupBy("channel", "ts").count())
     silences = (

@@ -11,7 +11,6 @@ from tidehouse.operators.payments import (
     DEFAULT_BOUNDS,
     Bounds,
     interval_pairs,
-    is_pay,
     payment_events,
     sweep_bounds,
     with_watermark,
@@ -47,8 +46,9 @@ def payment_join_backfill(
     spark: SparkSession, data_dir: str, bounds: Bounds = DEFAULT_BOUNDS
 ) -> DataFrame:
     """All pairs within `bounds`, marking those that the live join lost to a late line."""
-    events = materialize(payment_events(with_watermark(read_payment_lines(spark, data_dir)), "late"))
-    return interval_pairs(events.filter(is_pay()), events.filter(~is_pay()), bounds).select(
+    lines = with_watermark(read_payment_lines(spark, data_dir).drop("line"))
+    events = materialize(payment_events(lines, "late"))
+    return interval_pairs(events, bounds).select(
         F.col("pay.seq").alias("pay_seq"),
         F.col("receipt.seq").alias("receipt_seq"),
         "tx_id",

@@ -7,7 +7,8 @@ entries AS (
 ),
 ledger AS (
     SELECT tx_id, count(*) FILTER (side = 'booking') AS bookings, sum(amount) AS booked_amount,
-           count(*) FILTER (side = 'pay') AS payments, count(*) FILTER (side = 'receipt') AS receipts,
+           count(*) FILTER (side = 'pay') AS payments,
+           count(*) FILTER (side = 'receipt') AS receipts,
            min(channel) FILTER (side = 'booking')
                IS DISTINCT FROM min(channel) FILTER (side = 'receipt') AS differs
     FROM entries WHERE tx_id <> '' GROUP BY tx_id

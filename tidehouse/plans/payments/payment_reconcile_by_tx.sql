@@ -1,7 +1,8 @@
 WITH {{payments}},
 paid AS (
     SELECT tx_id, count(DISTINCT (user_id, ts)) AS pay_count,
-           if(pay_count = 1, min(user_id), NULL) AS user_id, if(pay_count = 1, min(ts), NULL) AS pay_ts
+           if(pay_count = 1, min(user_id), NULL) AS user_id,
+           if(pay_count = 1, min(ts), NULL) AS pay_ts
     FROM pays GROUP BY tx_id
 ),
 received AS (

@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from tidehouse.operators.pairing import BURST
 from tidehouse.operators.payments import (
     ORDER_FEED,
-    RECEIPT_FEED,
     interval_pairs,
     pair_columns,
     parse_orders,
-    parse_receipts,
     payment_events,
     with_watermark,
 )
@@ -35,8 +33,7 @@ def event_time_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pay_receipt_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment with every receipt from 3 s before to 5 s after it, however late either came."""
-    receipts = payment_events(parse_receipts(read_table(spark, data_dir, RECEIPT_FEED)))
-    return interval_pairs(pay_filter(spark, data_dir), receipts).select("tx_id", *pair_columns())
+    return interval_pairs(read_payment_events(spark, data_dir)).select("tx_id", *pair_columns())
 
 
 def _outcomes(spark: SparkSession, data_dir: str, status: str) -> DataFrame:

@@ -5,45 +5,19 @@ from pyspark.sql import functions as F
 
 from tidehouse.functions.aggregates import total
 from tidehouse.functions.documents import member_texts
-from tidehouse.operators.changes import find_gaps, parse_changes
-from tidehouse.operators.routing import (
-    fate,
-    is_delivered,
-    kept_names,
-    row_key,
-    with_current_rule,
-    with_rule_in_force,
-)
+from tidehouse.jobs.backfill import account_for_changes
+from tidehouse.operators.changes import find_gaps
+from tidehouse.operators.routing import kept_names, with_current_rule, with_rule_in_force
 from tidehouse.plans.inputs import read_changes, read_routed, read_rule_versions
 from tidehouse.sources.archive import read_table
 from tidehouse.storage.scratch import scratch_path
-from tidehouse.storage.tables import publish
-
-
-def account_for_changes(messages: DataFrame, versions: DataFrame, path: str) -> DataFrame:
-    """Store every change's fate at `path`; those that aren't `delivered` keep their `raw` text."""
-    is_valid = F.col("reason").isNull()
-    changes = parse_changes(messages).withColumns(
-        {name: F.when(is_valid, F.col(name)) for name in ("source_table", "operation")}
-    )
-    fates = (
-        with_rule_in_force(changes, versions)
-        .withColumn("fate", fate())
-        .select(
-            *("seq", "fate", "source_table", "operation", "rule.sink_table"),
-            F.when(F.col("fate") == "dimension", row_key()).alias("row_key"),
-            F.when(~is_delivered(), F.col("payload")).alias("raw"),
-            is_delivered().alias("delivered"),
-        )
-    )
-    return publish(fates, path, ["delivered"])
 
 
 def change_fates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every database change, where routing sent it or why it reached no sink."""
     messages = read_table(spark, data_dir, "db_changes")
     fates = account_for_changes(messages, read_rule_versions(spark, data_dir), scratch_path(spark))
-    return fates.drop("raw", "delivered")
+    return fates.drop("raw", "output")
 
 
 def column_whitelist_audit(spark: SparkSession, data_dir: str) -> DataFrame:

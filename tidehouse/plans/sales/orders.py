@@ -76,7 +76,8 @@ def order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def skus_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that share at least two orders, and their lift over chance."""
     lines = read_records(spark, data_dir, "order_detail", "order_id", "sku_id")
-    members = materialize(lines.select("order_id", "sku_id").toDF("basket", "item").dropna().distinct())
+    bought = lines.select(F.col("order_id").alias("basket"), F.col("sku_id").alias("item"))
+    members = materialize(bought.dropna().distinct())
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
     lift = F.col("baskets") / F.col("baskets_a") * all_baskets / F.col("baskets_b")
     return (

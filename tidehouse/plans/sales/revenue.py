@@ -24,7 +24,8 @@ ORDER_TOPICS = ("dwd_order", "dwd_order_v2")
 
 
 def _first_per_id(messages: DataFrame, *fields: str) -> DataFrame:
-    facts = with_document(messages).select("seq", *(text(name).alias(name) for name in ("id", *fields)))
+    columns = [text(name).alias(name) for name in ("id", *fields)]
+    facts = with_document(messages).select("seq", *columns)
     return first_per_key(facts.filter(F.col("id") != ""), ["id"])
 
 

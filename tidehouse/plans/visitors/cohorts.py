@@ -81,7 +81,9 @@ def device_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     roots = connected_components(split_join(logins, devices.drop("claim"), ["mid"]), "uid", "node")
     root = F.coalesce("root", "node")
     group = F.struct(root.alias("root"), F.when(root.isNull(), F.col("mid")).alias("lone_device"))
-    grouped = materialize(split_join(devices, roots, ["node"]).select("mid", "claim", group.alias("group")))
+    grouped = materialize(
+        split_join(devices, roots, ["node"]).select("mid", "claim", group.alias("group"))
+    )
     groups = (
         grouped.groupBy("group")
         .agg(

@@ -63,7 +63,8 @@ def daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = FolderTopics(spark, f"{work}/topics")
     messages = stream_table(spark, data_dir, "app_logs")
     start_daily_visitors(messages, topics, f"{work}/checkpoint").awaitTermination()
-    return topics.read().select(F.from_json("payload", VISIT_SCHEMA).alias("visit")).select("visit.*")
+    visits = topics.read().select(F.from_json("payload", VISIT_SCHEMA).alias("visit"))
+    return visits.select("visit.*")
 
 
 def traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:

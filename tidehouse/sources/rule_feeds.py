@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidehouse.functions.documents import text, with_document
-from tidehouse.functions.texts import as_millis
+from tidehouse.functions.documents import document, with_document
 from tidehouse.sources.archive import RULE, RULE_FIELDS
 from tidehouse.storage.tables import VersionedTable
 
+_ENVELOPE = (
+    "struct<op string, source struct<db string, table string, ts_ms bigint>, "
+    f"before struct<{RULE}>, after struct<{RULE}>>"
+)
+
 
 def keep_snapshot(rules: DataFrame, path: str) -> DataFrame:
     """The rule table as it stood when it was first read, saved at `path`.
@@ -31,18 +35,17 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
 
     A message that is no envelope gets the op `unreadable`, which sets and retires nothing.
     """
-    unwrapped = F.coalesce(F.try_variant_get("doc", "$.payload", "variant"), "doc")
-    committed_at = F.timestamp_millis(as_millis(text("source.ts_ms")))
-    origin = F.struct(text("source.db").alias("db"), text("source.table").alias("tbl"))
+    envelope = F.coalesce(F.try_variant_get(document(), "$.payload", "variant"), document())
     return (
         with_document(messages)
-        .withColumn("doc", unwrapped)
+        .select("seq", "arrived_at", envelope.try_cast(_ENVELOPE).alias("envelope"))
+        .select("seq", "arrived_at", "envelope.*")
         .select(
             "seq",
-            F.coalesce(committed_at, "arrived_at").alias("committed_at"),
-            F.coalesce(text("op"), F.lit("unreadable")).alias("op"),
-            origin.alias("origin"),
-            F.try_variant_get("doc", "$.before", f"struct<{RULE}>").alias("before_rule"),
-            F.try_variant_get("doc", "$.after", f"struct<{RULE}>").alias("after_rule"),
+            F.coalesce(F.timestamp_millis("source.ts_ms"), "arrived_at").alias("committed_at"),
+            F.coalesce("op", F.lit("unreadable")).alias("op"),
+            F.struct("source.db", F.col("source.table").alias("tbl")).alias("origin"),
+            F.col("before").alias("before_rule"),
+            F.col("after").alias("after_rule"),
         )
     )

@@ -16,6 +16,9 @@ class Topics(Protocol):
     def stream(self, topic: str, **options) -> DataFrame:
         """A topic as a stream of `seq`, `arrived_at` and `payload`."""
 
+    def read(self, *topics: str) -> DataFrame:
+        """Everything that the topics hold now."""
+
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
         """Send each row's `payload` to the topic that its `topic` column names."""
 
@@ -54,6 +57,10 @@ class KafkaTopics:
         reader = self._spark.readStream.format("kafka").options(**self._options | options)
         return from_kafka_records(reader.option("subscribe", topic).load())
 
+    def read(self, *topics: str) -> DataFrame:
+        reader = self._spark.read.format("kafka").options(**self._options)
+        return from_kafka_records(reader.option("subscribe", ",".join(topics)).load())
+
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self._options).save()
 

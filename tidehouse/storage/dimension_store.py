@@ -16,6 +16,8 @@ from tidehouse.storage.files import Location
 from tidehouse.storage.journal import Batch
 from tidehouse.storage.tables import KeyedTable
 
+_CATALOGUE = "dim_table string, column_name string, ordinal int, data_type string, is_key boolean"
+
 
 def column_name(field: str) -> str:
     """The column that holds a field. Unusual characters are percent-encoded.
@@ -66,8 +68,7 @@ class DimensionStore:
             for name in self.names()
             for ordinal, field in enumerate(self.fields(name), start=1)
         ]
-        schema = "dim_table string, column_name string, ordinal int, data_type string, is_key boolean"
-        return self.spark.createDataFrame(columns, schema)
+        return self.spark.createDataFrame(columns, _CATALOGUE)
 
     def cells(self) -> DataFrame:
         """The whole store as one row per non-empty cell."""
@@ -107,19 +108,19 @@ class DimensionStore:
         """Apply dimension writes, adding the tables and columns that they need.
 
         Each table changes atomically. `writes` is read once per table, so it should be cached or
-        stored. The driver sees only table and field names, all of which some rule lists.
+        stored. Only table and field names are collected, all of which some rule lists.
         """
 
         def merge_table(name: str, written: list[str]) -> None:
             self.create(name, written, None)
             columns = {field: column_name(field) for field in [*self.fields(name), *written]}
-            own = writes.filter(F.col("dim_table") == name)
+            own = writes.filter(F.col("sink_table") == name)
             rows = changed_rows(self.read(name), own, columns, apply_deletes)
             self._table(name).upsert(rows, batch, removed=DELETED)
 
         touched = (
-            writes.select("dim_table", F.explode(F.map_keys("cells")).alias("field"))
-            .groupBy("dim_table")
+            writes.select("sink_table", F.explode(F.map_keys("cells")).alias("field"))
+            .groupBy("sink_table")
             .agg(F.sort_array(F.collect_set("field")))
         )
         concurrently(self.spark, *(partial(merge_table, *table) for table in touched.collect()))

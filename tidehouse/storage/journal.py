@@ -27,7 +27,7 @@ class Journal:
         return self._folder / f"{number:010d}.json"
 
     def _latest(self) -> dict:
-        """Find the last entry by bisection, which unlike a listing stays fast as entries pile up."""
+        """Find the last entry by bisection, which stays fast as entries pile up."""
         reach = 0
         while self._entry(self._length + reach).exists():
             reach = 2 * reach + 1

@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -9,7 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidehouse.storage.files import ScratchFolder
+from tidehouse.session import is_local
+from tidehouse.storage.files import Location, ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if configured:
         return configured
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return tempfile.gettempdir()
 
@@ -61,3 +62,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_parts(
+    spark: SparkSession, rows: DataFrame, column: str, names: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Compute `rows` once into one scratch table for each of the `names` in their `column`."""
+    root = Location(spark, scratch_path(spark))
+    rows.write.parquet(root.path, partitionBy=column)
+    schema = rows.drop(column).schema
+
+    def part(folder: Location) -> DataFrame:
+        return spark.read.schema(schema).parquet(*([folder.path] if folder.exists() else []))
+
+    return {name: part(root / f"{column}={name}") for name in names}

@@ -15,13 +15,14 @@ from tidehouse.operators.logs import (
     repair_flags,
     split_logs,
     valid_logs,
+    with_messages,
 )
 from tidehouse.operators.rejects import accepted, raw_if_rejected, rejected
 from tidehouse.session import concurrently
 from tidehouse.sources.topics import Topics
 from tidehouse.storage.journal import Batch
 from tidehouse.storage.tables import AppendTable, KeyedTable
-from tidehouse.streaming.runner import first_seqs, start_job
+from tidehouse.streaming.runner import computed_once, first_seqs, start_job
 
 DISTINCT_TOPIC = "ods_distinct_log"
 
@@ -43,15 +44,19 @@ def start_log_split(
 
     def handle(batch: Batch, logs: DataFrame, devices: DataFrame) -> None:
         split = split_logs(repair_flags(accepted(logs), devices))
-        rejects = rejected(logs, LOG_FEED).unionByName(rejected(split, LOG_FEED, "payload"))
+        displays = accepted(logs).select("seq", F.inline("display_messages"))
+        rejects = rejected(logs, LOG_FEED).union(rejected(displays, LOG_FEED, "payload"))
         concurrently(
             logs.sparkSession,
             lambda: topics.publish(accepted(split), batch),
             lambda: quarantine.append(rejects, batch),
         )
 
-    logs = parse_logs(messages, zone).select(
-        "seq", "mid", "is_new", "day", "is_start", "doc", "reason", raw_if_rejected("payload")
+    logs = computed_once(
+        with_messages(parse_logs(messages, zone)).select(
+            *("seq", "mid", "is_new", "day", "is_start", "message", "display_messages", "reason"),
+            raw_if_rejected("payload"),
+        )
     )
     devices = first_days(accepted(logs).filter(is_claim()))
     return start_job(handle, checkpoint, interval, logs=logs, devices=devices)
@@ -91,7 +96,7 @@ def summarise_devices(logs: DataFrame) -> DataFrame:
 def start_device_registry(
     messages: DataFrame, registry: KeyedTable, checkpoint: str, *, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `registry`, keyed by `mid`, current. A batch writes only the devices that it mentions."""
+    """Keep `registry`, keyed by `mid`, current. A batch writes only the devices in it."""
 
     def handle(batch: Batch, devices: DataFrame) -> None:
         registry.upsert(devices, batch)

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidehouse.functions.aggregates import last_known
+from tidehouse.functions.aggregates import first_known, last_known
 from tidehouse.functions.texts import as_count, as_money
 from tidehouse.operators.changes import data, is_insert, line_amount, valid_changes
 from tidehouse.operators.dimensions import lookup_by_id
-from tidehouse.operators.joins import split_join
+from tidehouse.operators.joins import referenced, split_join
 from tidehouse.storage.journal import Batch
 from tidehouse.storage.scratch import materialize
 from tidehouse.storage.tables import AppendTable, KeyedTable, VersionedTable
-from tidehouse.streaming.runner import first_seqs, start_job
+from tidehouse.streaming.runner import computed_once, first_seqs, start_job
 
 MILESTONES = ("created", "paid", "shipped", "done", "cancelled", "refunded")
 
@@ -24,13 +24,17 @@ DimensionReader = Callable[[str], DataFrame]
 
 def widen(lines: DataFrame, read_dimension: DimensionReader) -> DataFrame:
     """Add the buyer's tier, the order's province and the product's brand and category title."""
+
+    def rows_for(name: str, reference: str) -> DataFrame:
+        return referenced(read_dimension(name), "id", lines, reference)
+
     category_title = F.col("title").alias("category_title")
     products = lookup_by_id(
-        read_dimension("dim_sku"), read_dimension("dim_category"), "category_id", category_title
+        rows_for("dim_sku", "sku_id"), read_dimension("dim_category"), "category_id", category_title
     )
-    lines = lookup_by_id(lines, read_dimension("dim_user"), "user_id", "tier")
-    lines = lookup_by_id(lines, read_dimension("dim_area"), "area_id", "province")
-    return lookup_by_id(lines, products, "sku_id", "brand", "category_title").select(
+    wide = lookup_by_id(lines, rows_for("dim_user", "user_id"), "user_id", "tier")
+    wide = lookup_by_id(wide, read_dimension("dim_area"), "area_id", "province")
+    return lookup_by_id(wide, products, "sku_id", "brand", "category_title").select(
         *("detail_id", "order_id", "sku_id", "quantity", "amount", "user_id", "order_ts"),
         *("tier", "province", "brand", "category_title"),
     )
@@ -58,24 +62,26 @@ def start_wide_orders(
         wide.append(widen(complete, read_dimension), batch)
         ahead.replace(joined.filter(F.col("order").isNull()).drop("order"), batch)
 
-    inserts = valid_changes(messages, "order_info", "order_detail").filter(is_insert())
-    is_order = F.col("source_table") == "order_info"
+    line = F.struct(
+        F.col("record_id").alias("detail_id"),
+        data("sku_id"),
+        as_count(data("quantity")).alias("quantity"),
+        line_amount(data("quantity"), data("unit_price")).alias("amount"),
+    )
     order = F.struct(data("user_id"), data("area_id"), F.col("ts").alias("order_ts"))
-    orders = inserts.groupBy(
-        F.when(is_order, F.col("record_id")).otherwise(data("order_id")).alias("order_id")
-    ).agg(F.min_by(order, F.when(is_order, F.col("seq"))).alias("order"))
-    lines = (
-        valid_changes(messages, "order_detail")
+    is_order = F.col("source_table") == "order_info"
+    inserts = computed_once(
+        valid_changes(messages, "order_info", "order_detail")
         .filter(is_insert())
         .select(
             "seq",
-            F.col("record_id").alias("detail_id"),
-            data("order_id"),
-            data("sku_id"),
-            as_count(data("quantity")).alias("quantity"),
-            line_amount(data("quantity"), data("unit_price")).alias("amount"),
+            F.when(is_order, F.col("record_id")).otherwise(data("order_id")).alias("order_id"),
+            F.when(is_order, order).alias("order"),
+            F.when(~is_order, line).alias("line"),
         )
     )
+    orders = inserts.groupBy("order_id").agg(first_known("order").alias("order"))
+    lines = inserts.dropna(subset="line").select("seq", "order_id", "line.*")
     firsts = first_seqs(lines, "detail_id")
     return start_job(
         handle,
@@ -117,7 +123,7 @@ def summarise_orders(changes: DataFrame) -> DataFrame:
 def start_order_lifecycle(
     messages: DataFrame, table: KeyedTable, checkpoint: str, *, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `table`, keyed by `order_id`, current. A batch writes only the orders that it changes."""
+    """Keep `table`, keyed by `order_id`, current. A batch writes only the orders in it."""
 
     def handle(batch: Batch, orders: DataFrame) -> None:
         table.upsert(orders, batch)

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidehouse.operators.joins import split_join
+from tidehouse.operators.joins import split_join, stack
 from tidehouse.operators.payments import (
     DEFAULT_BOUNDS,
     DISORDER_S,
     Bounds,
     can_still_pair,
     interval_pairs,
-    is_pay,
     pair_columns,
     parse_feeds,
     parse_orders,
@@ -83,11 +82,11 @@ def start_payment_join(
         late = timed.filter("late").withColumn("reason", F.lit("late"))
         events = waiting.plus(payment_events(timed.filter("not late"), F.lit(True).alias("new")))
         found = (
-            interval_pairs(events.filter(is_pay()), events.filter(~is_pay()), bounds)
+            interval_pairs(events, bounds)
             .filter(F.col("pay.new") | F.col("receipt.new"))
             .select("tx_id", *pair_columns())
         )
-        rejects = rejected(lines, F.col("feed"), "line").union(rejected(late, F.col("feed"), "line"))
+        rejects = rejected(stack(lines, late), F.col("feed"), "line")
         reached, late_count, *_ = concurrently(
             spark,
             lambda: time_reached(timed, earlier),

@@ -7,24 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidehouse.jobs.dimensions import provision_tables
-from tidehouse.operators.changes import CHANGE_FEED, data, is_insert, parse_changes, valid_changes
+from tidehouse.operators.changes import CHANGE_FEED, data, is_insert, valid_changes
 from tidehouse.operators.dimensions import lookup_as_of
 from tidehouse.operators.rejects import rejected
-from tidehouse.operators.routing import (
-    dimension_writes,
-    fact_messages,
-    fate,
-    is_delivered,
-    with_rule_in_force,
-)
+from tidehouse.operators.routing import OUTPUTS, dimension_writes, route
 from tidehouse.operators.rules import versions_of
 from tidehouse.session import concurrently
 from tidehouse.sources.topics import Topics
 from tidehouse.storage.dimension_store import DimensionStore
 from tidehouse.storage.journal import Batch
-from tidehouse.storage.scratch import materialize
+from tidehouse.storage.scratch import materialize, materialize_parts
 from tidehouse.storage.tables import AppendTable, VersionedTable
-from tidehouse.streaming.runner import first_seqs, start_job
+from tidehouse.streaming.runner import computed_once, first_seqs, start_job, start_single_pass
 
 # Reads the rule history anew. It is called for every micro-batch.
 RuleReader = Callable[[], DataFrame]
@@ -49,24 +43,23 @@ def start_change_routing(
     """
     spark = messages.sparkSession
 
-    def handle(batch: Batch, changes: DataFrame) -> None:
+    def handle(changes: DataFrame, batch: Batch) -> None:
         history = materialize(read_rules())
-        routed = with_rule_in_force(changes, versions_of(history))
-        lost = routed.withColumn("fate", fate()).filter(~is_delivered())
-        rejects = rejected(lost.withColumn("reason", F.col("fate")), CHANGE_FEED, "payload")
-
-        def update_dimensions() -> None:
-            provision_tables(history, store, rejected_rules, batch)
-            store.merge(materialize(dimension_writes(routed)), batch, apply_deletes)
-
+        routed = route(changes, versions_of(history))
+        outputs, _ = concurrently(
+            spark,
+            lambda: materialize_parts(spark, routed, "output", OUTPUTS),
+            lambda: provision_tables(history, store, rejected_rules, batch),
+        )
+        facts = outputs["fact"].select(F.col("sink_table").alias("topic"), "seq", "payload")
         concurrently(
             spark,
-            update_dimensions,
-            lambda: topics.publish(fact_messages(routed), batch),
-            lambda: quarantine.append(rejects, batch),
+            lambda: store.merge(outputs["dimension"], batch, apply_deletes),
+            lambda: topics.publish(facts, batch),
+            lambda: quarantine.append(rejected(outputs["lost"], CHANGE_FEED), batch),
         )
 
-    return start_job(handle, checkpoint, interval, changes=parse_changes(messages))
+    return start_single_pass(handle, checkpoint, interval, messages)
 
 
 def start_fresh_enrichment(
@@ -87,14 +80,20 @@ def start_fresh_enrichment(
     Each fact sees exactly the writes that arrived before it, also within its own micro-batch.
     """
 
-    def handle(batch: Batch, changes: DataFrame, firsts: DataFrame) -> None:
-        routed = with_rule_in_force(changes, versions_of(read_rules()))
-        writes = materialize(dimension_writes(routed).filter(F.col("dim_table") == dimension))
-        facts = changes.select("record_id", "seq", data(reference)).join(firsts, "seq", "left_semi")
+    def handle(batch: Batch, changes: DataFrame, facts: DataFrame, firsts: DataFrame) -> None:
+        def route_writes() -> DataFrame:
+            versions = materialize(versions_of(read_rules()))
+            return materialize(dimension_writes(changes, versions, dimension))
+
+        writes, new_facts = concurrently(
+            store.spark, route_writes, lambda: materialize(facts.join(firsts, "seq", "left_semi"))
+        )
         # The facts go first: a replay then either skips them or still finds the old dimension.
-        lines = lookup_as_of(materialize(facts), reference, store.read(dimension), writes, fields)
-        enriched.append(lines, batch)
+        stored = store.read(dimension)
+        enriched.append(lookup_as_of(new_facts, reference, stored, writes, fields), batch)
         store.merge(writes, batch)
 
-    firsts = first_seqs(valid_changes(messages, fact_table).filter(is_insert()), "record_id")
-    return start_job(handle, checkpoint, interval, changes=valid_changes(messages), firsts=firsts)
+    inserts = valid_changes(messages, fact_table).filter(is_insert())
+    facts = computed_once(inserts.select("record_id", "seq", data(reference)))
+    firsts = first_seqs(facts, "record_id")
+    return start_job(handle, checkpoint, interval, changes=messages, facts=facts, firsts=firsts)

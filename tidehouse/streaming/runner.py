@@ -6,17 +6,16 @@ mode an aggregation reports the current value of every key that a micro-batch me
 values reach the job's handler together with the batch's rows, and the handler joins the two.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from uuid import uuid4
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidehouse.operators.joins import stack
+from tidehouse.session import is_local
 from tidehouse.storage.journal import Batch
-from tidehouse.storage.scratch import scratch_scope
+from tidehouse.storage.scratch import materialize_parts, scratch_scope
 
 # State that never expires has to live on disk. A session's own values take precedence.
 STATE_SETTINGS = {
@@ -32,9 +31,13 @@ def launch(
 ) -> StreamingQuery:
     """Start a query that fires every `interval`, or without one catches up and then stops."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    defaults = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    wanted = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition opens its own state store, and one machine has no use for 200 of them.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    defaults = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in defaults:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, wanted[key])
     try:
         return writer.option("checkpointLocation", f"{checkpoint}/query").trigger(**trigger).start()
     finally:
@@ -42,41 +45,53 @@ def launch(
             spark.conf.unset(key)
 
 
-@contextmanager
-def _computed_once(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache a micro-batch and hand it to the job's own session.
+def start_single_pass(
+    handle: Callable[[DataFrame, Batch], None],
+    checkpoint: str,
+    interval: str | None,
+    stream: DataFrame,
+) -> StreamingQuery:
+    """Call `handle(rows, batch)` per micro-batch. The rows aren't stored, so it reads them once."""
+    spark = stream.sparkSession
 
-    A stateful query switches adaptive execution off in its copy of the session, and the handlers
-    need it to split hot keys. Should an executor be lost, Spark recomputes its part of the cache.
-    """
-    view = f"batch_{uuid4().hex}"
-    rows.persist()
-    try:
-        rows.count()
-        rows.createGlobalTempView(view)
-        yield spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-        rows.unpersist()
+    def identified(rows: DataFrame, number: int) -> None:
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with scratch_scope(spark):
+            handle(rows, Batch(query_id, number))
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(identified)
+    return launch(spark, writer, checkpoint, interval)
 
 
 def start_job(
     handle: Callable[..., None], checkpoint: str, interval: str | None, **streams: DataFrame
 ) -> StreamingQuery:
-    """Call `handle(batch, **frames)` per micro-batch, with each named stream's share of it."""
+    """Call `handle(batch, **frames)` per micro-batch, with each named stream's share of it.
+
+    The shares are computed once into the shared folder. The handler reads them through the job's
+    own session, as a stateful query switches adaptive execution off in its copy of the session.
+    """
     spark = next(iter(streams.values())).sparkSession
 
-    def unpack(rows: DataFrame, number: int) -> None:
-        batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-        with scratch_scope(spark), _computed_once(spark, rows) as packed:
-            frames = {
-                name: packed.filter(F.col(name).isNotNull()).select(f"{name}.*") for name in streams
-            }
-            handle(batch, **frames)
+    def unpack(rows: DataFrame, batch: Batch) -> None:
+        parts = materialize_parts(spark, rows, "stream", list(streams))
+        handle(batch, **{name: part.select(f"{name}.*") for name, part in parts.items()})
 
-    packed = stack(*(rows.select(F.struct("*").alias(name)) for name, rows in streams.items()))
-    writer = packed.writeStream.outputMode("update").foreachBatch(unpack)
-    return launch(spark, writer, checkpoint, interval)
+    packed = [
+        rows.select(F.lit(name).alias("stream"), F.struct("*").alias(name))
+        for name, rows in streams.items()
+    ]
+    return start_single_pass(unpack, checkpoint, interval, stack(*packed))
+
+
+def computed_once(stream: DataFrame) -> DataFrame:
+    """Let several branches of a query share a costly stream, such as one of parsed JSON.
+
+    Spark reuses a shuffle that branches have in common. Packing the rows keeps each branch from
+    pushing its own filters and columns below that shuffle, which would make it a different one.
+    """
+    packed = stream.select(F.array(F.struct("*")).alias("packed"))
+    return packed.repartition(F.col("packed")[0]["seq"]).select(F.inline("packed"))
 
 
 def first_seqs(rows: DataFrame, *keys: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tidehouse.operators.rejects import accepted
 from tidehouse.operators.sequences import first_per_key
 from tidehouse.storage.journal import Batch
 from tidehouse.storage.tables import DatedTable
-from tidehouse.streaming.runner import start_job
+from tidehouse.streaming.runner import computed_once, start_job
 
 BOUNCE_LIMIT_MS = 10 * SECOND_MS
 PAYMENT_LIMIT_S = 15 * 60
@@ -53,6 +53,7 @@ def _start_timeouts(
         day = day_of(F.col("ts"))
         table.revise(unanswered.select(*openers.columns, deadline), day, day, days, batch)
 
+    events = computed_once(events)
     openers = events.filter(~F.col("follows")).drop("follows")
     slots = expected.slots(events, F.col("follows"))
     return start_job(handle, checkpoint, interval, openers=openers, slots=slots)

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidehouse.functions.documents import text, with_document
 from tidehouse.functions.texts import as_count, as_integer, as_millis, as_money, as_seconds
 from tidehouse.sources.topics import Topics
-from tidehouse.storage.journal import Batch, Journal
-from tidehouse.streaming.runner import launch, start_job
+from tidehouse.storage.journal import Journal
+from tidehouse.streaming.runner import launch, start_single_pass
 
 KINDS = {
     "text": lambda value: value,
@@ -61,9 +61,5 @@ def start_topic_sink(
     messages: DataFrame, topics: Topics, topic: str, checkpoint: str, *, interval: str | None = None
 ) -> StreamingQuery:
     """Publish a stream of `seq` and `payload` to one topic."""
-
-    def handle(batch: Batch, addressed: DataFrame) -> None:
-        topics.publish(addressed, batch)
-
     addressed = messages.select(F.lit(topic).alias("topic"), "seq", "payload")
-    return start_job(handle, checkpoint, interval, addressed=addressed)
+    return start_single_pass(topics.publish, checkpoint, interval, addressed)

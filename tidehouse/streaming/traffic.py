@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidehouse.functions.aggregates import total
 from tidehouse.functions.times import (
@@ -29,7 +30,7 @@ from tidehouse.sources.topics import Topics
 from tidehouse.storage.journal import Batch
 from tidehouse.storage.scratch import materialize
 from tidehouse.storage.tables import DatedTable, KeyedTable
-from tidehouse.streaming.runner import first_seqs, start_job
+from tidehouse.streaming.runner import computed_once, first_seqs, start_job
 
 VISIT_TOPIC = "dwm_unique_visit"
 VISIT_SCHEMA = (
@@ -54,24 +55,24 @@ def start_daily_visitors(
         payload = F.to_json(F.struct(*views.columns)).alias("payload")
         topics.publish(visits.select(F.lit(topic).alias("topic"), "seq", payload), batch)
 
-    logs = valid_logs(messages)
-    views = logs.filter(is_page_view()).select(
-        "mid", "day", "seq", "ts", "page_id", "channel", "is_new"
-    )
+    fields = StructType.fromDDL(VISIT_SCHEMA).names
+    logs = computed_once(valid_logs(messages).select(*fields, "is_start"))
+    views = logs.filter(is_page_view()).select(fields)
     firsts = first_seqs(views, "mid", "day")
     devices = first_days(logs.filter(is_claim()))
     return start_job(handle, checkpoint, interval, views=views, firsts=firsts, devices=devices)
 
 
 def _combine_stretches(stretches: DataFrame, group: str) -> DataFrame:
-    return stretches.groupBy("mid", group).agg(
+    combined = stretches.groupBy("mid", group).agg(
         F.min("start_ts").alias("start_ts"),
         F.max("end_ts").alias("end_ts"),
         F.sum("page_views").alias("page_views"),
         F.min("entry").alias("entry"),
         F.max("exit").alias("exit"),
         total("stay_ms").alias("stay_ms"),
-    ).drop(group)
+    )
+    return combined.drop(group)
 
 
 def session_pieces(views: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -154,12 +155,15 @@ def start_traffic_windows(
         sums = [F.sum(name).alias(name) for name in added.columns if name not in TRAFFIC_KEY]
         figures.upsert(figures.plus_matching(added).groupBy(*TRAFFIC_KEY).agg(*sums), batch)
 
-    logs = valid_logs(messages)
-    views = logs.filter(is_page_view()).select(
-        window_start(F.col("ts"), width_ms).alias("window_start"),
-        F.col("last_page_id").isNull().alias("landing"),
-        *("seq", "mid", "day", "channel", "is_new", "stay_ms"),
+    logs = computed_once(
+        valid_logs(messages).select(
+            *("seq", "mid", "day", "channel", "is_new", "stay_ms"),
+            window_start(F.col("ts"), width_ms).alias("window_start"),
+            F.col("last_page_id").isNull().alias("landing"),
+            is_page_view().alias("is_view"),
+        )
     )
+    views = logs.filter("is_view")
     flag_if_cleared = F.when(is_claim(), "0").otherwise(F.col("is_new")).alias("flag")
     firsts = views.groupBy("window_start", "channel", "mid", flag_if_cleared).agg(
         F.min(F.when(is_claim(), F.col("seq"))).alias("claim_seq"),
@@ -210,7 +214,7 @@ def start_trending(
     window = F.window(
         F.timestamp_millis("ts"), f"{width_ms} milliseconds", f"{slide_ms} milliseconds"
     )
-    views = detail_views(messages).select(
+    views = computed_once(detail_views(messages).select("seq", "mid", "ts", "item")).select(
         window["start"].alias("window_start"), F.col("item").alias("sku_id"), "mid", "seq"
     )
     firsts = first_seqs(views, *product, "mid").select("window_start", "seq")
