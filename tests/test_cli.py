@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_rows
 from tidehouse.cli import main
 from tidehouse.jobs.backfill import DetailTables
+from tidehouse.jobs.ingest import LandedFeed
 from tidehouse.sources.topics import FolderTopics
 from tidehouse.storage.dimension_store import DimensionStore
 from tidehouse.storage.tables import AppendTable
@@ -60,6 +61,12 @@ def test_reconcile_payments(spark, payment_files, tmp_path, stream_options):
     assert_rows(outcomes.select("status"), [("matched",)])
 
 
+def test_ingest_payments(spark, payment_files, tmp_path):
+    main(["ingest-payments", *payment_files, "--output", f"{tmp_path}/out"])
+    receipts = LandedFeed(spark, tmp_path / "out/receipt_log").typed()
+    assert_rows(receipts.select("tx_id", "channel", "ts"), [("a", "card", 108)])
+
+
 def test_backfill_logs(spark, rough_archive, tmp_path):
     main(["backfill-logs", rough_archive, "--output", str(tmp_path), "--days", "2025-03-13"])
     days = DetailTables(spark, tmp_path / "details").read().select("day").distinct()

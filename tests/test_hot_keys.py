@@ -22,6 +22,7 @@ from tidehouse.operators.sequences import (
     top_per_key,
     with_running,
 )
+from tidehouse.operators.sketches import hot_keys
 from tidehouse.streaming.runner import computed_once
 
 AS_IF_LARGE = {
@@ -164,3 +165,12 @@ def test_a_giant_basket_is_never_paired_up(spark):
     giant = spark.range(500_000).select(F.lit(0).alias("basket"), F.col("id").alias("item"))
     small = spark.createDataFrame([(1, 5), (1, 6)], giant.schema)
     assert_rows(repeated_pairs(giant.union(small)), [(5, 6, 2, 2, 2)])
+
+
+def test_hot_keys_stand_out_among_more_keys_than_the_sketch_can_track(spark):
+    slot = F.col("id") % 1000
+    key = F.when(slot < 10, "hot").when(slot < 14, "warm").otherwise(F.col("id").cast("string"))
+    rows = spark.range(400_000).select(F.lit("kind").alias("key_kind"), key.alias("key"))
+    [found] = hot_keys(rows).collect()
+    assert (found.hot_key, found.population) == ("hot", 400_000)
+    assert found.occurrences == pytest.approx(4_000, abs=1_000)

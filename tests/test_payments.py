@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_rows, tuples
-from tidehouse.operators.pairing import BURST
+from tidehouse.operators.pairing import run_ends
 from tidehouse.operators.payments import Bounds, interval_pairs
 from tidehouse.operators.reconcile import reconcile, second_pass
 from tidehouse.sources.csv_files import read_lines, stream_lines
+from tidehouse.storage.journal import Batch
 from tidehouse.storage.tables import AppendTable, VersionedTable
-from tidehouse.streaming.payments import start_payment_join
+from tidehouse.streaming.payments import late_line_counts, start_payment_join
 from tidehouse.streaming.reconcile import (
     OutcomeTable,
     start_reconciliation,
@@ -83,7 +84,7 @@ def test_stories(spark):
 def test_reconciliation_equals_a_walk_over_all_events(spark, bounds):
     events = random_events(bounds.before)
     outcomes = reconcile(spark.createDataFrame(events, EVENT), bounds)
-    assert_rows(outcomes.drop(*BURST), brute_force.reconcile(events, *bounds))
+    assert_rows(outcomes, brute_force.reconcile(events, *bounds))
 
 
 @pytest.mark.parametrize("allowance", [0, 4, 3600])
@@ -95,11 +96,35 @@ def test_second_pass_equals_a_walk_over_all_events(spark, allowance):
 
 def test_copies_of_a_line_do_not_reach_the_matcher(spark):
     copies = [event(seq, "t", ["pay", "receipt"][seq % 2], 100) for seq in range(5_000)]
-    walked = reconcile(spark.createDataFrame(copies, EVENT)).dropna(subset="burst_start")
-    assert_rows(
-        walked.select("status", "pay_seq", "receipt_seq"),
-        [("superseded", 0, None), ("matched", 4_998, 1), ("unmatched_receipt", None, 4_999)],
-    )
+    events = spark.createDataFrame(copies, EVENT)
+    waiting = events.selectExpr("*", "ts AS since", "ts AS until", "array(0) AS pending")
+    assert_rows(run_ends(waiting).select("seq"), [(0,), (1,), (4_998,), (4_999,)])
+    assert_rows(reconcile(events), brute_force.reconcile(copies))
+
+
+@pytest.mark.parametrize("disorder", [0, 6, 10_000])
+def test_outcomes_built_batch_by_batch_equal_one_walk(spark, tmp_path, disorder):
+    random, table = Random(disorder), OutcomeTable(spark, tmp_path)
+    events = [
+        event(seq, f"t{seq % 60}", random.choice(["pay", "receipt"]), time)
+        for seq, time in enumerate(random.choices(range(86_380, 86_420), k=1_500))
+    ]
+    events.sort(key=lambda row: row["ts"] + random.uniform(0, disorder))
+    for number, start in enumerate(range(0, len(events), 300)):
+        arriving = spark.createDataFrame(events[start : start + 300], EVENT)
+        table.add(arriving, Bounds(), Batch("job", number), {})
+    assert_rows(table.outcomes(), brute_force.reconcile(events))
+
+
+def test_a_transaction_that_never_pauses_is_not_reopened_from_its_start(spark, tmp_path):
+    table = OutcomeTable(spark, tmp_path)
+    events = [event(time, "t", ["pay", "receipt"][time % 2], time) for time in range(86300, 86500)]
+    files = []
+    for number, part in enumerate([events[:151], events[151:]]):
+        table.add(spark.createDataFrame(part, EVENT), Bounds(), Batch("job", number), {})
+        files.append({file for file in table.read().inputFiles() if "1970-01-01" in file})
+    assert files[0] == files[1] != set()
+    assert_rows(table.outcomes(), brute_force.reconcile(events))
 
 
 @pytest.mark.parametrize("bounds", [Bounds(0, 0), Bounds(-2, 4), Bounds(20, 1)])
@@ -160,6 +185,7 @@ def test_join_job_sets_aside_bad_and_late_lines_and_lets_go_of_old_events(spark,
         ],
     )
     assert "1 late lines" in caplog.text
+    assert_rows(late_line_counts(quarantine), [("order_log", 1)])
     waiting = VersionedTable(spark, checkpoint / "waiting").read()
     assert_rows(waiting.select("tx_id"), [("d",), ("e",)])
 

@@ -83,12 +83,12 @@ def test_a_revision_touches_only_the_overlapping_days(spark, tmp_path):
     def spans(*rows):
         return spark.createDataFrame(rows, "first int, last int")
 
-    stored = spans((1, 1), (1, 5), (4, 4), (6, 7), (None, None))
+    stored = spans((1, 1), (1, 5), (4, 4), (6, 7))
     table.revise(stored, first, last, table.overlapping(stored, first, last), Batch("job", 0))
     touched = table.overlapping(spans((3, 4)), first, last)
     assert_rows(table.read(touched).drop(table.DAYS), [(1, 5), (4, 4)])
     table.revise(spans((1, 1)), first, last, touched, Batch("job", 1))
-    assert_rows(table.read().drop(table.DAYS), [(1, 1), (1, 1), (6, 7), (None, None)])
+    assert_rows(table.read().drop(table.DAYS), [(1, 1), (1, 1), (6, 7)])
 
 
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):

@@ -1,9 +1,8 @@
 """The command line: run a named query, or one of the core jobs against live feeds."""
 
-import argparse
 import inspect
 import logging
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -11,12 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tidehouse.jobs.backfill import DetailTables, backfill_logs
+from tidehouse.jobs.ingest import ingest_payments
 from tidehouse.operators.payments import DEFAULT_BOUNDS, DISORDER_S, Bounds
 from tidehouse.plans.catalogue import named_queries
 from tidehouse.plans.inputs import read_rule_history
 from tidehouse.session import build_session
 from tidehouse.sources.archive import MESSAGES, read_table
-from tidehouse.sources.csv_files import stream_lines
+from tidehouse.sources.csv_files import read_lines, stream_lines
 from tidehouse.sources.topics import FolderTopics, KafkaTopics, Topics
 from tidehouse.storage.dimension_store import DimensionStore
 from tidehouse.storage.tables import AppendTable, VersionedTable
@@ -105,6 +105,11 @@ def _reconcile_payments(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+def _ingest_payments(spark: SparkSession, args: Namespace) -> None:
+    """Load order and receipt files into typed tables, with the bad lines set aside."""
+    ingest_payments(read_lines(spark, args.orders), read_lines(spark, args.receipts), args.output)
+
+
 def _backfill_logs(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the log detail tables from an archive, for all days or some."""
     backfill_logs(
@@ -116,8 +121,8 @@ def _backfill_logs(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-def _parser() -> argparse.ArgumentParser:
-    output, stream, topic, files, zone = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+def _parser() -> ArgumentParser:
+    output, stream, topic, files, bounds, zone = (ArgumentParser(add_help=False) for _ in range(6))
     output.add_argument("--output", required=True, help="folder for the job's tables")
     stream.add_argument("--checkpoint", required=True, help="folder from which the job resumes")
     stream.add_argument("--interval", help='such as "30 seconds"; without it, catch up and stop')
@@ -125,14 +130,14 @@ def _parser() -> argparse.ArgumentParser:
     topic.add_argument("--kafka", metavar="SERVERS", help="read and publish on this cluster")
     files.add_argument("orders", help="folder of numbered order CSV files")
     files.add_argument("receipts", help="folder of numbered receipt CSV files")
-    files.add_argument("--before", type=int, default=DEFAULT_BOUNDS.before, metavar="SECONDS")
-    files.add_argument("--after", type=int, default=DEFAULT_BOUNDS.after, metavar="SECONDS")
+    bounds.add_argument("--before", type=int, default=DEFAULT_BOUNDS.before, metavar="SECONDS")
+    bounds.add_argument("--after", type=int, default=DEFAULT_BOUNDS.after, metavar="SECONDS")
     zone.add_argument("--zone", default="UTC", help="the time zone in which days are counted")
 
-    parser = argparse.ArgumentParser(prog="tidehouse", description=__doc__)
+    parser = ArgumentParser(prog="tidehouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, run: Command, *parents: ArgumentParser) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, parents=parents)
         command.set_defaults(run=run)
         return command
@@ -147,9 +152,10 @@ def _parser() -> argparse.ArgumentParser:
     routing.add_argument("archive", help="folder with the rule tables, reread for every batch")
     routing.add_argument("--seed", nargs="+", default=[], help="archived dimensions to start from")
     routing.add_argument("--apply-deletes", action="store_true", help="let deletes remove rows")
-    join = add("join-payments", _join_payments, files, output, stream)
+    join = add("join-payments", _join_payments, files, bounds, output, stream)
     join.add_argument("--disorder", type=int, default=DISORDER_S, metavar="SECONDS")
-    add("reconcile-payments", _reconcile_payments, files, output, stream)
+    add("reconcile-payments", _reconcile_payments, files, bounds, output, stream)
+    add("ingest-payments", _ingest_payments, files, output)
     backfill = add("backfill-logs", _backfill_logs, output, zone)
     backfill.add_argument("archive", help="folder with the archived logs")
     backfill.add_argument("--days", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")

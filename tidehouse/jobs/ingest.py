@@ -1,5 +1,7 @@
 """Batch jobs that land raw feeds as typed tables, with every reject accounted for."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,17 @@ from tidehouse.functions.documents import document, members
 from tidehouse.functions.texts import name_list
 from tidehouse.operators.changes import parse_changes
 from tidehouse.operators.logs import parse_logs
-from tidehouse.operators.payments import parse_orders, parse_receipts
+from tidehouse.operators.payments import (
+    ORDER_FEED,
+    ORDER_FIELDS,
+    RECEIPT_FEED,
+    RECEIPT_FIELDS,
+    parse_orders,
+    parse_receipts,
+)
 from tidehouse.operators.rejects import accepted, raw_if_rejected, rejected
 from tidehouse.operators.rules import normalize_feed
+from tidehouse.session import concurrently
 from tidehouse.sources.archive import RULE
 from tidehouse.sources.topics import Topics
 from tidehouse.storage.scratch import materialize
@@ -65,14 +75,21 @@ def ingest_changes(messages: DataFrame, landed: LandedFeed) -> None:
     landed.load(parse_changes(messages).withColumn("doc", document()), "payload", *typed)
 
 
-def ingest_orders(lines: DataFrame, landed: LandedFeed) -> None:
-    orders = parse_orders(lines).withColumn("event_time", F.timestamp_seconds("ts"))
-    landed.load(orders, "line", "user_id", "action", "tx_id", "event_time")
+def ingest_payments(orders: DataFrame, receipts: DataFrame, path: str) -> dict[str, LandedFeed]:
+    """Land the lines of order and receipt files, from `read_lines`, in one table per feed."""
+    feeds = {
+        ORDER_FEED: (parse_orders(orders), ORDER_FIELDS),
+        RECEIPT_FEED: (parse_receipts(receipts), RECEIPT_FIELDS),
+    }
+    landed = {feed: LandedFeed(orders.sparkSession, f"{path}/{feed}") for feed in feeds}
 
+    def load(feed: str) -> None:
+        lines, fields = feeds[feed]
+        timed = lines.withColumn("event_time", F.timestamp_seconds("ts"))
+        landed[feed].load(timed, "line", *fields, "event_time")
 
-def ingest_receipts(lines: DataFrame, landed: LandedFeed) -> None:
-    receipts = parse_receipts(lines).withColumn("event_time", F.timestamp_seconds("ts"))
-    landed.load(receipts, "line", "tx_id", "channel", "event_time")
+    concurrently(orders.sparkSession, *(partial(load, feed) for feed in feeds))
+    return landed
 
 
 def publish_rule_feed(

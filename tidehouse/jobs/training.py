@@ -1,15 +1,15 @@
 """Batch jobs that train a model on page views, save it, and report how it does on later ones."""
 
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidehouse.models.clicks import ClickModel, log_loss
+from tidehouse.models.clicks import ClickModel, log_loss, with_baseline
 from tidehouse.models.recommendations import Recommender, count_hits
 from tidehouse.models.segments import Segments, browsing_habits
-from tidehouse.operators.logs import impressions_with_clicks
+from tidehouse.operators.logs import CLICK, impressions_with_clicks
 from tidehouse.session import concurrently
 from tidehouse.storage.journal import Journal
 from tidehouse.storage.scratch import materialize
@@ -33,13 +33,19 @@ def read_report(spark: SparkSession, path: str) -> dict:
 
 
 def train_click_model(views: DataFrame, cutoff: datetime, path: str) -> DataFrame:
-    """Fit a `ClickModel` at `path` on the impressions before `cutoff`, and score the others."""
+    """Fit a `ClickModel` at `path` on the impressions before `cutoff`, and score the others.
+
+    An impression that could still be clicked at `cutoff` isn't learned from, so that nothing from
+    the held-out time finds its way into the model.
+    """
     spark = views.sparkSession
     labelled = materialize(impressions_with_clicks(views).drop("mid"))
+    settled = ~_is_held_out(cutoff - timedelta(milliseconds=CLICK.latest))
     model = ClickModel(spark, path)
-    model.fit(labelled.filter(~_is_held_out(cutoff)))
+    model.fit(labelled.filter(settled))
     scored = publish(model.score(labelled.filter(_is_held_out(cutoff))), f"{path}/scores")
-    loss, baseline_loss = scored.agg(log_loss("probability"), log_loss("baseline")).first()
+    compared = with_baseline(scored, labelled.filter(~_is_held_out(cutoff)))
+    loss, baseline_loss = compared.agg(log_loss("probability"), log_loss("baseline")).first()
     _report(spark, path, log_loss=loss, baseline_log_loss=baseline_loss)
     return scored
 

@@ -11,8 +11,10 @@ from tidehouse.functions.times import DAY_MS, HOUR_MS
 
 ALERT_SCORE = 4.0
 
-# The standard deviation of a normal distribution per median absolute deviation.
-_MAD_TO_DEVIATION = 1.4826
+# Nine in ten values of a normal distribution lie within 1.645 standard deviations. A median would
+# put the scatter of a sparse feed, most of whose hours are silent as expected, at zero.
+_USUAL_SHARE = 0.9
+_USUAL_DEVIATIONS = 1.645
 
 
 def with_silent_hours(hourly: DataFrame) -> DataFrame:
@@ -36,8 +38,8 @@ def with_silent_hours(hourly: DataFrame) -> DataFrame:
 
 def _scored(rows: DataFrame, metric: str, residual: Column) -> DataFrame:
     """Express residuals in units of the feed's usual scatter, at least that of pure chance."""
-    usual_size = F.median(F.when(F.col("running"), F.abs("residual")))
-    scatter = _MAD_TO_DEVIATION * usual_size.over(Window.partitionBy("feed"))
+    usual_size = F.percentile(F.when(F.col("running"), F.abs("residual")), _USUAL_SHARE)
+    scatter = usual_size.over(Window.partitionBy("feed")) / _USUAL_DEVIATIONS
     return rows.withColumn("residual", residual).select(
         "feed",
         F.lit(metric).alias("metric"),

@@ -44,6 +44,13 @@ def _prior_weight(placements: DataFrame, columns: tuple[str, ...], prior: Column
     return 1 + 1 / max(scatter or 0, 1 / MAX_PRIOR_IMPRESSIONS)
 
 
+def with_baseline(impressions: DataFrame, training: DataFrame) -> DataFrame:
+    """Add `baseline`, the yardstick: the smoothed click rate of the same kind and position."""
+    rate = (F.count_if("clicked") + 1) / (F.count("*") + 2)
+    rates = training.groupBy("pos", "kind").agg(rate.alias("baseline"))
+    return _with_estimate(impressions, rates, "baseline", "pos", "kind").fillna(0.5, "baseline")
+
+
 def log_loss(probability: str) -> Column:
     """The mean log loss of a column of probabilities against `clicked`."""
     chance = F.col(probability)
@@ -68,35 +75,25 @@ class ClickModel:
         sums = [total(name).alias(name) for name in ("shown", "clicks")]
         shown, clicks = counts.agg(*sums).first()
         overall_rate = (clicks + 1) / (shown + 2)
-
-        def shrunk(columns: tuple[str, ...], prior: Column, weight: float) -> Column:
-            group = Window.partitionBy(*columns)
-            return (F.sum("clicks").over(group) + weight * prior) / (
-                F.sum("shown").over(group) + weight
-            )
-
         placements, coarser = materialize(counts.groupBy(*finest).agg(*sums)), F.lit(overall_rate)
         for name, columns in PLACEMENTS.items():
             weight = _prior_weight(placements, columns, coarser)
-            placements = placements.withColumn(name, shrunk(columns, coarser, weight))
+            group = Window.partitionBy(*columns)
+            hits, trials = (F.sum(count).over(group) for count in ("clicks", "shown"))
+            placements = placements.withColumn(name, (hits + weight * coarser) / (trials + weight))
             coarser = F.col(name)
-        baseline = shrunk(PLACEMENTS["kind_rate"], F.lit(0.5), 2)
-        self._placements.replace(placements.withColumn("baseline", baseline), rate=overall_rate)
+        self._placements.replace(placements, rate=overall_rate)
 
         expected = F.sum(F.col("rate") * F.col("shown"))
         appeal = (F.sum("clicks") + PRIOR_CLICKS) / (expected + PRIOR_CLICKS)
         self._products.replace(self._with_rate(counts).groupBy("item").agg(appeal.alias("appeal")))
 
     def score(self, impressions: DataFrame) -> DataFrame:
-        """Add `probability`, and as `baseline` the smoothed rate of the kind and position alone."""
+        """Add `probability`, which lies strictly between 0 and 1."""
         rated = self._with_rate(impressions)
         rated = _with_estimate(rated, self._products.read(), "appeal", "item")
         odds = F.col("rate") / (1 - F.col("rate")) * F.coalesce("appeal", F.lit(1.0))
-        return _with_estimate(rated, self._placements.read(), "baseline", "pos", "kind").select(
-            *impressions.columns,
-            (odds / (1 + odds)).alias("probability"),
-            F.coalesce("baseline", F.lit(0.5)).alias("baseline"),
-        )
+        return rated.select(*impressions.columns, (odds / (1 + odds)).alias("probability"))
 
     def _with_rate(self, impressions: DataFrame) -> DataFrame:
         placements = self._placements.read()

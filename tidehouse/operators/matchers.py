@@ -12,19 +12,20 @@ from operator import itemgetter
 
 import pyarrow as pa
 
-Matcher = Callable[[Iterable[dict]], Iterator[dict]]
+Matcher = Callable[[Iterator[dict]], Iterator[dict]]
 
 _ROWS_PER_BATCH = 10_000
 
 
-def one_at_a_time(events: Iterable[dict]) -> Iterator[dict]:
+def one_at_a_time(events: Iterator[dict]) -> Iterator[dict]:
     """Yield each `event` that had to wait, with its `status` and, if matched, its `counterpart`.
 
     A newer event of the same side supersedes the waiting one. Deadlines are never cancelled, so an
-    old one can expire a newer event.
+    old one can expire a newer event, as can those `pending` from before the first event.
     """
-    waiting, deadlines = None, []
-    for event in events:
+    first = next(events)
+    waiting, deadlines = None, sorted(first["pending"] or [])
+    for event in chain([first], events):
         while deadlines and deadlines[0] < event["since"]:
             heappop(deadlines)
             if waiting:
@@ -74,7 +75,7 @@ def match_partition(
 ) -> Iterator[pa.RecordBatch]:
     """Stream a sorted partition through `matcher`, burst by burst."""
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-    bursts = groupby(rows, key=itemgetter("tx_id", "burst_start"))
+    bursts = groupby(rows, key=itemgetter("tx_id", "burst"))
     results = chain.from_iterable(matcher(burst) for _, burst in bursts)
     while chunk := list(islice(results, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk, schema)

@@ -3,15 +3,14 @@
 Nearly all transactions have at most one event per side, and one aggregation settles them. Only
 the contested rest has to be walked in order, in pieces and after being thinned out.
 
-An outcome has a `status`, a `tx_id` and the columns of one or both sides. It also has the times
-`burst_start` and `burst_end`: only an event that waits within that stretch can change it.
+An outcome has a `status`, a `tx_id` and the columns of one or both sides.
 """
 
 from collections.abc import Callable
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,8 +25,6 @@ from tidehouse.storage.scratch import materialize
 # The matchers travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(matchers)
 
-BURST = ("burst_start", "burst_end")
-
 _BURST_SLOT_S = 600
 _RUN = ["tx_id", "side", "since", "until"]
 
@@ -65,15 +62,12 @@ def _in_bursts(rows: DataFrame) -> DataFrame:
         F.min("since").alias("start_ts"), F.max("until").alias("end_ts")
     )
     bursts = with_chain_start(slots, "tx_id", 0).select(
-        "tx_id",
-        "slot",
-        F.col("chain_start").alias("burst_start"),
-        F.max("end_ts").over(Window.partitionBy("tx_id", "chain_start")).alias("burst_end"),
+        "tx_id", "slot", F.col("chain_start").alias("burst")
     )
     return (
         slotted.join(bursts, ["tx_id", "slot"])
         .drop("slot")
-        .repartition("tx_id", "burst_start")
+        .repartition("tx_id", "burst")
         .sortWithinPartitions("tx_id", "since", "side", "seq")
     )
 
@@ -84,19 +78,21 @@ def _walk(bursts: DataFrame, matcher: matchers.Matcher, schema: StructType) -> D
     return bursts.mapInArrow(walk, schema)
 
 
+def run_ends(events: DataFrame) -> DataFrame:
+    """The first and the last of a side's events that wait over the same stretch of time."""
+    first_and_last = F.array_distinct(F.array(F.min(_details()), F.max(_details())))
+    runs = events.groupBy(*_RUN, "pending").agg(first_and_last.alias("ends"))
+    return runs.select("tx_id", "side", "pending", F.inline("ends"))
+
+
 def one_at_a_time(events: DataFrame) -> DataFrame:
     """Settle contested events when only one may wait, and a newer one of its side supersedes it.
 
     Of one side's events in one second, only the first can find a counterpart and only the last is
-    left waiting, so the matcher sees at most four events per transaction and second. Those in
-    between are superseded whatever else arrives, and therefore have no burst.
+    left waiting; those in between are superseded whatever else happens. The matcher therefore sees
+    at most four events per transaction and second.
     """
-    first_and_last = F.array_distinct(F.array(F.min(_details()), F.max(_details())))
-    ends = (
-        events.groupBy(_RUN)
-        .agg(first_and_last.alias("ends"))
-        .select("tx_id", "side", F.inline("ends"))
-    )
+    ends = run_ends(events)
     bursts = _in_bursts(ends)
     verdict = StructType().add("status", "string")
     verdict.add("event", bursts.schema).add("counterpart", bursts.schema)
@@ -107,7 +103,7 @@ def one_at_a_time(events: DataFrame) -> DataFrame:
     walked = (
         _walk(bursts, matchers.one_at_a_time, verdict)
         .withColumns(sides)
-        .select("status", "event.tx_id", *pair_columns(), "event.burst_start", "event.burst_end")
+        .select("status", "event.tx_id", *pair_columns())
     )
     in_between = (
         events.join(ends, ["side", "seq"], "left_anti")
@@ -134,10 +130,10 @@ def oldest_first(events: DataFrame) -> DataFrame:
     lone_event = F.when(~is_paired, F.struct("side", "seq")).alias("alone")
     return (
         split_join(placed, allotted, _RUN)
-        .select("tx_id", *BURST, pair_number, lone_event, *_sides())
-        .groupBy("tx_id", *BURST, "pair", "alone")
+        .select("tx_id", "burst", pair_number, lone_event, *_sides())
+        .groupBy("tx_id", "burst", "pair", "alone")
         .agg(F.max(PAY).alias(PAY), F.max(RECEIPT).alias(RECEIPT))
-        .select(_status(), "tx_id", *pair_columns(), *BURST)
+        .select(_status(), "tx_id", *pair_columns())
     )
 
 
@@ -155,26 +151,22 @@ def _settle_plain(transactions: DataFrame) -> DataFrame:
     return (
         transactions.select("tx_id", F.inline(outcomes))
         .filter(pay.isNotNull() | receipt.isNotNull())
-        .select(
-            _status(),
-            "tx_id",
-            *pair_columns(),
-            F.least(pay["since"], receipt["since"]).alias("burst_start"),
-            F.greatest(pay["until"], receipt["until"]).alias("burst_end"),
-        )
+        .select(_status(), "tx_id", *pair_columns())
     )
 
 
 def pair_up(events: DataFrame, settle_contested: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Put every event in exactly one outcome, by the rule `one_at_a_time` or `oldest_first`."""
+    """Put every event in exactly one outcome, by the rule `one_at_a_time` or `oldest_first`.
+
+    Events that continue a transaction may bring `pending`, the deadlines left from its past.
+    """
+    if "pending" not in events.columns:
+        events = events.withColumn("pending", F.lit(None).cast("array<bigint>"))
+    is_contested = (F.greatest(F.count(PAY), F.count(RECEIPT)) > 1) | (F.count("pending") > 0)
     transactions = (
-        events.select("tx_id", *_sides())
+        events.select("tx_id", "pending", *_sides())
         .groupBy("tx_id")
-        .agg(
-            F.max(PAY).alias(PAY),
-            F.max(RECEIPT).alias(RECEIPT),
-            (F.greatest(F.count(PAY), F.count(RECEIPT)) > 1).alias("contested"),
-        )
+        .agg(F.max(PAY).alias(PAY), F.max(RECEIPT).alias(RECEIPT), is_contested.alias("contested"))
     )
     repeated = transactions.filter("contested").select("tx_id")
     contested = materialize(split_join(events, repeated, ["tx_id"], "left_semi"))

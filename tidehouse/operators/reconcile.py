@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidehouse.operators.joins import split_join
-from tidehouse.operators.pairing import BURST, oldest_first, one_at_a_time, pair_up
+from tidehouse.operators.joins import split_join, stack
+from tidehouse.operators.pairing import oldest_first, one_at_a_time, pair_up
 from tidehouse.operators.payments import (
     DEFAULT_BOUNDS,
     DISORDER_S,
@@ -70,6 +70,28 @@ def events_of(outcomes: DataFrame) -> DataFrame:
     return events.filter(F.col("seq").isNotNull())
 
 
+def opened_ts() -> Column:
+    """The time of an outcome's earlier event, which is the one that waited."""
+    return F.least("pay_ts", "receipt_ts")
+
+
+def is_reopened() -> Column:
+    return (opened_ts() >= F.col("reopen_from")).eqNullSafe(True)
+
+
+def with_reopened(events: DataFrame, outcomes: DataFrame, bounds: Bounds) -> DataFrame:
+    """Add to new events those of the `outcomes` from their transaction's `reopen_from` on.
+
+    Of the outcomes before that time, all that still matters is the deadlines they left `pending`.
+    """
+    wait = F.when(opened_ts() == F.col("pay_ts"), bounds.after).otherwise(bounds.before)
+    deadline = opened_ts() + wait
+    in_reach = materialize(outcomes.filter(deadline >= F.col("reopen_from")))
+    earlier = in_reach.filter(~is_reopened())
+    pending = earlier.groupBy("tx_id").agg(F.collect_set(deadline).alias("pending"))
+    return split_join(stack(events, events_of(in_reach.filter(is_reopened()))), pending, ["tx_id"])
+
+
 def leftovers(outcomes: DataFrame) -> DataFrame:
     """The events that timed out unmatched."""
     return events_of(outcomes.filter(F.col("status").startswith("unmatched")))
@@ -79,7 +101,7 @@ def second_pass(events: DataFrame, allowance_s: int = SECOND_PASS_ALLOWANCE_S) -
     """Pair leftovers oldest first within `allowance_s`: recovered, open_pay or open_receipt."""
     time = F.col("ts")
     waiting = materialize(events.withColumns({"since": time, "until": time + allowance_s}))
-    return pair_up(waiting, oldest_first).replace(SECOND_PASS_STATUS, subset="status").drop(*BURST)
+    return pair_up(waiting, oldest_first).replace(SECOND_PASS_STATUS, subset="status")
 
 
 def explain_unmatched(

@@ -28,10 +28,10 @@ PRODUCT_LISTING = (
 )
 
 
-def dim_sql_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that cost at least 100, through parameterised SQL over the dimensions."""
+def dim_sql_scan(spark: SparkSession, data_dir: str, min_price: Decimal | int = 100) -> DataFrame:
+    """The products that cost at least `min_price`, through SQL over the dimensions."""
     dimensions = {name: read_table(spark, data_dir, name) for name in ("dim_sku", "dim_category")}
-    parameters = {"min_price": Decimal(100)}
+    parameters = {"min_price": min_price}
     return query_dimensions(spark, dimensions, PRODUCTS_FROM_PRICE, parameters, PRODUCT_LISTING)
 
 

@@ -1,50 +1,26 @@
 """Estimates from mergeable sketches, whose size doesn't grow with the data."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidehouse.functions.times import day_of_millis
 from tidehouse.operators.joins import stack
 from tidehouse.operators.logs import is_page_view
 from tidehouse.operators.payments import ORDER_FEED, is_pay, parse_orders
+from tidehouse.operators.sketches import active_devices, daily_device_sketches, hot_keys
 from tidehouse.plans.inputs import read_deliveries, read_logs
 from tidehouse.sources.archive import read_table
 from tidehouse.storage.scratch import scratch_path
 from tidehouse.storage.tables import publish
 
-# 2^14 registers give distinct counts a standard error of 0.8%.
-DISTINCT_SKETCH_BITS = 14
 # Quantiles are off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 2_000
-# Counts are off by at most 0.1% of the rows, so a key with 1% is reported and one with 0.5% isn't.
-TRACKED_KEYS = 3_000
-HOT_SHARE = 0.0075
-# The sketches of all scanning tasks are merged in this many groups rather than in one task.
-SKETCH_MERGERS = 256
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and trailing seven-day active devices, from one stored sketch per day."""
-    # The sketch ignores empty strings, and a device id may be empty; its hash never is.
-    sketch = F.hll_sketch_agg(F.xxhash64("mid"), DISTINCT_SKETCH_BITS)
-    daily = (
-        read_logs(spark, data_dir)
-        .dropna(subset="ts")
-        .groupBy("day")
-        .agg(F.count("*").alias("logs"), sketch.alias("devices"))
-    )
-    own_day = F.col("age") == 0
-    return (
-        publish(daily, scratch_path(spark))
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
-        .groupBy(F.date_add("day", "age").alias("day"))
-        .agg(
-            F.max(F.when(own_day, F.col("logs"))).alias("logs"),
-            F.max(F.when(own_day, F.hll_sketch_estimate("devices"))).alias("daily_devices"),
-            F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("weekly_devices"),
-        )
-        .dropna(subset="logs")
-    )
+    sketches = daily_device_sketches(read_logs(spark, data_dir))
+    return active_devices(publish(sketches, scratch_path(spark)))
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,16 +58,4 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         user=F.array(F.col("user_id").cast("string")),
         transaction=F.array(F.when(is_pay(), F.col("tx_id"))),
     )
-    frequent = F.call_function("approx_top_k", F.col("key"), *[F.lit(TRACKED_KEYS)] * 2)
-    population = F.sum("rows").over(Window.partitionBy("key_kind"))
-    return (
-        stack(in_logs, in_orders)
-        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
-        .groupBy("key_kind", "merger")
-        .agg(F.count("*").alias("rows"), frequent.alias("frequent"))
-        .withColumn("population", population)
-        .select("key_kind", "population", F.inline("frequent").alias("hot_key", "count"))
-        .groupBy("key_kind", "hot_key", "population")
-        .agg(F.sum("count").alias("occurrences"))
-        .filter(F.col("occurrences") >= HOT_SHARE * F.col("population"))
-    )
+    return hot_keys(stack(in_logs, in_orders))

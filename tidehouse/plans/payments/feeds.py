@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidehouse.jobs.ingest import LandedFeed, ingest_orders, ingest_receipts
+from tidehouse.jobs.ingest import ingest_payments
 from tidehouse.operators.joins import stack
 from tidehouse.operators.payments import ORDER_FEED, RECEIPT_FEED, parse_receipts, payment_events
 from tidehouse.operators.sequences import greatest_before, top_per_key, with_running
 from tidehouse.plans.inputs import stream_payment_feeds
-from tidehouse.session import concurrently
 from tidehouse.sources.archive import read_table
 from tidehouse.storage.scratch import materialize, scratch_path
 from tidehouse.storage.tables import AppendTable
@@ -20,16 +19,10 @@ BACKLOG_S = 120
 
 def payment_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both feeds into typed tables with quarantines; one row per line, with its status."""
-    orders, receipts = (LandedFeed(spark, scratch_path(spark)) for _ in range(2))
-    concurrently(
-        spark,
-        lambda: ingest_orders(read_table(spark, data_dir, ORDER_FEED), orders),
-        lambda: ingest_receipts(read_table(spark, data_dir, RECEIPT_FEED), receipts),
-    )
-    return stack(
-        orders.everything().withColumn("feed", F.lit(ORDER_FEED)),
-        receipts.everything().withColumn("feed", F.lit(RECEIPT_FEED)),
-    ).select(
+    orders, receipts = (read_table(spark, data_dir, feed) for feed in (ORDER_FEED, RECEIPT_FEED))
+    landed = ingest_payments(orders, receipts, scratch_path(spark))
+    lines = [table.everything().withColumn("feed", F.lit(feed)) for feed, table in landed.items()]
+    return stack(*lines).select(
         "feed",
         "seq",
         F.coalesce("reason", F.lit("ok")).alias("status"),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidehouse.operators.pairing import BURST
 from tidehouse.operators.payments import (
     ORDER_FEED,
     interval_pairs,
@@ -38,7 +37,7 @@ def pay_receipt_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _outcomes(spark: SparkSession, data_dir: str, status: str) -> DataFrame:
     outcomes = reconcile(read_payment_events(spark, data_dir))
-    return outcomes.filter(F.col("status") == status).drop("status", *BURST)
+    return outcomes.filter(F.col("status") == status).drop("status")
 
 
 def reconcile_matched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +59,5 @@ def unmatched_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the complete files in batch into a table divided by status; one row per outcome."""
-    outcomes = reconcile(read_payment_events(spark, data_dir)).drop(*BURST)
+    outcomes = reconcile(read_payment_events(spark, data_dir))
     return publish(outcomes, scratch_path(spark), ["status"])

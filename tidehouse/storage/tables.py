@@ -220,7 +220,7 @@ class DatedTable(VersionedTable):
 
     def overlapping(self, rows: DataFrame, first: Column, last: Column) -> Partitions:
         """The stored partitions that share a day with some row's dates `first` to `last`."""
-        spans = {folder.rpartition("=")[2] for folder in self._folders()} - {_NULL_PARTITION}
+        spans = {folder.rpartition("=")[2] for folder in self._folders()}
         if not spans:
             return {self.DAYS: []}
         touched = rows.select(first.cast("string"), last.cast("string")).distinct().collect()
@@ -240,10 +240,7 @@ class DatedTable(VersionedTable):
         batch: Batch,
         **properties,
     ) -> None:
-        """Swap `partitions` for `rows`, each of which depends on the days `first` to `last`.
-
-        A row without days is final: no later batch reads or rewrites it.
-        """
+        """Swap `partitions` for `rows`, each of which depends on the days `first` to `last`."""
         span = F.concat(first.cast("string"), F.lit("_"), last.cast("string"))
         dated = rows.withColumn(self.DAYS, span).hint("rebalance", *self._partition_by)
         self.replace(dated, batch, partitions, **properties)

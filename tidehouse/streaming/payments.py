@@ -101,6 +101,11 @@ def start_payment_join(
     return start_job(handle, checkpoint, interval, lines=parse_feeds(orders, receipts))
 
 
+def late_line_counts(quarantine: AppendTable) -> DataFrame:
+    """How many lines of each feed the payment join has found late so far."""
+    return quarantine.read().filter(F.col("reason") == "late").groupBy("feed").count()
+
+
 def start_duplicate_payments(
     orders: DataFrame, flagged: AppendTable, checkpoint: str, *, interval: str | None = None
 ) -> StreamingQuery:

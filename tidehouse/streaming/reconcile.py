@@ -1,12 +1,14 @@
 """Streaming reconciliation: exact in event time, or immediate in arrival order."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidehouse.functions.times import day_of_seconds
 from tidehouse.operators.joins import split_join, stack
-from tidehouse.operators.pairing import BURST, oldest_first, pair_up, timed_out
+from tidehouse.operators.pairing import oldest_first, pair_up, timed_out
 from tidehouse.operators.payments import (
     DEFAULT_BOUNDS,
     DISORDER_S,
@@ -17,7 +19,14 @@ from tidehouse.operators.payments import (
     time_reached,
     with_watermark,
 )
-from tidehouse.operators.reconcile import events_of, leftovers, reconcile, waits_from_arrival
+from tidehouse.operators.reconcile import (
+    is_reopened,
+    leftovers,
+    opened_ts,
+    reconcile,
+    waits_from_arrival,
+    with_reopened,
+)
 from tidehouse.operators.rejects import rejected
 from tidehouse.session import concurrently
 from tidehouse.storage.journal import Batch
@@ -33,7 +42,7 @@ class OutcomeTable(DatedTable):
         super().__init__(spark, path, ["status"])
 
     def outcomes(self) -> DataFrame:
-        return self.read().drop(*BURST, self.DAYS)
+        return self.read().drop(self.DAYS)
 
     def still_waiting(self) -> DataFrame:
         """The events listed as unmatched whose deadline the other feed hasn't reached yet."""
@@ -41,6 +50,26 @@ class OutcomeTable(DatedTable):
         deadline = F.col("ts") + Bounds(*properties["bounds"]).wait()
         return leftovers(self.read()).filter(can_still_pair(deadline, properties["reached"]))
 
+    def add(self, events: DataFrame, bounds: Bounds, batch: Batch, reached: dict[str, int]) -> None:
+        """Reconcile new events together with the stored ones whose outcomes they can change.
+
+        Every event is in exactly one outcome, so the table is its own state. A transaction is
+        reopened from one wait before its earliest new event, and only the days that hold its
+        reopened or new events are rewritten.
+        """
+        reach, event_day = max(bounds), day_of_seconds(F.col("ts"))
+        starts = events.groupBy("tx_id").agg((F.min("ts") - reach).alias("reopen_from"))
+        earliest_day = day_of_seconds(F.col("reopen_from") - reach)
+        days, kept = self.overlapping(starts, earliest_day, F.lit(date.max)), []
+        if self.holds(days):
+            touched = split_join(self.read(days), starts, ["tx_id"], "inner")
+            events = materialize(with_reopened(events, touched, bounds))
+            days = self.overlapping(events, event_day, event_day)
+            stored = split_join(self.read(days), starts, ["tx_id"])
+            kept = [stored.filter(~is_reopened()).drop("reopen_from")]
+        outcomes, day = stack(reconcile(events, bounds), *kept), day_of_seconds(opened_ts())
+        self.revise(outcomes, day, day, days, batch, reached=reached, bounds=bounds)
+
 
 def start_reconciliation(
     orders: DataFrame,
@@ -54,34 +83,18 @@ def start_reconciliation(
 ) -> StreamingQuery:
     """Match payments and receipts one to one in event time, however late they come.
 
-    A late event can change earlier verdicts, so outcomes are revised rather than appended. Every
-    event is in exactly one outcome, which makes the table its own state: a micro-batch takes apart
-    the outcomes of its transactions on the days of its events, and reconciles them again.
+    A late event can change earlier verdicts, so outcomes are revised rather than appended.
     """
 
     def handle(batch: Batch, lines: DataFrame) -> None:
         if table.has_applied(batch):
             return
-        events = payment_events(lines)
-        time = F.col("ts")
-        days = table.overlapping(events, day_of_seconds(time), day_of_seconds(time + bounds.wait()))
-
-        def revised() -> DataFrame:
-            if not table.holds(days):
-                return reconcile(events, bounds)
-            stored, touched = table.read(days), events.select("tx_id").distinct()
-            reopened = events_of(split_join(stored, touched, ["tx_id"], "left_semi"))
-            untouched = split_join(stored, touched, ["tx_id"], "left_anti")
-            return stack(reconcile(stack(events, reopened), bounds), untouched)
-
-        outcomes, reached, _ = concurrently(
+        reached, _ = concurrently(
             lines.sparkSession,
-            revised,
             lambda: time_reached(lines, table.properties().get("reached", {})),
             lambda: quarantine.append(rejected(lines, F.col("feed"), "line"), batch),
         )
-        first, last = (day_of_seconds(F.col(name)) for name in BURST)
-        table.revise(outcomes, first, last, days, batch, reached=reached, bounds=bounds)
+        table.add(payment_events(lines), bounds, batch, reached)
 
     return start_job(handle, checkpoint, interval, lines=parse_feeds(orders, receipts))
 
@@ -113,7 +126,7 @@ def start_reconciliation_on_arrival(
         def pair() -> tuple[DataFrame, DataFrame]:
             timed = with_watermark(lines, disorder_s, earlier)
             events = materialize(waiting.plus(waits_from_arrival(timed, bounds, disorder_s)))
-            return events, materialize(pair_up(events, oldest_first).drop(*BURST))
+            return events, materialize(pair_up(events, oldest_first))
 
         (events, paired), reached, _ = concurrently(
             lines.sparkSession,

@@ -51,7 +51,7 @@ def start_single_pass(
     interval: str | None,
     stream: DataFrame,
 ) -> StreamingQuery:
-    """Call `handle(rows, batch)` per micro-batch. The rows aren't stored, so it reads them once."""
+    """Call `handle(rows, batch)` per micro-batch of a stateless stream; it reads the rows once."""
     spark = stream.sparkSession
 
     def identified(rows: DataFrame, number: int) -> None:
