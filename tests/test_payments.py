@@ -4,10 +4,11 @@ import logging
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, settings, tuples
 from tidehouse.operators.pairing import run_ends
 from tidehouse.operators.payments import Bounds, interval_pairs
 from tidehouse.operators.reconcile import reconcile, second_pass
@@ -165,6 +166,22 @@ def test_csv_lines_are_numbered_by_file_and_place(spark, tmp_path):
     assert tuples(ordered) == [("a",), ("",), (" b ",), ('c,"d',), ("e",)]
 
 
+def test_a_large_csv_file_is_read_in_splits_and_keeps_its_order(spark, tmp_path):
+    texts = [""] * 1_200 + [f"line {number}" for number in range(2_000)]
+    (tmp_path / "orders.csv").write_text("\n".join(texts))
+    small_pieces = {
+        "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "30",
+    }
+    with settings(spark, small_pieces):
+        rows = read_lines(spark, f"{tmp_path}/orders.csv").select("*", F.spark_partition_id())
+        seqs, found, tasks = zip(*sorted(rows.collect()))
+    assert list(found) == texts
+    assert len(set(seqs)) == len(texts) and len(set(tasks)) > 10
+    with pytest.raises(PySparkException, match="no usable file number in orders.csv"):
+        read_lines(spark, str(tmp_path)).collect()
+
+
 def test_join_job_sets_aside_bad_and_late_lines_and_lets_go_of_old_events(spark, tmp_path, caplog):
     pairs, quarantine = (AppendTable(spark, tmp_path / name) for name in ("pairs", "quarantine"))
     feeds = Files(spark, tmp_path).add(

@@ -73,9 +73,8 @@ def read_writes(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
 
 
 def read_payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_feeds(
-        read_table(spark, data_dir, "order_log"), read_table(spark, data_dir, "receipt_log")
-    )
+    feeds = (read_table(spark, data_dir, name) for name in ("order_log", "receipt_log"))
+    return parse_feeds(*feeds).drop("line")
 
 
 def read_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:

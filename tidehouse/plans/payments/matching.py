@@ -46,7 +46,7 @@ def payment_join_backfill(
     spark: SparkSession, data_dir: str, bounds: Bounds = DEFAULT_BOUNDS
 ) -> DataFrame:
     """All pairs within `bounds`, marking those that the live join lost to a late line."""
-    lines = with_watermark(read_payment_lines(spark, data_dir).drop("line"))
+    lines = with_watermark(read_payment_lines(spark, data_dir))
     events = materialize(payment_events(lines, "late"))
     return interval_pairs(events, bounds).select(
         F.col("pay.seq").alias("pay_seq"),

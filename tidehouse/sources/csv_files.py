@@ -1,37 +1,56 @@
 """Headerless CSV files as numbered lines, for the order and receipt feeds.
 
-A feed is a folder of rolled files, each small enough for one task, whose names hold a rising
-number (`orders-000041.csv`). That number and the line number give every line its `seq`, the same
-in a batch read and in a stream. Lines stay text here so that a bad one can be kept as it came;
-`tidehouse.operators.payments` applies the fixed schemas.
+A feed is a single file, or a folder of rolled files whose names hold a rising number
+(`orders-000041.csv`). A line's `seq` comes from that number and from its place in the file, so
+large files are still read in parallel splits. Lines stay text here so that a bad one can be kept as
+it came; `tidehouse.operators.payments` applies the fixed schemas.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_LINES_PER_FILE = 100_000_000
+from tidehouse.sources.archive import LINES
+from tidehouse.storage.files import Location
+
+# Leaves room for file numbers of eight digits, such as dates.
+MAX_FILE_BYTES = 1 << 36
 
 
-def _numbered_lines(files: DataFrame) -> DataFrame:
+def _file_number() -> Column:
     name = F.col("_metadata.file_name")
-    number = F.coalesce(
-        F.regexp_substr(name, F.lit("[0-9]+")).cast("bigint"),
-        F.raise_error(F.concat(F.lit("no file number in "), name)),
-    )
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    return (
-        files.filter(F.col("value") != "")
-        .select(number.alias("file"), "value")
-        .select("file", F.posexplode(lines).alias("place", "line"))
-        .select((F.col("file") * MAX_LINES_PER_FILE + F.col("place")).alias("seq"), "line")
-    )
+    number = F.regexp_extract(name, r"\A[^0-9]*([0-9]{1,8})(?![0-9])", 1).try_cast("bigint")
+    return F.coalesce(number, F.raise_error(F.concat(F.lit("no usable file number in "), name)))
+
+
+def _numbered(lines: DataFrame, file_number: Column) -> DataFrame:
+    """Count up from where a line's split starts; a split has no more lines than bytes."""
+
+    def count_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter()
+        for batch in batches:
+            starts = batch["seq"].to_pandas()
+            places = starts.map(seen) + starts.groupby(starts).cumcount()
+            seen.update(starts.value_counts().to_dict())
+            yield batch.set_column(0, "seq", pa.array(starts + places))
+
+    # Any split but the first leaves the line that begins at its first byte to the split before.
+    offset = F.col("_metadata.file_block_start")
+    start = file_number * MAX_FILE_BYTES + F.when(offset > 0, offset + 1).otherwise(0)
+    fits = F.col("_metadata.file_size") <= MAX_FILE_BYTES
+    checked = F.when(fits, start).otherwise(F.raise_error("a CSV file is larger than 64 GiB"))
+    return lines.select(checked, "value").toDF("seq", "line").mapInArrow(count_up, LINES)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all files at `path`, as `seq` and `line`."""
-    return _numbered_lines(spark.read.text(path, wholetext=True))
+    """The lines of a file, or of all files in a folder, as `seq` and `line`."""
+    number = F.lit(0) if Location(spark, path).is_file() else _file_number()
+    return _numbered(spark.read.text(path), number)
 
 
 def stream_lines(spark: SparkSession, path: str, **options) -> DataFrame:
     """The lines of the files in a folder, as they appear."""
-    return _numbered_lines(spark.readStream.options(**options).text(path, wholetext=True))
+    return _numbered(spark.readStream.options(**options).text(path), _file_number())

@@ -21,6 +21,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()

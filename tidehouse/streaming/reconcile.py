@@ -27,7 +27,7 @@ from tidehouse.operators.reconcile import (
     waits_from_arrival,
     with_reopened,
 )
-from tidehouse.operators.rejects import rejected
+from tidehouse.operators.rejects import raw_if_rejected, rejected
 from tidehouse.session import concurrently
 from tidehouse.storage.journal import Batch
 from tidehouse.storage.scratch import materialize
@@ -71,6 +71,10 @@ class OutcomeTable(DatedTable):
         self.revise(outcomes, day, day, days, batch, reached=reached, bounds=bounds)
 
 
+def _typed_lines(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    return parse_feeds(orders, receipts).select("*", raw_if_rejected("line")).drop("line")
+
+
 def start_reconciliation(
     orders: DataFrame,
     receipts: DataFrame,
@@ -92,11 +96,11 @@ def start_reconciliation(
         reached, _ = concurrently(
             lines.sparkSession,
             lambda: time_reached(lines, table.properties().get("reached", {})),
-            lambda: quarantine.append(rejected(lines, F.col("feed"), "line"), batch),
+            lambda: quarantine.append(rejected(lines, F.col("feed")), batch),
         )
         table.add(payment_events(lines), bounds, batch, reached)
 
-    return start_job(handle, checkpoint, interval, lines=parse_feeds(orders, receipts))
+    return start_job(handle, checkpoint, interval, lines=_typed_lines(orders, receipts))
 
 
 def start_reconciliation_on_arrival(
@@ -132,7 +136,7 @@ def start_reconciliation_on_arrival(
             lines.sparkSession,
             pair,
             lambda: time_reached(lines, earlier),
-            lambda: quarantine.append(rejected(lines, F.col("feed"), "line"), batch),
+            lambda: quarantine.append(rejected(lines, F.col("feed")), batch),
         )
         alone = events.join(leftovers(paired), ["side", "seq"], "left_semi")
         has_time = can_still_pair(F.col("until") + disorder_s, reached)
@@ -140,4 +144,4 @@ def start_reconciliation_on_arrival(
         outcomes.append(matched.unionByName(timed_out(alone.filter(~has_time))), batch)
         waiting.replace(alone.filter(has_time), batch, reached=reached)
 
-    return start_job(handle, checkpoint, interval, lines=parse_feeds(orders, receipts))
+    return start_job(handle, checkpoint, interval, lines=_typed_lines(orders, receipts))
