@@ -3,6 +3,9 @@
 import json
 from functools import partial
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tests.support import (
     START_MS,
     assert_rows,
@@ -107,6 +110,36 @@ def test_a_running_job_picks_up_new_rules(spark, tmp_path):
     assert_rows(rejected_rules.read().select("seq", "reason"), [(2, "unknown_sink_type")])
 
 
+def test_a_rule_that_turns_up_between_two_attempts_loses_no_change(spark, tmp_path):
+    class FailingOnce(AppendTable):
+        failures = [OSError("made up for the test")]
+
+        def append(self, rows, batch=None):
+            if self.failures:
+                raise self.failures.pop()
+            super().append(rows, batch)
+
+    deliver(tmp_path, "db_changes", messages(change("cart", "insert", id=1)))
+    topics = FolderTopics(spark, tmp_path / "topics")
+    quarantine = FailingOnce(spark, tmp_path / "quarantine")
+
+    def run(rules):
+        start_change_routing(
+            stream_table(spark, tmp_path, "db_changes"),
+            partial(history, spark, rules),
+            topics,
+            DimensionStore(spark, tmp_path / "dim"),
+            quarantine,
+            VersionedTable(spark, tmp_path / "rejected_rules"),
+            tmp_path / "checkpoint",
+        ).awaitTermination()
+
+    with pytest.raises(StreamingQueryException, match="made up for the test"):
+        run([])
+    run([CARTS])
+    assert topics.read().count() + quarantine.read().count() == 1
+
+
 def test_a_fact_backfill_replaces_its_earlier_output(spark, tmp_path):
     sent = changes(spark, change("cart", "insert", id=1))
     backfill_facts(sent, versions_of(history(spark, [CARTS])), tmp_path)

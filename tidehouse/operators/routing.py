@@ -73,13 +73,9 @@ def kept_texts() -> Column:
     return _kept(member_texts("data"))
 
 
-def data_names() -> Column:
-    return F.map_keys(members("data"))
-
-
 def kept_names(rule: str = "rule") -> Column:
     """The keys of the changed row that a rule lists, in the row's order."""
-    return F.array_intersect(data_names(), F.col(f"{rule}.listed"))
+    return F.array_intersect(F.map_keys(members("data")), F.col(f"{rule}.listed"))
 
 
 def row_key() -> Column:

@@ -24,6 +24,12 @@ from tidehouse.streaming.runner import computed_once, first_seqs, start_job, sta
 RuleReader = Callable[[], DataFrame]
 
 
+def _rules_for(batch: Batch, read_rules: RuleReader, saved: VersionedTable) -> DataFrame:
+    """The rule history as a batch first saw it, so that a replay routes the batch the same way."""
+    saved.replace(read_rules(), batch)
+    return saved.read()
+
+
 def start_change_routing(
     messages: DataFrame,
     read_rules: RuleReader,
@@ -38,13 +44,14 @@ def start_change_routing(
 ) -> StreamingQuery:
     """Send each change to the fact topic or dimension table that its rule names.
 
-    A change takes the rule that was in force when it reached the broker, so a replay routes it the
-    same way. Whatever reaches no sink goes to `quarantine`, with its fate as the reason.
+    A change takes the rule that was in force when it reached the broker; later rules never revise
+    it. Whatever reaches no sink goes to `quarantine`, with its fate as the reason.
     """
     spark = messages.sparkSession
+    saved_rules = VersionedTable(spark, f"{checkpoint}/rules")
 
     def handle(changes: DataFrame, batch: Batch) -> None:
-        history = materialize(read_rules())
+        history = _rules_for(batch, read_rules, saved_rules)
         routed = route(changes, versions_of(history))
         outputs, _ = concurrently(
             spark,
@@ -79,10 +86,11 @@ def start_fresh_enrichment(
 
     Each fact sees exactly the writes that arrived before it, also within its own micro-batch.
     """
+    saved_rules = VersionedTable(store.spark, f"{checkpoint}/rules")
 
     def handle(batch: Batch, changes: DataFrame, facts: DataFrame, firsts: DataFrame) -> None:
         def route_writes() -> DataFrame:
-            versions = materialize(versions_of(read_rules()))
+            versions = versions_of(_rules_for(batch, read_rules, saved_rules))
             return materialize(dimension_writes(changes, versions, dimension))
 
         writes, new_facts = concurrently(
