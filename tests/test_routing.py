@@ -20,6 +20,7 @@ from tests.support import (
     tuples,
 )
 from tidehouse.jobs.backfill import backfill_facts, compact_archive, replay_parked
+from tidehouse.operators.envelopes import to_changes
 from tidehouse.operators.routing import route
 from tidehouse.operators.rules import rule_history, versions_of
 from tidehouse.plans.inputs import read_rule_history, read_rule_versions
@@ -182,3 +183,18 @@ def test_rules_from_a_saved_snapshot_and_captured_envelopes(spark, tmp_path):
         versions.selectExpr("sink_table", "unix_millis(valid_from)", "unix_millis(valid_to)"),
         [("dwd_cart", None, START_MS + 2_000), ("dim_user", START_MS, None)],
     )
+
+
+def test_envelopes_become_plain_changes_with_their_types(spark):
+    source = {"db": "shop", "table": "cart", "ts_ms": 1_999}
+    old, new = {"id": 1, "note": None}, {"id": 1, "note": {"tags": [0.5, True]}}
+    sent = [{"op": op, "source": source, "before": old, "after": new} for op in "rudX"]
+    rewritten = to_changes(changes(spark, *sent, {"op": "c", "after": []})).orderBy("seq").collect()
+    origin = {"database": "shop", "table": "cart", "ts": 1}
+    assert [row.reason or json.loads(row.payload) for row in rewritten] == [
+        origin | {"type": "insert", "data": new},
+        origin | {"type": "update", "data": new, "old": old},
+        origin | {"type": "delete", "data": old},
+        "unknown_op",
+        "no_image",
+    ]

@@ -40,6 +40,11 @@ def _quarantine(spark: SparkSession, args: Namespace) -> AppendTable:
     return AppendTable(spark, f"{args.output}/quarantine")
 
 
+def _catalogue() -> str:
+    queries = sorted(named_queries().items())
+    return "\n".join(f"{name:30}{inspect.getdoc(query).splitlines()[0]}" for name, query in queries)
+
+
 def _run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over an archive."""
     result = named_queries()[args.name](spark, args.archive)
@@ -165,8 +170,7 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     if args.command == "list":
-        for name, query in sorted(named_queries().items()):
-            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+        print(_catalogue())
         return
     logging.basicConfig()
     logging.getLogger("tidehouse").setLevel(logging.INFO)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidehouse.functions.documents import document, members
 from tidehouse.functions.texts import name_list
 from tidehouse.operators.changes import parse_changes
+from tidehouse.operators.envelopes import normalize_rule_feed
 from tidehouse.operators.logs import parse_logs
 from tidehouse.operators.payments import (
     ORDER_FEED,
@@ -18,7 +19,6 @@ from tidehouse.operators.payments import (
     parse_receipts,
 )
 from tidehouse.operators.rejects import accepted, raw_if_rejected, rejected
-from tidehouse.operators.rules import normalize_feed
 from tidehouse.session import concurrently
 from tidehouse.sources.archive import RULE
 from tidehouse.sources.topics import Topics
@@ -101,7 +101,7 @@ def publish_rule_feed(
     topic: str = RULE_TOPIC,
 ) -> None:
     """Publish the rule table as JSON of `RULE_MESSAGE`: the whole snapshot, then its changes."""
-    feed = materialize(normalize_feed(snapshot, changes))
+    feed = materialize(normalize_rule_feed(snapshot, changes))
     message = F.struct("db_name", "table_name", "change_type", "image").cast(
         f"struct<{RULE_MESSAGE}>"
     )

@@ -16,35 +16,6 @@ DIMENSION_SINK = "hbase"
 DEFAULT_KEY_COLUMN = "id"
 
 
-def normalize_feed(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Snapshot rows and change envelopes as one feed of origin, `change_type` and row `image`."""
-    op = F.col("op")
-    change_type = (
-        F.when(op.isin("c", "r"), "insert").when(op == "u", "update").when(op == "d", "delete")
-    )
-    image = F.when(op == "d", F.col("before_rule")).when(
-        change_type.isNotNull(), F.col("after_rule")
-    )
-    reason = F.when(change_type.isNull(), "unknown_op").when(image.isNull(), "no_image")
-    loaded = snapshot.select(
-        F.lit("snapshot").alias("phase"),
-        "seq",
-        F.lit("insert").alias("change_type"),
-        F.struct(*RULE_FIELDS).alias("image"),
-    )
-    captured = changes.distinct().select(
-        F.lit("change").alias("phase"),
-        "seq",
-        F.col("origin.db").alias("db_name"),
-        F.col("origin.tbl").alias("table_name"),
-        F.when(reason.isNull(), change_type).otherwise("rejected").alias("change_type"),
-        image.alias("image"),
-        reason.alias("reason"),
-        F.to_json(F.struct(*changes.columns)).alias("raw"),
-    )
-    return stack(loaded, captured)
-
-
 def rule_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """One entry per rule that is set or retired; `position` puts the entries in order.
 

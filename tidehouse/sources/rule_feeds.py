@@ -3,15 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidehouse.functions.documents import document, with_document
+from tidehouse.operators.envelopes import open_envelopes
 from tidehouse.sources.archive import RULE, RULE_FIELDS
 from tidehouse.storage.tables import VersionedTable
 
-_ENVELOPE = (
-    "struct<op string, source struct<db string, table string, ts_ms bigint>, "
-    f"before struct<{RULE}>, after struct<{RULE}>>"
-)
-
 
 def keep_snapshot(rules: DataFrame, path: str) -> DataFrame:
     """The rule table as it stood when it was first read, saved at `path`.
@@ -31,21 +26,15 @@ def jdbc_snapshot(spark: SparkSession, url: str, table: str, path: str, **proper
 
 
 def parse_envelopes(messages: DataFrame) -> DataFrame:
-    """Rule changes from Debezium JSON, with or without the wrapper that carries its schema.
+    """Rule changes from a topic of Debezium JSON.
 
     A message that is no envelope gets the op `unreadable`, which sets and retires nothing.
     """
-    envelope = F.coalesce(F.try_variant_get(document(), "$.payload", "variant"), document())
-    return (
-        with_document(messages)
-        .select("seq", "arrived_at", envelope.try_cast(_ENVELOPE).alias("envelope"))
-        .select("seq", "arrived_at", "envelope.*")
-        .select(
-            "seq",
-            F.coalesce(F.timestamp_millis("source.ts_ms"), "arrived_at").alias("committed_at"),
-            F.coalesce("op", F.lit("unreadable")).alias("op"),
-            F.struct("source.db", F.col("source.table").alias("tbl")).alias("origin"),
-            F.col("before").alias("before_rule"),
-            F.col("after").alias("after_rule"),
-        )
+    return open_envelopes(messages, f"struct<{RULE}>").select(
+        "seq",
+        F.coalesce(F.timestamp_millis("source.ts_ms"), "arrived_at").alias("committed_at"),
+        F.coalesce("op", F.lit("unreadable")).alias("op"),
+        F.struct("source.db", F.col("source.table").alias("tbl")).alias("origin"),
+        F.col("before").alias("before_rule"),
+        F.col("after").alias("after_rule"),
     )

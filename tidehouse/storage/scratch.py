@@ -20,8 +20,8 @@ _scoped_folder: ContextVar[ScratchFolder | None] = ContextVar("scoped_folder", d
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if configured:
-        return configured
+    if folder := configured or spark.sparkContext.getCheckpointDir():
+        return folder
     if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return tempfile.gettempdir()
