@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -29,6 +30,7 @@ from tidehouse.jobs.training import (
     train_segments,
 )
 from tidehouse.models.clicks import ClickModel
+from tidehouse.models.recommendations import PRIOR_DEVICES, Recommender
 from tidehouse.models.segments import Segments
 from tidehouse.operators.logs import page_views
 from tidehouse.plans.inputs import read_views
@@ -118,7 +120,7 @@ def test_recommendations_are_unseen_complete_and_at_least_as_good_as_popularity(
 
     lists = defaultdict(dict)
     stored = train_recommendations(read_views(spark, archive), HELD_OUT_FROM, tmp_path)
-    for mid, place, item in stored.collect():
+    for mid, place, item in stored.select("mid", "place", "item").collect():
         lists[mid][item] = place
     assert lists.keys() <= seen.keys()
     for mid in seen:
@@ -130,14 +132,36 @@ def test_recommendations_are_unseen_complete_and_at_least_as_good_as_popularity(
     assert hits >= baseline_hits
 
 
-def test_a_device_that_saw_nearly_everything_gets_what_is_left(spark, tmp_path):
-    def view(mid, item, time=START_MS):
-        return log(mid, ts=time, page={"page_id": "detail", "item": f"{item:03d}"})
+def view(mid: str, item: int, time: int = START_MS) -> dict:
+    return log(mid, ts=time, page={"page_id": "detail", "item": f"{item:03d}"})
+
+
+def test_recommendations_equal_scoring_every_product_for_every_device(spark):
+    random = Random(5)
+    walks = {f"d{n}": random.choices(range(70), k=random.choice([1, 5, 160])) for n in range(60)}
+    devices = Counter(item for walk in walks.values() for item in set(walk))
+    together = Counter(
+        step for walk in walks.values() for step in {*pairwise(walk), *pairwise(walk[::-1])}
+    )
 
+    def score(walk: list[int], item: int) -> float:
+        affinity = max(together[seen, item] / (devices[seen] + PRIOR_DEVICES) for seen in walk)
+        return affinity + devices[item] / len(walks)
+
+    expected = []
+    for mid, walk in walks.items():
+        unseen = sorted(devices.keys() - walk, key=lambda item: (-score(walk, item), item))
+        expected += [(mid, place, f"{item:03d}") for place, item in enumerate(unseen[:10], start=1)]
+    sent = messages(*(view(mid, item) for mid, walk in walks.items() for item in walk))
+    recommended = Recommender(page_views(frame(spark, "app_logs", sent))).recommend()
+    assert_rows(recommended.select("mid", "place", "item"), expected)
+
+
+def test_a_device_that_saw_nearly_everything_gets_what_is_left(spark, tmp_path):
     sent = [view(mid, item) for mid in ("avid", "keen") for item in range(200)]
     sent += [view("other", 200), view("other", 201), view("other", 202, CUTOFF_MS)]
     views = page_views(frame(spark, "app_logs", messages(*sent)))
-    stored = train_recommendations(views, HELD_OUT_FROM, tmp_path)
+    stored = train_recommendations(views, HELD_OUT_FROM, tmp_path).select("mid", "place", "item")
     assert_rows(stored.filter("mid = 'avid'"), [("avid", 1, "200"), ("avid", 2, "201")])
 
 

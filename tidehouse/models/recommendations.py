@@ -2,8 +2,11 @@
 
 A product's score is its share of all devices, plus the stronger of two personal signs: how often
 devices go between it and a product that this device opened, or how often it was shown to this
-device. The best unseen products are found exactly, without scoring every device against every
-product: a device that opened n products needs only the first n + places of any ranked list.
+device.
+
+The best unseen products are found exactly, without scoring every device against every product. A
+device that opened n products needs at most the first n + places of any ranked list, and reads a
+list of related products beyond its head only where that could still change its result.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +21,7 @@ from tidehouse.storage.scratch import materialize
 PRIOR_DEVICES = 10
 WEIGHT_PER_IMPRESSION = 0.06
 
-_FIRST_TIER = 5
+_FIRST_TIER = 4
 
 
 def _tier(rank: Column) -> Column:
@@ -26,22 +29,16 @@ def _tier(rank: Column) -> Column:
     return F.greatest(F.ceil(F.log2(rank)), F.lit(_FIRST_TIER))
 
 
-def _ranked(lists: DataFrame) -> DataFrame:
-    """Number the `item`s of each `anchor` by falling `score`."""
+def _tiered(lists: DataFrame) -> DataFrame:
+    """Give the `item`s of each `anchor` their `tier` by falling `score`."""
     ordered = lists.withColumn("order", -F.col("score"))
     counted = with_running(ordered, ["anchor"], ["order", "item"], above=sum_before(F.lit(1)))
-    rank = F.col("above") + 1
-    return counted.select("anchor", "item", "score", rank.alias("rank"), _tier(rank).alias("tier"))
+    return counted.select("anchor", "item", "score", _tier(F.col("above") + 1).alias("tier"))
 
 
-def _heads(requests: DataFrame, ranked: DataFrame) -> DataFrame:
-    """For each request, the first `depth` entries of its anchor's list."""
-    tiers = F.explode(F.sequence(F.lit(_FIRST_TIER), _tier(F.col("depth"))))
-    return (
-        split_join(requests.withColumn("tier", tiers), ranked, ["anchor", "tier"], "inner")
-        .filter(F.col("rank") <= F.col("depth"))
-        .select("mid", "item", "score")
-    )
+def _fetch(requests: DataFrame, lists: DataFrame) -> DataFrame:
+    """For each device's request of an `anchor` and a `tier`, the scored products in that tier."""
+    return split_join(requests, lists, ["anchor", "tier"], "inner").select("mid", "item", "score")
 
 
 def _related(opened: DataFrame, products: DataFrame) -> DataFrame:
@@ -61,56 +58,71 @@ def _related(opened: DataFrame, products: DataFrame) -> DataFrame:
     )
     anchors = products.select(F.col("item").alias("anchor"), "devices")
     score = F.col("together") / (F.col("devices") + PRIOR_DEVICES) + F.col("share")
-    return split_join(
-        split_join(links, anchors, ["anchor"]), products.drop("devices"), ["item"]
-    ).select("anchor", "item", score.alias("score"))
+    sized = split_join(split_join(links, anchors, ["anchor"]), products.drop("devices"), ["item"])
+    return sized.select("anchor", "item", score.alias("score"))
 
 
 class Recommender:
     """Learns from page views; recommends `places` products to each device that opened one."""
 
     def __init__(self, views: DataFrame, places: int = 10):
-        self._places = places
-        opened = views.filter(is_detail_view()).select("mid", "ts", "seq", "item")
-        self._seen = materialize(opened.select("mid", "item").distinct())
-        devices = self._seen.groupBy("mid").agg((F.count("*") + places).alias("depth"))
-        share = (F.count("*") / max(devices.count(), 1)).alias("share")
-        products = materialize(self._seen.groupBy("item").agg(F.count("*").alias("devices"), share))
+        self._views, self._places = views, places
+        self._opened = views.filter(is_detail_view()).select("mid", "ts", "seq", "item")
+        self._seen = materialize(self._opened.select("mid", "item").distinct())
+        last_tier = _tier(F.count("*") + places).alias("last_tier")
+        self._devices = self._seen.groupBy("mid").agg(last_tier)
+        share = F.count("*") / self._devices.agg(F.count("*")).scalar()
+        self._products = materialize(
+            self._seen.groupBy("item").agg(F.count("*").alias("devices"), share.alias("share"))
+        )
 
-        anyone = F.lit("").alias("anchor")
+    def recommend(self) -> DataFrame:
+        """`mid`, `place`, `item` and `score`, best first."""
         popular, related = concurrently(
-            views.sparkSession,
-            lambda: _ranked(products.select(anyone, "item", F.col("share").alias("score"))),
-            lambda: _ranked(_related(opened, products)),
+            self._views.sparkSession,
+            self._popular,
+            lambda: materialize(_tiered(_related(self._opened, self._products))),
         )
-        anchors = split_join(self._seen.withColumnRenamed("item", "anchor"), devices, ["mid"])
-        shown = impressions(views, "mid").groupBy("mid", "item").count()
-        shown_score = F.col("count") * WEIGHT_PER_IMPRESSION + F.col("share")
-        self._popular = _heads(devices.select("*", anyone), popular)
-        self._personal = stack(
-            _heads(anchors, related),
-            split_join(
-                split_join(shown, devices, ["mid"], "left_semi"), products, ["item"], "inner"
-            ).select("mid", "item", shown_score.alias("score")),
+        anchors = self._seen.withColumnRenamed("item", "anchor")
+        heads = _fetch(anchors.withColumn("tier", F.lit(_FIRST_TIER)), related)
+        leading = materialize(self._best_unseen(popular, self._shown(), heads))
+
+        last_placed = leading.filter(F.col("place") == self._places)
+        bars = self._devices.join(last_placed.select("mid", "score"), "mid", "left")
+        deeper = related.filter(F.col("tier") > _FIRST_TIER)
+        bests = deeper.groupBy("anchor", "tier").agg(F.max("score").alias("best"))
+        promising = (
+            split_join(split_join(anchors, bests, ["anchor"], "inner"), bars, ["mid"])
+            .filter(F.col("tier") <= F.col("last_tier"))
+            .filter(F.col("best") >= F.coalesce("score", F.lit(0)))
+            .select("mid", "anchor", "tier")
         )
-
-    def recommend(self) -> DataFrame:
-        """`mid`, `place` and `sku_id`, best first."""
-        return self._best_unseen(stack(self._popular, self._personal))
+        return self._best_unseen(leading, _fetch(promising, deeper))
 
     def baseline(self) -> DataFrame:
         """The same for the most widely seen products, regardless of the device's habits."""
-        return self._best_unseen(self._popular)
+        return self._best_unseen(self._popular())
 
-    def _best_unseen(self, candidates: DataFrame) -> DataFrame:
-        scored = candidates.groupBy("mid", "item").agg(F.max("score").alias("score"))
+    def _popular(self) -> DataFrame:
+        anyone = F.lit("").alias("anchor")
+        ranking = _tiered(self._products.select(anyone, "item", F.col("share").alias("score")))
+        tiers = F.explode(F.sequence(F.lit(_FIRST_TIER), "last_tier")).alias("tier")
+        return _fetch(self._devices.select("mid", anyone, tiers), ranking)
+
+    def _shown(self) -> DataFrame:
+        shown = impressions(self._views, "mid").groupBy("mid", "item").count()
+        served = split_join(shown, self._devices, ["mid"], "left_semi")
+        score = (F.col("count") * WEIGHT_PER_IMPRESSION + F.col("share")).alias("score")
+        return split_join(served, self._products, ["item"], "inner").select("mid", "item", score)
+
+    def _best_unseen(self, *candidates: DataFrame) -> DataFrame:
+        scored = stack(*candidates).groupBy("mid", "item").agg(F.max("score").alias("score"))
         unseen = scored.join(self._seen, ["mid", "item"], "left_anti")
-        best = top_per_key(unseen, ["mid"], [F.desc("score"), "item"], self._places)
-        return best.select("mid", "place", F.col("item").alias("sku_id"))
+        return top_per_key(unseen, ["mid"], [F.desc("score"), "item"], self._places)
 
 
 def count_hits(recommendations: DataFrame, later_views: DataFrame) -> int:
     """How many devices went on to open one of their recommendations."""
-    opened = later_views.filter(is_detail_view()).select("mid", F.col("item").alias("sku_id"))
-    hits = recommendations.join(opened.distinct(), ["mid", "sku_id"], "left_semi")
+    opened = later_views.filter(is_detail_view()).select("mid", "item")
+    hits = recommendations.join(opened.distinct(), ["mid", "item"], "left_semi")
     return hits.select("mid").distinct().count()

@@ -52,6 +52,23 @@ def _frame(keys: Sequence[str], order: Sequence[str], looks_ahead: bool) -> Wind
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _carried(chunked: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+    """For each chunk of a key that has several, what the key's other chunks contribute."""
+    totals = chunked.groupBy(*keys, _CHUNK).agg(
+        *(run.combine(run.value).alias(name) for name, run in columns.items())
+    )
+    from_other_chunks = [
+        run.combine(F.col(name)).over(_frame(keys, [_CHUNK], run.looks_ahead)).alias(name)
+        for name, run in columns.items()
+    ]
+    chunks_of_key = F.count("*").over(Window.partitionBy(*keys))
+    return (
+        totals.select(*keys, _CHUNK, *from_other_chunks, chunks_of_key.alias("#chunks"))
+        .filter(F.col("#chunks") > 1)
+        .select(F.struct(*keys, _CHUNK, *columns).alias(_CARRIED))
+    )
+
+
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
@@ -67,29 +84,17 @@ def with_running(
     chunked = materialize(
         rows.repartitionByRange(*keys, *order).withColumn(_CHUNK, F.spark_partition_id())
     )
-    pieces = [*keys, _CHUNK]
-    totals = chunked.groupBy(pieces).agg(
-        *(run.combine(run.value).alias(name) for name, run in columns.items())
-    )
-    from_other_chunks = [
-        run.combine(F.col(name)).over(_frame(keys, [_CHUNK], run.looks_ahead)).alias(name)
-        for name, run in columns.items()
-    ]
-    chunks_of_key = F.count("*").over(Window.partitionBy(*keys))
-    carried = (
-        totals.select(*pieces, *from_other_chunks, chunks_of_key.alias("#chunks"))
-        .filter(F.col("#chunks") > 1)
-        .select(F.struct(*pieces, *columns).alias(_CARRIED))
+    piece = [*keys, _CHUNK]
+    scanned = chunked.withColumns(
+        {
+            name: run.combine(run.value).over(_frame(piece, order, run.looks_ahead))
+            for name, run in columns.items()
+        }
     )
-    within_chunk = {
-        name: run.combine(run.value).over(_frame(pieces, order, run.looks_ahead))
-        for name, run in columns.items()
-    }
-    same_piece = reduce(and_, (F.col(name).eqNullSafe(F.col(_CARRIED)[name]) for name in pieces))
+    same_piece = reduce(and_, (F.col(name).eqNullSafe(F.col(_CARRIED)[name]) for name in piece))
     merged = {name: run.merge(F.col(name), F.col(_CARRIED)[name]) for name, run in columns.items()}
     return (
-        chunked.withColumns(within_chunk)
-        .join(F.broadcast(carried), same_piece, "left")
+        scanned.join(F.broadcast(_carried(chunked, keys, columns)), same_piece, "left")
         .withColumns(merged)
         .drop(_CARRIED, _CHUNK)
     )

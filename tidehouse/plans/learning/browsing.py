@@ -45,4 +45,5 @@ def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen products for each device, learned from the views before the held-out days."""
-    return train_recommendations(read_views(spark, data_dir), HELD_OUT_FROM, scratch_path(spark))
+    stored = train_recommendations(read_views(spark, data_dir), HELD_OUT_FROM, scratch_path(spark))
+    return stored.select("mid", "place", F.col("item").alias("sku_id"))
