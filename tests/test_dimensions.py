@@ -64,6 +64,16 @@ def test_merging_in_parts_or_twice_gives_the_same_store(spark, rough_archive, tm
     assert_same(store.cells(), run_sql(expected_sql(dim_upsert_with_deletes), rough_archive))
 
 
+def test_any_listed_name_becomes_a_column_of_its_own(spark, tmp_path):
+    names = ["id", "ID", " id", "a.b", "`", "%49", "名", "#key", "write", "row", "seq", "_metadata"]
+    rules = history(spark, [rule("t", "update", "hbase", "_t", ",".join(names))])
+    store, keyless = DimensionStore(spark, tmp_path / "dim"), VersionedTable(spark, tmp_path / "no")
+    for sent in (names[:8], ["id", *names[8:]]):
+        payload = change("t", "update", **{name: f"<{name}>" for name in sent})
+        merge_changes(frame(spark, "db_changes", messages(payload)), rules, store, keyless)
+    assert_rows(store.cells(), [("_t", "<id>", name, f"<{name}>") for name in names])
+
+
 def test_a_table_name_cannot_leave_the_store(spark, tmp_path):
     with pytest.raises(ValueError, match="not a dimension table name"):
         DimensionStore(spark, tmp_path).create("../outside", ["id"], "id")

@@ -118,7 +118,7 @@ class VersionedTable:
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema)
-        if folders:
+        if folders and self._partition_by:
             reader = reader.option("basePath", self._data.path)
         paths = [f"{self._data.path}/{folder}" for folder in folders]
         return reader.parquet(*paths).select(schema.names)
