@@ -65,6 +65,8 @@ def test_running_aggregates_equal_windows_without_gathering_a_key(spark):
         scanned = with_running(rows, ["key"], ["id"], **aggregates)
         assert_rows(scanned, tuples(expected))
         assert largest_task_share(scanned) < 0.2
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert_rows(with_running(rows, ["key"], ["id"], **aggregates), tuples(expected))
 
 
 def test_a_hot_join_key_is_split_even_against_an_aggregate(spark):

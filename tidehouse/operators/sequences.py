@@ -91,6 +91,10 @@ def with_running(
             for name, run in columns.items()
         }
     )
+    if len(chunked.inputFiles()) < 2:
+        # A small micro-batch makes a single chunk, and then there is nothing to carry.
+        alone = {name: run.merge(F.col(name), F.lit(None)) for name, run in columns.items()}
+        return scanned.withColumns(alone).drop(_CHUNK)
     same_piece = reduce(and_, (F.col(name).eqNullSafe(F.col(_CARRIED)[name]) for name in piece))
     merged = {name: run.merge(F.col(name), F.col(_CARRIED)[name]) for name, run in columns.items()}
     return (

@@ -81,6 +81,12 @@ def topic_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _hourly_messages(deliveries: DataFrame) -> DataFrame:
+    return deliveries.groupBy("feed", slot_start(F.col("arrival_ms"), HOUR_MS).alias("hour")).agg(
+        F.count("*").alias("messages"), F.count_if(~F.col("valid")).alias("rejects")
+    )
+
+
 def _hourly_lines(lines: DataFrame) -> DataFrame:
     """File lines have no arrival time; one without its own counts in its neighbour's hour."""
     stamp = F.when(F.col("ts").isNotNull(), F.struct("seq", "ts"))
@@ -116,18 +122,18 @@ def feed_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `score` is the departure in robust standard deviations; hours alert from a score of 4.
     """
-    topics = (
-        read_deliveries(spark, data_dir)
-        .groupBy("feed", slot_start(F.col("arrival_ms"), HOUR_MS).alias("hour"))
-        .agg(F.count("*").alias("messages"), F.count_if(~F.col("valid")).alias("rejects"))
-    )
     lines = read_payment_lines(spark, data_dir)
-    files = concurrently(spark, lambda: _hourly_lines(lines), lambda: _hourly_payments(lines))
-    counts = stack(topics, *files)
+    parts = concurrently(
+        spark,
+        lambda: materialize(_hourly_messages(read_deliveries(spark, data_dir))),
+        lambda: materialize(_hourly_lines(lines)),
+        lambda: materialize(_hourly_payments(lines)),
+    )
+    counts = stack(*parts)
     hourly = counts.groupBy("feed", "hour").agg(
         *(total(name).alias(name) for name in counts.columns[2:])
     )
-    hours = materialize(with_silent_hours(materialize(hourly)))
+    hours = materialize(with_silent_hours(hourly))
     return alerts(
         stack(
             score_volume(hours, "messages"),
