@@ -95,7 +95,9 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark):
 def test_branches_share_one_computation(spark):
     rows = computed_once(skewed(spark, 100).withColumnRenamed("id", "seq"))
     branches = rows.filter("key = 0").select("seq").union(rows.agg(F.max("value")))
-    assert "ReusedExchange" in final_plan(branches)
+    plan = final_plan(branches)
+    assert "ReusedExchange" in plan
+    assert plan.count("hash(id") == 1
 
 
 @pytest.mark.parametrize(("earliest", "latest"), [(0, 0), (0, 10), (1, 7), (-4, 3)])

@@ -86,7 +86,7 @@ def detail_views(messages: DataFrame) -> DataFrame:
 
 def impressions(views: DataFrame, *inherited: str) -> DataFrame:
     """One row per object in a view's displays: `pos` (1-based), `item`, `kind` and `inherited`."""
-    shown = views.select(*inherited, F.posexplode("displays").alias("index", "shown"))
+    shown = views.select(*inherited, F.posexplode_outer("displays").alias("index", "shown"))
     return shown.filter(F.col("shown").isNotNull()).select(
         *inherited, (F.col("index") + 1).alias("pos"), "shown.item", "shown.kind"
     )

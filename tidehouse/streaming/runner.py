@@ -91,7 +91,8 @@ def computed_once(stream: DataFrame) -> DataFrame:
     pushing its own filters and columns below that shuffle, which would make it a different one.
     """
     packed = stream.select(F.array(F.struct("*")).alias("packed"))
-    return packed.repartition(F.col("packed")[0]["seq"]).select(F.inline("packed"))
+    # For a plain `inline`, Spark would add a check for empty arrays that computes each row again.
+    return packed.repartition(F.col("packed")[0]["seq"]).select(F.inline_outer("packed"))
 
 
 def first_seqs(rows: DataFrame, *keys: str) -> DataFrame:
