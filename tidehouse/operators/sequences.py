@@ -84,14 +84,14 @@ def with_running(
     chunked = materialize(
         rows.repartitionByRange(*keys, *order).withColumn(_CHUNK, F.spark_partition_id())
     )
-    piece = [*keys, _CHUNK]
-    scanned = chunked.withColumns(
+    piece, chunks = [*keys, _CHUNK], max(len(chunked.inputFiles()), 1)
+    scanned = chunked.repartitionById(chunks, _CHUNK).withColumns(
         {
             name: run.combine(run.value).over(_frame(piece, order, run.looks_ahead))
             for name, run in columns.items()
         }
     )
-    if len(chunked.inputFiles()) < 2:
+    if chunks == 1:
         # A small micro-batch makes a single chunk, and then there is nothing to carry.
         alone = {name: run.merge(F.col(name), F.lit(None)) for name, run in columns.items()}
         return scanned.withColumns(alone).drop(_CHUNK)
