@@ -24,7 +24,7 @@ def split_join(
     join key or the result is about to be. Adding a hash of the keys to the keys gives the join a
     partitioning of its own. There is no hint: a side is broadcast only if its size allows.
     """
-    types = {field.name: field.dataType for field in left.schema}
+    types = {field.name: field.dataType for field in left.schema.toNullable()}
     route = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
     joined = left.withColumn(_ROUTE, route).join(
         right.withColumn(_ROUTE, route), [_ROUTE, *keys], how

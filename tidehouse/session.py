@@ -1,7 +1,8 @@
 """Building a Spark session, and running independent actions on one at the same time."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -28,6 +29,22 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings inside the block, and give the session its own back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process rather than on a cluster."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -9,11 +9,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidehouse.session import is_local
+from tidehouse.session import configured, is_local
 from tidehouse.storage.files import Location, ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scoped_folder: ContextVar[ScratchFolder | None] = ContextVar("scoped_folder", default=None)
 
 
@@ -64,6 +66,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Run a computation of several steps and keep nothing of it on disk but its result.
+
+    The shuffle files of each step go as soon as that step is written, rather than at the next
+    garbage collection, and the scratch tables go when the result is.
+    """
+    path = scratch_path(spark)
+    with scratch_scope(spark), configured(spark, _RELEASE_SHUFFLE_FILES):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_parts(
     spark: SparkSession, rows: DataFrame, column: str, names: Sequence[str]
 ) -> dict[str, DataFrame]:
