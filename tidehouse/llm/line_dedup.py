@@ -69,9 +69,11 @@ def _suspects(distinct: DataFrame, percent: int) -> DataFrame:
     # A semi-join reads all lines of a token in one task, so frequent tokens pass unscreened.
     is_rare = is_rarer_than(F.col("token"), _SCREENED_BELOW)
     rare = postings.filter(is_rare)
-    others = _as_other(rare).withColumnRenamed("token", "other_token")
-    meet = (F.col("token") == F.col("other_token")) & (F.col("id") != F.col("other_id"))
-    screened = rare.join(others, meet & may_match(percent), "left_semi")
+    meet = (F.col("own.token") == F.col("other.token")) & (F.col("own.id") != F.col("other.id"))
+    # With equal columns and a symmetric condition, both sides read one and the same shuffle.
+    screened = rare.alias("own").join(
+        rare.alias("other"), meet & may_match(percent, "own.", "other."), "left_semi"
+    )
     return stack(screened, postings.filter(~is_rare)).join(distinct.select("id", "place"), "id")
 
 

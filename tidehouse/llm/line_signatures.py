@@ -86,23 +86,23 @@ def signature(line: Column, levels: Column, buckets: int, percent: int) -> Colum
     return let(F.transform(tokens(line), key), summary)
 
 
-def _other(name: str) -> Column:
-    return F.col(f"other_{name}")
-
-
-def may_match(percent: int) -> Column:
-    """The filters on two lines that meet on a token. The second's columns start with `other_`.
+def may_match(percent: int, own: str = "", other: str = "other_") -> Column:
+    """The filters on two lines that meet on a token, whose columns start with `own` and `other`.
 
     `rest` is the number of a line's tokens from that one on. It bounds the overlap if the token is
     the first that they share, and a similar pair always meets on that one.
     """
-    size, other_size = F.col("size").cast("long"), _other("size").cast("long")
+
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(own + name).cast("long"), F.col(other + name).cast("long")
+
+    size, other_size = both("size")
     length = 100 * F.least(size, other_size) >= percent * F.greatest(size, other_size)
-    most_shared = F.least(F.col("rest"), _other("rest")).cast("long")
+    most_shared = F.least(*both("rest"))
     position = (100 + percent) * most_shared >= percent * (size + other_size)
 
     # Every bit in which two parity words differ takes a token that only one of the lines has.
-    remainder, *quarters = (F.col(name).bitwiseXOR(_other(name)) for name in PARITIES)
+    remainder, *quarters = (one.bitwiseXOR(another) for one, another in map(both, PARITIES))
     least_unshared = F.lit(0)
     for quarter in (F.coalesce(quarter, F.lit(0)) for quarter in quarters):
         least_unshared += F.bit_count(quarter)
