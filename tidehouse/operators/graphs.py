@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidehouse.functions.aggregates import total
 from tidehouse.operators.joins import split_join, stack
-from tidehouse.storage.scratch import materialize
+from tidehouse.storage.scratch import Generations, materialize
 
 _WALK_STEPS_PER_CHECK = 6
 
@@ -30,13 +30,14 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     node, root, smallest = F.col("node"), F.col("root"), F.col("smallest")
     edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    edges = materialize(edges.filter(node != root))
+    stored = Generations(links.sparkSession)
+    edges = stored.advance(edges.filter(node != root))
     while True:
         lifted = split_join(edges, _smallest_neighbours(edges, "root"), ["root"])
         large = _distinct_edges(lifted, node, F.coalesce(smallest, root), smallest.isNotNull())
         gathered = split_join(large, _smallest_neighbours(large, "node"), ["node"])
         other = root != smallest
-        edges = materialize(
+        edges = stored.advance(
             _distinct_edges(
                 gathered, F.when(other, root).otherwise(node), smallest, other | F.col("moved")
             )
@@ -55,7 +56,7 @@ def ancestry(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     itself = known.select(F.col("ancestor").alias("node"), "ancestor", F.lit(0).alias("steps"))
     parents = nodes.select(F.col(key).alias("node"), F.col(parent).alias("ancestor"))
     direct = split_join(parents, known, ["ancestor"], "left_semi").withColumn("steps", F.lit(1))
-    chains, reach = stack(itself, direct), 1
+    chains, reach, stored = stack(itself, direct), 1, Generations(nodes.sparkSession)
     while True:
         farthest = chains.filter(F.col("steps") == reach)
         if farthest.isEmpty():
@@ -67,7 +68,7 @@ def ancestry(nodes: DataFrame, key: str, parent: str) -> DataFrame:
             "inner",
         ).select("node", "ancestor", (F.col("steps") + reach).alias("steps"))
         shortest = F.min("steps").alias("steps")
-        chains = materialize(stack(chains, extended).groupBy("node", "ancestor").agg(shortest))
+        chains = stored.advance(stack(chains, extended).groupBy("node", "ancestor").agg(shortest))
         reach *= 2
 
 
@@ -108,11 +109,12 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     # An error lingers for as long as walks last, and those that end in any one node last at most
     # this many steps on average. Scaling the scores to a sum of 1 can double what remains.
     walk_length = 1 + (1 + math.log(size / (1 - damping))) / (1 - damping)
+    stored = Generations(links.sparkSession)
     while True:
         jump = nodes.select("node", F.lit(1 - damping + damping * stranded).alias("score"))
         scores = _walk(ranks.select("node", "score"), shares, jump)
         earlier = ranks.select(*nodes.columns, F.col("score").alias("earlier"))
-        ranks = materialize(earlier.join(scores, "node"))
+        ranks = stored.advance(earlier.join(scores, "node"))
         mass, stranded, change = ranks.agg(
             F.sum("score"), in_dead_ends, F.max(F.abs(F.col("score") / F.col("earlier") - 1))
         ).first()

@@ -79,6 +79,21 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Generations:
+    """Scratch tables for an iteration, each of which is removed once the next one is written."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._parent, self._current = spark, scratch_path(spark), None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        previous, self._current = self._current, ScratchFolder(self._spark, self._parent)
+        path = f"{self._current.path}/rows"
+        rows.write.parquet(path)
+        if previous:
+            previous.remove()
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_parts(
     spark: SparkSession, rows: DataFrame, column: str, names: Sequence[str]
 ) -> dict[str, DataFrame]:
