@@ -1,12 +1,20 @@
 """Reading JSON payloads and typed texts. The damaged payloads are made up for the tests."""
 
+import json
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, frame, messages
-from tidehouse.functions.documents import mentioning, text, with_document
+from tidehouse.functions.documents import (
+    member_texts,
+    members,
+    mentioning,
+    text,
+    to_message,
+    with_document,
+)
 from tidehouse.functions.texts import (
     as_count,
     as_integer,
@@ -46,10 +54,32 @@ def test_a_field_reads_as_plain_text(spark):
     assert evaluate(spark, text("a"), expected) == expected
 
 
+def test_numbers_of_any_size_keep_their_value_and_type(spark):
+    readings = {
+        "1e100": "1" + "0" * 100,
+        "1e400": "1" + "0" * 400,
+        "1.23456789012345678e17": "123456789012345678",
+        "123456789012345678901234567890123456789012": "123456789012345678901234567890123456789012",
+        "-0.0120E-50": "-0." + "0" * 51 + "12",
+        "0.00e+07": "0",
+        "0." + "7" * 38: "0." + "7" * 38,
+        "1." + "0" * 60: "1",
+        "[1e50]": "[1" + "0" * 50 + "]",
+        "1e999999999": "1e999999999",
+    }
+    expected = {f'{{"a": {value}, "b": null}}': reading for value, reading in readings.items()}
+    assert evaluate(spark, text("a"), expected) == expected
+    assert evaluate(spark, member_texts("")["a"], expected) == expected
+    for sent, republished in evaluate(spark, to_message(members("")), expected).items():
+        wanted = json.loads(sent, parse_float=Decimal)["a"]
+        assert json.loads(republished, parse_float=Decimal) == {"a": wanted}
+
+
 def test_only_exactly_one_object_is_a_document(spark):
     objects = ["{}", ' \n{"a":\n1}\r\n']
     others = [None, "", "null", "1", "[{}]", '"{}"', "{", "{} x", "{}{}", "{},{}", "{}]", "{'a':1}"]
     others += ['{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":01e3}', '{"a":"\n"}']
+    others += ['{"a":1},"end of payload"] junk', '{"a":1e}', "{1e400:1}", '{"a":1.e400}']
     found = evaluate(spark, F.col("doc").isNotNull(), objects + others)
     assert found == dict.fromkeys(objects, True) | dict.fromkeys(others, False)
 

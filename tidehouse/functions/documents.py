@@ -1,47 +1,34 @@
 """Open JSON payloads, parsed once into a variant and read field by field.
 
-A variant keeps unknown fields with their JSON types and long numbers with all their digits, and
-Catalyst drops the reading of any field that a query doesn't use.
+A variant keeps unknown fields with their JSON types, and Catalyst drops the reading of any field
+that a query doesn't use. Numbers keep all their digits, however many (see `json_numbers`).
 """
 
 from functools import reduce
 from operator import or_
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidehouse.functions.json_numbers import restored_json, restored_text, with_exact_numbers
+
 # How the escape of any ASCII character begins.
 UNICODE_ESCAPE = "\\u00"
 
-_END_MARK = "end of payload"
-_EXPONENT_SOMEWHERE = r"[0-9][eE][-+]?[0-9]+\s*[,}\]]"
-_EXPONENT_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?[eE][-+]?0*[0-9]{1,2}\z"
-_STRING_NUMBER_OR_REST = r'(?s)"(?:[^"\\]++|\\.)*+"?|[-0-9][-+.0-9eE]*|[^-"0-9]+'
-_PLAIN_DECIMAL = "0." + "#" * 120
-
-
-def _without_exponents(payload: Column) -> Column:
-    """Respell numbers such as 1.5e3 in plain decimals; a variant would hold them as doubles."""
-
-    def respell(piece: Column) -> Column:
-        plain = F.call_function("format_number", piece.try_cast("double"), F.lit(_PLAIN_DECIMAL))
-        return F.when(piece.rlike(_EXPONENT_NUMBER), plain).otherwise(piece)
-
-    pieces = F.regexp_extract_all(payload, F.lit(_STRING_NUMBER_OR_REST), 0)
-    respelled = F.array_join(F.transform(pieces, respell), "")
-    return F.when(payload.rlike(_EXPONENT_SOMEWHERE), respelled).otherwise(payload)
+# Drawn anew by every process, so that no sender can put it into a payload.
+_END_MARK = token_hex(12)
 
 
 def with_document(messages: DataFrame) -> DataFrame:
     """Add `doc`: the parsed `payload`, or null unless that is exactly one JSON object.
 
     Spark's parser ignores text after the first value, but not inside an array, so `doc` holds the
-    payload as the first element of one. The readers in this module look there by default.
+    payload as the first element of one. The readers in this module look there by default. Of a
+    repeated key the last wins, provided that the session was built or prepared by this library.
     """
-    # Without this setting a repeated key makes the whole payload unreadable; now the last wins.
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     payload = F.col("payload")
-    framed = F.concat(F.lit("["), _without_exponents(payload), F.lit(f',"{_END_MARK}"]'))
+    framed = F.concat(F.lit("["), with_exact_numbers(payload), F.lit(f',"{_END_MARK}"]'))
     parsed = F.when(F.ltrim(payload, F.lit(" \t\r\n")).startswith("{"), F.try_parse_json(framed))
     complete = F.try_variant_get("framed", "$[1]", "string") == _END_MARK
     doc = F.when(complete, F.col("framed"))
@@ -77,7 +64,7 @@ def document() -> Column:
 
 def text(path: str, node: Column | None = None) -> Column:
     """A field as text, so that 1 and "1" read alike; null if it is absent or JSON null."""
-    return _get(node, path, "string")
+    return restored_text(_get(node, path, "string"))
 
 
 def is_object(path: str, node: Column | None = None) -> Column:
@@ -92,7 +79,8 @@ def members(path: str, node: Column | None = None) -> Column:
 
 def member_texts(path: str, node: Column | None = None) -> Column:
     """An object as a map of texts, in which a null-valued key is still present."""
-    return _get(node, path, "map<string, string>")
+    texts = _get(node, path, "map<string, string>")
+    return F.transform_values(texts, lambda _, value: restored_text(value))
 
 
 def elements(path: str, element_type: str = "variant", node: Column | None = None) -> Column:
@@ -106,6 +94,11 @@ def with_member(fields: Column, key: str, value: Column) -> Column:
     return F.map_concat(others, F.create_map(F.lit(key), value))
 
 
+def to_json(value: Column) -> Column:
+    """A part of a document, or anything that holds such parts, as JSON text."""
+    return restored_json(F.to_json(value))
+
+
 def to_message(fields: Column) -> Column:
     """A map of variants as JSON text, without its top-level nulls."""
-    return F.to_json(F.map_filter(fields, lambda _, v: v.isNotNull() & ~F.is_variant_null(v)))
+    return to_json(F.map_filter(fields, lambda _, v: v.isNotNull() & ~F.is_variant_null(v)))

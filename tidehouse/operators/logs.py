@@ -10,14 +10,16 @@ from tidehouse.functions.documents import (
     members,
     mentioning,
     text,
+    to_json,
     to_message,
     with_document,
     with_member,
 )
+from tidehouse.functions.json_numbers import restored_text, with_exact_numbers
 from tidehouse.functions.texts import as_count, as_millis
 from tidehouse.functions.times import MINUTE_MS, day_of_millis
 from tidehouse.operators.follow_ups import FollowUp
-from tidehouse.operators.joins import split_join
+from tidehouse.operators.joins import split_join, stack
 from tidehouse.storage.scratch import materialize
 
 LOG_FEED = "app_logs"
@@ -88,7 +90,9 @@ def impressions(views: DataFrame, *inherited: str) -> DataFrame:
     """One row per object in a view's displays: `pos` (1-based), `item`, `kind` and `inherited`."""
     shown = views.select(*inherited, F.posexplode_outer("displays").alias("index", "shown"))
     return shown.filter(F.col("shown").isNotNull()).select(
-        *inherited, (F.col("index") + 1).alias("pos"), "shown.item", "shown.kind"
+        *inherited,
+        (F.col("index") + 1).alias("pos"),
+        *(restored_text(F.col("shown")[name]).alias(name) for name in ("item", "kind")),
     )
 
 
@@ -132,6 +136,20 @@ def repair_flags(logs: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
+def repair_claims(claims: DataFrame, others: DataFrame, devices: DataFrame) -> DataFrame:
+    """`repair_flags` for logs that are stored apart, so that only the claims need the join."""
+    return stack(repair_flags(claims, devices), others.withColumn("cleared", F.lit(False)))
+
+
+def log_rejects(logs: DataFrame, *inherited: str) -> DataFrame:
+    """What is to be quarantined of logs with messages: invalid logs and unfit displays."""
+    whole = F.array(F.struct(F.col("raw").alias("payload"), "reason"))
+    parts = logs.select("seq", *inherited, F.inline(F.nvl2("reason", whole, "display_messages")))
+    return parts.filter(F.col("reason").isNotNull()).select(
+        F.lit(LOG_FEED).alias("feed"), "seq", "reason", F.col("payload").alias("raw"), *inherited
+    )
+
+
 def with_messages(logs: DataFrame) -> DataFrame:
     """Add the JSON that a log gives rise to: its own `message` and its `display_messages`.
 
@@ -144,7 +162,7 @@ def with_messages(logs: DataFrame) -> DataFrame:
 
     def display_message(display: Column) -> Column:
         def reject(reason: str) -> Column:
-            return F.struct(F.to_json(display).alias("payload"), F.lit(reason).alias("reason"))
+            return F.struct(to_json(display).alias("payload"), F.lit(reason).alias("reason"))
 
         stamped = with_member(members("", display), "page_id", F.col("page_id").cast("variant"))
         return (
@@ -161,9 +179,9 @@ def repaired_message() -> Column:
     """A log's `message` after the repair. A flag that can't be mistaken is cleared in place."""
     message = F.col("message")
     unmistakable = ~message.like("%is_new%is_new%") & ~message.contains(UNICODE_ESCAPE)
-    doc = F.parse_json(message)
+    doc = F.parse_json(with_exact_numbers(message))
     common = with_member(members("common", doc), "is_new", F.lit("0").cast("variant"))
-    rewritten = F.to_json(with_member(members("", doc), "common", F.to_variant_object(common)))
+    rewritten = to_json(with_member(members("", doc), "common", F.to_variant_object(common)))
     edited = F.regexp_replace(message, _FLAG_MEMBER, '"is_new":"0"')
     return F.when(~F.col("cleared"), message).when(unmistakable, edited).otherwise(rewritten)
 

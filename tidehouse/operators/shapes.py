@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidehouse.functions.documents import elements, members
+from tidehouse.functions.json_numbers import holds_long_number
 from tidehouse.storage.scratch import materialize
 
 # The JSON type that goes with the first two letters of a variant's Spark type, if not a number.
@@ -16,9 +17,10 @@ def _members_of(node: Column | None, prefix: Column) -> Column:
 
     def described(member: Column) -> Column:
         known = F.try_element_at(types, F.schema_of_variant(member["value"]).substr(1, 2))
+        is_number = (known == "string") & holds_long_number(member["value"].cast("string"))
         return F.struct(
             F.concat(prefix, member["key"]).alias("field_path"),
-            F.coalesce(known, F.lit("number")).alias("json_type"),
+            F.coalesce(F.when(~is_number, known), F.lit("number")).alias("json_type"),
         )
 
     return F.coalesce(F.transform(F.map_entries(members("", node)), described), F.array())

@@ -8,7 +8,10 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Without this, a repeated key would make a whole JSON payload unreadable.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Joins on hot keys rely on adaptive execution to split their oversized partitions.
@@ -17,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Plans are built anew for every micro-batch, and recording call sites slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch can need more generated classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -29,6 +34,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prepare(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the settings on which results depend."""
+    for key, value in REQUIRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings inside the block, and give the session its own back afterwards."""

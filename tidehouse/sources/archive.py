@@ -1,11 +1,13 @@
 """The archive: a folder with one Parquet table per raw feed, rule feed and stored dimension.
 
 Feeds carry `seq`, their arrival order. Results that depend on which row came first use it, never
-the order in which Spark happens to read.
+the order in which Spark happens to read. The named queries all enter here with their caller's
+session, so this is where that session is prepared.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidehouse.session import prepare
 from tidehouse.storage.files import Location
 
 RULE_FIELDS = (
@@ -51,14 +53,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = f"{data_dir}/{name}.parquet"
     if name not in FEED_SCHEMAS:
         return spark.read.parquet(path)
+    prepare(spark)
     return _spread(spark.read.schema(FEED_SCHEMAS[name]).parquet(path), path)
 
 
+def read_in_full(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with every column that its files have, for a job that copies it."""
+    prepare(spark)
+    path = f"{data_dir}/{name}.parquet"
+    return _spread(spark.read.parquet(path), path)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
     """A feed as a stream: what is stored comes as the first micro-batch, then each new file.
 
     Rows may lie in any order within a micro-batch, but later files must hold higher `seq` values.
     """
+    prepare(spark)
     reader = spark.readStream.schema(FEED_SCHEMAS[name]).options(**options)
     # As a glob, the path may name a single file as well as a folder.
     return _spread(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), f"{data_dir}/{name}.parquet")

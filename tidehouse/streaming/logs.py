@@ -7,21 +7,22 @@ from pyspark.sql.streaming import StreamingQuery
 from tidehouse.functions.aggregates import last_known
 from tidehouse.functions.texts import digest
 from tidehouse.operators.logs import (
-    LOG_FEED,
     first_claim_day,
     first_days,
     is_claim,
+    log_rejects,
     parse_logs,
-    repair_flags,
+    repair_claims,
     split_logs,
     valid_logs,
     with_messages,
 )
-from tidehouse.operators.rejects import accepted, raw_if_rejected, rejected
+from tidehouse.operators.rejects import accepted, raw_if_rejected
 from tidehouse.session import concurrently
 from tidehouse.sources.topics import Topics
 from tidehouse.storage.journal import Batch
-from tidehouse.storage.tables import AppendTable, KeyedTable
+from tidehouse.storage.keyed import KeyedTable
+from tidehouse.storage.tables import AppendTable
 from tidehouse.streaming.runner import computed_once, first_seqs, start_job
 
 DISTINCT_TOPIC = "ods_distinct_log"
@@ -42,14 +43,12 @@ def start_log_split(
     displays that can't be published go to `quarantine`.
     """
 
-    def handle(batch: Batch, logs: DataFrame, devices: DataFrame) -> None:
-        split = split_logs(repair_flags(accepted(logs), devices))
-        displays = accepted(logs).select("seq", F.inline("display_messages"))
-        rejects = rejected(logs, LOG_FEED).union(rejected(displays, LOG_FEED, "payload"))
+    def handle(batch: Batch, claims: DataFrame, others: DataFrame, devices: DataFrame) -> None:
+        split = split_logs(repair_claims(claims, accepted(others), devices))
         concurrently(
-            logs.sparkSession,
+            claims.sparkSession,
             lambda: topics.publish(accepted(split), batch),
-            lambda: quarantine.append(rejects, batch),
+            lambda: quarantine.append(log_rejects(claims.union(others)), batch),
         )
 
     logs = computed_once(
@@ -58,8 +57,10 @@ def start_log_split(
             raw_if_rejected("payload"),
         )
     )
-    devices = first_days(accepted(logs).filter(is_claim()))
-    return start_job(handle, checkpoint, interval, logs=logs, devices=devices)
+    is_valid_claim = is_claim() & F.col("reason").isNull()
+    claims, others = logs.filter(is_valid_claim), logs.filter(~is_valid_claim)
+    devices = first_days(claims)
+    return start_job(handle, checkpoint, interval, claims=claims, others=others, devices=devices)
 
 
 def start_resend_dedup(
