@@ -5,7 +5,6 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from decimal import Decimal
-from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -118,32 +117,22 @@ def second_pass(events: Iterable[dict], allowance: int = 3600) -> Iterator[tuple
         yield from (outcome(f"open_{event['side']}", event) for event in unpaired)
 
 
-def reconcile_on_arrival(data_dir: str, seed: int = 0) -> Iterator[tuple]:
-    """Take the lines one by one, from either feed at random, as a live job might meet them."""
-    valid = run_sql("WITH {{payments}} SELECT * FROM valid_lines ORDER BY seq DESC", data_dir)
-    feeds = defaultdict(list)
-    for line in valid.to_pylist():
-        feeds["pay" if line["feed"] == "order_log" else "receipt"].append(line)
-    pace, watermarks, waiting = Random(seed), {}, defaultdict(list)
-    while sides := [side for side in feeds if feeds[side]]:
-        side = pace.choice(sides)
-        line, other = feeds[side].pop() | {"side": side}, OTHER_SIDE[side]
-        line["met"] = watermarks.get(side, line["ts"] - 1)
-        watermarks[side] = max(line["met"], line["ts"] - 1)
-        if line["tx_id"] is None or (side == "pay" and line["action"] != "pay"):
-            continue
-        line["deadline"] = watermarks[side] + 1 + (5 if side == "pay" else 3)
-        queue = waiting[other, line["tx_id"]]
-        while queue and queue[0]["deadline"] < line["met"]:
-            yield outcome(f"unmatched_{other}", queue.pop(0))
-        if queue and queue[0]["met"] <= line["deadline"]:
-            yield outcome("matched", queue.pop(0), line)
+def pair_in_turn(events: Iterable[dict]) -> Iterator[tuple]:
+    """Give each event the counterpart that has waited longest, with no timeouts."""
+    waiting = defaultdict(list)
+    for event in sorted(events, key=lambda event: event["seq"]):
+        if queue := waiting[OTHER_SIDE[event["side"]], event["tx_id"]]:
+            yield outcome("matched", queue.pop(0), event)
         else:
-            waiting[side, line["tx_id"]].append(line)
+            waiting[event["side"], event["tx_id"]].append(event)
     for (side, _), queue in waiting.items():
         yield from (outcome(f"unmatched_{side}", event) for event in queue)
 
 
+def payment_events(data_dir: str) -> list[dict]:
+    return run_sql("WITH {{payments}} FROM payment_events", data_dir).to_pylist()
+
+
 def components(links: Iterable[tuple]) -> dict[object, frozenset]:
     """Each node's connected component."""
     groups = {}

@@ -13,6 +13,8 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Generated code runs too briefly here to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             # Small test data must still be spread over several tasks, as large data would be.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -31,12 +31,13 @@ KEYWORDS = [
 BLANK_NAMES = ["", " \t\N{EM SPACE}", "\N{NO-BREAK SPACE}"]
 AMOUNTS = [5, 5.0, "5.00", 19.99, -3.5, "07.1", 999_999_999.99, "1.234", " 5", 1e3]
 BROKEN = [None, "", " ", "null", "17", "[]", '"text"', '{"common":', "{'a':1}", '{"a":1} x']
+CLOSED_ACCOUNT = {"table": "user_info", "type": "delete", "ts": 2 * START_S, "data": {"id": 2}}
 SOURCE_FIELDS = {
     "order_info": ["user_id", "area_id", "status", "total", "coupon_code", "delivery"],
     "order_detail": ["order_id", "sku_id", "quantity", "unit_price"],
     "payment_info": ["tx_id", "channel", "amount"],
-    "refund_info": ["sku_id", "amount"],
-    "cart_info": ["sku_id", "quantity"],
+    "refund_info": ["order_id", "sku_id", "amount"],
+    "cart_info": ["user_id", "sku_id", "quantity"],
     "wish_info": ["brand", "model"],
     "user_info": ["nick", "email", "tier", "area_id", "Tier", "a.b`c"],
     "sku_info": ["title", "brand", "category_id", "price", "on_sale"],
@@ -229,7 +230,7 @@ def write_rough_archive(folder: Path, seed: int = 1) -> str:
     return write_archive(
         folder,
         app_logs=make.topic([make.log() for _ in range(900)]),
-        db_changes=make.topic([make.change() for _ in range(1500)]),
+        db_changes=make.topic([*(make.change() for _ in range(1500)), CLOSED_ACCOUNT]),
         order_log=make.csv_lines(make.order_fields, 400),
         receipt_log=make.csv_lines(make.receipt_fields, 400),
         route_rules=[{"seq": seq, **rule} for seq, rule in enumerate(snapshot)],

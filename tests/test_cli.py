@@ -4,14 +4,15 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_rows
+from tests.support import START_MS, assert_rows, change, deliver, messages, rule, write_archive
 from tidehouse.cli import main
 from tidehouse.jobs.backfill import DetailTables
 from tidehouse.jobs.ingest import LandedFeed
 from tidehouse.sources.topics import FolderTopics
 from tidehouse.storage.dimension_store import DimensionStore
-from tidehouse.storage.tables import AppendTable
+from tidehouse.storage.tables import AppendTable, VersionedTable
 from tidehouse.streaming.reconcile import OutcomeTable
+from tidehouse.streaming.replica import Replica
 
 
 @pytest.fixture
@@ -50,6 +51,58 @@ def test_route_changes(spark, rough_archive, tmp_path, stream_options):
     assert {"dim_area", "dim_sku"} <= set(store.names())
 
 
+def test_route_changes_by_rules_from_an_envelope_topic(spark, tmp_path, stream_options):
+    carts = rule("cart", "insert", "kafka", "dwd_cart", "id")
+    moved = {"before": carts, "after": carts | {"sink_table": "dwd_cart_v2"}}
+    archive = write_archive(tmp_path / "archive", route_rules=[{"seq": 7, **carts}])
+    envelopes = [[], [{"op": "u", "source": {"ts_ms": START_MS + 2_000}, **moved}, "broken"]]
+    for seq, arriving in enumerate(envelopes, 1):
+        deliver(tmp_path / "rules", "db_changes", messages(*arriving) * 2)
+        deliver(tmp_path, "db_changes", messages(change("cart", "insert", id=1), first=seq))
+        rule_topic = ["--rule-topic", f"{tmp_path}/rules/db_changes.parquet"]
+        source = f"{tmp_path}/db_changes.parquet"
+        main(["route-changes", source, archive, *stream_options, *rule_topic])
+    published = FolderTopics(spark, tmp_path / "out/topics").read().select("topic", "seq")
+    assert_rows(published, [("dwd_cart", 1), ("dwd_cart_v2", 2)])
+    ledger = VersionedTable(spark, tmp_path / "out/rule_ledger").read()
+    assert_rows(ledger.select("phase", "rule_seq", "facts"), [("snapshot", 7, 1), ("change", 1, 1)])
+    quarantine = AppendTable(spark, tmp_path / "out/quarantine").read()
+    assert_rows(quarantine, [("rule_changes", 2, "not_object", "broken")])
+
+
+def test_replicate(spark, tmp_path, stream_options):
+    def envelope(op, second, table="cart", **row):
+        return {"op": op, "source": {"table": table, "ts_ms": 1000 * second}, "after": row}
+
+    sent = [envelope("u", 9, id=1, size=None, note="new"), envelope("c", 5, id=1, size=2, sku=3)]
+    sent += ["broken", envelope("x", 1, id=1), envelope("c", 1, None, id=1), envelope("c", 1)]
+    deliver(tmp_path, "db_changes", messages(*sent))
+    main(["replicate", f"{tmp_path}/db_changes.parquet", *stream_options])
+    [row] = Replica(spark, tmp_path / "out/replica").table("cart").collect()
+    assert row.fields == {"id": "1", "sku": "3", "note": "new"}
+    assert FolderTopics(spark, tmp_path / "out/topics").read().count() == 2
+    reasons = AppendTable(spark, tmp_path / "out/quarantine").read().dropna().select("reason")
+    assert_rows(reasons, [("not_object",), ("unknown_op",), ("no_table",), ("no_id",)])
+
+
+def test_backfill_facts_replay_changes_and_compact_tables(spark, rough_archive, tmp_path, capsys):
+    main(["backfill-facts", rough_archive, "--output", str(tmp_path)])
+    backfilled = FolderTopics(spark, tmp_path / "topics").read().count()
+    main(["replay-changes", rough_archive, "--output", str(tmp_path)])
+    assert 0 < backfilled < FolderTopics(spark, tmp_path / "topics").read().count()
+    main(["compact-tables", str(tmp_path)])
+    assert capsys.readouterr().out == ""
+
+
+def test_erasure_keeps_the_schemas_and_leaves_nothing_to_erase(spark, rough_archive, tmp_path):
+    main(["erase-users", rough_archive, "--output", f"{tmp_path}/once"])
+    main(["erase-users", f"{tmp_path}/once", "--output", f"{tmp_path}/twice"])
+    assert VersionedTable(spark, tmp_path / "once/erased").read().count() > 0
+    assert VersionedTable(spark, tmp_path / "twice/erased").read().count() == 0
+    original = spark.read.parquet(f"{rough_archive}/app_logs.parquet")
+    assert spark.read.parquet(f"{tmp_path}/twice/app_logs.parquet").schema == original.schema
+
+
 def test_join_payments(spark, payment_files, tmp_path, stream_options):
     main(["join-payments", *payment_files, *stream_options, "--after", "8"])
     assert_rows(AppendTable(spark, tmp_path / "out/pairs").read().select("tx_id"), [("a",)])
@@ -57,7 +110,7 @@ def test_join_payments(spark, payment_files, tmp_path, stream_options):
 
 def test_reconcile_payments(spark, payment_files, tmp_path, stream_options):
     main(["reconcile-payments", *payment_files, *stream_options, "--after", "8"])
-    outcomes = OutcomeTable(spark, tmp_path / "out/outcomes").outcomes()
+    outcomes = OutcomeTable(spark, tmp_path / "out/outcomes").read()
     assert_rows(outcomes.select("status"), [("matched",)])
 
 

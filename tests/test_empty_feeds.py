@@ -1,14 +1,21 @@
-"""Every query copes with an archive whose tables have no rows."""
+"""Every query copes with an archive whose tables have no rows, and has its promised columns."""
+
+from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.support import write_archive
 from tidehouse.plans.catalogue import named_queries
 
 ROWS_WITHOUT_DATA = {"match_window_sweep": 20}
+SCHEMA_FILE = Path(__file__).with_name("result_schemas.txt")
+SCHEMAS = dict(line.split(": ") for line in SCHEMA_FILE.read_text().splitlines())
 
 
 @pytest.mark.parametrize("name", named_queries())
 def test_query_on_empty_tables(spark, tmp_path, name):
     result = named_queries()[name](spark, write_archive(tmp_path))
     assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+    if name in SCHEMAS:
+        assert result.schema.simpleString() == StructType.fromDDL(SCHEMAS[name]).simpleString()

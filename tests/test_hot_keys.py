@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_rows, final_plan, settings, tuples
+from tests.support import assert_rows, final_plan, tuples
 from tidehouse.operators.baskets import repeated_pairs
 from tidehouse.operators.follow_ups import FollowUp
 from tidehouse.operators.graphs import ancestry, connected_components, page_rank
@@ -23,6 +23,7 @@ from tidehouse.operators.sequences import (
     with_running,
 )
 from tidehouse.operators.sketches import hot_keys
+from tidehouse.session import configured
 from tidehouse.streaming.runner import computed_once
 
 AS_IF_LARGE = {
@@ -61,18 +62,18 @@ def test_running_aggregates_equal_windows_without_gathering_a_key(spark):
     aggregates = {
         make.__name__: make(value) for make in (greatest_before, least_after, sum_before, sum_after)
     }
-    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+    with configured(spark, {"spark.sql.shuffle.partitions": "32"}):
         scanned = with_running(rows, ["key"], ["id"], **aggregates)
         assert_rows(scanned, tuples(expected))
         assert largest_task_share(scanned) < 0.2
-    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
         assert_rows(with_running(rows, ["key"], ["id"], **aggregates), tuples(expected))
 
 
 def test_a_hot_join_key_is_split_even_against_an_aggregate(spark):
     rows = skewed(spark, 100_000)
     per_key = rows.groupBy("key").agg(F.min("id").alias("first"))
-    with settings(spark, AS_IF_LARGE):
+    with configured(spark, AS_IF_LARGE):
         assert largest_task_share(rows.join(per_key, "key", "left")) >= 0.5
         assert largest_task_share(split_join(rows, per_key, ["key"])) < 0.1
         regrouped = split_join(rows, per_key, ["key"]).groupBy("key").agg(F.sum("first"))
@@ -81,7 +82,7 @@ def test_a_hot_join_key_is_split_even_against_an_aggregate(spark):
 
 def test_the_output_of_a_many_to_many_key_is_spread_over_tasks(spark):
     left, right = skewed(spark, 300).drop("value"), skewed(spark, 800).toDF("other", "key", "value")
-    with settings(spark, AS_IF_LARGE):
+    with configured(spark, AS_IF_LARGE):
         joined = tiled_join(left, right, ["key"], tile_size=10)
         assert_rows(joined, tuples(left.join(right, "key")))
         assert largest_task_share(joined) < 0.2

@@ -6,13 +6,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import START_MS, assert_rows, deliver, frame, log, messages, tuples
+from tests.support import START_MS, assert_rows, deliver, final_plan, frame, log, messages, tuples
 from tidehouse.functions.times import DAY_MS, HOUR_MS
 from tidehouse.jobs.backfill import DetailTables, backfill_logs
 from tidehouse.jobs.ingest import LandedFeed, ingest_logs
-from tidehouse.operators.logs import first_days, repair_flags, valid_logs
+from tidehouse.operators.logs import first_days, repair_claims, repair_flags, valid_logs
 from tidehouse.sources.archive import stream_table
 from tidehouse.sources.topics import FolderTopics
+from tidehouse.storage.scratch import materialize
 from tidehouse.storage.tables import AppendTable, VersionedTable
 from tidehouse.streaming.logs import start_log_split
 from tidehouse.streaming.timeouts import TimeoutTable, start_bounces
@@ -87,15 +88,41 @@ def test_a_backfill_of_some_days_replaces_only_those(spark, tmp_path):
         return details.table("dwd_page_log").select("mid", "day", "is_new")
 
     archive = [log("a", "1"), log("b", ts=NEXT_DAY + DAY_MS), log("c", ts=None), "broken"]
+    archive[0]["displays"] = [7]
     everything = [("a", first, "1"), ("b", third, "0"), ("c", None, "0")]
     assert_rows(backfill(*archive), everything)
     assert_rows(backfill(*archive), everything)
-    assert_rows(quarantine.read().select("seq", "reason"), [(4, "not_object")])
+    unfit_display = (1, "display_not_object")
+    assert_rows(quarantine.read().select("seq", "reason"), [unfit_display, (4, "not_object")])
 
     corrected = [log("a", "1"), log("x"), log("a", "1", NEXT_DAY), log("y", ts=None)]
     kept = [("a", first, "1"), ("a", second, "0")]
     assert_rows(backfill(*corrected, days=[second, third]), [*kept, ("c", None, "0")])
     assert_rows(backfill(*corrected, days=[None]), [*kept, ("y", None, "0")])
+    assert_rows(quarantine.read().select("seq", "reason"), [unfit_display])
+
+
+def test_a_backfill_reads_each_log_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    sent = frame(spark, "app_logs", messages(log("a", "1"), log("b"), "broken"))
+    details, quarantine = DetailTables(spark, tmp_path / "d"), VersionedTable(spark, tmp_path / "q")
+    backfill_logs(sent.mapInArrow(counted, sent.schema), details, quarantine)
+    assert reads.value == 3
+
+
+def test_only_claims_are_joined_with_the_devices(spark):
+    logs = valid_logs(frame(spark, "app_logs", messages(log("a", "1"), log("a")))).drop("doc")
+    claims, others = (materialize(logs.filter(f"is_new = '{flag}'")) for flag in "10")
+    plan = final_plan(repair_claims(claims, others, first_days(claims)))
+    joined, bypass = plan.split("Union")[1].rsplit("\n   +- ", 1)
+    assert "Join" in joined and "FileScan" in bypass
+    assert "Join" not in bypass and "Exchange" not in bypass
 
 
 def test_landed_logs_keep_unknown_fields_with_their_types(spark, tmp_path):
@@ -107,6 +134,13 @@ def test_landed_logs_keep_unknown_fields_with_their_types(spark, tmp_path):
     assert_rows(landed.quarantine(), [(2, "not_object", "[]")])
 
 
+def test_a_landed_log_keeps_a_number_that_a_variant_cannot_hold(spark, tmp_path):
+    sent, landed = log(10**45 + 1, displays=[{"item": 10**50}]), LandedFeed(spark, tmp_path)
+    ingest_logs(frame(spark, "app_logs", messages(sent)), landed)
+    [(mid, [item], exact)] = tuples(landed.typed().select("mid", "displays.item", "exact_json"))
+    assert (mid, item, json.loads(exact)) == (str(10**45 + 1), str(10**50), sent)
+
+
 def test_a_landing_bounces_at_its_deadline_unless_a_late_view_saves_it(spark, tmp_path):
     bounces = TimeoutTable(spark, tmp_path / "bounces")
 

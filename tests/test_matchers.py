@@ -1,6 +1,7 @@
-"""The matchers, which see thinned-out input, agree with a walk over every event."""
+"""The matchers, which see thinned-out input slot by slot, agree with a walk over every event."""
 
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 from hypothesis import given, settings
@@ -11,8 +12,9 @@ from tests.brute_force import outcome
 from tidehouse.operators import matchers
 
 SECONDS = st.integers(0, 6)
+WIDTHS = st.integers(1, 50)
 ARRIVALS = st.lists(
-    st.tuples(st.integers(0, 15), st.sampled_from(["pay", "receipt"])), min_size=1, max_size=60
+    st.tuples(st.integers(0, 40), st.sampled_from(["pay", "receipt"])), min_size=1, max_size=120
 )
 MANY_EXAMPLES = settings(max_examples=500, deadline=None, database=None, derandomize=True)
 
@@ -25,24 +27,42 @@ def runs_of(arrivals: list[tuple], waits: dict[str, int]) -> list[list[dict]]:
     return [list(run) for _, run in groupby(events, key=lambda event: (event["ts"], event["side"]))]
 
 
+def in_three_steps(rule: matchers.Rule, rows: Iterable[tuple[int, dict]]) -> Iterator[dict]:
+    by_slot = defaultdict(list)
+    for slot, row in rows:
+        by_slot[slot].append(row)
+    slots = [by_slot[slot] for slot in sorted(by_slot)]
+    for own, entry in zip(slots, rule.scan(map(rule.summarise, slots))):
+        yield from rule.settle(own, entry)
+
+
 @MANY_EXAMPLES
-@given(ARRIVALS, SECONDS, SECONDS)
-def test_only_the_ends_of_a_run_matter_when_one_waits_at_a_time(arrivals, before, after):
+@given(ARRIVALS, SECONDS | st.just(30), SECONDS, WIDTHS)
+def test_only_the_ends_of_a_run_matter_when_one_waits_at_a_time(arrivals, before, after, width):
     runs = runs_of(arrivals, {"pay": after, "receipt": before})
-    ends = (event | {"pending": None} for run in runs for event in run[:1] + run[1:][-1:])
-    found = [outcome(*verdict.values()) for verdict in matchers.one_at_a_time(ends)]
+    shared = {"pending": None, "reach": max(before, after)}
+    ends = ((end["ts"] // width, end | shared) for run in runs for end in run[:1] + run[1:][-1:])
+    found = [outcome(*verdict.values()) for verdict in in_three_steps(matchers.OneAtATime, ends)]
     found += [outcome("superseded", event) for run in runs for event in run[1:-1]]
     assert Counter(found) == Counter(brute_force.reconcile(sum(runs, []), before, after))
 
 
 @MANY_EXAMPLES
-@given(ARRIVALS, SECONDS)
-def test_only_the_sizes_of_runs_matter_when_the_oldest_goes_first(arrivals, allowance):
-    runs = runs_of(arrivals, {"pay": allowance, "receipt": allowance})
-    found, pairs = [], defaultdict(list)
-    for run in matchers.oldest_first(run[0] | {"count": len(run), "events": run} for run in runs):
-        for number, event in enumerate(run["events"][: run["paired"]], start=run["first_pair"]):
-            pairs[number].append(event)
-        found += [outcome(f"open_{run['side']}", event) for event in run["events"][run["paired"] :]]
-    found += [outcome("recovered", *pair) for pair in pairs.values()]
+@given(ARRIVALS, SECONDS, WIDTHS)
+def test_only_the_sizes_of_runs_matter_when_the_oldest_goes_first(arrivals, allowance, width):
+    runs, width = runs_of(arrivals, {"pay": allowance, "receipt": allowance}), max(width, allowance)
+    sides, rows = {"pay": [], "receipt": []}, []
+    for run in runs:
+        row = run[0] | {"count": len(run), "first_place": len(sides[run[0]["side"]]), "events": run}
+        sides[row["side"]] += run
+        for slot in {row["since"] // width, row["until"] // width}:
+            rows.append((slot, row | {"inherited": slot > row["since"] // width}))
+    pairs = [
+        (taker, sides[brute_force.OTHER_SIDE[run["side"]]][place])
+        for run in in_three_steps(matchers.OldestFirst, rows)
+        for place, taker in enumerate(run["events"][: run["takers"]], run["first_taken"])
+    ]
+    alone = [event for run in runs for event in run if event not in sum(pairs, ())]
+    found = [outcome("recovered", *pair) for pair in pairs]
+    found += [outcome(f"open_{event['side']}", event) for event in alone]
     assert Counter(found) == Counter(brute_force.second_pass(sum(runs, []), allowance))

@@ -1,18 +1,19 @@
 """Joining and reconciling payments. All lines are made up for the tests."""
 
 import logging
+from collections import Counter
 from random import Random
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_rows, settings, tuples
+from tests.support import assert_rows, deliver, lines
 from tidehouse.operators.pairing import run_ends
 from tidehouse.operators.payments import Bounds, interval_pairs
 from tidehouse.operators.reconcile import reconcile, second_pass
-from tidehouse.sources.csv_files import read_lines, stream_lines
+from tidehouse.plans.inputs import stream_payment_feeds
+from tidehouse.session import configured
 from tidehouse.storage.journal import Batch
 from tidehouse.storage.tables import AppendTable, VersionedTable
 from tidehouse.streaming.payments import late_line_counts, start_payment_join
@@ -114,7 +115,7 @@ def test_outcomes_built_batch_by_batch_equal_one_walk(spark, tmp_path, disorder)
     for number, start in enumerate(range(0, len(events), 300)):
         arriving = spark.createDataFrame(events[start : start + 300], EVENT)
         table.add(arriving, Bounds(), Batch("job", number), {})
-    assert_rows(table.outcomes(), brute_force.reconcile(events))
+    assert_rows(table.read(), brute_force.reconcile(events))
 
 
 def test_a_transaction_that_never_pauses_is_not_reopened_from_its_start(spark, tmp_path):
@@ -123,9 +124,33 @@ def test_a_transaction_that_never_pauses_is_not_reopened_from_its_start(spark, t
     files = []
     for number, part in enumerate([events[:151], events[151:]]):
         table.add(spark.createDataFrame(part, EVENT), Bounds(), Batch("job", number), {})
-        files.append({file for file in table.read().inputFiles() if "1970-01-01" in file})
+        files.append({file for file in table.read().inputFiles() if "=23_23" in file})
     assert files[0] == files[1] != set()
-    assert_rows(table.outcomes(), brute_force.reconcile(events))
+    assert_rows(table.read(), brute_force.reconcile(events))
+
+
+@pytest.mark.parametrize(
+    ("settle", "walk"), [(reconcile, brute_force.reconcile), (second_pass, brute_force.second_pass)]
+)
+def test_a_transaction_that_never_pauses_is_spread_over_tasks(spark, settle, walk):
+    random = Random(5)
+    sides = ["pay", "receipt"] * 15_000 + random.choices(["pay", "receipt"], k=20_000)
+    events = [event(seq, "monitor", side, 2 * seq + 3) for seq, side in enumerate(sides)]
+    with configured(spark, {"spark.sql.shuffle.partitions": "16"}):
+        outcomes = settle(spark.createDataFrame(events, EVENT))
+        rows = outcomes.select("*", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in rows) == Counter(walk(events))
+    assert max(Counter(row[-1] for row in rows).values()) < 0.2 * len(rows)
+
+
+def test_a_late_event_is_followed_up_as_far_as_it_changes_outcomes(spark, tmp_path):
+    table = OutcomeTable(spark, tmp_path)
+    # Every receipt takes the payment before it, until one early receipt turns that around for good.
+    events = [event(time, "t", ["pay", "receipt"][time % 2], time) for time in range(3_599, 5_000)]
+    for number, part in enumerate([events[1:], events[:1]]):
+        table.add(spark.createDataFrame(part, EVENT), Bounds(), Batch("job", number), {})
+    assert_rows(table.read(), brute_force.reconcile(events))
+    assert table.read().filter("receipt_ts < pay_ts").count() > 600
 
 
 @pytest.mark.parametrize("bounds", [Bounds(0, 0), Bounds(-2, 4), Bounds(20, 1)])
@@ -144,42 +169,16 @@ def test_interval_join_takes_any_bounds(spark, bounds):
 
 
 class Files:
-    """Folders of order and receipt files that grow by one file each."""
+    """Order and receipt feeds that grow by one file each."""
 
     def __init__(self, spark, folder):
-        self._spark, self._count = spark, 0
-        self._folders = [folder / "orders", folder / "receipts"]
+        self._spark, self._folder, self._count = spark, folder, 0
 
-    def add(self, orders: list[str], receipts: list[str]) -> list:
+    def add(self, orders: list[str], receipts: list[str]) -> tuple:
         self._count += 1
-        for folder, texts in zip(self._folders, (orders, receipts)):
-            folder.mkdir(exist_ok=True)
-            (folder / f"day-{self._count}.csv").write_text("".join(f"{text}\n" for text in texts))
-        return [stream_lines(self._spark, str(folder)) for folder in self._folders]
-
-
-def test_csv_lines_are_numbered_by_file_and_place(spark, tmp_path):
-    (tmp_path / "orders-10.csv").write_bytes(b'c,"d\r\ne')
-    (tmp_path / "orders-9.csv").write_bytes(b"a\n\n b \n")
-    (tmp_path / "orders-11.csv").write_bytes(b"")
-    ordered = read_lines(spark, str(tmp_path)).orderBy("seq").select("line")
-    assert tuples(ordered) == [("a",), ("",), (" b ",), ('c,"d',), ("e",)]
-
-
-def test_a_large_csv_file_is_read_in_splits_and_keeps_its_order(spark, tmp_path):
-    texts = [""] * 1_200 + [f"line {number}" for number in range(2_000)]
-    (tmp_path / "orders.csv").write_text("\n".join(texts))
-    small_pieces = {
-        "spark.sql.files.maxPartitionBytes": "1000",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "30",
-    }
-    with settings(spark, small_pieces):
-        rows = read_lines(spark, f"{tmp_path}/orders.csv").select("*", F.spark_partition_id())
-        seqs, found, tasks = zip(*sorted(rows.collect()))
-    assert list(found) == texts
-    assert len(set(seqs)) == len(texts) and len(set(tasks)) > 10
-    with pytest.raises(PySparkException, match="no usable file number in orders.csv"):
-        read_lines(spark, str(tmp_path)).collect()
+        for name, texts in {"order_log": orders, "receipt_log": receipts}.items():
+            deliver(self._folder, name, lines(*texts, first=1_000 * self._count))
+        return stream_payment_feeds(self._spark, self._folder)
 
 
 def test_join_job_sets_aside_bad_and_late_lines_and_lets_go_of_old_events(spark, tmp_path, caplog):
@@ -214,7 +213,7 @@ def test_a_late_event_revises_outcomes_across_midnight(spark, tmp_path):
     def run(orders, receipts):
         feeds = files.add(orders, receipts)
         start_reconciliation(*feeds, table, quarantine, tmp_path / "checkpoint").awaitTermination()
-        return table.outcomes().select("tx_id", "status")
+        return table.read().select("tx_id", "status")
 
     assert_rows(run(["1,pay,a,86399"], []), [("a", "unmatched_pay")])
     assert_rows(table.still_waiting().select("tx_id"), [("a",)])
@@ -223,7 +222,9 @@ def test_a_late_event_revises_outcomes_across_midnight(spark, tmp_path):
     assert_rows(run([], ["a,card,86404"]), [("a", "matched"), ("b", "unmatched_receipt")])
 
 
-def test_on_arrival_matches_at_once_and_alerts_when_the_watermark_passes(spark, tmp_path):
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """Deliver one batch to reconciliation on arrival, and give all outcomes so far."""
     files, waiting = Files(spark, tmp_path), VersionedTable(spark, tmp_path / "waiting")
     outcomes, quarantine = (AppendTable(spark, tmp_path / name) for name in ("out", "quarantine"))
 
@@ -233,6 +234,21 @@ def test_on_arrival_matches_at_once_and_alerts_when_the_watermark_passes(spark,
         ).awaitTermination()
         return outcomes.read().select("tx_id", "status")
 
-    assert_rows(run(["1,pay,a,100", "1,pay,b,100", "1,pay,c,100"], ["a,x,106"]), [("a", "matched")])
-    assert_rows(run([], ["b,x,900"]), [("a", "matched"), ("b", "matched"), ("c", "unmatched_pay")])
-    assert waiting.read().count() == 0
+    return run
+
+
+def test_on_arrival_matches_at_once_and_alerts_when_the_slower_feed_passes(arrive):
+    matched = [("a", "matched"), ("b", "matched")]
+    assert_rows(arrive(["1,pay,a,100", "1,pay,b,100", "1,pay,c,100"], ["a,x,106"]), matched[:1])
+    assert_rows(arrive(["1,create,,106"], ["b,x,900"]), matched)
+    assert_rows(arrive(["1,create,,107"], []), [*matched, ("c", "unmatched_pay")])
+
+
+@pytest.mark.parametrize(
+    ("orders", "receipts"), [(["1,create,,1900000000"], []), ([], ["z,x,1900000000"])]
+)
+def test_a_clock_far_ahead_costs_other_transactions_no_match(arrive, orders, receipts):
+    first = arrive([*orders, "1,pay,a,100", "1,pay,b,101"], [*receipts, "a,x,101", "c,x,102"])
+    assert_rows(first, [("a", "matched")])
+    arrive(["1,pay,c,103", "1,pay,d,200"], ["b,x,104", "e,x,200"])
+    assert_rows(arrive(["1,pay,e,201"], ["d,x,202"]), [(tx_id, "matched") for tx_id in "abcde"])

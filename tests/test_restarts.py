@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from tests import brute_force
 from tests.support import SCHEMAS, assert_rows, assert_same, deliver, run_sql
+from tidehouse.operators.reconcile import events_of
 from tidehouse.plans import inputs
 from tidehouse.plans.catalogue import Query, expected_sql, named_queries
 from tidehouse.storage.files import Location
@@ -34,6 +35,7 @@ STREAMS_WITH_SQL = [
     "json_topic_table",
     "late_payment_lines",
     "log_resend_dedup",
+    "open_cart_totals",
     "order_lifecycle_merge",
     "order_wide",
     "payment_join_job",
@@ -113,6 +115,8 @@ def test_log_split_in_parts_publishes_each_message_once(run_in_parts, rough_arch
     assert published == brute_force.split_logs(rough_archive)
 
 
-def test_reconciliation_on_arrival_in_parts(run_in_parts, rough_archive):
+def test_on_arrival_in_parts_gives_each_event_one_outcome(run_in_parts, rough_archive):
     outcomes = run_in_parts(named_queries()["payment_reconcile_on_arrival"])
-    assert_rows(outcomes, brute_force.reconcile_on_arrival(rough_archive))
+    events = brute_force.payment_events(rough_archive)
+    expected = [(event["tx_id"], event["side"], event["seq"]) for event in events]
+    assert_rows(events_of(outcomes).select("tx_id", "side", "seq"), expected)

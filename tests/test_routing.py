@@ -20,6 +20,7 @@ from tests.support import (
     tuples,
 )
 from tidehouse.jobs.backfill import backfill_facts, compact_archive, replay_parked
+from tidehouse.jobs.ingest import publish_rule_feed
 from tidehouse.operators.envelopes import to_changes
 from tidehouse.operators.routing import route
 from tidehouse.operators.rules import rule_history, versions_of
@@ -29,7 +30,8 @@ from tidehouse.sources.rule_feeds import keep_snapshot, parse_envelopes
 from tidehouse.sources.topics import FolderTopics
 from tidehouse.storage.dimension_store import DimensionStore
 from tidehouse.storage.tables import AppendTable, VersionedTable
-from tidehouse.streaming.routing import start_change_routing
+from tidehouse.streaming.routing import RoutingSinks, start_change_routing
+from tidehouse.streaming.topic_tables import start_table_sink
 
 CARTS = rule("cart", "insert", "kafka", "dwd_cart", "id, name,note")
 CARTS_MOVED = CARTS | {"sink_table": "dwd_cart_v2"}
@@ -94,7 +96,8 @@ def test_a_running_job_picks_up_new_rules(spark, tmp_path):
     job = start_change_routing(
         stream_table(spark, tmp_path, "db_changes"),
         partial(read_rule_history, spark, tmp_path),
-        *(topics, store, quarantine, rejected_rules, tmp_path / "checkpoint"),
+        RoutingSinks(topics, store, quarantine, rejected_rules),
+        tmp_path / "checkpoint",
         interval="1 second",
     )
     try:
@@ -122,16 +125,14 @@ def test_a_rule_that_turns_up_between_two_attempts_loses_no_change(spark, tmp_pa
 
     deliver(tmp_path, "db_changes", messages(change("cart", "insert", id=1)))
     topics = FolderTopics(spark, tmp_path / "topics")
+    store = DimensionStore(spark, tmp_path / "dim")
     quarantine = FailingOnce(spark, tmp_path / "quarantine")
 
     def run(rules):
         start_change_routing(
             stream_table(spark, tmp_path, "db_changes"),
             partial(history, spark, rules),
-            topics,
-            DimensionStore(spark, tmp_path / "dim"),
-            quarantine,
-            VersionedTable(spark, tmp_path / "rejected_rules"),
+            RoutingSinks(topics, store, quarantine, VersionedTable(spark, tmp_path / "rejected")),
             tmp_path / "checkpoint",
         ).awaitTermination()
 
@@ -141,25 +142,48 @@ def test_a_rule_that_turns_up_between_two_attempts_loses_no_change(spark, tmp_pa
     assert topics.read().count() + quarantine.read().count() == 1
 
 
-def test_a_fact_backfill_replaces_its_earlier_output(spark, tmp_path):
+def test_a_fact_backfill_replaces_its_earlier_output_on_the_topics(spark, tmp_path):
     sent = changes(spark, change("cart", "insert", id=1))
-    backfill_facts(sent, versions_of(history(spark, [CARTS])), tmp_path)
-    rerun = backfill_facts(sent, versions_of(history(spark, [CARTS_MOVED])), tmp_path)
-    assert_rows(rerun, [("dwd_cart_v2", 1, '{"id":1}')])
-
-
-def test_parked_changes_keep_their_text_until_they_are_released(spark, tmp_path):
+    topics = FolderTopics(spark, tmp_path / "topics")
+    topics.publish(sent.selectExpr("'other' AS topic", "seq", "'{}' AS payload"))
+    for current in (CARTS, CARTS_MOVED, CARTS_MOVED):
+        backfill_facts(sent, versions_of(history(spark, [current])), topics)
+    published = topics.read().drop("arrived_at")
+    assert_rows(published, [("other", 1, "{}"), ("dwd_cart_v2", 1, '{"id":1}')])
+    received = topics.stream("dwd_cart_v2").select("payload")
+    start_table_sink(received, f"{tmp_path}/out", tmp_path / "checkpoint").awaitTermination()
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [('{"id":1}',)])
+
+
+def test_a_rerun_does_not_double_the_rule_feed(spark, tmp_path):
+    snapshot = frame(spark, "route_rules", [{"seq": 1, **CARTS}])
+    edits = frame(spark, "rule_changes", [rule_change(3, "c", None, USERS)])
+    topics, quarantine = FolderTopics(spark, tmp_path / "t"), VersionedTable(spark, tmp_path / "q")
+    for _ in range(2):
+        publish_rule_feed(snapshot, edits, topics, quarantine)
+    assert_rows(topics.read().select("phase", "seq"), [("snapshot", 1), ("change", 3)])
+
+
+def test_parked_changes_keep_their_text_until_they_reach_their_sink_once(spark, tmp_path):
     sent = [change(table, "insert", id=1, name=None, age=3) for table in ("cart", "user", "other")]
-    edits = [rule_change(10, "c", None, CARTS), rule_change(11, "c", None, USERS)]
-    parked = replay_parked(changes(spark, *sent), versions_of(history(spark, [], edits)), tmp_path)
+    sent += [change("user", "insert", id=2, name=name) for name in ("parked", "routed")]
+    edits = [rule_change(3, "c", None, CARTS), rule_change(5, "c", None, USERS)]
+    topics = FolderTopics(spark, tmp_path / "topics")
+    store = DimensionStore(spark, tmp_path / "dim")
+    for known in (edits[:1], edits, edits):
+        versions = versions_of(history(spark, [], known))
+        parked = replay_parked(changes(spark, *sent), versions, tmp_path / "parked", topics, store)
     assert_rows(
         parked.select("status", "sink_table", "payload"),
         [
             ("released", "dwd_cart", '{"id":1}'),
             ("released", "dim_user", '{"id":1,"name":null}'),
+            ("released", "dim_user", '{"id":2,"name":"parked"}'),
             ("waiting", None, json.dumps(sent[2])),
         ],
     )
+    assert_rows(topics.read().drop("arrived_at"), [("dwd_cart", 1, '{"id":1}')])
+    assert_rows(store.tables()["dim_user"], [("1", None), ("2", "routed")])
 
 
 def test_compacting_the_survivors_keeps_them_all(spark, rough_archive, tmp_path):

@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 
 from tests.support import START, assert_rows, deliver, messages
 from tidehouse.sources.archive import stream_table
-from tidehouse.sources.topics import FolderTopics, from_kafka_records, to_kafka_records
+from tidehouse.sources.topics import FolderTopics, to_kafka_records
 from tidehouse.storage.journal import Batch, Journal
-from tidehouse.storage.scratch import materialize, scratch_scope, shared_folder
-from tidehouse.storage.tables import AppendTable, DatedTable, KeyedTable, VersionedTable
+from tidehouse.storage.scratch import (
+    Generations,
+    materialize,
+    materialize_result,
+    scratch_scope,
+    shared_folder,
+)
+from tidehouse.storage.tables import AppendTable, VersionedTable
 from tidehouse.streaming.topic_tables import from_latest, register_topic_table, start_table_sink
 
 
@@ -60,37 +66,6 @@ def test_readers_keep_their_version_and_never_see_a_failed_write(spark, tmp_path
     assert not any(folder in table.read().inputFiles()[0] for folder in obsolete)
 
 
-def test_upserts_overlay_widen_remove_and_compact(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"], compact_after=3)
-
-    def upsert(schema, *rows):
-        changed = spark.createDataFrame(rows, f"key int, gone boolean, {schema}")
-        table.upsert(changed, removed="gone")
-
-    upsert("a int", (1, False, 10), (2, False, 20), (None, False, 30), (9, True, 0))
-    upsert("a int", (None, False, 31), (2, True, None))
-    upsert("a int, b int", (3, False, 40, 41))
-    assert_rows(table.read(), [(1, 10, None), (None, 31, None), (3, 40, 41)])
-    upsert("a int, b int", (2, False, 21, 22), (3, True, None, None))
-    assert_rows(table.read(), [(1, 10, None), (None, 31, None), (2, 21, 22)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
-
-
-def test_a_revision_touches_only_the_overlapping_days(spark, tmp_path):
-    table = DatedTable(spark, tmp_path)
-    first, last = (F.date_from_unix_date(name) for name in ("first", "last"))
-
-    def spans(*rows):
-        return spark.createDataFrame(rows, "first int, last int")
-
-    stored = spans((1, 1), (1, 5), (4, 4), (6, 7))
-    table.revise(stored, first, last, table.overlapping(stored, first, last), Batch("job", 0))
-    touched = table.overlapping(spans((3, 4)), first, last)
-    assert_rows(table.read(touched).drop(table.DAYS), [(1, 5), (4, 4)])
-    table.revise(spans((1, 1)), first, last, touched, Batch("job", 1))
-    assert_rows(table.read().drop(table.DAYS), [(1, 1), (1, 1), (6, 7)])
-
-
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope(spark):
@@ -100,6 +75,24 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     assert lasting.count() == 3
 
 
+def test_only_results_outlast_their_computations(spark):
+    def exists(file: str) -> bool:
+        return Path(file.removeprefix("file://")).exists()
+
+    def compute():
+        stored = Generations(spark)
+        first = stored.advance(spark.range(3))
+        files.append(first.inputFiles()[0])
+        second = stored.advance(first.filter("id > 0"))
+        files.append(second.inputFiles()[0])
+        assert list(map(exists, files)) == [False, True]
+        return second
+
+    files = []
+    assert_rows(materialize_result(spark, compute), [(1,), (2,)])
+    assert not any(map(exists, files))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)
@@ -131,14 +124,9 @@ def test_a_topic_table_starts_at_the_end_and_resumes_where_it_stopped(spark, tmp
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(3, 2), (4, None)])
 
 
-def test_messages_survive_the_trip_through_kafka_records(spark):
+def test_messages_become_kafka_records_without_a_key(spark):
     sent = spark.createDataFrame([("t", 7, "é")], "topic string, seq bigint, payload string")
     records = to_kafka_records(sent)
     assert_rows(records.select("topic", F.inline("headers")), [("t", "seq", b"7")])
     assert "key" not in records.columns
-    places = F.lit([[0, 5], [1, 5], [0, 6]])
-    stored = records.select("value", F.lit(START).alias("timestamp"), F.explode(places).alias("at"))
-    stored = stored.withColumns({"partition": F.col("at")[0], "offset": F.col("at")[1]})
-    received = from_kafka_records(stored).collect()
-    assert {row.payload for row in received} == {"é"}
-    assert received[0].seq < received[1].seq < received[2].seq
+    assert records.first().value.decode() == "é"

@@ -8,32 +8,72 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from tidehouse.jobs.backfill import DetailTables, backfill_logs
+from tidehouse.jobs.backfill import DetailTables, backfill_facts, backfill_logs, replay_parked
+from tidehouse.jobs.erasure import ROW_KEYS, erase_closed_accounts
 from tidehouse.jobs.ingest import ingest_payments
+from tidehouse.jobs.upkeep import compact_tables
 from tidehouse.operators.payments import DEFAULT_BOUNDS, DISORDER_S, Bounds
 from tidehouse.plans.catalogue import named_queries
-from tidehouse.plans.inputs import read_rule_history
+from tidehouse.plans.inputs import read_rule_history, read_rule_versions
 from tidehouse.session import build_session
-from tidehouse.sources.archive import MESSAGES, read_table
-from tidehouse.sources.csv_files import read_lines, stream_lines
-from tidehouse.sources.topics import FolderTopics, KafkaTopics, Topics
+from tidehouse.sources.archive import MESSAGES, read_in_full, read_table
+from tidehouse.sources.csv_files import read_lines
+from tidehouse.sources.rule_feeds import jdbc_snapshot
+from tidehouse.sources.topics import FolderTopics, KafkaTopics, RecordFolder, Topics
 from tidehouse.storage.dimension_store import DimensionStore
 from tidehouse.storage.tables import AppendTable, VersionedTable
+from tidehouse.streaming.file_drops import LandedFiles, start_file_drop
 from tidehouse.streaming.logs import start_log_split
 from tidehouse.streaming.payments import start_payment_join
 from tidehouse.streaming.reconcile import OutcomeTable, start_reconciliation
-from tidehouse.streaming.routing import start_change_routing
+from tidehouse.streaming.replica import Replica, start_envelope_replica
+from tidehouse.streaming.routing import RoutingSinks, start_change_routing, start_live_routing
+from tidehouse.streaming.topic_archive import TopicArchiver
 
-Command = Callable[[SparkSession, Namespace], None]
+Command = Callable[[SparkSession, Namespace], StreamingQuery | None]
 
 
-def _source_and_topics(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Topics]:
-    if args.kafka:
-        topics = KafkaTopics(spark, args.kafka)
-        return topics.stream(args.source, startingOffsets="earliest"), topics
-    messages = spark.readStream.schema(MESSAGES).parquet(args.source)
-    return messages, FolderTopics(spark, f"{args.output}/topics")
+def _subscribe(spark: SparkSession, args: Namespace, *sources: str) -> list[DataFrame]:
+    """Folders of messages are read as they are, and a broker's topics through an archive."""
+    options = dict(args.option)
+    if not (args.kafka or args.records):
+        return [spark.readStream.schema(MESSAGES).options(**options).parquet(s) for s in sources]
+    broker = KafkaTopics(spark, args.kafka) if args.kafka else RecordFolder(spark, args.records)
+    topics, intake = dict.fromkeys(sources, args.partitions), f"{args.checkpoint}/intake"
+    archive = FolderTopics(spark, f"{args.output}/archive")
+    archiver = TopicArchiver(broker, topics, args.group, archive, intake, options)
+    archiver.drain(args.limit)
+    if args.interval:
+        archiver.follow(args.interval)
+    return [archive.stream(topic) for topic in sources]
+
+
+def _payment_feeds(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    landed = LandedFiles(spark, f"{args.output}/files")
+    intake = start_file_drop(
+        args.orders,
+        args.receipts,
+        landed,
+        f"{args.checkpoint}/intake",
+        options=dict(args.option),
+        interval=args.interval,
+    )
+    if not args.interval:
+        intake.awaitTermination()
+    return landed.streams()
+
+
+def _topics(spark: SparkSession, args: Namespace) -> Topics:
+    if not args.kafka:
+        return FolderTopics(spark, f"{args.output}/topics")
+    connection = {key: value for key, value in args.option if key.startswith("kafka.")}
+    return KafkaTopics(spark, args.kafka, **connection)
+
+
+def _store(spark: SparkSession, args: Namespace) -> DimensionStore:
+    return DimensionStore(spark, f"{args.output}/dimensions")
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> AppendTable:
@@ -54,60 +94,95 @@ def _run_query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
-def _split_logs(spark: SparkSession, args: Namespace) -> None:
+def _archive_topic(spark: SparkSession, args: Namespace) -> None:
+    """Copy a broker's topic into an archive with one order of replay."""
+    if not (args.kafka or args.records):
+        raise SystemExit("archive-topic needs --kafka or --records")
+    _subscribe(spark, args, args.source)
+
+
+def _split_logs(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Stream behaviour logs to the start, page and display topics."""
-    start_log_split(
-        *_source_and_topics(spark, args),
+    return start_log_split(
+        *_subscribe(spark, args, args.source),
+        _topics(spark, args),
         _quarantine(spark, args),
         args.checkpoint,
         zone=args.zone,
         interval=args.interval,
-    ).awaitTermination()
+    )
 
 
-def _route_changes(spark: SparkSession, args: Namespace) -> None:
+def _route_changes(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Stream database changes to fact topics and dimension tables."""
-    messages, topics = _source_and_topics(spark, args)
-    store = DimensionStore(spark, f"{args.output}/dimensions")
-    store.seed({name: read_table(spark, args.archive, name) for name in args.seed})
-    start_change_routing(
-        messages,
-        partial(read_rule_history, spark, args.archive),
-        topics,
-        store,
+    if args.rule_database and not args.rule_topic:
+        raise SystemExit("--rule-database needs --rule-topic")
+    sinks = RoutingSinks(
+        _topics(spark, args),
+        _store(spark, args),
         _quarantine(spark, args),
         VersionedTable(spark, f"{args.output}/rejected_rules"),
+        args.apply_deletes,
+    )
+    sinks.store.seed({name: read_table(spark, args.archive, name) for name in args.seed})
+    if not args.rule_topic:
+        [changes] = _subscribe(spark, args, args.source)
+        rules = partial(read_rule_history, spark, args.archive)
+        return start_change_routing(changes, rules, sinks, args.checkpoint, interval=args.interval)
+    if args.rule_database:
+        snapshot = jdbc_snapshot(spark, *args.rule_database, f"{args.checkpoint}/database_rules")
+    else:
+        snapshot = read_table(spark, args.archive, "route_rules")
+    return start_live_routing(
+        *_subscribe(spark, args, args.source, args.rule_topic),
+        snapshot,
+        sinks,
+        VersionedTable(spark, f"{args.output}/rule_ledger"),
+        args.checkpoint,
+        interval=args.interval,
+    )
+
+
+def _replicate(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Stream capture envelopes to a topic of plain changes and to a replica."""
+    return start_envelope_replica(
+        *_subscribe(spark, args, args.source),
+        _topics(spark, args),
+        Replica(spark, f"{args.output}/replica"),
+        _quarantine(spark, args),
         args.checkpoint,
-        apply_deletes=args.apply_deletes,
         interval=args.interval,
-    ).awaitTermination()
+    )
+
+
+def _land_files(spark: SparkSession, args: Namespace) -> None:
+    """Stream order and receipt files into numbered lines, with a ledger of the files."""
+    _payment_feeds(spark, args)
 
 
-def _join_payments(spark: SparkSession, args: Namespace) -> None:
+def _join_payments(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Stream order and receipt files into a table of all pairs within the bounds."""
-    start_payment_join(
-        stream_lines(spark, args.orders),
-        stream_lines(spark, args.receipts),
+    return start_payment_join(
+        *_payment_feeds(spark, args),
         AppendTable(spark, f"{args.output}/pairs"),
         _quarantine(spark, args),
         args.checkpoint,
         bounds=Bounds(args.before, args.after),
         disorder_s=args.disorder,
         interval=args.interval,
-    ).awaitTermination()
+    )
 
 
-def _reconcile_payments(spark: SparkSession, args: Namespace) -> None:
+def _reconcile_payments(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Stream order and receipt files into a table of one-to-one outcomes."""
-    start_reconciliation(
-        stream_lines(spark, args.orders),
-        stream_lines(spark, args.receipts),
+    return start_reconciliation(
+        *_payment_feeds(spark, args),
         OutcomeTable(spark, f"{args.output}/outcomes"),
         _quarantine(spark, args),
         args.checkpoint,
         bounds=Bounds(args.before, args.after),
         interval=args.interval,
-    ).awaitTermination()
+    )
 
 
 def _ingest_payments(spark: SparkSession, args: Namespace) -> None:
@@ -126,15 +201,67 @@ def _backfill_logs(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def _backfill_facts(spark: SparkSession, args: Namespace) -> None:
+    """Republish the fact topics from an archive, under today's rules."""
+    changes = read_table(spark, args.archive, "db_changes")
+    backfill_facts(changes, read_rule_versions(spark, args.archive), _topics(spark, args))
+
+
+def _replay_changes(spark: SparkSession, args: Namespace) -> None:
+    """Deliver the archived changes that met no usable rule and have one by now."""
+    replay_parked(
+        read_table(spark, args.archive, "db_changes"),
+        read_rule_versions(spark, args.archive),
+        f"{args.output}/parked",
+        _topics(spark, args),
+        _store(spark, args),
+        apply_deletes=args.apply_deletes,
+    )
+
+
+def _erase_users(spark: SparkSession, args: Namespace) -> None:
+    """Copy an archive's feeds and user dimension without the rows of closed accounts."""
+    tables = {name: read_in_full(spark, args.archive, name) for name in ROW_KEYS}
+    erase_closed_accounts(tables, args.output)
+
+
+def _compact_tables(spark: SparkSession, args: Namespace) -> None:
+    """Compact the tables below a folder, and print the folders that they no longer use."""
+    for table in compact_tables(spark, args.folder, args.min_layers).toLocalIterator():
+        for folder in table.obsolete_folders:
+            print(folder)
+
+
+def _key_and_value(setting: str) -> tuple[str, str]:
+    key, value = setting.split("=", 1)
+    return key, value
+
+
 def _parser() -> ArgumentParser:
-    output, stream, topic, files, bounds, zone = (ArgumentParser(add_help=False) for _ in range(6))
+    output, stream, kafka, topic, files, bounds, zone, archive, deletes, options = (
+        ArgumentParser(add_help=False) for _ in range(10)
+    )
     output.add_argument("--output", required=True, help="folder for the job's tables")
     stream.add_argument("--checkpoint", required=True, help="folder from which the job resumes")
     stream.add_argument("--interval", help='such as "30 seconds"; without it, catch up and stop')
-    topic.add_argument("source", help="folder of Parquet messages, or with --kafka a topic")
-    topic.add_argument("--kafka", metavar="SERVERS", help="read and publish on this cluster")
-    files.add_argument("orders", help="folder of numbered order CSV files")
-    files.add_argument("receipts", help="folder of numbered receipt CSV files")
+    options.add_argument(
+        "--option",
+        action="append",
+        default=[],
+        type=_key_and_value,
+        metavar="KEY=VALUE",
+        help="passed on to Spark's Kafka or file source",
+    )
+    kafka.add_argument("--kafka", metavar="SERVERS", help="read and publish on this cluster")
+    topic.add_argument("source", help="folder of Parquet messages, or with a broker a topic")
+    topic.add_argument("--records", metavar="FOLDER", help="exported records, in place of --kafka")
+    topic.add_argument("--group", default="tidehouse", help="the consumer group on the broker")
+    topic.add_argument("--limit", type=int, help="offsets, or record files, per batch of a backlog")
+    topic.add_argument("--partitions", type=int, default=1, help="how many a topic has at least")
+    files.add_argument("orders", help="order CSV file, or folder of such files")
+    files.add_argument("receipts", help="receipt CSV file, or folder of such files")
+    archive.add_argument("archive", help="folder with one Parquet table per feed and dimension")
+    deletes.add_argument("--apply-deletes", action="store_true", help="let deletes remove rows")
     bounds.add_argument("--before", type=int, default=DEFAULT_BOUNDS.before, metavar="SECONDS")
     bounds.add_argument("--after", type=int, default=DEFAULT_BOUNDS.after, metavar="SECONDS")
     zone.add_argument("--zone", default="UTC", help="the time zone in which days are counted")
@@ -152,18 +279,29 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("archive", help="folder with one Parquet table per feed and dimension")
     query.add_argument("--output", help="new folder for the result; without it, show some rows")
-    add("split-logs", _split_logs, topic, output, stream, zone)
-    routing = add("route-changes", _route_changes, topic, output, stream)
-    routing.add_argument("archive", help="folder with the rule tables, reread for every batch")
+    on_topic, on_files = (topic, kafka, options, output, stream), (files, options, output, stream)
+    add("archive-topic", _archive_topic, *on_topic)
+    add("split-logs", _split_logs, *on_topic, zone)
+    add("replicate", _replicate, *on_topic)
+    routing = add("route-changes", _route_changes, *on_topic, archive, deletes)
     routing.add_argument("--seed", nargs="+", default=[], help="archived dimensions to start from")
-    routing.add_argument("--apply-deletes", action="store_true", help="let deletes remove rows")
-    join = add("join-payments", _join_payments, files, bounds, output, stream)
+    routing.add_argument("--rule-topic", help="rule envelopes, in place of the archived ones")
+    routing.add_argument(
+        "--rule-database", nargs=2, metavar=("URL", "TABLE"), help="take the snapshot over JDBC"
+    )
+    add("land-files", _land_files, *on_files)
+    join = add("join-payments", _join_payments, *on_files, bounds)
     join.add_argument("--disorder", type=int, default=DISORDER_S, metavar="SECONDS")
-    add("reconcile-payments", _reconcile_payments, files, bounds, output, stream)
+    add("reconcile-payments", _reconcile_payments, *on_files, bounds)
     add("ingest-payments", _ingest_payments, files, output)
-    backfill = add("backfill-logs", _backfill_logs, output, zone)
-    backfill.add_argument("archive", help="folder with the archived logs")
+    backfill = add("backfill-logs", _backfill_logs, archive, output, zone)
     backfill.add_argument("--days", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    add("backfill-facts", _backfill_facts, archive, output, kafka, options)
+    add("replay-changes", _replay_changes, archive, output, kafka, options, deletes)
+    add("erase-users", _erase_users, archive, output)
+    upkeep = add("compact-tables", _compact_tables)
+    upkeep.add_argument("folder", help="a job's output or checkpoint folder")
+    upkeep.add_argument("--min-layers", type=int, default=8, help="leave parts with fewer alone")
     return parser
 
 
@@ -174,4 +312,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig()
     logging.getLogger("tidehouse").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    stream = args.run(spark, args)
+    # A live job and its intake are two streams, and the end of either ends the command.
+    watched = spark.streams.active if getattr(args, "interval", None) else []
+    watched += [stream] if stream else []
+    while watched and not any(running.awaitTermination(1) for running in watched):
+        pass

@@ -2,35 +2,42 @@
 
 from collections.abc import Collection
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidehouse.functions.documents import to_message
+from tidehouse.functions.documents import member_texts, to_json, to_message, with_document
 from tidehouse.functions.texts import folder_name, name_list
 from tidehouse.operators.changes import compact, valid_changes
+from tidehouse.operators.joins import split_join, stack
 from tidehouse.operators.logs import (
-    LOG_FEED,
     first_days,
     is_claim,
+    log_rejects,
     parse_logs,
-    repair_flags,
+    repair_claims,
     split_logs,
     with_messages,
 )
-from tidehouse.operators.rejects import accepted, raw_if_rejected, rejected
+from tidehouse.operators.rejects import accepted, raw_if_rejected
 from tidehouse.operators.routing import (
+    bound_for_dimensions,
     fact_messages,
     kept_data,
     kept_names,
     route,
+    row_key,
     with_current_rule,
     with_next_usable_rule,
     with_rule_in_force,
 )
 from tidehouse.operators.rules import FACT_SINK
 from tidehouse.session import concurrently
-from tidehouse.storage.scratch import materialize
+from tidehouse.sources.topics import Topics
+from tidehouse.storage.dimension_store import DimensionStore
+from tidehouse.storage.journal import Batch, Journal
+from tidehouse.storage.scratch import materialize, materialize_parts, scratch_scope
 from tidehouse.storage.tables import VersionedTable, publish
 
 
@@ -55,30 +62,39 @@ def backfill_logs(
     """Rebuild the detail tables, or only their `days` in `zone`; None stands for undated logs.
 
     First-visit days always come from the whole archive, so one day comes out as in a full run.
+    `quarantine` gets all invalid logs, and the unfit displays of every day rebuilt so far.
     """
-    parsed = parse_logs(messages, zone)
-    notable = materialize(
-        parsed.filter(is_claim() | F.col("reason").isNotNull()).select(
-            "seq", "mid", "is_new", "day", "reason", raw_if_rejected("payload")
-        )
-    )
-    logs, partitions = with_messages(accepted(parsed)), None
+    spark, day, is_valid = messages.sparkSession, F.col("day"), F.col("reason").isNull()
+    wanted, partitions = F.lit(True), None
     if days is not None:
-        logs = logs.filter(F.col("day").isin(*days) | (F.col("day").isNull() & (None in days)))
+        wanted = day.isin(*days).eqNullSafe(True) | (day.isNull() & (None in days))
         partitions = {"day": days}
-    split = split_logs(repair_flags(logs, first_days(accepted(notable))), "mid", "is_new", "day")
-    rows = accepted(split).withColumnRenamed("topic", "detail_table")
-    concurrently(
-        messages.sparkSession,
-        lambda: details.replace(rows.hint("rebalance", "detail_table", "day"), None, partitions),
-        lambda: quarantine.replace(rejected(notable, LOG_FEED)),
+    notable = parse_logs(messages, zone).filter(wanted | is_claim() | ~is_valid)
+    parsed = with_messages(notable).select(
+        *("seq", "mid", "is_new", "day", "is_start", "reason", raw_if_rejected("payload")),
+        *(F.when(wanted, F.col(name)).alias(name) for name in ("message", "display_messages")),
+        F.when(is_claim() & is_valid, "claims").otherwise("others").alias("part"),
     )
+    with scratch_scope(spark):
+        claims, others = materialize_parts(spark, parsed, "part", ["claims", "others"]).values()
+        logs = repair_claims(claims.filter(wanted), accepted(others), first_days(claims))
+        split = split_logs(logs, "mid", "is_new", "day").withColumnRenamed("topic", "detail_table")
+        rows = accepted(split).hint("rebalance", "detail_table", "day")
+        rejects = log_rejects(claims.union(others), "day")
+        if quarantine.holds():
+            of_other_days = F.col("reason").startswith("display") & ~wanted
+            rejects = stack(rejects, quarantine.read().filter(of_other_days))
+        concurrently(
+            spark,
+            lambda: details.replace(rows, None, partitions),
+            lambda: quarantine.replace(rejects),
+        )
 
 
-def backfill_facts(messages: DataFrame, versions: DataFrame, path: str) -> DataFrame:
-    """Replace the fact topics at `path` by what today's rules make of all changes."""
+def backfill_facts(messages: DataFrame, versions: DataFrame, topics: Topics) -> None:
+    """Publish what today's rules make of all changes, in the place of an earlier backfill."""
     routed = with_current_rule(valid_changes(messages), versions)
-    return publish(fact_messages(routed), path, ["topic"])
+    topics.replace(fact_messages(routed), "fact_backfill")
 
 
 def account_for_changes(messages: DataFrame, versions: DataFrame, path: str) -> DataFrame:
@@ -89,12 +105,7 @@ def account_for_changes(messages: DataFrame, versions: DataFrame, path: str) ->
     return publish(fates, path, ["output"])
 
 
-def replay_parked(messages: DataFrame, versions: DataFrame, path: str) -> DataFrame:
-    """Store the changes that met no usable rule, divided by `status` and sink.
-
-    One for which a usable rule came later is `released`, with its kept data under that rule as
-    payload. The others are `waiting`, with their raw text.
-    """
+def _parked(messages: DataFrame, versions: DataFrame) -> DataFrame:
     routed = with_rule_in_force(valid_changes(messages), versions)
     parked = routed.filter(~F.col("rule.usable").eqNullSafe(True)).drop("rule")
     waits = F.col("rule").isNull()
@@ -102,9 +113,9 @@ def replay_parked(messages: DataFrame, versions: DataFrame, path: str) -> DataFr
     payload = (
         F.when(waits, F.col("payload"))
         .when(F.col("rule.sink_type") == FACT_SINK, to_message(kept_data()))
-        .otherwise(F.to_json(kept_data()))
+        .otherwise(to_json(kept_data()))
     )
-    rows = with_next_usable_rule(parked, versions).select(
+    return with_next_usable_rule(parked, versions).select(
         *("seq", "source_table", "operation"),
         F.when(waits, "waiting").otherwise("released").alias("status"),
         F.col("rule.valid_from").alias("released_at"),
@@ -112,8 +123,59 @@ def replay_parked(messages: DataFrame, versions: DataFrame, path: str) -> DataFr
         "rule.sink_table",
         name_list(kept_names()).alias("kept_names"),
         payload.alias("payload"),
+        F.when(F.col("rule.sink_type") != FACT_SINK, row_key()).alias("row_key"),
     )
-    return publish(rows, path, ["status", "sink_type", "sink_table"])
+
+
+def _rewrites(released: DataFrame, fresh: DataFrame, routed: DataFrame) -> DataFrame:
+    """All writes to the rows that `fresh` releases address, lest an old value hide a newer one."""
+    row = ["sink_table", "row_key"]
+    late = with_document(released).withColumn("cells", member_texts(""))
+    writes = stack(*(part.select(*row, "seq", "operation", "cells") for part in (late, routed)))
+    return materialize(split_join(writes, fresh.select(row).distinct(), row, "left_semi"))
+
+
+def replay_parked(
+    messages: DataFrame,
+    versions: DataFrame,
+    path: str,
+    topics: Topics,
+    store: DimensionStore,
+    *,
+    apply_deletes: bool = False,
+) -> DataFrame:
+    """Keep at `path` the changes that met no usable rule, and deliver those that have one by now.
+
+    One for which a usable rule came later is `released`, with its kept data under that rule as
+    payload, and goes to its topic or dimension once however often this runs. The others are
+    `waiting`, with their raw text. `messages` must be all that routing has seen, and routing must
+    not write to `store` meanwhile.
+    """
+    spark = messages.sparkSession
+    table = VersionedTable(spark, path, ["status", "sink_type", "sink_table"])
+    deliveries, is_released = Journal(spark, f"{path}/deliveries"), F.col("status") == "released"
+
+    def deliver(run: Batch) -> None:
+        if deliveries.has_applied(run):
+            return
+        released = table.read().filter(is_released)
+        fresh = released.filter(F.col("run") == run.number)
+        facts = fresh.filter(F.col("sink_type") == FACT_SINK)
+        topics.publish(facts.select(F.col("sink_table").alias("topic"), "seq", "payload"), run)
+        routed = route(bound_for_dimensions(messages, versions), versions)
+        store.merge(_rewrites(released, fresh, routed), run, apply_deletes)
+        deliveries.commit({}, run)
+
+    parked, run = _parked(messages, versions), Batch(f"replay-{uuid4()}", 0)
+    first_run = F.lit(None)
+    if table.exists():
+        last = Batch(*table.properties()["run"])
+        deliver(last)
+        parked = parked.join(table.read().filter(is_released).select("seq", "run"), "seq", "left")
+        run, first_run = Batch(last.writer, last.number + 1), F.col("run")
+    table.replace(parked.withColumn("run", F.coalesce(first_run, F.lit(run.number))), run=run)
+    deliver(run)
+    return table.read().drop("row_key", "run")
 
 
 def compact_archive(messages: DataFrame, path: str) -> DataFrame:

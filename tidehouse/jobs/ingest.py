@@ -2,10 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidehouse.functions.documents import document, members
+from tidehouse.functions.documents import document, members, to_json
+from tidehouse.functions.json_numbers import holds_long_number, restored_text
 from tidehouse.functions.texts import name_list
 from tidehouse.operators.changes import parse_changes
 from tidehouse.operators.envelopes import normalize_rule_feed
@@ -59,20 +60,36 @@ class LandedFeed:
         return self._table.read({"part": ["quarantine"]}).select("seq", "reason", "raw")
 
 
+def _lasting_document() -> dict[str, Column]:
+    """The variant `doc`, and `exact_json` where that has to round a number of over 38 digits."""
+    rounds, exact = holds_long_number(F.col("doc").cast("string")), to_json(document())
+    doc = F.when(rounds, F.parse_json(exact)).otherwise(document())
+    return {"doc": doc, "exact_json": F.when(rounds, exact)}
+
+
 def ingest_logs(messages: DataFrame, landed: LandedFeed) -> None:
-    """Land behaviour logs. The variant `doc` keeps even unknown fields, with their JSON types."""
+    """Land behaviour logs. The document keeps even unknown fields, with their JSON types."""
+
+    def display(shown: Column) -> Column:
+        fields = (restored_text(shown[name]).alias(name) for name in ("item", "kind"))
+        return F.when(shown.isNotNull(), F.struct(*fields))
+
     unknown_keys = F.array_except(F.map_keys(members("")), F.lit(list(KNOWN_LOG_KEYS)))
     logs = parse_logs(messages).withColumns(
-        {"extra_keys": name_list(unknown_keys), "doc": document()}
+        {
+            "extra_keys": name_list(unknown_keys),
+            "displays": F.transform("displays", display),
+            **_lasting_document(),
+        }
     )
     typed = [name for name in logs.columns if name not in ("seq", "payload", "reason")]
     landed.load(logs, "payload", *typed)
 
 
 def ingest_changes(messages: DataFrame, landed: LandedFeed) -> None:
-    """Land database changes. The variant `doc` keeps the whole message."""
-    typed = ("arrived_at", "source_table", "operation", "ts", "record_id", "doc")
-    landed.load(parse_changes(messages).withColumn("doc", document()), "payload", *typed)
+    """Land database changes. The document keeps the whole message."""
+    typed = ("arrived_at", "source_table", "operation", "ts", "record_id", "doc", "exact_json")
+    landed.load(parse_changes(messages).withColumns(_lasting_document()), "payload", *typed)
 
 
 def ingest_payments(orders: DataFrame, receipts: DataFrame, path: str) -> dict[str, LandedFeed]:
@@ -100,7 +117,10 @@ def publish_rule_feed(
     *,
     topic: str = RULE_TOPIC,
 ) -> None:
-    """Publish the rule table as JSON of `RULE_MESSAGE`: the whole snapshot, then its changes."""
+    """Publish the rule table as JSON of `RULE_MESSAGE`: the whole snapshot, then its changes.
+
+    A rerun replaces what an earlier one has published.
+    """
     feed = materialize(normalize_rule_feed(snapshot, changes))
     message = F.struct("db_name", "table_name", "change_type", "image").cast(
         f"struct<{RULE_MESSAGE}>"
@@ -108,5 +128,5 @@ def publish_rule_feed(
     payload = F.to_json(message, {"ignoreNullFields": "false"}).alias("payload")
     messages = accepted(feed).select(F.lit(topic).alias("topic"), "phase", "seq", payload)
     for phase in ("snapshot", "change"):
-        topics.publish(messages.filter(F.col("phase") == phase).orderBy("seq"))
+        topics.replace(messages.filter(F.col("phase") == phase).orderBy("seq"), f"{topic}-{phase}")
     quarantine.replace(rejected(feed, "rule_changes"))

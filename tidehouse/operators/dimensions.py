@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidehouse.functions.texts import non_empty
-from tidehouse.operators.joins import referenced, split_join, stack
+from tidehouse.operators.joins import split_join, stack
 from tidehouse.operators.sequences import (
     first_per_key,
     greatest_before,
@@ -67,9 +67,9 @@ def changed_rows(
 ) -> DataFrame:
     """The rows that `writes` touch, as they stand afterwards: `KEY`, `DELETED` and `columns`.
 
-    `columns` maps each field to its column, and `stored` has a `KEY` column. The writes of a key
-    are first reduced to the last value of each field, so the join sees one row per key. A delete
-    is a write like any other unless `apply_deletes` is set; then it wipes all that came before.
+    `columns` maps each field to its column, and `stored` has those rows as they stood, by `KEY`. A
+    key's writes are first reduced to the last value of each field, so the join sees one row per
+    key. A delete is a write like any other, but with `apply_deletes` it wipes all that came before.
     """
     deletes = (F.col("operation") == "delete") & F.lit(apply_deletes)
     patches = writes.groupBy(F.col("row_key").alias(KEY)).agg(
@@ -85,8 +85,7 @@ def changed_rows(
         stands = new.isNotNull() & (never_wiped | (new["seq"] > F.col("#wiped")))
         return F.when(stands, new["text"]).when(never_wiped, old).alias(name)
 
-    touched = referenced(stored, KEY, writes, "row_key")
-    return patches.join(touched, KEY, "left").select(KEY, DELETED, *map(merged, columns.values()))
+    return patches.join(stored, KEY, "left").select(KEY, DELETED, *map(merged, columns.values()))
 
 
 def _with_prior_row(
@@ -113,12 +112,11 @@ def lookup_as_of(
     facts: DataFrame, reference: str, stored: DataFrame, writes: DataFrame, fields: Sequence[str]
 ) -> DataFrame:
     """Add `found` and `fields` of the dimension row after exactly the writes with a lower `seq`."""
-    needed = referenced(stored, KEY, facts, reference)
     events = stack(
         facts.withColumns({"row_key": F.col(reference), "writes": F.lit(False)}),
         writes.select("row_key", "seq", "cells", F.lit(True).alias("writes")),
     )
-    enriched = _with_prior_row(events, needed, fields, ["seq", "writes"])
+    enriched = _with_prior_row(events, stored, fields, ["seq", "writes"])
     return enriched.filter(~F.col("writes")).select(*facts.columns, "found", *fields)
 
 

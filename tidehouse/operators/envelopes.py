@@ -3,22 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidehouse.functions.documents import document, with_document
+from tidehouse.functions.documents import document, to_json, with_document
 from tidehouse.functions.times import SECOND_MS
 from tidehouse.operators.joins import stack
-from tidehouse.operators.rejects import raw_if_rejected
 from tidehouse.sources.archive import RULE_FIELDS
 
 
 def open_envelopes(messages: DataFrame, row_type: str = "map<string, variant>") -> DataFrame:
-    """Add `op`, `source`, `before` and `after` from JSON, with or without its schema wrapper."""
+    """Add `op`, `source`, `before` and `after` from JSON, with or without its schema wrapper.
+
+    `broken` says that the payload is no JSON object.
+    """
     unwrapped = F.coalesce(F.try_variant_get(document(), "$.payload", "variant"), document())
     envelope = unwrapped.try_cast(
-        "struct<op string, source struct<db string, table string, ts_ms bigint>, "
+        "struct<op string, source struct<db string, table string, ts_ms bigint, ts_us bigint>, "
         f"before {row_type}, after {row_type}>"
     )
     opened = with_document(messages).withColumn("envelope", envelope)
-    return opened.select(*messages.columns, "envelope.*")
+    return opened.select(*messages.columns, "envelope.*", F.col("doc").isNull().alias("broken"))
 
 
 def _with_meaning(envelopes: DataFrame, before: Column, after: Column) -> DataFrame:
@@ -35,7 +37,10 @@ def _with_meaning(envelopes: DataFrame, before: Column, after: Column) -> DataFr
 
 
 def to_changes(messages: DataFrame) -> DataFrame:
-    """Rewrite a topic of envelopes, from any tables, as one that the routing job can read."""
+    """Rewrite a topic of envelopes, from any tables, as one that the routing job can read.
+
+    An envelope that can't be rewritten has a `reason` instead of a payload. `raw` is its own text.
+    """
     change = F.struct(
         F.col("source.db").alias("database"),
         "source.table",
@@ -44,9 +49,11 @@ def to_changes(messages: DataFrame) -> DataFrame:
         F.col("image").alias("data"),
         F.when(F.col("op") == "u", F.col("before")).alias("old"),
     )
-    payload = F.when(F.col("reason").isNull(), F.to_json(change)).alias("payload")
+    payload = F.when(F.col("reason").isNull(), to_json(change)).alias("payload")
     envelopes = _with_meaning(open_envelopes(messages), F.col("before"), F.col("after"))
-    return envelopes.select("seq", "arrived_at", payload, "reason", raw_if_rejected("payload"))
+    reason = F.when(F.col("broken"), "not_object").otherwise(F.col("reason"))
+    envelopes = envelopes.withColumn("reason", reason)
+    return envelopes.select("seq", "arrived_at", payload, "reason", F.col("payload").alias("raw"))
 
 
 def normalize_rule_feed(snapshot: DataFrame, changes: DataFrame) -> DataFrame:

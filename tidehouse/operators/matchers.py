@@ -1,81 +1,193 @@
-"""The two matching rules that have to walk a transaction in order.
+"""The two matching rules that depend on the order of a transaction's events.
 
-They run inside tasks, on bursts that Spark has already cut, sorted and reduced to a few rows per
-second, and they hold only what is still waiting. A row waits from `since` to `until`.
+Time is cut into slots, and little state crosses the border between two. So each rule comes in
+three steps. `summarise` states a slot's effect on whatever state may enter it, `scan` runs through
+those summaries to find the state that does, and `settle` then decides a slot by itself. Only `scan`
+sees more than one slot. A row waits from `since` to `until`.
 """
 
-from collections import deque
+import math
+import pickle
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator
-from heapq import heappop, heappush
-from itertools import chain, groupby, islice
+from functools import reduce
+from itertools import chain, groupby, islice, pairwise, tee
 from operator import itemgetter
 
 import pyarrow as pa
 
-Matcher = Callable[[Iterator[dict]], Iterator[dict]]
+# The side that is waiting, if any, and the deadlines that are yet to fire, in order.
+State = tuple[str | None, tuple[int, ...]]
 
 _ROWS_PER_BATCH = 10_000
+_MAX_STATES = 512
+_OTHER_SIDE = {"pay": "receipt", "receipt": "pay"}
+_SIGN = {"pay": 1, "receipt": -1}
 
 
-def one_at_a_time(events: Iterator[dict]) -> Iterator[dict]:
-    """Yield each `event` that had to wait, with its `status` and, if matched, its `counterpart`.
+def _at(state: State, time: int) -> State:
+    waiting, deadlines = state
+    fired = bisect_left(deadlines, time)
+    return (None, deadlines[fired:]) if fired else (waiting, deadlines)
 
-    A newer event of the same side supersedes the waiting one. Deadlines are never cancelled, so an
-    old one can expire a newer event, as can those `pending` from before the first event.
+
+def _after(state: State, step: tuple[str, int, int]) -> State:
+    side, since, until = step
+    waiting, deadlines = _at(state, since)
+    if waiting == _OTHER_SIDE[side]:
+        return None, deadlines
+    return side, tuple(sorted({*deadlines, until}))
+
+
+def _opening_state(event: dict) -> State:
+    return None, tuple(sorted(event["pending"] or []))
+
+
+_step_of = itemgetter("side", "since", "until")
+
+
+class OneAtATime:
+    """One event waits, and a newer one of its side supersedes it.
+
+    Deadlines are never cancelled, so an old one can expire a newer event, as can those `pending`
+    from before the first event. No wait is longer than an event's `reach`.
     """
-    first = next(events)
-    waiting, deadlines = None, sorted(first["pending"] or [])
-    for event in chain([first], events):
-        while deadlines and deadlines[0] < event["since"]:
-            heappop(deadlines)
-            if waiting:
+
+    @staticmethod
+    def summarise(events: list[dict]) -> dict:
+        """The `head` of a slot, where older deadlines may fire, and each possible `exit` after it.
+
+        Waits of many seconds allow too many states to list; then the whole slot is the head.
+        """
+        steps = list(map(_step_of, events))
+        whole = {"first": events[0], "head": steps, "exits": None}
+        split = bisect_right(steps, events[0]["since"] + events[0]["reach"], key=itemgetter(1))
+        states = {(side, ()) for side in (None, *_OTHER_SIDE)}
+        for step in steps[:split]:
+            states = {_after(state, step) for state in states}
+            states |= {(None, deadlines) for _, deadlines in states}
+            if len(states) > _MAX_STATES:
+                return whole
+        if split == len(steps):
+            return whole
+        resumes = steps[split][1]
+        origins = {state: [state] for state in {_at(state, resumes) for state in states}}
+        for step in steps[split:]:
+            merged = defaultdict(list)
+            for state, starts in origins.items():
+                merged[_after(state, step)] += starts
+            origins = merged
+        exits = {start: state for state, starts in origins.items() for start in starts}
+        return whole | {"head": steps[:split], "resumes": resumes, "exits": exits}
+
+    @staticmethod
+    def scan(summaries: Iterable[dict]) -> Iterator[dict]:
+        state = None
+        for summary, following in pairwise(chain(summaries, [None])):
+            state = state or _opening_state(summary["first"])
+            yield {"state": state, "following": following and following["first"]}
+            state = reduce(_after, summary["head"], state)
+            if summary["exits"]:
+                state = summary["exits"][_at(state, summary["resumes"])]
+
+    @staticmethod
+    def settle(events: list[dict], entry: dict | None) -> Iterator[dict]:
+        """Yield each `event` that had to wait, with its `status` and, if any, its `counterpart`."""
+        entry = entry or {"state": _opening_state(events[0]), "following": None}
+        state, waiting = entry["state"], None
+        for event in [*events, entry["following"]]:
+            if waiting and not (event and _at(state, event["since"])[0]):
                 yield {"status": f"unmatched_{waiting['side']}", "event": waiting}
-                waiting = None
-        if waiting and waiting["side"] != event["side"]:
-            yield {"status": "matched", "event": waiting, "counterpart": event}
-            waiting = None
-            continue
-        if waiting:
-            yield {"status": "superseded", "event": waiting}
-        waiting = event
-        heappush(deadlines, event["until"])
-    if waiting:
-        yield {"status": f"unmatched_{waiting['side']}", "event": waiting}
-
-
-def oldest_first(runs: Iterable[dict]) -> Iterator[dict]:
-    """Queue up runs of `count` like events; a counterpart takes the one that has waited longest.
-
-    Yields each run with the number of its events that are `paired`, which are its first ones.
-    Pairs are numbered as they form, and those of a run count up from its `first_pair`.
+            elif waiting and waiting["side"] == event["side"]:
+                yield {"status": "superseded", "event": waiting}
+            elif waiting:
+                yield {"status": "matched", "event": waiting, "counterpart": event}
+            if event:
+                state = _after(state, _step_of(event))
+                waiting = event if state[0] else None
+
+
+class OldestFirst:
+    """All events wait equally long, and a counterpart takes the oldest.
+
+    Rows are runs of `count` like events, numbered within their side from `first_place`. A slot also
+    sees the runs that it `inherited` from the one before. Those who wait are always the latest of
+    one side, so the state is a balance: how many payments wait, or minus how many receipts.
     """
-    queue, pairs = deque(), 0
-    for run in runs:
-        run |= {"paired": 0, "first_pair": pairs}
-        while queue and queue[0]["until"] < run["since"]:
-            yield queue.popleft()
-        while queue and queue[0]["side"] != run["side"] and run["paired"] < run["count"]:
-            oldest = queue[0]
-            oldest["first_pair"] = pairs - oldest["paired"]
-            formed = min(run["count"] - run["paired"], oldest["count"] - oldest["paired"])
-            run["paired"] += formed
-            oldest["paired"] += formed
-            pairs += formed
-            if oldest["paired"] == oldest["count"]:
-                yield queue.popleft()
-        if run["paired"] < run["count"]:
-            queue.append(run)
+
+    @staticmethod
+    def _limits(runs: list[dict]) -> Iterator[tuple[dict, int, int, int]]:
+        """Each own run, the bounds of the balance after expiry, and the other's next place."""
+        unexpired, sizes, next_places = deque(), Counter(), Counter()
+        for run in runs:
+            while unexpired and unexpired[0]["until"] < run["since"]:
+                expired = unexpired.popleft()
+                sizes[expired["side"]] -= expired["count"]
+            if not run["inherited"]:
+                yield run, -sizes["receipt"], sizes["pay"], next_places[_OTHER_SIDE[run["side"]]]
+            unexpired.append(run)
+            sizes[run["side"]] += run["count"]
+            next_places[run["side"]] = run["first_place"] + run["count"]
+
+    @classmethod
+    def summarise(cls, runs: list[dict]) -> tuple[int, float, float]:
+        """A slot shifts the balance and keeps the result between two bounds."""
+        shift, bounds = 0, (-math.inf, math.inf)
+        for run, least, most, _ in cls._limits(runs):
+            added = _SIGN[run["side"]] * run["count"]
+            shift, bounds = shift + added, [min(max(end, least), most) + added for end in bounds]
+        return shift, *bounds
+
+    @staticmethod
+    def scan(summaries: Iterable[tuple[int, float, float]]) -> Iterator[int]:
+        balance = 0
+        for shift, least, most in summaries:
+            yield balance
+            balance = min(max(balance + shift, least), most)
+
+    @classmethod
+    def settle(cls, runs: list[dict], entry: int | None) -> Iterator[dict]:
+        """Yield the runs whose first events, `takers` of them, take those from `first_taken` on."""
+        balance = entry or 0
+        for run, least, most, next_place in cls._limits(runs):
+            balance, sign = min(max(balance, least), most), _SIGN[run["side"]]
+            if (waiting := -sign * balance) > 0:
+                takers = min(waiting, run["count"])
+                yield run | {"takers": takers, "first_taken": next_place - waiting}
+            balance += sign * run["count"]
+
+
+Rule = type[OneAtATime] | type[OldestFirst]
+Phase = Callable[[Rule, Iterator[dict]], Iterator[dict]]
+
+
+def summarise_slots(rule: Rule, rows: Iterator[dict]) -> Iterator[dict]:
+    for (tx_id, burst, slot), own in groupby(rows, itemgetter("tx_id", "burst", "slot")):
+        note = pickle.dumps(rule.summarise(list(own)))
+        yield {"tx_id": tx_id, "burst": burst, "slot": slot, "note": note}
+
+
+def scan_bursts(rule: Rule, rows: Iterator[dict]) -> Iterator[dict]:
+    for _, burst in groupby(rows, itemgetter("tx_id", "burst")):
+        slots, noted = tee(burst)
+        for entry, slot in zip(rule.scan(pickle.loads(row["note"]) for row in noted), slots):
+            yield slot | {"note": pickle.dumps(entry)}
+
+
+def settle_slots(rule: Rule, rows: Iterator[dict]) -> Iterator[dict]:
+    """A slot that doesn't stand alone begins with a row whose `note` holds its entry."""
+    for _, (first, *others) in groupby(rows, itemgetter("tx_id", "slot")):
+        if first["note"]:
+            yield from rule.settle(others, pickle.loads(first["note"]))
         else:
-            yield run
-    yield from queue
+            yield from rule.settle([first, *others], None)
 
 
-def match_partition(
-    batches: Iterable[pa.RecordBatch], matcher: Matcher, schema: pa.Schema
+def run_phase(
+    batches: Iterable[pa.RecordBatch], phase: Phase, rule: Rule, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Stream a sorted partition through `matcher`, burst by burst."""
-    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-    bursts = groupby(rows, key=itemgetter("tx_id", "burst"))
-    results = chain.from_iterable(matcher(burst) for _, burst in bursts)
+    """Stream a sorted partition through one phase of a rule."""
+    results = phase(rule, chain.from_iterable(batch.to_pylist() for batch in batches))
     while chunk := list(islice(results, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk, schema)

@@ -1,7 +1,7 @@
 """One-to-one pairing of payments and receipts, each of which waits from `since` to `until`.
 
 Nearly all transactions have at most one event per side, and one aggregation settles them. Only
-the contested rest has to be walked in order, in pieces and after being thinned out.
+the contested rest has to be walked in order, thinned out and a slot of time at a time.
 
 An outcome has a `status`, a `tx_id` and the columns of one or both sides.
 """
@@ -10,7 +10,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,7 +25,9 @@ from tidehouse.storage.scratch import materialize
 # The matchers travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(matchers)
 
-_BURST_SLOT_S = 600
+SLOT_S = 600
+
+_NOTES = "tx_id string, burst long, slot long, note binary"
 _RUN = ["tx_id", "side", "since", "until"]
 
 
@@ -52,30 +54,32 @@ def timed_out(events: DataFrame) -> DataFrame:
     return events.select("tx_id", *_sides()).select(_status(), "tx_id", *pair_columns())
 
 
-def _in_bursts(rows: DataFrame) -> DataFrame:
-    """Cut transactions into independent bursts, and sort the rows of each for a matcher.
+def _walk(rows: DataFrame, rule: matchers.Rule, schema: StructType) -> DataFrame:
+    """Apply a rule to each transaction's rows in order, with one task per `slot` of time.
 
-    A transaction is cut at every border between two slots of time across which nothing waits.
+    Slots form a burst if something waits across their borders. Only one summary per slot of a
+    burst passes through a single task, so a transaction that never pauses is spread out too.
     """
-    slotted = rows.withColumn("slot", slot_start(F.col("since"), _BURST_SLOT_S))
-    slots = slotted.groupBy("tx_id", "slot").agg(
+
+    def run(phase: matchers.Phase, part: DataFrame, group: str, result: StructType) -> DataFrame:
+        order = [name for name in ("tx_id", "slot", "since", "side", "seq") if name in part.columns]
+        result = result.toNullable()
+        task = partial(matchers.run_phase, phase=phase, rule=rule, schema=to_arrow_schema(result))
+        return part.repartition("tx_id", group).sortWithinPartitions(order).mapInArrow(task, result)
+
+    slots = rows.groupBy("tx_id", "slot").agg(
         F.min("since").alias("start_ts"), F.max("until").alias("end_ts")
     )
-    bursts = with_chain_start(slots, "tx_id", 0).select(
-        "tx_id", "slot", F.col("chain_start").alias("burst")
-    )
-    return (
-        slotted.join(bursts, ["tx_id", "slot"])
-        .drop("slot")
-        .repartition("tx_id", "burst")
-        .sortWithinPartitions("tx_id", "since", "side", "seq")
+    in_bursts = (
+        with_chain_start(slots, "tx_id", 0)
+        .withColumn("slots", F.count("*").over(Window.partitionBy("tx_id", "chain_start")))
+        .filter(F.col("slots") > 1)
+        .select("tx_id", "slot", F.col("chain_start").alias("burst"))
     )
-
-
-def _walk(bursts: DataFrame, matcher: matchers.Matcher, schema: StructType) -> DataFrame:
-    schema = schema.toNullable()
-    walk = partial(matchers.match_partition, matcher=matcher, schema=to_arrow_schema(schema))
-    return bursts.mapInArrow(walk, schema)
+    notes, linked = StructType.fromDDL(_NOTES), rows.join(in_bursts, ["tx_id", "slot"])
+    summaries = run(matchers.summarise_slots, linked, "slot", notes)
+    entries = run(matchers.scan_bursts, summaries, "burst", notes).drop("burst")
+    return run(matchers.settle_slots, stack(rows, entries), "slot", schema)
 
 
 def run_ends(events: DataFrame) -> DataFrame:
@@ -85,7 +89,7 @@ def run_ends(events: DataFrame) -> DataFrame:
     return runs.select("tx_id", "side", "pending", F.inline("ends"))
 
 
-def one_at_a_time(events: DataFrame) -> DataFrame:
+def one_at_a_time(events: DataFrame, longest_wait_s: int) -> DataFrame:
     """Settle contested events when only one may wait, and a newer one of its side supersedes it.
 
     Of one side's events in one second, only the first can find a counterpart and only the last is
@@ -93,15 +97,17 @@ def one_at_a_time(events: DataFrame) -> DataFrame:
     at most four events per transaction and second.
     """
     ends = run_ends(events)
-    bursts = _in_bursts(ends)
+    slotted = ends.withColumns(
+        {"slot": slot_start(F.col("since"), SLOT_S), "reach": F.lit(longest_wait_s)}
+    )
     verdict = StructType().add("status", "string")
-    verdict.add("event", bursts.schema).add("counterpart", bursts.schema)
+    verdict.add("event", ends.schema).add("counterpart", ends.schema)
     sides = {
         side: F.when(F.col("event.side") == side, F.col("event")).otherwise(F.col("counterpart"))
         for side in (PAY, RECEIPT)
     }
     walked = (
-        _walk(bursts, matchers.one_at_a_time, verdict)
+        _walk(slotted, matchers.OneAtATime, verdict)
         .withColumns(sides)
         .select("status", "event.tx_id", *pair_columns())
     )
@@ -113,30 +119,48 @@ def one_at_a_time(events: DataFrame) -> DataFrame:
     return stack(walked, in_between)
 
 
-def oldest_first(events: DataFrame) -> DataFrame:
-    """Settle contested events when all may wait, and a counterpart takes the oldest.
-
-    Events of one side that wait over the same stretch form a run. The matcher sees only the size of
-    each run; an event's place in its run then tells whether, and in which pair, it is matched.
-    """
-    runs = _in_bursts(
-        events.groupBy(_RUN).agg(F.min("seq").alias("seq"), F.count("*").alias("count"))
-    )
-    allotment = StructType(list(runs.schema)).add("paired", "long").add("first_pair", "long")
-    allotted = _walk(runs, matchers.oldest_first, allotment).drop("seq")
-    placed = with_running(events, _RUN, ["seq"], place=sum_before(F.lit(1)))
-    is_paired = F.col("place") < F.col("paired")
-    pair_number = F.when(is_paired, F.col("first_pair") + F.col("place")).alias("pair")
-    lone_event = F.when(~is_paired, F.struct("side", "seq")).alias("alone")
+def _paired_by(events: DataFrame, pair: Column) -> DataFrame:
     return (
-        split_join(placed, allotted, _RUN)
-        .select("tx_id", "burst", pair_number, lone_event, *_sides())
-        .groupBy("tx_id", "burst", "pair", "alone")
+        events.select("tx_id", pair.alias("pair"), *_sides())
+        .groupBy("tx_id", "pair")
         .agg(F.max(PAY).alias(PAY), F.max(RECEIPT).alias(RECEIPT))
         .select(_status(), "tx_id", *pair_columns())
     )
 
 
+def in_turn(events: DataFrame) -> DataFrame:
+    """Settle contested events when none expires: the nth payment to arrive gets the nth receipt."""
+    placed = with_running(events, ["tx_id", "side"], ["seq"], place=sum_before(F.lit(1)))
+    return _paired_by(placed, F.col("place"))
+
+
+def oldest_first(events: DataFrame, wait_s: int) -> DataFrame:
+    """Settle contested events when all wait for `wait_s`, and a counterpart takes the oldest.
+
+    Events of one side and second form a run. The matcher sees only the size of each run; an
+    event's place in its run then tells which counterpart, if any, it takes.
+    """
+    placed = with_running(events, ["tx_id", "side"], ["since", "seq"], place=sum_before(F.lit(1)))
+    width = max(SLOT_S, wait_s)
+    own_slot, last_slot = (slot_start(F.col(end), width) for end in ("since", "until"))
+    runs = (
+        placed.groupBy(_RUN)
+        .agg(F.min("place").alias("first_place"), F.count("*").alias("count"))
+        .withColumn("slot", F.explode(F.array_distinct(F.array(own_slot, last_slot))))
+        .withColumn("inherited", F.col("slot") != own_slot)
+    )
+    taking = StructType(list(runs.select(*_RUN, "first_place").schema))
+    taking.add("takers", "long").add("first_taken", "long")
+    in_run = F.col("place") - F.col("first_place")
+    takes = (in_run < F.col("takers")).eqNullSafe(True)
+    # A pair goes by the side and place of the event that waited.
+    pair = F.struct(
+        ((F.col("side") == PAY) != takes).alias("payment_waited"),
+        F.when(takes, F.col("first_taken") + in_run).otherwise(F.col("place")).alias("place"),
+    )
+    return _paired_by(split_join(placed, _walk(runs, matchers.OldestFirst, taking), _RUN), pair)
+
+
 def _settle_plain(transactions: DataFrame) -> DataFrame:
     """With at most one event per side, the two match exactly if their waits overlap."""
     pay, receipt, absent = F.col(PAY), F.col(RECEIPT), F.lit(None)
@@ -156,7 +180,7 @@ def _settle_plain(transactions: DataFrame) -> DataFrame:
 
 
 def pair_up(events: DataFrame, settle_contested: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Put every event in exactly one outcome, by the rule `one_at_a_time` or `oldest_first`.
+    """Put every event in exactly one outcome, by `one_at_a_time`, `oldest_first` or `in_turn`.
 
     Events that continue a transaction may bring `pending`, the deadlines left from its past.
     """

@@ -14,6 +14,7 @@ from tidehouse.operators.sequences import greatest_before, with_running
 
 ORDER_FEED = "order_log"
 RECEIPT_FEED = "receipt_log"
+FEEDS = (ORDER_FEED, RECEIPT_FEED)
 ORDER_FIELDS = ("user_id", "action", "tx_id", "ts")
 RECEIPT_FIELDS = ("tx_id", "channel", "ts")
 
@@ -47,8 +48,7 @@ def _split(lines: DataFrame, feed: str, names: Sequence[str]) -> DataFrame:
     split = lines.withColumn("fields", F.explode(F.array(F.split("line", ","))))
     return split.select(
         F.lit(feed).alias("feed"),
-        "seq",
-        "line",
+        *(name for name in lines.columns if name != "feed"),
         (F.size("fields") < len(names)).alias("short"),
         *(non_empty(F.get("fields", index)).alias(name) for index, name in enumerate(names)),
     ).withColumn("ts", as_seconds(F.col("ts")))

@@ -1,20 +1,15 @@
 """Reconciling payments with receipts one to one, and explaining what is left over."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidehouse.functions.times import slot_start
 from tidehouse.operators.joins import split_join, stack
-from tidehouse.operators.pairing import oldest_first, one_at_a_time, pair_up
-from tidehouse.operators.payments import (
-    DEFAULT_BOUNDS,
-    DISORDER_S,
-    PAY,
-    RECEIPT,
-    Bounds,
-    is_pay,
-    payment_events,
-)
-from tidehouse.operators.sequences import with_nearest_marks
+from tidehouse.operators.pairing import SLOT_S, in_turn, oldest_first, one_at_a_time, pair_up
+from tidehouse.operators.payments import DEFAULT_BOUNDS, PAY, RECEIPT, Bounds, is_pay
+from tidehouse.operators.sequences import with_chain_start, with_nearest_marks
 from tidehouse.storage.scratch import materialize
 
 SECOND_PASS_ALLOWANCE_S = 3_600
@@ -35,20 +30,18 @@ def reconcile(events: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     if min(bounds) < 0:
         raise ValueError(f"waits can't be negative: {bounds}")
     waiting = events.withColumns({"since": F.col("ts"), "until": F.col("ts") + bounds.wait()})
-    return pair_up(waiting, one_at_a_time)
+    return pair_up(waiting, partial(one_at_a_time, longest_wait_s=max(bounds)))
 
 
-def waits_from_arrival(
-    timed_lines: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, disorder_s: int = DISORDER_S
-) -> DataFrame:
-    """The events among lines that have watermarks, set up for pairing on arrival.
+def with_deadline(events: DataFrame, bounds: Bounds) -> DataFrame:
+    """Set events up for `pair_on_arrival`, each with a deadline `until` from its own time."""
+    start_of_time = F.lit(0).cast("long")
+    return events.withColumns({"since": start_of_time, "until": F.col("ts") + bounds.wait()})
 
-    An event's deadline counts from the time that its feed had reached when it came. It takes any
-    counterpart whose deadline that feed's watermark hadn't passed, however far apart their times.
-    """
-    since = F.coalesce("watermark_ts", F.col("ts") - disorder_s)
-    until = F.greatest("ts", F.col("watermark_ts") + disorder_s) + bounds.wait()
-    return payment_events(timed_lines, since.alias("since"), until.alias("until"))
+
+def pair_on_arrival(events: DataFrame) -> DataFrame:
+    """Pair the events that are there, in the order of their arrival and with no check of time."""
+    return pair_up(events, in_turn)
 
 
 def events_of(outcomes: DataFrame) -> DataFrame:
@@ -75,21 +68,50 @@ def opened_ts() -> Column:
     return F.least("pay_ts", "receipt_ts")
 
 
-def is_reopened() -> Column:
-    return (opened_ts() >= F.col("reopen_from")).eqNullSafe(True)
+def revision_windows(events: DataFrame, bounds: Bounds, horizon_s: int) -> DataFrame:
+    """The stretches of each transaction that new events may change, up to `horizon_s` after them.
 
+    Outcomes opened from `reopen_from` to `reopen_to` are worked out anew. For that it takes the
+    stored ones from `read_from` to `read_to`.
+    """
+    reach = max(bounds)
+    slots = events.groupBy("tx_id", slot_start(F.col("ts"), SLOT_S)).agg(
+        (F.min("ts") - reach).alias("start_ts"), (F.max("ts") + reach + horizon_s).alias("end_ts")
+    )
+    # Windows stay so far apart that the matcher treats each by itself.
+    chained = with_chain_start(slots, "tx_id", 4 * reach + 2 * SLOT_S)
+    return chained.groupBy("tx_id", F.col("chain_start").alias("reopen_from")).agg(
+        (F.min("start_ts") - reach).alias("read_from"),
+        F.max("end_ts").alias("reopen_to"),
+        (F.max("end_ts") + reach).alias("read_to"),
+    )
+
+
+def in_windows(rows: DataFrame, windows: DataFrame, time: Column, margin_s: int = 0) -> DataFrame:
+    """The rows whose `time` lies in one of their transaction's windows, with that window."""
+    inside = time.between(F.col("read_from"), F.col("read_to") + margin_s)
+    return split_join(rows, windows, ["tx_id"], "inner").filter(inside)
 
-def with_reopened(events: DataFrame, outcomes: DataFrame, bounds: Bounds) -> DataFrame:
-    """Add to new events those of the `outcomes` from their transaction's `reopen_from` on.
 
-    Of the outcomes before that time, all that still matters is the deadlines they left `pending`.
+def reconcile_anew(
+    events: DataFrame, stored: DataFrame, windows: DataFrame, bounds: Bounds
+) -> tuple[DataFrame, DataFrame]:
+    """The `stored` outcomes that the windows reopen, and those that their events and the new make.
+
+    Of the outcomes before a window, all that still matters is the deadlines they left `pending`.
     """
+    near = materialize(in_windows(stored, windows, opened_ts()))
+    is_reopened = opened_ts() >= F.col("reopen_from")
     wait = F.when(opened_ts() == F.col("pay_ts"), bounds.after).otherwise(bounds.before)
-    deadline = opened_ts() + wait
-    in_reach = materialize(outcomes.filter(deadline >= F.col("reopen_from")))
-    earlier = in_reach.filter(~is_reopened())
-    pending = earlier.groupBy("tx_id").agg(F.collect_set(deadline).alias("pending"))
-    return split_join(stack(events, events_of(in_reach.filter(is_reopened()))), pending, ["tx_id"])
+    pending = (
+        near.filter(~is_reopened)
+        .groupBy(windows.columns)
+        .agg(F.collect_set(opened_ts() + wait).alias("pending"))
+    )
+    reopened = near.filter(is_reopened).select(stored.columns)
+    with_pending = windows.join(pending, windows.columns, "left")
+    walked = in_windows(stack(events, events_of(reopened)), with_pending, F.col("ts"), max(bounds))
+    return reopened, reconcile(materialize(walked.select(*events.columns, "pending")), bounds)
 
 
 def leftovers(outcomes: DataFrame) -> DataFrame:
@@ -101,7 +123,8 @@ def second_pass(events: DataFrame, allowance_s: int = SECOND_PASS_ALLOWANCE_S) -
     """Pair leftovers oldest first within `allowance_s`: recovered, open_pay or open_receipt."""
     time = F.col("ts")
     waiting = materialize(events.withColumns({"since": time, "until": time + allowance_s}))
-    return pair_up(waiting, oldest_first).replace(SECOND_PASS_STATUS, subset="status")
+    settled = pair_up(waiting, partial(oldest_first, wait_s=allowance_s))
+    return settled.replace(SECOND_PASS_STATUS, subset="status")
 
 
 def explain_unmatched(

@@ -28,7 +28,7 @@ def _attach(
         F.col("operate_type").alias("rule_operation"),
         since.alias("since"),
         until.alias("until"),
-        F.struct(*_ATTACHED).alias(name),
+        F.struct("phase", "seq", *_ATTACHED).alias(name),
     )
     arrival = F.col("arrived_at")
     applies = (
@@ -123,6 +123,8 @@ def route(messages: DataFrame, versions: DataFrame) -> DataFrame:
         .withColumn("fate", fate())
         .select(
             *("seq", "arrived_at", "fate", "source_table", "operation", "rule.sink_table"),
+            F.col("rule.phase").alias("rule_phase"),
+            F.col("rule.seq").alias("rule_seq"),
             F.when(is_lost, "lost").otherwise(F.col("fate")).alias("output"),
             F.when(is_fact, to_message(kept_data())).alias("payload"),
             F.when(is_write, row_key()).alias("row_key"),

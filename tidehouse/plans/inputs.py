@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidehouse.functions.times import SECOND_MS
+from tidehouse.functions.times import DAY_MS, SECOND_MS
 from tidehouse.operators.changes import parse_changes, records, valid_changes
 from tidehouse.operators.logs import page_views, parse_logs, valid_logs
 from tidehouse.operators.payments import parse_feeds, payment_events
@@ -15,6 +15,9 @@ from tidehouse.sources.archive import STORED_DIMENSIONS, read_table, stream_tabl
 from tidehouse.storage.dimension_store import DimensionStore
 from tidehouse.storage.scratch import materialize, scratch_path
 
+# An archive is replayed in one batch, so its dated tables have no use for short periods.
+REPLAY_PERIOD_MS = DAY_MS
+
 
 def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_logs(read_table(spark, data_dir, "app_logs"))

@@ -7,7 +7,7 @@ from tidehouse.functions.aggregates import MONEY_TOTAL
 from tidehouse.functions.texts import as_money
 from tidehouse.operators.changes import data
 from tidehouse.operators.payments import DEFAULT_BOUNDS, ORDER_FEED, is_pay
-from tidehouse.plans.inputs import read_payment_events, read_records
+from tidehouse.plans.inputs import REPLAY_PERIOD_MS, read_payment_events, read_records
 from tidehouse.sources.archive import stream_table
 from tidehouse.storage.scratch import scratch_path
 from tidehouse.storage.tables import AppendTable
@@ -92,7 +92,7 @@ def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpaid_order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order lines and list the orders that weren't paid within 15 minutes."""
     work = scratch_path(spark)
-    unpaid = TimeoutTable(spark, f"{work}/unpaid")
+    unpaid = TimeoutTable(spark, f"{work}/unpaid", REPLAY_PERIOD_MS)
     orders = stream_table(spark, data_dir, ORDER_FEED)
     start_unpaid_orders(orders, unpaid, f"{work}/checkpoint").awaitTermination()
     return unpaid.expired().withColumnRenamed("ts", "created_ts")

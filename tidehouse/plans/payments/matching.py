@@ -16,7 +16,12 @@ from tidehouse.operators.payments import (
     with_watermark,
 )
 from tidehouse.operators.reconcile import explain_unmatched, leftovers, reconcile, second_pass
-from tidehouse.plans.inputs import read_payment_events, read_payment_lines, stream_payment_feeds
+from tidehouse.plans.inputs import (
+    REPLAY_PERIOD_MS,
+    read_payment_events,
+    read_payment_lines,
+    stream_payment_feeds,
+)
 from tidehouse.storage.scratch import materialize, scratch_path
 from tidehouse.storage.tables import AppendTable, VersionedTable, publish
 from tidehouse.streaming.payments import start_payment_join
@@ -68,11 +73,11 @@ def match_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds and match them one to one; one row per outcome."""
     work = scratch_path(spark)
-    table = OutcomeTable(spark, f"{work}/outcomes")
+    table = OutcomeTable(spark, f"{work}/outcomes", REPLAY_PERIOD_MS)
     quarantine = AppendTable(spark, f"{work}/quarantine")
     feeds = stream_payment_feeds(spark, data_dir)
     start_reconciliation(*feeds, table, quarantine, f"{work}/checkpoint").awaitTermination()
-    return table.outcomes()
+    return table.read()
 
 
 def payment_reconcile_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:

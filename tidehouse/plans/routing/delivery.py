@@ -13,22 +13,20 @@ from tidehouse.plans.inputs import read_rule_history, read_rule_versions, seeded
 from tidehouse.sources.archive import read_table, stream_table
 from tidehouse.sources.topics import FolderTopics
 from tidehouse.storage.dimension_store import DimensionStore
-from tidehouse.storage.scratch import scratch_path
+from tidehouse.storage.scratch import materialize, scratch_path
 from tidehouse.storage.tables import AppendTable, VersionedTable
-from tidehouse.streaming.routing import start_change_routing
+from tidehouse.streaming.routing import RoutingSinks, start_change_routing
 
 
 def route_archive(spark: SparkSession, data_dir: str) -> tuple[FolderTopics, DimensionStore]:
     """Stream all changes through the routing job, and return its two sinks."""
     work = scratch_path(spark)
     topics, store = FolderTopics(spark, f"{work}/topics"), seeded_store(spark, data_dir)
+    quarantine = AppendTable(spark, f"{work}/quarantine")
     start_change_routing(
         stream_table(spark, data_dir, "db_changes"),
         partial(read_rule_history, spark, data_dir),
-        topics,
-        store,
-        AppendTable(spark, f"{work}/quarantine"),
-        VersionedTable(spark, f"{work}/rejected_rules"),
+        RoutingSinks(topics, store, quarantine, VersionedTable(spark, f"{work}/rejected_rules")),
         f"{work}/checkpoint",
     ).awaitTermination()
     return topics, store
@@ -49,8 +47,9 @@ def change_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish every fact topic under today's rules; one row per message."""
     changes = read_table(spark, data_dir, "db_changes")
-    published = backfill_facts(changes, read_rule_versions(spark, data_dir), scratch_path(spark))
-    return with_document(published).select(
+    topics = FolderTopics(spark, scratch_path(spark))
+    backfill_facts(changes, read_rule_versions(spark, data_dir), topics)
+    return with_document(topics.read()).select(
         "seq",
         "topic",
         text("id").alias("record_id"),
@@ -61,8 +60,14 @@ def fact_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unrouted_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Park the changes that met no usable rule, and release those for which one came later."""
-    changes = read_table(spark, data_dir, "db_changes")
-    parked = replay_parked(changes, read_rule_versions(spark, data_dir), scratch_path(spark))
+    work = scratch_path(spark)
+    parked = replay_parked(
+        read_table(spark, data_dir, "db_changes"),
+        materialize(read_rule_versions(spark, data_dir)),
+        f"{work}/parked",
+        FolderTopics(spark, f"{work}/topics"),
+        DimensionStore(spark, f"{work}/dimensions"),
+    )
     return parked.drop("payload")
 
 

@@ -20,7 +20,7 @@ def json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = LandedFeed(spark, scratch_path(spark))
     ingest_changes(read_table(spark, data_dir, "db_changes"), landed)
     status = F.coalesce("reason", F.lit("ok")).alias("status")
-    message = F.to_json("doc").alias("message")
+    message = F.coalesce("exact_json", F.to_json("doc")).alias("message")
     return landed.everything().select(*_CHANGE, status, "ts", "record_id", message)
 
 

@@ -7,12 +7,12 @@ from tidehouse.functions.texts import digest
 from tidehouse.operators.joins import split_join, stack
 from tidehouse.operators.logs import SESSION_GAP_MS
 from tidehouse.operators.sequences import least_after, with_running
-from tidehouse.plans.inputs import read_views
+from tidehouse.plans.inputs import REPLAY_PERIOD_MS, read_views
 from tidehouse.sources.archive import stream_table
+from tidehouse.storage.keyed import DatedTable
 from tidehouse.storage.scratch import materialize, scratch_path
-from tidehouse.storage.tables import DatedTable
 from tidehouse.streaming.timeouts import TimeoutTable, start_bounces
-from tidehouse.streaming.traffic import start_sessions
+from tidehouse.streaming.traffic import SESSION_KEY, start_sessions
 
 FUNNEL_STEPS = ("detail", "cart", "checkout", "confirm")
 
@@ -20,7 +20,7 @@ FUNNEL_STEPS = ("detail", "cart", "checkout", "confirm")
 def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the page views into visits that end after 30 idle minutes."""
     work = scratch_path(spark)
-    sessions = DatedTable(spark, f"{work}/sessions")
+    sessions = DatedTable(spark, f"{work}/sessions", SESSION_KEY, period_ms=REPLAY_PERIOD_MS)
     messages = stream_table(spark, data_dir, "app_logs")
     start_sessions(messages, sessions, f"{work}/checkpoint").awaitTermination()
     return sessions.read().select(
@@ -34,7 +34,7 @@ def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_bounces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the page views and list the landings that went no further within ten seconds."""
     work = scratch_path(spark)
-    bounces = TimeoutTable(spark, f"{work}/bounces")
+    bounces = TimeoutTable(spark, f"{work}/bounces", REPLAY_PERIOD_MS)
     messages = stream_table(spark, data_dir, "app_logs")
     start_bounces(messages, bounces, f"{work}/checkpoint").awaitTermination()
     return bounces.expired().drop("deadline_ts")

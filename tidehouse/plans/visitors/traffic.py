@@ -14,8 +14,8 @@ from tidehouse.operators.logs import (
 from tidehouse.plans.inputs import read_logs, read_views
 from tidehouse.sources.archive import read_table, stream_table
 from tidehouse.sources.topics import FolderTopics
+from tidehouse.storage.keyed import KeyedTable
 from tidehouse.storage.scratch import scratch_path
-from tidehouse.storage.tables import KeyedTable
 from tidehouse.streaming.traffic import (
     TRAFFIC_KEY,
     TRENDING_KEY,
@@ -70,7 +70,7 @@ def daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the page views into ten-minute figures by channel and new or returning visitor."""
     work = scratch_path(spark)
-    figures = KeyedTable(spark, f"{work}/figures", TRAFFIC_KEY)
+    figures = KeyedTable(spark, f"{work}/figures", TRAFFIC_KEY, ["window_start"])
     messages = stream_table(spark, data_dir, "app_logs")
     start_traffic_windows(messages, figures, f"{work}/checkpoint").awaitTermination()
     return figures.read()
@@ -79,7 +79,7 @@ def traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the product views into the five most widely seen products of each sliding hour."""
     work = scratch_path(spark)
-    leaders = KeyedTable(spark, f"{work}/leaders", TRENDING_KEY)
+    leaders = KeyedTable(spark, f"{work}/leaders", TRENDING_KEY, ["window_start"])
     messages = stream_table(spark, data_dir, "app_logs")
     start_trending(messages, leaders, f"{work}/checkpoint").awaitTermination()
     return leaders.read().select(*TRENDING_KEY, "sku_id", "devices", "views")

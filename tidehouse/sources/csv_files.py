@@ -1,56 +1,67 @@
 """Headerless CSV files as numbered lines, for the order and receipt feeds.
 
-A feed is a single file, or a folder of rolled files whose names hold a rising number
-(`orders-000041.csv`). A line's `seq` comes from that number and from its place in the file, so
-large files are still read in parallel splits. Lines stay text here so that a bad one can be kept as
-it came; `tidehouse.operators.payments` applies the fixed schemas.
+A feed is a single file or a folder of files, of any name and size. Files follow each other in the
+order of their whole names, in which runs of digits compare as numbers: `orders-9.csv` comes before
+`orders-10.csv`, and dated files before `orders.csv`. Lines stay text here so that a bad one can be
+kept as it came; `tidehouse.operators.payments` applies the fixed schemas.
 """
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+import re
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidehouse.sources.archive import LINES
-from tidehouse.storage.files import Location
+from tidehouse.operators.joins import split_join
+from tidehouse.storage.scratch import materialize
 
-# Leaves room for file numbers of eight digits, such as dates.
-MAX_FILE_BYTES = 1 << 36
 
+def _with_origin(text: DataFrame, feed: str) -> DataFrame:
+    # Spark reports a name as it stands in a URI, where a plus sign is no blank.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return text.select(
+        F.lit(feed).alias("feed"),
+        name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
+    )
 
-def _file_number() -> Column:
-    name = F.col("_metadata.file_name")
-    number = F.regexp_extract(name, r"\A[^0-9]*([0-9]{1,8})(?![0-9])", 1).try_cast("bigint")
-    return F.coalesce(number, F.raise_error(F.concat(F.lit("no usable file number in "), name)))
 
+def _name_order(name: Column) -> Column:
+    def comparable(part: Column) -> Column:
+        digits = F.ltrim(part, F.lit("0"))
+        by_length = F.concat(F.lpad(F.length(digits).cast("string"), 4, "0"), digits)
+        return F.when(part.rlike("^[0-9]"), by_length).otherwise(part)
 
-def _numbered(lines: DataFrame, file_number: Column) -> DataFrame:
-    """Count up from where a line's split starts; a split has no more lines than bytes."""
+    parts = F.regexp_extract_all(name, F.lit("[0-9]+|[^0-9]+"), 0)
+    return F.array_join(F.transform(parts, comparable), "")
 
-    def count_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
-        for batch in batches:
-            starts = batch["seq"].to_pandas()
-            places = starts.map(seen) + starts.groupby(starts).cumcount()
-            seen.update(starts.value_counts().to_dict())
-            yield batch.set_column(0, "seq", pa.array(starts + places))
 
-    # Any split but the first leaves the line that begins at its first byte to the split before.
-    offset = F.col("_metadata.file_block_start")
-    start = file_number * MAX_FILE_BYTES + F.when(offset > 0, offset + 1).otherwise(0)
-    fits = F.col("_metadata.file_size") <= MAX_FILE_BYTES
-    checked = F.when(fits, start).otherwise(F.raise_error("a CSV file is larger than 64 GiB"))
-    return lines.select(checked, "value").toDF("seq", "line").mapInArrow(count_up, LINES)
+def watch_files(spark: SparkSession, path: str, feed: str, **options) -> DataFrame:
+    """The lines of a file, or of a folder's files as they appear, for `number_lines`."""
+    folder, slash, name = str(path).rstrip("/").rpartition("/")
+    # As a glob, the path may name a single file as well as a folder.
+    pattern = folder + slash + "{" + re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name) + "}"
+    return _with_origin(spark.readStream.options(**options).text(pattern), feed)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, or of all files in a folder, as `seq` and `line`."""
-    number = F.lit(0) if Location(spark, path).is_file() else _file_number()
-    return _numbered(spark.read.text(path), number)
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add `seq`, gapless from 1 in each feed, to lines that come straight from their files.
+
+    Large files are read in parallel splits. Each counts its own lines, and the running total of
+    those counts, one row per split, tells where it begins.
+    """
+    piece = ["feed", "file_name", "split"]
+    counted = materialize(lines.withColumn("row", F.monotonically_increasing_id()))
+    ordered = Window.partitionBy("feed").orderBy(_name_order(F.col("file_name")), *piece[1:])
+    shifts = (
+        counted.groupBy(piece)
+        .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+        .select(*piece, (F.sum("lines").over(ordered) - F.col("last_row")).alias("shift"))
+    )
+    seq = (F.col("row") + F.col("shift")).alias("seq")
+    return split_join(counted, materialize(shifts), piece).select("feed", "file_name", seq, "line")
 
 
-def stream_lines(spark: SparkSession, path: str, **options) -> DataFrame:
-    """The lines of the files in a folder, as they appear."""
-    return _numbered(spark.readStream.options(**options).text(path), _file_number())
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file, or of all files in a folder, as `seq` and `line`."""
+    return number_lines(_with_origin(spark.read.text(path), feed="")).select("seq", "line")

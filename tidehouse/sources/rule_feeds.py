@@ -11,12 +11,14 @@ from tidehouse.storage.tables import VersionedTable
 def keep_snapshot(rules: DataFrame, path: str) -> DataFrame:
     """The rule table as it stood when it was first read, saved at `path`.
 
-    The history starts from that snapshot, so a restart must not take a newer one.
+    The history starts from that snapshot, so a restart must not take a newer one. Rows without a
+    `seq` are numbered as they are read.
     """
     saved = VersionedTable(rules.sparkSession, path)
     if not saved.exists():
         fields = [F.col(name).cast("string").alias(name) for name in RULE_FIELDS]
-        saved.replace(rules.select(F.monotonically_increasing_id().alias("seq"), *fields))
+        seq = F.col("seq") if "seq" in rules.columns else F.monotonically_increasing_id()
+        saved.replace(rules.select(seq.alias("seq"), *fields))
     return saved.read()
 
 
@@ -30,9 +32,10 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
 
     A message that is no envelope gets the op `unreadable`, which sets and retires nothing.
     """
+    committed = F.coalesce(F.timestamp_micros("source.ts_us"), F.timestamp_millis("source.ts_ms"))
     return open_envelopes(messages, f"struct<{RULE}>").select(
         "seq",
-        F.coalesce(F.timestamp_millis("source.ts_ms"), "arrived_at").alias("committed_at"),
+        F.coalesce(committed, "arrived_at").alias("committed_at"),
         F.coalesce("op", F.lit("unreadable")).alias("op"),
         F.struct("source.db", F.col("source.table").alias("tbl")).alias("origin"),
         F.col("before").alias("before_rule"),

@@ -1,5 +1,10 @@
-"""Topics of text messages, on Kafka or in a folder. Jobs take either kind."""
+"""Topics of text messages, on Kafka or in a folder. Jobs publish to either kind.
 
+A job needs its input in one order of arrival, `seq`. A folder topic has one. A broker orders
+records only within a partition, so its topics reach a job by way of `streaming.topic_archive`.
+"""
+
+from collections.abc import Collection
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,39 +14,61 @@ from tidehouse.sources.archive import MESSAGES
 from tidehouse.storage.journal import Batch
 from tidehouse.storage.tables import AppendTable
 
-MAX_KAFKA_PARTITIONS = 1 << 16
+RECORDS = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
 
 
 class Topics(Protocol):
-    def stream(self, topic: str, **options) -> DataFrame:
-        """A topic as a stream of `seq`, `arrived_at` and `payload`."""
-
-    def read(self, *topics: str) -> DataFrame:
-        """Everything that the topics hold now."""
-
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
         """Send each row's `payload` to the topic that its `topic` column names."""
 
+    def replace(self, messages: DataFrame, series: str) -> None:
+        """Publish `messages` in the place of those last published under the name `series`."""
+
+
+class Broker(Protocol):
+    def subscribe(
+        self, topics: Collection[str], group: str, limit: int | None, **options
+    ) -> DataFrame:
+        """A stream of `RECORDS` from the earliest offsets on, in batches of at most `limit`."""
+
 
 class FolderTopics:
     """Topics kept as the partitions of one table. Each batch is published exactly once."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = AppendTable(spark, path, ["topic"])
+        self.table = AppendTable(spark, path, ["topic"])
 
     def stream(self, topic: str, **options) -> DataFrame:
-        reader = self._table.spark.readStream.schema(MESSAGES).options(**options)
-        return reader.parquet(f"{self._table.folder.path}/batch=*/topic={topic}")
+        """A topic as a stream of `seq`, `arrived_at` and `payload`."""
+        return self.table.stream(MESSAGES, f"topic={topic}", **options)
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
-        self._table.append(messages.withColumn("arrived_at", F.current_timestamp()), batch)
+        self.table.append(messages.withColumn("arrived_at", F.current_timestamp()), batch)
+
+    def replace(self, messages: DataFrame, series: str) -> None:
+        self.table.replace(messages.withColumn("arrived_at", F.current_timestamp()), series)
 
     def read(self, *topics: str) -> DataFrame:
         """Everything published so far to the given topics, or to all of them."""
-        messages = self._table.read()
+        messages = self.table.read()
         return messages.filter(F.col("topic").isin(*topics)) if topics else messages
 
 
+class RecordFolder:
+    """A broker's records, exported as Parquet files. The oldest file is read first."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, str(path)
+
+    def subscribe(
+        self, topics: Collection[str], group: str, limit: int | None, **options
+    ) -> DataFrame:
+        """Here `limit` counts files. A folder keeps no state for a `group`."""
+        reader = self._spark.readStream.schema(RECORDS).options(**options)
+        reader = reader.option("maxFilesPerTrigger", limit) if limit else reader
+        return reader.parquet(self._path).filter(F.col("topic").isin(*topics))
+
+
 class KafkaTopics:
     """Topics on a Kafka cluster; needs Spark's Kafka connector on the class path.
 
@@ -53,25 +80,20 @@ class KafkaTopics:
         self._spark = spark
         self._options = {"kafka.bootstrap.servers": servers, **options}
 
-    def stream(self, topic: str, **options) -> DataFrame:
-        reader = self._spark.readStream.format("kafka").options(**self._options | options)
-        return from_kafka_records(reader.option("subscribe", topic).load())
-
-    def read(self, *topics: str) -> DataFrame:
-        reader = self._spark.read.format("kafka").options(**self._options)
-        return from_kafka_records(reader.option("subscribe", ",".join(topics)).load())
+    def subscribe(
+        self, topics: Collection[str], group: str, limit: int | None, **options
+    ) -> DataFrame:
+        wanted = {"subscribe": ",".join(topics), "kafka.group.id": group}
+        wanted |= {"maxOffsetsPerTrigger": limit} if limit else {}
+        settings = {"startingOffsets": "earliest"} | self._options | options | wanted
+        return self._spark.readStream.format("kafka").options(**settings).load()
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self._options).save()
 
-
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. `seq` is unique, and rises within each Kafka partition."""
-    return records.select(
-        (F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
-        F.col("timestamp").alias("arrived_at"),
-        F.col("value").cast("string").alias("payload"),
-    )
+    def replace(self, messages: DataFrame, series: str) -> None:
+        """A log can't take anything back, so headers tell consumers which edition is the latest."""
+        self.publish(messages.withColumns({"series": F.lit(series), "edition": F.now()}))
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

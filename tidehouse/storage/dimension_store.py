@@ -14,7 +14,7 @@ from tidehouse.operators.joins import stack
 from tidehouse.session import concurrently
 from tidehouse.storage.files import Location
 from tidehouse.storage.journal import Batch
-from tidehouse.storage.tables import KeyedTable
+from tidehouse.storage.keyed import REMOVED, KeyedTable
 
 _CATALOGUE = "dim_table string, column_name string, ordinal int, data_type string, is_key boolean"
 
@@ -30,8 +30,9 @@ def column_name(field: str) -> str:
 class DimensionStore:
     """Dimension tables by name. Besides its fields, every row holds its row key in `KEY`."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
+        self._buckets = buckets
         self._folder = Location(spark, path)
         self._tables: dict[str, KeyedTable] = {}
 
@@ -39,7 +40,8 @@ class DimensionStore:
         if not re.fullmatch("[a-z0-9_]+", name):
             raise ValueError(f"not a dimension table name: {name!r}")
         if name not in self._tables:
-            self._tables[name] = KeyedTable(self.spark, f"{self._folder.path}/{name}", [KEY])
+            path = f"{self._folder.path}/{name}"
+            self._tables[name] = KeyedTable(self.spark, path, [KEY], buckets=self._buckets)
         return self._tables[name]
 
     def names(self) -> list[str]:
@@ -51,12 +53,16 @@ class DimensionStore:
         return self._table(name).properties().get("key_column")
 
     def fields(self, name: str) -> list[str]:
-        return [unquote(column) for column in self.read(name).columns if column != KEY]
+        return [unquote(column) for column in self._table(name).columns() if column != KEY]
 
     def read(self, name: str) -> DataFrame:
         """The last committed rows of a table."""
         return self._table(name).read()
 
+    def rows_for(self, name: str, rows: DataFrame, reference: str) -> DataFrame:
+        """The rows of a table that `rows` refer to. Only their buckets are read."""
+        return self._table(name).matching(rows.select(F.col(reference).alias(KEY)))
+
     def tables(self) -> dict[str, DataFrame]:
         """Every table by name, without bookkeeping columns, ready for `query_dimensions`."""
         return {name: self.read(name).drop(KEY) for name in self.names()}
@@ -97,7 +103,7 @@ class DimensionStore:
             rows = dimensions[name]
             texts = [rows[field].cast("string").alias(column_name(field)) for field in rows.columns]
             keyed = rows.select(rows[key_column].cast("string").alias(KEY), *texts)
-            self._table(name).replace(keyed, key_column=key_column)
+            self._table(name).upsert(keyed, key_column=key_column)
 
         missing = [name for name in dimensions if not self._table(name).exists()]
         concurrently(self.spark, *(partial(load, name) for name in missing))
@@ -115,8 +121,8 @@ class DimensionStore:
             self.create(name, written, None)
             columns = {field: column_name(field) for field in [*self.fields(name), *written]}
             own = writes.filter(F.col("sink_table") == name)
-            rows = changed_rows(self.read(name), own, columns, apply_deletes)
-            self._table(name).upsert(rows, batch, removed=DELETED)
+            rows = changed_rows(self.rows_for(name, own, "row_key"), own, columns, apply_deletes)
+            self._table(name).upsert(rows.withColumnRenamed(DELETED, REMOVED), batch)
 
         touched = (
             writes.select("sink_table", F.explode(F.map_keys("cells")).alias("field"))

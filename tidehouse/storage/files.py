@@ -21,9 +21,6 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._files.isFile(self._path)
-
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
@@ -34,6 +31,13 @@ class Location:
         found = self._files.globStatus((self / pattern)._path) or []
         return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def set_modified(self, epoch_ms: int) -> None:
+        """Date a file, which decides its turn in a file stream."""
+        self._files.setTimes(self._path, epoch_ms, -1)
+
     def publish_as(self, target: "Location") -> None:
         """Rename a finished file or folder, so that it appears at `target` all at once."""
         if target.exists() or not self._files.rename(self._path, target._path):
@@ -62,7 +66,7 @@ class ScratchFolder(Location):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/tidehouse-{uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.make_folder()
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -1,6 +1,7 @@
 """Small pieces of job state that change atomically and remember which batch changed them."""
 
 from bisect import bisect_left
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -16,7 +17,7 @@ class Batch(NamedTuple):
 
 
 class Journal:
-    """Numbered JSON files, of which the last holds the current state. It has one writer."""
+    """Numbered JSON files, of which the last holds the current state."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Location(spark, path)
@@ -47,7 +48,20 @@ class Journal:
         return batch is not None and self._latest()["applied"].get(batch.writer, -1) >= batch.number
 
     def commit(self, state: dict, batch: Batch | None = None) -> None:
-        applied = self._latest()["applied"] | ({batch.writer: batch.number} if batch else {})
-        entry = {"state": state, "applied": applied}
-        self._entry(self._length).write_json(entry)
-        self._last, self._length = entry, self._length + 1
+        self.update(lambda _: state, batch)
+
+    def update(self, change: Callable[[dict], dict], batch: Batch | None = None) -> None:
+        """Commit a change of the state. If another job commits first, it is applied to that."""
+        while True:
+            last = self._latest()
+            applied = last["applied"] | ({batch.writer: batch.number} if batch else {})
+            entry = {"state": change(last["state"]), "applied": applied}
+            file = self._entry(self._length)
+            try:
+                file.write_json(entry)
+            except FileExistsError:
+                if not file.exists():
+                    raise
+            else:
+                self._last, self._length = entry, self._length + 1
+                return

@@ -7,7 +7,7 @@ visible through one rename, so nothing is overwritten in place and nothing is de
 from collections.abc import Collection, Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,10 +17,14 @@ from tidehouse.storage.journal import Batch, Journal
 Partitions = Mapping[str, Collection]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_EDITION = "-edition"
 
 
 class AppendTable:
-    """A table that only grows, by one folder per batch. Any Parquet reader can read it."""
+    """A table that grows by one folder per batch.
+
+    Any Parquet reader can read it, but would also see the editions that `replace` has superseded.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -40,9 +44,28 @@ class AppendTable:
             self._schema_file.write_json(rows.schema.jsonValue())
         draft.publish_as(target)
 
+    def replace(self, rows: DataFrame, series: str) -> None:
+        """Add `rows` as the next edition of a series, which hides the earlier ones at once."""
+        editions = len(self.folder.matching(f"batch={series}{_EDITION}-*"))
+        self.append(rows, Batch(series + _EDITION, editions))
+
     def read(self) -> DataFrame:
         schema = StructType.fromJson(self._schema_file.read_json())
-        return self.spark.read.schema(schema).parquet(self.folder.path).select(schema.names)
+        rows = self.spark.read.schema(schema).parquet(self.folder.path)
+        return self._without_superseded(rows).select(schema.names)
+
+    def stream(self, schema: str, partition: str, **options) -> DataFrame:
+        """One partition, named as `column=value`, as a stream that gets whole batches in order."""
+        reader = self.spark.readStream.schema(schema).options(**options)
+        return self._without_superseded(reader.parquet(f"{self.folder.path}/batch=*/{partition}"))
+
+    def _without_superseded(self, rows: DataFrame) -> DataFrame:
+        editions = self.folder.matching(f"batch=*{_EDITION}-*")
+        latest = {name.rpartition("-")[0]: name for name in editions}
+        if superseded := set(editions) - set(latest.values()):
+            batch = F.regexp_extract("_metadata.file_path", ".*/(batch=[^/]*)/", 1)
+            return rows.filter(~batch.isin(*superseded))
+        return rows
 
 
 class VersionedTable:
@@ -66,10 +89,13 @@ class VersionedTable:
     def properties(self) -> dict:
         return self._journal.state().get("properties", {})
 
+    def columns(self) -> list[str]:
+        return self._schema().names
+
     def create(self, schema: StructType, **properties) -> None:
         """Declare an empty table, unless the table exists."""
         if not self.exists():
-            self._commit(schema, [], None, properties)
+            self._commit(schema, (), [], None, properties)
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The last committed rows, of the whole table or of some partitions."""
@@ -79,11 +105,9 @@ class VersionedTable:
         """Whether anything has been written to the table, or to some partitions."""
         return bool(self._folders(partitions))
 
-    def plus(self, rows: DataFrame, partitions: Partitions | None = None) -> DataFrame:
+    def plus(self, rows: DataFrame) -> DataFrame:
         """`rows` together with the stored rows, if there are any."""
-        if not self.holds(partitions):
-            return rows
-        return rows.unionByName(self.read(partitions).select(rows.columns))
+        return rows.unionByName(self.read().select(rows.columns)) if self.holds() else rows
 
     def replace(
         self,
@@ -96,13 +120,12 @@ class VersionedTable:
         if self.has_applied(batch):
             return
         replaced = set(self._folders(partitions))
-        kept = [folder for folder in self._folders() if folder not in replaced]
-        self._commit(rows.schema, kept + self._write(rows), batch, properties)
+        self._commit(rows.schema, replaced, self._write(rows), batch, properties)
 
     def obsolete_folders(self) -> list[str]:
         """What a retention job may remove, while no write and no reader of an old version runs."""
         live = set(self._folders())
-        return [f"{self._data.path}/{name}" for name in self._written("*") if name not in live]
+        return [self._path_of(name) for name in self._written("*") if name not in live]
 
     def _schema(self) -> StructType:
         if not self.exists():
@@ -120,8 +143,10 @@ class VersionedTable:
         reader = self.spark.read.schema(schema)
         if folders and self._partition_by:
             reader = reader.option("basePath", self._data.path)
-        paths = [f"{self._data.path}/{folder}" for folder in folders]
-        return reader.parquet(*paths).select(schema.names)
+        return reader.parquet(*map(self._path_of, folders)).select(schema.names)
+
+    def _path_of(self, folder: str) -> str:
+        return f"{self._data.path}/{folder}"
 
     def _written(self, write: str) -> list[str]:
         levels = [f"write={write}", *(f"{column}=*" for column in self._partition_by)]
@@ -133,117 +158,33 @@ class VersionedTable:
         return self._written(write)
 
     def _commit(
-        self, schema: StructType, folders: list[str], batch: Batch | None, properties: dict
-    ) -> None:
-        state = {
-            "schema": schema.jsonValue(),
-            "folders": folders,
-            "properties": self.properties() | properties,
-        }
-        self._journal.commit(state, batch)
-
-
-class KeyedTable(VersionedTable):
-    """A table with one row per key, in which an upsert writes only the rows that changed.
-
-    Readers lay the changed rows over the last full copy. After `compact_after` upserts the table
-    is written out in full again, which keeps reading cheap.
-    """
-
-    _REVISION = "#revision"
-    _REMOVED = "#removed"
-
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 32
-    ):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self._compact_after = compact_after
-
-    def read(self, partitions: Partitions | None = None) -> DataFrame:
-        folders, schema = self._folders(partitions), self._schema()
-        full_copy = self._scan(folders[:1], schema)
-        if len(folders) < 2:
-            return full_copy
-        stamped = self._schema().add(self._REVISION, "integer").add(self._REMOVED, "boolean")
-        changes = self._scan(folders[1:], stamped)
-        latest = (
-            changes.groupBy(self.keys)
-            .agg(F.max_by(F.struct(stamped.names), self._REVISION).alias("row"))
-            .select("row.*")
-            .filter(~F.col(self._REMOVED))
-            .select(schema.names)
-        )
-        return self._by_key(full_copy, changes, "left_anti").unionByName(latest)
-
-    def plus_matching(self, rows: DataFrame) -> DataFrame:
-        """`rows` together with the stored rows that have one of their keys."""
-        if not self.exists():
-            return rows
-        return rows.unionByName(self._by_key(self.read(), rows, "left_semi"))
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None, removed: str = "") -> None:
-        """Store whole rows, one per key, which may bring new columns.
-
-        `removed` names a boolean column of `rows` that marks the keys to take out instead.
-        """
-        if self.has_applied(batch):
-            return
-        gone = F.col(removed) if removed else F.lit(False)
-        folders = self._folders()
-        if not folders:
-            self.replace(rows.filter(~gone).drop(removed), batch)
-            return
-        stamped = rows.withColumns({self._REVISION: F.lit(len(folders)), self._REMOVED: gone})
-        written = self._write(stamped.drop(removed))
-        self._commit(rows.drop(removed).schema, folders + written, batch, {})
-        if len(folders) >= self._compact_after:
-            self.replace(self.read())
-
-    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        """A semi or anti join in which null is a key value like any other."""
-        other_keys = others.select(F.struct(self.keys).alias("#other"))
-        return rows.join(other_keys, F.struct(self.keys) == F.col("#other"), how)
-
-
-class DatedTable(VersionedTable):
-    """A table of results that late events can revise, divided by the days that a row depends on.
-
-    A micro-batch reads and rewrites only the partitions that overlap its own days, however long
-    the history is.
-    """
-
-    DAYS = "days"
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
-        super().__init__(spark, path, [*partition_by, self.DAYS])
-
-    def overlapping(self, rows: DataFrame, first: Column, last: Column) -> Partitions:
-        """The stored partitions that share a day with some row's dates `first` to `last`."""
-        spans = {folder.rpartition("=")[2] for folder in self._folders()}
-        if not spans:
-            return {self.DAYS: []}
-        touched = rows.select(first.cast("string"), last.cast("string")).distinct().collect()
-
-        def is_touched(span: str) -> bool:
-            start, end = span.split("_")
-            return any(start <= until and since <= end for since, until in touched)
-
-        return {self.DAYS: list(filter(is_touched, spans))}
-
-    def revise(
         self,
-        rows: DataFrame,
-        first: Column,
-        last: Column,
-        partitions: Partitions,
-        batch: Batch,
-        **properties,
+        schema: StructType,
+        dropped: Collection[str],
+        added: list[str],
+        batch: Batch | None,
+        properties: dict,
     ) -> None:
-        """Swap `partitions` for `rows`, each of which depends on the days `first` to `last`."""
-        span = F.concat(first.cast("string"), F.lit("_"), last.cast("string"))
-        dated = rows.withColumn(self.DAYS, span).hint("rebalance", *self._partition_by)
-        self.replace(dated, batch, partitions, **properties)
+        def changed(state: dict) -> dict:
+            kept = [folder for folder in state.get("folders", []) if folder not in dropped]
+            return {
+                "schema": schema.jsonValue(),
+                "folders": kept + added,
+                "properties": state.get("properties", {}) | properties,
+            }
+
+        self._journal.update(changed, batch)
+
+    def _swap(self, dropped: Collection[str], added: list[str]) -> None:
+        """Exchange folders for others with the same rows, which count as older than the rest."""
+
+        def changed(state: dict) -> dict:
+            kept = [folder for folder in state["folders"] if folder not in dropped]
+            if len(kept) + len(dropped) != len(state["folders"]):
+                raise RuntimeError(f"another job has rewritten {self._data.path} meanwhile")
+            return state | {"folders": added + kept}
+
+        self._journal.update(changed)
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -10,10 +10,11 @@ from tidehouse.functions.aggregates import first_known, last_known
 from tidehouse.functions.texts import as_count, as_money
 from tidehouse.operators.changes import data, is_insert, line_amount, valid_changes
 from tidehouse.operators.dimensions import lookup_by_id
-from tidehouse.operators.joins import referenced, split_join
+from tidehouse.operators.joins import referenced, split_join, stack
 from tidehouse.storage.journal import Batch
+from tidehouse.storage.keyed import REMOVED, KeyedTable
 from tidehouse.storage.scratch import materialize
-from tidehouse.storage.tables import AppendTable, KeyedTable, VersionedTable
+from tidehouse.storage.tables import AppendTable
 from tidehouse.streaming.runner import computed_once, first_seqs, start_job
 
 MILESTONES = ("created", "paid", "shipped", "done", "cancelled", "refunded")
@@ -51,16 +52,24 @@ def start_wide_orders(
     """Join order lines with their orders, whichever comes first, and add dimension attributes.
 
     Orders stay in the state store. A line mentions its order's key there, and so gets the order
-    back if it has come. Lines that are ahead of their order wait in a table.
+    back if it has come. Lines that are ahead of their order wait in a table, where they are looked
+    at again only when that order turns up.
     """
-    ahead = VersionedTable(messages.sparkSession, f"{checkpoint}/lines_ahead")
+    spark = messages.sparkSession
+    ahead = KeyedTable(spark, f"{checkpoint}/lines_ahead", ["order_id", "seq"], ["order_id"])
 
     def handle(batch: Batch, lines: DataFrame, firsts: DataFrame, orders: DataFrame) -> None:
-        candidates = ahead.plus(lines.join(firsts, "seq", "left_semi"))
+        has_order = F.col("order").isNotNull()
+        ahead.create(lines.schema)
+        woken = ahead.matching(orders.filter(has_order), ["order_id"])
+        candidates = stack(
+            lines.join(firsts, "seq", "left_semi").withColumn(REMOVED, F.lit(False)),
+            woken.withColumn(REMOVED, F.lit(True)),
+        )
         joined = materialize(split_join(candidates, orders, ["order_id"]))
-        complete = joined.filter(F.col("order").isNotNull()).select(*lines.columns, "order.*")
+        complete = joined.filter(has_order).select(*lines.columns, "order.*")
         wide.append(widen(complete, read_dimension), batch)
-        ahead.replace(joined.filter(F.col("order").isNull()).drop("order"), batch)
+        ahead.upsert(joined.filter(F.col(REMOVED) | ~has_order).drop("order"), batch)
 
     line = F.struct(
         F.col("record_id").alias("detail_id"),

@@ -1,48 +1,48 @@
 """Streaming reconciliation: exact in event time, or immediate in arrival order."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidehouse.functions.times import day_of_seconds
-from tidehouse.operators.joins import split_join, stack
-from tidehouse.operators.pairing import oldest_first, pair_up, timed_out
+from tidehouse.functions.times import HOUR_MS, SECOND_MS
+from tidehouse.operators.pairing import timed_out
 from tidehouse.operators.payments import (
     DEFAULT_BOUNDS,
     DISORDER_S,
+    FEEDS,
     Bounds,
     can_still_pair,
     parse_feeds,
     payment_events,
     time_reached,
-    with_watermark,
 )
 from tidehouse.operators.reconcile import (
-    is_reopened,
+    in_windows,
     leftovers,
     opened_ts,
+    pair_on_arrival,
     reconcile,
-    waits_from_arrival,
-    with_reopened,
+    reconcile_anew,
+    revision_windows,
+    with_deadline,
 )
 from tidehouse.operators.rejects import raw_if_rejected, rejected
 from tidehouse.session import concurrently
 from tidehouse.storage.journal import Batch
+from tidehouse.storage.keyed import DatedTable, differences
 from tidehouse.storage.scratch import materialize
-from tidehouse.storage.tables import AppendTable, DatedTable, VersionedTable
+from tidehouse.storage.tables import AppendTable, VersionedTable
 from tidehouse.streaming.runner import start_job
 
+_FIRST_HORIZON_S = 60
+_HORIZON_GROWTH = 32
+
 
 class OutcomeTable(DatedTable):
     """The outcomes as they stand if the input ends now, divided by status."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ["status"])
-
-    def outcomes(self) -> DataFrame:
-        return self.read().drop(self.DAYS)
+    def __init__(self, spark: SparkSession, path: str, period_ms: int = HOUR_MS):
+        super().__init__(spark, path, ["pay_seq", "receipt_seq"], ["status"], period_ms)
 
     def still_waiting(self) -> DataFrame:
         """The events listed as unmatched whose deadline the other feed hasn't reached yet."""
@@ -53,22 +53,29 @@ class OutcomeTable(DatedTable):
     def add(self, events: DataFrame, bounds: Bounds, batch: Batch, reached: dict[str, int]) -> None:
         """Reconcile new events together with the stored ones whose outcomes they can change.
 
-        Every event is in exactly one outcome, so the table is its own state. A transaction is
-        reopened from one wait before its earliest new event, and only the days that hold its
-        reopened or new events are rewritten.
+        Every event is in exactly one outcome, so the table is its own state. Only the outcomes
+        that change are written.
+        """
+        changes = self._changes(events, bounds) if self.holds() else reconcile(events, bounds)
+        opened = opened_ts() * SECOND_MS
+        self.revise(changes, opened, opened, batch, reached=reached, bounds=bounds)
+
+    def _changes(self, events: DataFrame, bounds: Bounds) -> DataFrame:
+        """Reopen a short window after each new event, and longer ones while changes reach its end.
+
+        If the outcomes of a window's last wait are as they were, so is all that follows it.
         """
-        reach, event_day = max(bounds), day_of_seconds(F.col("ts"))
-        starts = events.groupBy("tx_id").agg((F.min("ts") - reach).alias("reopen_from"))
-        earliest_day = day_of_seconds(F.col("reopen_from") - reach)
-        days, kept = self.overlapping(starts, earliest_day, F.lit(date.max)), []
-        if self.holds(days):
-            touched = split_join(self.read(days), starts, ["tx_id"], "inner")
-            events = materialize(with_reopened(events, touched, bounds))
-            days = self.overlapping(events, event_day, event_day)
-            stored = split_join(self.read(days), starts, ["tx_id"])
-            kept = [stored.filter(~is_reopened()).drop("reopen_from")]
-        outcomes, day = stack(reconcile(events, bounds), *kept), day_of_seconds(opened_ts())
-        self.revise(outcomes, day, day, days, batch, reached=reached, bounds=bounds)
+        horizon_s = _FIRST_HORIZON_S
+        while True:
+            windows = materialize(revision_windows(events, bounds, horizon_s))
+            first, last = (F.col(name) * SECOND_MS for name in ("read_from", "read_to"))
+            stored = self.near(windows, ["tx_id"], first, last)
+            changed = differences(*reconcile_anew(events, stored, windows, bounds))
+            to_end = F.col("reopen_to") - opened_ts()
+            changes = materialize(in_windows(changed, windows, opened_ts()).filter(to_end >= 0))
+            if changes.filter(to_end <= max(bounds)).isEmpty():
+                return changes.select(changed.columns)
+            horizon_s *= _HORIZON_GROWTH
 
 
 def _typed_lines(orders: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -117,29 +124,25 @@ def start_reconciliation_on_arrival(
 ) -> StreamingQuery:
     """Match an event as soon as its counterpart arrives, with no check of the time gap.
 
-    An event stays in `waiting` until a counterpart takes it, oldest first, or until the other
-    feed's watermark passes its deadline and it is reported as unmatched. Outcomes are final. As
-    watermarks move line by line, a backlog gives the same outcomes as the live feeds would have.
+    An event stays in `waiting` until a counterpart takes it, oldest first, or until the slower of
+    the two feeds has passed its deadline and it is reported as unmatched. A feed's time is the
+    greatest in its latest batch, so a line with a wrong clock is forgotten with the next. Outcomes
+    are final. All of a batch arrives at once, so a backlog has fewer timeouts than the live feeds.
     """
 
     def handle(batch: Batch, lines: DataFrame) -> None:
         if waiting.has_applied(batch):
             return
-        earlier = waiting.properties().get("reached", {})
-
-        def pair() -> tuple[DataFrame, DataFrame]:
-            timed = with_watermark(lines, disorder_s, earlier)
-            events = materialize(waiting.plus(waits_from_arrival(timed, bounds, disorder_s)))
-            return events, materialize(pair_up(events, oldest_first))
-
-        (events, paired), reached, _ = concurrently(
+        events = waiting.plus(with_deadline(payment_events(lines), bounds))
+        paired, latest, _ = concurrently(
             lines.sparkSession,
-            pair,
-            lambda: time_reached(lines, earlier),
+            lambda: materialize(pair_on_arrival(events)),
+            lambda: time_reached(lines, {}),
             lambda: quarantine.append(rejected(lines, F.col("feed")), batch),
         )
-        alone = events.join(leftovers(paired), ["side", "seq"], "left_semi")
-        has_time = can_still_pair(F.col("until") + disorder_s, reached)
+        reached = waiting.properties().get("reached", {}) | latest
+        watermark = min(reached.get(feed, 0) for feed in FEEDS) - disorder_s
+        alone, has_time = with_deadline(leftovers(paired), bounds), F.col("until") >= watermark
         matched = paired.filter(F.col("status") == "matched")
         outcomes.append(matched.unionByName(timed_out(alone.filter(~has_time))), batch)
         waiting.replace(alone.filter(has_time), batch, reached=reached)

@@ -1,18 +1,23 @@
 """Streaming jobs that route database changes under rules that may change while they run."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidehouse.functions.aggregates import total
 from tidehouse.jobs.dimensions import provision_tables
 from tidehouse.operators.changes import CHANGE_FEED, data, is_insert, valid_changes
 from tidehouse.operators.dimensions import lookup_as_of
+from tidehouse.operators.envelopes import to_changes
+from tidehouse.operators.joins import stack
 from tidehouse.operators.rejects import rejected
 from tidehouse.operators.routing import OUTPUTS, dimension_writes, route
-from tidehouse.operators.rules import versions_of
+from tidehouse.operators.rules import RULE_KEY, rule_history, versions_of
 from tidehouse.session import concurrently
+from tidehouse.sources.rule_feeds import keep_snapshot, parse_envelopes
 from tidehouse.sources.topics import Topics
 from tidehouse.storage.dimension_store import DimensionStore
 from tidehouse.storage.journal import Batch
@@ -24,51 +29,119 @@ from tidehouse.streaming.runner import computed_once, first_seqs, start_job, sta
 RuleReader = Callable[[], DataFrame]
 
 
-def _rules_for(batch: Batch, read_rules: RuleReader, saved: VersionedTable) -> DataFrame:
+def rules_for(batch: Batch, read_rules: RuleReader, saved: VersionedTable) -> DataFrame:
     """The rule history as a batch first saw it, so that a replay routes the batch the same way."""
     saved.replace(read_rules(), batch)
     return saved.read()
 
 
+@dataclass(frozen=True)
+class RoutingSinks:
+    """Where routing delivers. What reaches no sink is quarantined, with its fate as the reason."""
+
+    topics: Topics
+    store: DimensionStore
+    quarantine: AppendTable
+    rejected_rules: VersionedTable
+    apply_deletes: bool = False
+
+    def deliver(
+        self, changes: DataFrame, history: DataFrame, batch: Batch, *other_rejects: DataFrame
+    ) -> DataFrame:
+        """Route one batch of raw changes, and return them with their fates."""
+        spark, routed = self.store.spark, route(changes, versions_of(history))
+        outputs, _ = concurrently(
+            spark,
+            lambda: materialize_parts(spark, routed, "output", OUTPUTS),
+            lambda: provision_tables(history, self.store, self.rejected_rules, batch),
+        )
+        facts = outputs["fact"].select(F.col("sink_table").alias("topic"), "seq", "payload")
+        rejects = stack(rejected(outputs["lost"], CHANGE_FEED), *other_rejects)
+        concurrently(
+            spark,
+            lambda: self.store.merge(outputs["dimension"], batch, self.apply_deletes),
+            lambda: self.topics.publish(facts, batch),
+            lambda: self.quarantine.append(rejects, batch),
+        )
+        return stack(*outputs.values())
+
+
 def start_change_routing(
     messages: DataFrame,
     read_rules: RuleReader,
-    topics: Topics,
-    store: DimensionStore,
-    quarantine: AppendTable,
-    rejected_rules: VersionedTable,
+    sinks: RoutingSinks,
     checkpoint: str,
     *,
-    apply_deletes: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Send each change to the fact topic or dimension table that its rule names.
 
     A change takes the rule that was in force when it reached the broker; later rules never revise
-    it. Whatever reaches no sink goes to `quarantine`, with its fate as the reason.
+    it.
     """
-    spark = messages.sparkSession
-    saved_rules = VersionedTable(spark, f"{checkpoint}/rules")
+    saved_rules = VersionedTable(messages.sparkSession, f"{checkpoint}/rules")
 
     def handle(changes: DataFrame, batch: Batch) -> None:
-        history = _rules_for(batch, read_rules, saved_rules)
-        routed = route(changes, versions_of(history))
-        outputs, _ = concurrently(
-            spark,
-            lambda: materialize_parts(spark, routed, "output", OUTPUTS),
-            lambda: provision_tables(history, store, rejected_rules, batch),
-        )
-        facts = outputs["fact"].select(F.col("sink_table").alias("topic"), "seq", "payload")
-        concurrently(
-            spark,
-            lambda: store.merge(outputs["dimension"], batch, apply_deletes),
-            lambda: topics.publish(facts, batch),
-            lambda: quarantine.append(rejected(outputs["lost"], CHANGE_FEED), batch),
-        )
+        sinks.deliver(changes, rules_for(batch, read_rules, saved_rules), batch)
 
     return start_single_pass(handle, checkpoint, interval, messages)
 
 
+def _updated_ledger(ledger: VersionedTable, history: DataFrame, routed: DataFrame) -> DataFrame:
+    fate, entry = F.col("fate"), ["phase", "rule_seq"]
+    kinds = {"facts": fate == "fact", "dimension_writes": fate == "dimension"}
+    kinds["held_back"] = ~fate.isin("fact", "dimension")
+    met = routed.select(
+        F.col("rule_phase").alias("phase"),
+        "rule_seq",
+        *(is_kind.cast("long").alias(name) for name, is_kind in kinds.items()),
+        *(F.col("seq").alias(name) for name in ("first_seq", "last_seq")),
+    )
+    tallies = ledger.plus(met).groupBy(entry).agg(
+        *(total(name).alias(name) for name in kinds),
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_seq").alias("last_seq"),
+    )
+    rules = history.filter("sets").withColumnRenamed("seq", "rule_seq")
+    listed = rules.select(*entry, *RULE_KEY, "sink_table")
+    return listed.join(tallies, entry, "left").fillna(0, list(kinds))
+
+
+def start_live_routing(
+    messages: DataFrame,
+    rule_envelopes: DataFrame,
+    snapshot: DataFrame,
+    sinks: RoutingSinks,
+    ledger: VersionedTable,
+    checkpoint: str,
+    *,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Route changes by a `snapshot` of the rules and a stream of the envelopes captured since.
+
+    The snapshot is saved on the first start, and a batch's envelopes apply before its changes.
+    `ledger` has a row for every rule that was ever set, with the changes that met it: how many
+    became facts or dimension writes or were held back, and the first and the last of them.
+    """
+    snapshot = keep_snapshot(snapshot, f"{checkpoint}/rule_snapshot")
+    captured = VersionedTable(messages.sparkSession, f"{checkpoint}/rule_changes")
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        # A micro-batch can't be pruned to one of its sources, so it is scanned once for each.
+        envelopes = materialize(rows.filter("is_rule").drop("is_rule").dropDuplicates(["seq"]))
+        captured.replace(captured.plus(parse_envelopes(envelopes)), batch)
+        history = materialize(rule_history(snapshot, captured.read()))
+        unfit = rejected(to_changes(envelopes), "rule_changes")
+        routed = sinks.deliver(rows.filter("not is_rule").drop("is_rule"), history, batch, unfit)
+        ledger.replace(_updated_ledger(ledger, history, routed), batch)
+
+    # The rules are polled last, so that they are at least as recent as the changes.
+    both = messages.withColumn("is_rule", F.lit(False)).unionByName(
+        rule_envelopes.withColumn("is_rule", F.lit(True))
+    )
+    return start_single_pass(handle, checkpoint, interval, both)
+
+
 def start_fresh_enrichment(
     messages: DataFrame,
     read_rules: RuleReader,
@@ -90,14 +163,14 @@ def start_fresh_enrichment(
 
     def handle(batch: Batch, changes: DataFrame, facts: DataFrame, firsts: DataFrame) -> None:
         def route_writes() -> DataFrame:
-            versions = versions_of(_rules_for(batch, read_rules, saved_rules))
+            versions = versions_of(rules_for(batch, read_rules, saved_rules))
             return materialize(dimension_writes(changes, versions, dimension))
 
         writes, new_facts = concurrently(
             store.spark, route_writes, lambda: materialize(facts.join(firsts, "seq", "left_semi"))
         )
         # The facts go first: a replay then either skips them or still finds the old dimension.
-        stored = store.read(dimension)
+        stored = store.rows_for(dimension, new_facts, reference)
         enriched.append(lookup_as_of(new_facts, reference, stored, writes, fields), batch)
         store.merge(writes, batch)
 

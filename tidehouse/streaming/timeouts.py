@@ -1,19 +1,18 @@
 """Streaming jobs that report what was not followed up in time: bounces and unpaid orders."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidehouse.functions.times import SECOND_MS, day_of_millis, day_of_seconds
+from tidehouse.functions.times import HOUR_MS, SECOND_MS
 from tidehouse.operators.follow_ups import FollowUp
 from tidehouse.operators.logs import page_views
 from tidehouse.operators.payments import is_pay, parse_orders
 from tidehouse.operators.rejects import accepted
 from tidehouse.operators.sequences import first_per_key
 from tidehouse.storage.journal import Batch
-from tidehouse.storage.tables import DatedTable
+from tidehouse.storage.keyed import DatedTable, differences
+from tidehouse.storage.scratch import materialize
 from tidehouse.streaming.runner import computed_once, start_job
 
 BOUNCE_LIMIT_MS = 10 * SECOND_MS
@@ -23,16 +22,19 @@ PAYMENT_LIMIT_S = 15 * 60
 class TimeoutTable(DatedTable):
     """The events without a follow-up so far, each with its `deadline_ts`."""
 
+    def __init__(self, spark: SparkSession, path: str, period_ms: int = HOUR_MS):
+        super().__init__(spark, path, ["seq"], period_ms=period_ms)
+
     def expired(self, now: int | None = None) -> DataFrame:
         """Those whose deadline lies before `now`. Without `now` the input has ended: all expire."""
-        rows = self.read().drop(self.DAYS)
+        rows = self.read()
         return rows if now is None else rows.filter(F.col("deadline_ts") < now)
 
 
 def _start_timeouts(
     events: DataFrame,
     expected: FollowUp,
-    day_of: Callable[[Column], Column],
+    unit_ms: int,
     identity: list[str],
     table: TimeoutTable,
     checkpoint: str,
@@ -45,13 +47,15 @@ def _start_timeouts(
     """
 
     def handle(batch: Batch, openers: DataFrame, slots: DataFrame) -> None:
-        since = F.col("slot") - expected.earliest
-        days = table.overlapping(slots, day_of(since), day_of(since + expected.width - 1))
-        judged = expected.mark(table.plus(openers, days), slots, "followed")
+        openers = openers.withColumn("deadline_ts", F.col("ts") + expected.latest)
+        table.create(openers.schema)
+        first = (F.col("slot") - expected.earliest) * unit_ms
+        last = first + expected.width * unit_ms - 1
+        stored = materialize(table.near(slots, expected.keys, first, last))
+        judged = expected.mark(openers.unionByName(stored), slots, "followed")
         unanswered = first_per_key(judged.filter(~F.col("followed")), identity)
-        deadline = (F.col("ts") + expected.latest).alias("deadline_ts")
-        day = day_of(F.col("ts"))
-        table.revise(unanswered.select(*openers.columns, deadline), day, day, days, batch)
+        time = F.col("ts") * unit_ms
+        table.revise(differences(stored, unanswered.select(openers.columns)), time, time, batch)
 
     events = computed_once(events)
     openers = events.filter(~F.col("follows")).drop("follows")
@@ -71,7 +75,7 @@ def start_bounces(
     follows = F.col("last_page_id").isNotNull().alias("follows")
     views = page_views(messages).select("seq", "mid", "ts", "page_id", "channel", follows)
     next_page = FollowUp(["mid"], 0, limit_ms)
-    return _start_timeouts(views, next_page, day_of_millis, ["seq"], bounces, checkpoint, interval)
+    return _start_timeouts(views, next_page, 1, ["seq"], bounces, checkpoint, interval)
 
 
 def start_unpaid_orders(
@@ -90,4 +94,4 @@ def start_unpaid_orders(
     )
     payment = FollowUp(["user_id"], 0, limit_s)
     creation = ["user_id", "ts"]
-    return _start_timeouts(events, payment, day_of_seconds, creation, unpaid, checkpoint, interval)
+    return _start_timeouts(events, payment, SECOND_MS, creation, unpaid, checkpoint, interval)

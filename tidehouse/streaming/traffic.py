@@ -6,14 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidehouse.functions.aggregates import total
-from tidehouse.functions.times import (
-    DAY_MS,
-    HOUR_MS,
-    MINUTE_MS,
-    day_of_millis,
-    slot_start,
-    window_start,
-)
+from tidehouse.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, slot_start, window_start
 from tidehouse.operators.joins import stack
 from tidehouse.operators.logs import (
     SESSION_GAP_MS,
@@ -28,14 +21,15 @@ from tidehouse.operators.logs import (
 from tidehouse.operators.sequences import top_per_key, with_chain_start
 from tidehouse.sources.topics import Topics
 from tidehouse.storage.journal import Batch
+from tidehouse.storage.keyed import DatedTable, KeyedTable, differences
 from tidehouse.storage.scratch import materialize
-from tidehouse.storage.tables import DatedTable, KeyedTable
 from tidehouse.streaming.runner import computed_once, first_seqs, start_job
 
 VISIT_TOPIC = "dwm_unique_visit"
 VISIT_SCHEMA = (
     "mid string, day date, seq bigint, ts bigint, page_id string, channel string, is_new string"
 )
+SESSION_KEY = ("mid", "start_ts")
 TRAFFIC_KEY = ("window_start", "channel", "is_new")
 TRENDING_KEY = ("window_start", "place")
 
@@ -102,16 +96,14 @@ def start_sessions(
     gap_ms: int = SESSION_GAP_MS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep a table of sessions, open ones included. A late view may extend or join stored ones."""
+    """Keep sessions by `SESSION_KEY`, open ones included. A late view may extend or join some."""
 
     def handle(batch: Batch, views: DataFrame) -> None:
-        time = F.col("ts")
-        days = sessions.overlapping(
-            views, day_of_millis(time - gap_ms), day_of_millis(time + gap_ms)
-        )
-        merged = join_sessions(sessions.plus(session_pieces(views, gap_ms), days), gap_ms)
-        first, last = day_of_millis(F.col("start_ts")), day_of_millis(F.col("end_ts"))
-        sessions.revise(merged, first, last, days, batch)
+        pieces, time = session_pieces(views, gap_ms), F.col("ts")
+        sessions.create(pieces.schema)
+        stored = materialize(sessions.near(views, ["mid"], time - gap_ms, time + gap_ms))
+        merged = join_sessions(pieces.unionByName(stored), gap_ms)
+        sessions.revise(differences(stored, merged), F.col("start_ts"), F.col("end_ts"), batch)
 
     views = page_views(messages).select("mid", "ts", "seq", "page_id", "stay_ms")
     return start_job(handle, checkpoint, interval, views=views)
@@ -189,10 +181,10 @@ def start_trending(
     batch touched; the rest of the window is never ranked again.
     """
     product = ["window_start", "sku_id"]
-    tallies = KeyedTable(messages.sparkSession, f"{checkpoint}/tallies", product)
+    tallies = KeyedTable(messages.sparkSession, f"{checkpoint}/tallies", product, ["window_start"])
 
     def handle(batch: Batch, views: DataFrame, firsts: DataFrame) -> None:
-        added = (
+        added = materialize(
             views.join(firsts.withColumn("first", F.lit(1)), ["window_start", "seq"], "left")
             .groupBy(product)
             .agg(F.count("first").alias("devices"), F.count("*").alias("views"))
@@ -204,8 +196,7 @@ def start_trending(
         )
         contenders = changed
         if leaders.exists():
-            windows = changed.select("window_start").distinct()
-            reigning = leaders.read().join(windows, "window_start", "left_semi")
+            reigning = leaders.matching(changed, ["window_start"])
             contenders = stack(changed, reigning.join(changed, product, "left_anti").drop("place"))
         order = [F.desc("devices"), "sku_id"]
         leaders.upsert(top_per_key(contenders, ["window_start"], order, places), batch)
