@@ -1,7 +1,6 @@
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpora import (
     documents,
@@ -15,7 +14,7 @@ from tests.llm.corpora import (
 from tests.support import assert_rows, final_plan
 from tidehouse.llm import line_dedup
 from tidehouse.llm.line_dedup import dedup_lines
-from tidehouse.llm.line_signatures import rarity_table, signature
+from tidehouse.llm.line_signatures import rarity_table, with_signature
 from tidehouse.llm.queries import deduplicated_lines
 
 
@@ -58,9 +57,7 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
 
 def test_the_rarity_table_is_not_copied_into_every_row(spark):
     docs = documents(spark, [(1, "a b c")])
-    signed = docs.withColumn("levels", rarity_table(docs, 16)).select(
-        signature(F.col("text"), F.col("levels"), 16, 80).alias("sign")
-    )
+    signed = with_signature(docs.selectExpr("text AS line"), rarity_table(docs, 16), 16, 80)
     assert " AS levels" not in final_plan(signed)
 
 

@@ -21,7 +21,7 @@ from tidehouse.llm.line_signatures import (
     is_rarer_than,
     may_match,
     rarity_table,
-    signature,
+    with_signature,
 )
 from tidehouse.operators.joins import split_join, stack, tiled_join
 from tidehouse.storage.scratch import materialize, materialize_result
@@ -49,8 +49,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _distinct_lines(docs: DataFrame, percent: int, buckets: int) -> DataFrame:
     """Each different line once: an `id`, its first `place`, its `copies` and its signature."""
-    lines = _lines(docs).withColumn("levels", rarity_table(docs.select("text"), buckets))
-    signed = lines.withColumn("sign", signature(F.col("line"), F.col("levels"), buckets, percent))
+    signed = with_signature(_lines(docs), rarity_table(docs, buckets), buckets, percent)
     merged = signed.groupBy(_FINGERPRINT).agg(
         F.min("place").alias("place"), F.count("*").alias("copies"), F.first("sign").alias("sign")
     )

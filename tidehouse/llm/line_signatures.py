@@ -25,23 +25,19 @@ def tokens(line: Column) -> Column:
     return F.array_distinct(words(line))
 
 
-def _bucket(token: Column, buckets: int) -> Column:
-    return F.hash(token).bitwiseAND(buckets - 1)
-
-
 def rarity_table(texts: DataFrame, buckets: int = RARITY_BUCKETS) -> Column:
     """An array with the logarithm of how often the tokens of each hash bucket occur in all texts.
 
-    It takes a byte for each of the `buckets`, a power of two, whatever the vocabulary. Tokens that
-    share a bucket seem more frequent than they are, which may add candidates but can't lose any.
+    It has `buckets` entries, a power of two, whatever the vocabulary. Tokens that share a bucket
+    seem more frequent than they are, which may add candidates but can't lose any.
     """
     found = texts.select(F.explode(words(F.col("text"))).alias("token"))
-    every_bucket = texts.sparkSession.range(buckets).select(F.col("id").cast("int"))
-    counts = found.select(_bucket(F.col("token"), buckets).alias("bucket")).union(every_bucket)
+    buckets_met = found.select(F.xxhash64("token").bitwiseAND(buckets - 1).alias("bucket"))
+    counts = buckets_met.union(texts.sparkSession.range(buckets)).groupBy("bucket").count()
     level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(127))
-    entries = F.sort_array(F.collect_list(F.col("bucket").cast("long") * 128 + level))
-    levels = F.transform(entries, lambda entry: (entry % 128).cast("tinyint"))
-    return materialize(counts.groupBy("bucket").count().agg(levels.alias("levels"))).scalar()
+    entries = F.sort_array(F.collect_list(F.col("bucket") * 128 + level))
+    levels = F.transform(entries, lambda entry: F.shiftleft(entry % 128, _LEVEL_SHIFT))
+    return materialize(counts.agg(levels.alias("levels"))).scalar()
 
 
 def is_rarer_than(token_key: Column, count: int) -> Column:
@@ -57,33 +53,34 @@ def _parity(keys: Column) -> Column:
     return F.aggregate(keys, F.lit(0).cast("long"), flipped)
 
 
-def signature(line: Column, levels: Column, buckets: int, percent: int) -> Column:
-    """A line's `size`, its `PARITIES`, and its `prefix`: the keys of its rarest tokens, in order.
+def with_signature(lines: DataFrame, levels: Column, buckets: int, percent: int) -> DataFrame:
+    """Add to each `line` its `sign`: `size`, `PARITIES`, and the keys of its rarest tokens.
 
     A key is a token's level of frequency followed by its hash. Two lines with a similarity of
-    `percent` must share a key of their prefixes.
+    `percent` must share a key of that `prefix`.
     """
 
-    def key(token: Column) -> Column:
-        level = F.shiftleft(levels[_bucket(token, buckets)].cast("long"), _LEVEL_SHIFT)
-        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(token), 64 - _LEVEL_SHIFT))
-
-    def summary(keys: Column) -> Column:
-        size = F.size(keys)
-
-        def of_quarter(quarter: int) -> Column:
-            own = F.filter(keys, lambda key: key.bitwiseAND(3 << 6) == quarter << 6)
-            return F.when(size > _QUARTER_FROM[quarter], _parity(own))
-
-        parities = [_parity(keys), *map(of_quarter, _QUARTER_FROM)]
-        may_lack = (size.cast("long") * (100 - percent) / 100).cast("int")
-        return F.struct(
-            size.alias("size"),
-            *(parity.alias(name) for parity, name in zip(parities, PARITIES)),
-            F.slice(F.sort_array(keys), 1, may_lack + 1).alias("prefix"),
-        )
-
-    return let(F.transform(tokens(line), key), summary)
+    def key(hashed: Column) -> Column:
+        level = F.coalesce(F.col("levels")[hashed.bitwiseAND(buckets - 1)], F.lit(0))
+        return level.bitwiseOR(F.shiftrightunsigned(hashed, 64 - _LEVEL_SHIFT))
+
+    def of_quarter(quarter: int) -> Column:
+        own = F.filter(keys, lambda key: key.bitwiseAND(3 << 6) == quarter << 6)
+        return F.when(F.size(keys) > _QUARTER_FROM[quarter], _parity(own))
+
+    keys, hashes = F.col("keys"), F.transform(tokens(F.col("line")), lambda word: F.xxhash64(word))
+    parities = [_parity(keys), *map(of_quarter, _QUARTER_FROM)]
+    may_lack = (F.size(keys).cast("long") * (100 - percent) / 100).cast("int")
+    sign = F.struct(
+        F.size(keys).alias("size"),
+        *(parity.alias(name) for parity, name in zip(parities, PARITIES)),
+        F.slice(keys, 1, may_lack + 1).alias("prefix"),
+    )
+    # Outside of any lambda, and with no null possible, the keys get Spark's primitive sort.
+    keyed = lines.withColumn("levels", levels).select(
+        *lines.columns, F.sort_array(F.transform(hashes, key)).alias("keys")
+    )
+    return keyed.select(*lines.columns, sign.alias("sign"))
 
 
 def may_match(percent: int, own: str = "", other: str = "other_") -> Column:
