@@ -90,6 +90,10 @@ class MinHash:
         ordered = np.sort(np.correlate(hashes, self._place_factors[: len(words)]))
         return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
 
+    def hashed_shingles(self, text: bytes) -> np.ndarray:
+        """A 64-bit hash of each distinct shingle of a text that has a word."""
+        return self._shingle_hashes(_words(text)).view(np.int64)
+
     def _minima(self, hashes: np.ndarray) -> np.ndarray:
         values = (hashes >> 32).astype(np.uint32)[:, None]
         blocks = range(0, len(values), _SHINGLES_AT_ONCE)

@@ -2,8 +2,9 @@
 
 Texts with the same words become one node, so copies are never paired. The nodes of a bucket are
 first compared with its hub alone, which joins most of any group of near copies in linear work.
-Only the pairs that then still lie in different components are compared as well. So no bucket is
-cut short, and no pair is looked at whose outcome couldn't change the result.
+Only the pairs that then still lie in different components are compared as well, unless they have
+too few shingles that any other component has. So no bucket is cut short, and yet the many texts
+that merely share a passage aren't compared with each other.
 """
 
 from collections.abc import Iterator
@@ -49,6 +50,10 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "identity", "n_shingles", *sketch).join(placed, "node")
 
 
+def _members(candidates: DataFrame) -> DataFrame:
+    return candidates.withColumn("bucket", F.explode("buckets")).drop("buckets", "identity")
+
+
 def _as_other(members: DataFrame) -> DataFrame:
     return members.toDF(*(name if name == "bucket" else f"other_{name}" for name in members.columns))
 
@@ -79,8 +84,8 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
-def _open_pairs(members: DataFrame, scheme: MinHash) -> DataFrame:
-    """All plausible pairs that share a bucket but not yet a component."""
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components; an `outsider` isn't of the largest."""
     mixed = (
         members.groupBy("bucket", "component")
         .count()
@@ -88,15 +93,40 @@ def _open_pairs(members: DataFrame, scheme: MinHash) -> DataFrame:
         .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
         .filter(F.col("parts") > 1)
     )
-    unsettled = materialize(
-        split_join(members, mixed, ["bucket"], "inner").select(
-            *members.columns, (F.col("component") != F.col("largest.component")).alias("outsider")
-        )
-    )
+    outsider = (F.col("component") != F.col("largest.component")).alias("outsider")
+    return split_join(members, mixed, ["bucket"], "inner").select(*members.columns, outsider)
+
+
+def _shareable(nodes: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
+    """How many shingles of each `node` occur in another component, which bounds any overlap."""
+
+    @F.arrow_udf("array<long>")
+    def hashed(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in portions(arrays):
+            yield pa.array(map(scheme.hashed_shingles, part.to_pylist()), pa.list_(pa.int64()))
+
+    sets = materialize(texts.join(nodes, "node").withColumn("text", hashed("text")))
+    shingles = sets.select("node", "component", F.explode("text").alias("shingle"))
+    crosses = (F.min("component") < F.max("component")).alias("crosses")
+    crossing = shingles.groupBy("shingle").agg(crosses).filter("crosses")
+    shared = split_join(shingles, crossing, ["shingle"], "left_semi")
+    return shared.groupBy("node").agg(F.count("*").alias("shareable"))
+
+
+def _open_pairs(placed: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
+    """All pairs that share a bucket but not yet a component, and might be alike."""
+    size, percent = F.col("n_shingles"), scheme.percent
+    unsettled = _in_mixed_buckets(_members(placed)).select("node", "component").distinct()
+    bounded = placed.join(_shareable(unsettled, texts, scheme), "node")
+    hopeful = materialize(bounded.filter(100 * F.col("shareable") >= percent * size))
+    members = materialize(_in_mixed_buckets(_members(hopeful)))
+
     once = ~F.col("other_outsider") | (F.col("component") < F.col("other_component"))
+    overlap = F.least("shareable", "other_shareable")
+    may_overlap = (100 + percent) * overlap >= percent * (size + F.col("other_n_shingles"))
     return (
-        tiled_join(unsettled.filter("outsider"), _as_other(unsettled), ["bucket"])
-        .filter(once & _plausible(scheme, scheme.sigmas))
+        tiled_join(members.filter("outsider"), _as_other(members), ["bucket"])
+        .filter(once & may_overlap & _plausible(scheme, scheme.sigmas))
         .select(
             F.least("node", "other_node").alias("node"),
             F.greatest("node", "other_node").alias("other_node"),
@@ -123,20 +153,16 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame
 
 def _components(docs: DataFrame, nodes: DataFrame, scheme: MinHash) -> DataFrame:
     """The `root` of each linked `node`."""
-
-    def members(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.explode("buckets")).drop("buckets", "identity")
-
     candidates = materialize(_candidates(nodes))
     every_text = docs.select(identity().alias("identity"), F.col("text").cast("binary").alias("text"))
     texts = materialize(
         every_text.dropDuplicates(["identity"]).join(candidates, "identity").select("node", "text")
     )
-    links = _confirmed(_hub_pairs(members(candidates), scheme), texts, scheme)
+    links = _confirmed(_hub_pairs(_members(candidates), scheme), texts, scheme)
     roots = connected_components(links, "node", "other_node")
 
     placed = materialize(_with_component(candidates, roots).drop("company"))
-    links = _confirmed(_open_pairs(members(placed), scheme), texts, scheme)
+    links = _confirmed(_open_pairs(placed, texts, scheme), texts, scheme)
     if links.isEmpty():
         return roots
     return connected_components(links.union(roots.select("node", "root")), "node", "other_node")
