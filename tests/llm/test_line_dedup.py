@@ -1,6 +1,8 @@
 from random import Random
+from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import (
     documents,
@@ -12,10 +14,12 @@ from tests.llm.corpora import (
     without_similar_lines,
 )
 from tests.support import assert_rows, final_plan
-from tidehouse.llm import line_dedup
+from tidehouse.llm import line_dedup, line_signatures
 from tidehouse.llm.line_dedup import dedup_lines
-from tidehouse.llm.line_signatures import rarity_table, with_signature
+from tidehouse.llm.line_signatures import postings, token_hashes
 from tidehouse.llm.queries import deduplicated_lines
+from tidehouse.session import configured
+from tidehouse.storage.scratch import materialize
 
 
 def expected_rows(texts, percent=80):
@@ -55,10 +59,24 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     assert_rows(found.select("doc_id", "text"), [(None, "c"), (1, "a b"), (1, "a b"), (2, "")])
 
 
-def test_the_rarity_table_is_not_copied_into_every_row(spark):
-    docs = documents(spark, [(1, "a b c")])
-    signed = with_signature(docs.selectExpr("text AS line"), rarity_table(docs, 16), 16, 80)
-    assert " AS levels" not in final_plan(signed)
+def test_prefixes_are_shuffled_once_and_no_row_carries_the_rarity_table(spark, monkeypatch):
+    def noting(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    plans, hashes = [], token_hashes(F.concat(F.lit("a b "), "id"))
+    lines = materialize(spark.range(50).withColumn("hashes", hashes))
+    monkeypatch.setattr(line_signatures, "materialize", noting)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "ReusedExchange" in final_plan(line_dedup._screened(postings(lines, 16, 80), 80))
+    assert "Subquery" in plans[-1] and " AS levels" not in plans[-1]
+
+
+def test_words_with_the_same_hash_are_told_apart(spark):
+    assert crc32(b"plumless") == crc32(b"buckeroo")
+    texts = ["plumless", "buckeroo", "plumless buckeroo a b", "plumless buckeroo a b c"]
+    found = dedup_lines(documents(spark, enumerate(texts)), rarity_buckets=16)
+    assert_rows(found.select("doc_id", "text", "n_removed_lines"), expected_rows(texts))
 
 
 def test_no_rows(spark):

@@ -38,7 +38,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, shop_archive):
 
 @pytest.mark.parametrize(
     ("name", "rows_left"),
-    [("quality_rules", 9), ("toxicity", 21), ("line_dedup", 21), ("minhash_near_dedup", 16)],
+    [("quality_rules", 10), ("toxicity", 21), ("line_dedup", 21), ("minhash_near_dedup", 16)],
 )
 def test_a_stage_keeps_the_columns_of_odd_rows(spark, shop_archive, name, rows_left):
     docs = with_clashing_columns(documents(spark, odd_rows()))

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from tidehouse.llm.expressions import has_word, identity, let
 from tidehouse.llm.frames import with_row_ids
 from tidehouse.llm.line_signatures import (
-    PARITIES,
     RARITY_BUCKETS,
     are_similar,
     is_rarer_than,
     may_match,
-    rarity_table,
-    with_signature,
+    postings,
+    token_hashes,
 )
 from tidehouse.operators.joins import split_join, stack, tiled_join
 from tidehouse.storage.scratch import materialize, materialize_result
@@ -47,33 +46,32 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_lines(docs: DataFrame, percent: int, buckets: int) -> DataFrame:
-    """Each different line once: an `id`, its first `place`, its `copies` and its signature."""
-    signed = with_signature(_lines(docs), rarity_table(docs, buckets), buckets, percent)
-    merged = signed.groupBy(_FINGERPRINT).agg(
-        F.min("place").alias("place"), F.count("*").alias("copies"), F.first("sign").alias("sign")
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each different line once: an `id`, its first `place`, its `copies` and its `hashes`."""
+    hashed = _lines(docs).withColumn("hashes", token_hashes(F.col("line")))
+    merged = hashed.groupBy(_FINGERPRINT).agg(
+        F.min("place").alias("place"),
+        F.count("*").alias("copies"),
+        F.first("hashes").alias("hashes"),
     )
-    return with_row_ids(merged.select(*_FINGERPRINT, "place", "copies", "sign.*"), "id")
+    return with_row_ids(merged, "id")
 
 
-def _as_other(postings: DataFrame) -> DataFrame:
-    return postings.toDF(*(name if name == "token" else f"other_{name}" for name in postings.columns))
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(name if name == "token" else f"other_{name}" for name in rows.columns))
 
 
-def _suspects(distinct: DataFrame, percent: int) -> DataFrame:
-    """One row per line and prefix token on which that line may meet a similar one."""
-    postings = distinct.select(
-        "id", "size", *PARITIES, F.posexplode("prefix").alias("position", "token")
-    ).select("token", "id", "size", (F.col("size") - F.col("position")).alias("rest"), *PARITIES)
-    # A semi-join reads all lines of a token in one task, so frequent tokens pass unscreened.
+def _screened(prefixes: DataFrame, percent: int) -> DataFrame:
+    """The postings on whose token a line may meet a similar one.
+
+    A semi-join reads all lines of a token in one task, so frequent tokens pass unscreened.
+    """
     is_rare = is_rarer_than(F.col("token"), _SCREENED_BELOW)
-    rare = postings.filter(is_rare)
+    own, other = (prefixes.filter(is_rare).alias(name) for name in ("own", "other"))
     meet = (F.col("own.token") == F.col("other.token")) & (F.col("own.id") != F.col("other.id"))
     # With equal columns and a symmetric condition, both sides read one and the same shuffle.
-    screened = rare.alias("own").join(
-        rare.alias("other"), meet & may_match(percent, "own.", "other."), "left_semi"
-    )
-    return stack(screened, postings.filter(~is_rare)).join(distinct.select("id", "place"), "id")
+    screened = own.join(other, may_match(percent, "own.", "other.") & meet, "left_semi")
+    return stack(screened, prefixes.filter(~is_rare))
 
 
 def _earliest_of_crowds(suspects: DataFrame) -> DataFrame:
@@ -89,31 +87,34 @@ def _matched(meetings: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The `id` of each line that is similar to an earlier one that it meets."""
     pairs = (
         meetings.filter(may_match(percent) & (F.col("other_place") < F.col("place")))
-        .select("id", "other_id")
+        .select("id", "size", "other_id", "other_size")
         .distinct()
     )
     one_side = split_join(pairs, texts, ["id"], "inner")
     both_sides = split_join(one_side, _as_other(texts), ["other_id"], "inner")
-    similar = both_sides.filter(are_similar(F.col("line"), F.col("other_line"), percent))
+    similar = both_sides.filter(are_similar(percent))
     return materialize(similar.select("id").distinct())
 
 
 def _later_matches(docs: DataFrame, percent: int, buckets: int) -> DataFrame:
     """The `numbers` of the lines to remove from each document, by its `identity`."""
-    distinct = _distinct_lines(docs, percent, buckets)
-    suspects = materialize(_suspects(distinct, percent))
+    distinct = _distinct_lines(docs)
+    screened = materialize(_screened(postings(distinct, buckets, percent), percent))
 
-    suspected = suspects.select("id", F.lit(True).alias("suspect")).distinct()
-    noted = (
+    suspected = screened.select("id", F.lit(True).alias("suspect")).distinct()
+    noted = materialize(
         distinct.join(suspected, "id", "left")
         .filter(F.col("suspect") | (F.col("copies") > 1))
         .select(*_FINGERPRINT, "id", "suspect", F.col("place").alias("first_place"))
     )
+    places = noted.filter("suspect").select("id", F.col("first_place").alias("place"))
+    suspects = materialize(screened.join(places, "id"))
     is_copy = F.col("place") != F.col("first_place")
     occurrences = materialize(
         split_join(_lines(docs), noted, _FINGERPRINT, "inner")
         .filter(is_copy | F.col("suspect"))
-        .select("id", "place", is_copy.alias("is_copy"), F.when(~is_copy, F.col("line")).alias("line"))
+        .withColumns({"is_copy": is_copy, "line": F.when(~is_copy, F.col("line"))})
+        .select("id", "place", "is_copy", "line")
     )
     originals = occurrences.filter(~F.col("is_copy"))
     texts = originals.select("id", "line").distinct()

@@ -8,35 +8,42 @@ Near Duplicate Detection" (2008), and the parity filter is that of Sandes et al.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidehouse.llm.expressions import let, words
+from tidehouse.llm.expressions import words
 from tidehouse.storage.scratch import materialize
 
 RARITY_BUCKETS = 1 << 20
 
 _LEVELS_PER_DOUBLING = 3
-_LEVEL_SHIFT = 56
+_LEVEL_SHIFT = 32
+_HALF_RANGE = 1 << 31
 # A quarter of a line's tokens get a parity word of their own once it has more than so many.
 _QUARTER_FROM = {1: 64, 2: 144, 3: 224}
 
 PARITIES = ["parity", *(f"parity_{quarter}" for quarter in _QUARTER_FROM)]
 
 
-def tokens(line: Column) -> Column:
-    return F.array_distinct(words(line))
+def token_hashes(line: Column) -> Column:
+    """One 32-bit hash for each distinct word of a line.
+
+    Words whose hashes collide still count separately, so that can add candidates but not lose any.
+    """
+    return F.transform(
+        F.array_distinct(words(line)), lambda word: (F.crc32(word) - _HALF_RANGE).cast("int")
+    )
 
 
-def rarity_table(texts: DataFrame, buckets: int = RARITY_BUCKETS) -> Column:
-    """An array with the logarithm of how often the tokens of each hash bucket occur in all texts.
+def rarity_table(lines: DataFrame, buckets: int = RARITY_BUCKETS) -> Column:
+    """An array with the logarithm of how often each bucket occurs among the lines' `hashes`.
 
     It has `buckets` entries, a power of two, whatever the vocabulary. Tokens that share a bucket
-    seem more frequent than they are, which may add candidates but can't lose any.
+    seem more frequent than they are. That costs only speed, as any one order of tokens is exact.
     """
-    found = texts.select(F.explode(words(F.col("text"))).alias("token"))
-    buckets_met = found.select(F.xxhash64("token").bitwiseAND(buckets - 1).alias("bucket"))
-    counts = buckets_met.union(texts.sparkSession.range(buckets)).groupBy("bucket").count()
+    found = lines.select(F.explode("hashes").alias("hash"))
+    met = found.select(F.col("hash").bitwiseAND(buckets - 1).cast("long").alias("bucket"))
+    counts = met.union(lines.sparkSession.range(buckets)).groupBy("bucket").count()
     level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(127))
     entries = F.sort_array(F.collect_list(F.col("bucket") * 128 + level))
-    levels = F.transform(entries, lambda entry: F.shiftleft(entry % 128, _LEVEL_SHIFT))
+    levels = F.transform(entries, lambda both: F.shiftleft(both % 128, _LEVEL_SHIFT) + _HALF_RANGE)
     return materialize(counts.agg(levels.alias("levels"))).scalar()
 
 
@@ -53,34 +60,36 @@ def _parity(keys: Column) -> Column:
     return F.aggregate(keys, F.lit(0).cast("long"), flipped)
 
 
-def with_signature(lines: DataFrame, levels: Column, buckets: int, percent: int) -> DataFrame:
-    """Add to each `line` its `sign`: `size`, `PARITIES`, and the keys of its rarest tokens.
+def postings(lines: DataFrame, buckets: int, percent: int) -> DataFrame:
+    """One row per line and `token` of its prefix, with its `id`, `size`, `rest` and `PARITIES`.
 
-    A key is a token's level of frequency followed by its hash. Two lines with a similarity of
-    `percent` must share a key of that `prefix`.
+    A token's key is its level of frequency followed by its hash, and the prefix is as many of the
+    smallest keys that two lines with a similarity of `percent` must share one.
     """
 
     def key(hashed: Column) -> Column:
-        level = F.coalesce(F.col("levels")[hashed.bitwiseAND(buckets - 1)], F.lit(0))
-        return level.bitwiseOR(F.shiftrightunsigned(hashed, 64 - _LEVEL_SHIFT))
+        return F.coalesce(F.col("levels")[hashed.bitwiseAND(buckets - 1)] + hashed, F.lit(0))
 
     def of_quarter(quarter: int) -> Column:
         own = F.filter(keys, lambda key: key.bitwiseAND(3 << 6) == quarter << 6)
         return F.when(F.size(keys) > _QUARTER_FROM[quarter], _parity(own))
 
-    keys, hashes = F.col("keys"), F.transform(tokens(F.col("line")), lambda word: F.xxhash64(word))
+    keys = F.col("keys")
     parities = [_parity(keys), *map(of_quarter, _QUARTER_FROM)]
     may_lack = (F.size(keys).cast("long") * (100 - percent) / 100).cast("int")
-    sign = F.struct(
+    signature = (
         F.size(keys).alias("size"),
         *(parity.alias(name) for parity, name in zip(parities, PARITIES)),
         F.slice(keys, 1, may_lack + 1).alias("prefix"),
     )
     # Outside of any lambda, and with no null possible, the keys get Spark's primitive sort.
-    keyed = lines.withColumn("levels", levels).select(
-        *lines.columns, F.sort_array(F.transform(hashes, key)).alias("keys")
+    keyed = lines.withColumn("levels", rarity_table(lines, buckets)).select(
+        "id", F.sort_array(F.transform("hashes", key)).alias("keys")
     )
-    return keyed.select(*lines.columns, sign.alias("sign"))
+    signed = materialize(keyed.select("id", *signature))
+    placed = signed.select("*", F.posexplode("prefix").alias("at", "token"))
+    rest = (F.col("size") - F.col("at")).alias("rest")
+    return placed.select("token", "id", "size", rest, *PARITIES)
 
 
 def may_match(percent: int, own: str = "", other: str = "other_") -> Column:
@@ -109,11 +118,8 @@ def may_match(percent: int, own: str = "", other: str = "other_") -> Column:
     return length & position & parity
 
 
-def are_similar(line: Column, other_line: Column, percent: int) -> Column:
-    """Whether the Jaccard similarity of the lines' sets of tokens is `percent` or more."""
-
-    def compare(own: Column, other: Column) -> Column:
-        shared = F.size(F.array_intersect(own, other)).cast("long")
-        return (100 + percent) * shared >= percent * (F.size(own) + F.size(other)).cast("long")
-
-    return let(tokens(line), lambda own: let(tokens(other_line), lambda other: compare(own, other)))
+def are_similar(percent: int) -> Column:
+    """Whether the Jaccard similarity of the words of `line` and `other_line` reaches `percent`."""
+    shared = F.size(F.array_intersect(words(F.col("line")), words(F.col("other_line"))))
+    sizes = F.col("size").cast("long") + F.col("other_size")
+    return (100 + percent) * shared.cast("long") >= percent * sizes
