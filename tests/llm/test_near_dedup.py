@@ -41,18 +41,23 @@ def test_odd_rows_chains_and_close_calls_equal_brute_force(spark):
     assert_rows(found, corpora.near_duplicates(rows))
 
 
-def test_a_large_group_takes_few_comparisons(spark, monkeypatch):
+def test_a_large_group_and_its_near_misses_take_few_comparisons(spark, monkeypatch):
     random, compared, confirm = Random(3), [], near_dedup._confirmed
     base = prose(random, 150)
     texts = [base] * 500 + [edited(random, base, random.randint(1, 3)) for _ in range(1500)]
 
+    def just_missing() -> str:
+        swapped = set(random.sample(range(5, 145, 5), 5))
+        return " ".join("x" if at in swapped else word for at, word in enumerate(base.split()))
+
     def counting(pairs, *others):
         compared.append(pairs.count())
         return confirm(pairs, *others)
 
     monkeypatch.setattr(near_dedup, "_confirmed", counting)
-    found = near_duplicates(documents(spark, enumerate(texts)))
-    assert_rows(found.groupBy("component_id").count(), [(0, len(texts))])
+    outsiders = [just_missing() for _ in range(40)]
+    found = near_duplicates(documents(spark, enumerate(texts + outsiders)))
+    assert_rows(found.filter("component_id = 0").select("doc_id"), zip(range(len(texts))))
     assert sum(compared) <= 2 * len(texts)
 
 

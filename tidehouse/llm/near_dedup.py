@@ -2,9 +2,9 @@
 
 Texts with the same words become one node, so copies are never paired. The nodes of a bucket are
 first compared with its hub alone, which joins most of any group of near copies in linear work.
-Only the pairs that then still lie in different components are compared as well, unless they have
-too few shingles that any other component has. So no bucket is cut short, and yet the many texts
-that merely share a passage aren't compared with each other.
+Only the pairs that then still lie in different components are compared as well, unless an exact
+bound on their difference rules them out. So no bucket is cut short, and yet the many texts that
+merely share a passage, or just miss a large group, aren't compared with all the others.
 """
 
 from collections.abc import Iterator
@@ -25,6 +25,7 @@ from tidehouse.storage.scratch import materialize, materialize_result
 
 _HUBS_TRIED = 2
 _SKETCH = [f"sketch_{word}" for word in range(SKETCH_WORDS)]
+_PARITY = [f"parity_{word}" for word in range(SKETCH_WORDS)]
 
 
 def _signed(docs: DataFrame, scheme: MinHash) -> DataFrame:
@@ -54,17 +55,19 @@ def _members(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("bucket", F.explode("buckets")).drop("buckets", "identity")
 
 
-def _as_other(members: DataFrame) -> DataFrame:
-    return members.toDF(*(name if name == "bucket" else f"other_{name}" for name in members.columns))
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(name if name == "bucket" else f"other_{name}" for name in rows.columns))
+
+
+def _differing_bits(words: list[str]) -> Column:
+    return sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in words)
 
 
 def _plausible(scheme: MinHash, sigmas: float) -> Column:
     """Whether the sizes of two sets and the distance of their odd sketches allow a link."""
     sizes = ("n_shingles", "other_n_shingles")
-    distance = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _SKETCH)
-    return (100 * F.least(*sizes) >= scheme.percent * F.greatest(*sizes)) & (
-        distance <= scheme.sketch_distance(sigmas)
-    )
+    close = _differing_bits(_SKETCH) <= scheme.sketch_distance(sigmas)
+    return (100 * F.least(*sizes) >= scheme.percent * F.greatest(*sizes)) & close
 
 
 def _hub_pairs(members: DataFrame, scheme: MinHash) -> DataFrame:
@@ -98,7 +101,7 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 
 
 def _shareable(nodes: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
-    """How many shingles of each `node` occur in another component, which bounds any overlap."""
+    """The number and the odd sketch of those shingles of a `node` that other components have."""
 
     @F.arrow_udf("array<long>")
     def hashed(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -110,7 +113,13 @@ def _shareable(nodes: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame
     crosses = (F.min("component") < F.max("component")).alias("crosses")
     crossing = shingles.groupBy("shingle").agg(crosses).filter("crosses")
     shared = split_join(shingles, crossing, ["shingle"], "left_semi")
-    return shared.groupBy("node").agg(F.count("*").alias("shareable"))
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(SKETCH_WORDS))
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    parities = (
+        F.bit_xor(F.when(word == number, bit).otherwise(0)).alias(name)
+        for number, name in enumerate(_PARITY)
+    )
+    return shared.groupBy("node").agg(F.count("*").alias("shareable"), *parities)
 
 
 def _open_pairs(placed: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
@@ -122,7 +131,9 @@ def _open_pairs(placed: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFra
     members = materialize(_in_mixed_buckets(_members(hopeful)))
 
     once = ~F.col("other_outsider") | (F.col("component") < F.col("other_component"))
-    overlap = F.least("shareable", "other_shareable")
+    # Each bit that differs takes a shareable shingle that only one of the two has.
+    in_both = (F.col("shareable") + F.col("other_shareable") - _differing_bits(_PARITY)) / 2
+    overlap = F.least("shareable", "other_shareable", in_both)
     may_overlap = (100 + percent) * overlap >= percent * (size + F.col("other_n_shingles"))
     return (
         tiled_join(members.filter("outsider"), _as_other(members), ["bucket"])
@@ -154,7 +165,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame
 def _components(docs: DataFrame, nodes: DataFrame, scheme: MinHash) -> DataFrame:
     """The `root` of each linked `node`."""
     candidates = materialize(_candidates(nodes))
-    every_text = docs.select(identity().alias("identity"), F.col("text").cast("binary").alias("text"))
+    every_text = docs.select(identity().alias("identity"), F.col("text").cast("binary"))
     texts = materialize(
         every_text.dropDuplicates(["identity"]).join(candidates, "identity").select("node", "text")
     )
