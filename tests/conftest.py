@@ -10,7 +10,7 @@ from tidehouse.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        "local[4]",
         {
             "spark.driver.memory": "6g",
             # Generated code runs too briefly here to repay the optimising compiler.

@@ -120,8 +120,10 @@ def test_only_claims_are_joined_with_the_devices(spark):
     logs = valid_logs(frame(spark, "app_logs", messages(log("a", "1"), log("a")))).drop("doc")
     claims, others = (materialize(logs.filter(f"is_new = '{flag}'")) for flag in "10")
     plan = final_plan(repair_claims(claims, others, first_days(claims)))
-    joined, bypass = plan.split("Union")[1].rsplit("\n   +- ", 1)
-    assert "Join" in joined and "FileScan" in bypass
+    # All but the last branch of a union are drawn behind a colon.
+    branches = plan.split("Union")[1]
+    bypass = "".join(line for line in branches.splitlines() if not line.strip().startswith(":"))
+    assert "Join" in branches and "FileScan" in bypass
     assert "Join" not in bypass and "Exchange" not in bypass
 
 

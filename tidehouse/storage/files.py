@@ -34,10 +34,6 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def set_modified(self, epoch_ms: int) -> None:
-        """Date a file, which decides its turn in a file stream."""
-        self._files.setTimes(self._path, epoch_ms, -1)
-
     def publish_as(self, target: "Location") -> None:
         """Rename a finished file or folder, so that it appears at `target` all at once."""
         if target.exists() or not self._files.rename(self._path, target._path):
