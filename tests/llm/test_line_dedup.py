@@ -14,9 +14,9 @@ from tests.llm.corpora import (
     without_similar_lines,
 )
 from tests.support import assert_rows, final_plan
-from tidehouse.llm import line_dedup, line_signatures
+from tidehouse.llm import line_dedup
 from tidehouse.llm.line_dedup import dedup_lines
-from tidehouse.llm.line_signatures import postings, token_hashes
+from tidehouse.llm.line_signatures import postings, signatures, token_hashes
 from tidehouse.llm.queries import deduplicated_lines
 from tidehouse.session import configured
 from tidehouse.storage.scratch import materialize
@@ -59,17 +59,15 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     assert_rows(found.select("doc_id", "text"), [(None, "c"), (1, "a b"), (1, "a b"), (2, "")])
 
 
-def test_prefixes_are_shuffled_once_and_no_row_carries_the_rarity_table(spark, monkeypatch):
-    def noting(rows):
-        plans.append(final_plan(rows))
-        return materialize(rows)
-
-    plans, hashes = [], token_hashes(F.concat(F.lit("a b "), "id"))
-    lines = materialize(spark.range(50).withColumn("hashes", hashes))
-    monkeypatch.setattr(line_signatures, "materialize", noting)
+def test_prefixes_are_shuffled_once_and_no_row_carries_the_rarity_table(spark):
+    hashes = token_hashes(F.concat(F.lit("a b "), "id")).alias("hashes")
+    signed = signatures(materialize(spark.range(50).select(hashes)), 16, 80)
+    signed = signed.withColumn("id", F.monotonically_increasing_id())
+    plan = final_plan(signed)
+    assert plan.count("sort_array") == 1 and " AS levels" not in plan
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "ReusedExchange" in final_plan(line_dedup._screened(postings(lines, 16, 80), 80))
-    assert "Subquery" in plans[-1] and " AS levels" not in plans[-1]
+        screened = line_dedup._screened(postings(materialize(signed)), 80)
+        assert "ReusedExchange" in final_plan(screened)
 
 
 def test_words_with_the_same_hash_are_told_apart(spark):

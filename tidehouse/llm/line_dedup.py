@@ -13,17 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidehouse.llm.expressions import has_word, identity, let
-from tidehouse.llm.frames import with_row_ids
 from tidehouse.llm.line_signatures import (
     RARITY_BUCKETS,
     are_similar,
     is_rarer_than,
     may_match,
     postings,
+    signatures,
     token_hashes,
 )
 from tidehouse.operators.joins import split_join, stack, tiled_join
-from tidehouse.storage.scratch import materialize, materialize_result
+from tidehouse.storage.scratch import Generations, materialize, materialize_result
 
 SIMILARITY_PERCENT = 80
 
@@ -46,15 +46,17 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each different line once: an `id`, its first `place`, its `copies` and its `hashes`."""
+def _distinct_lines(docs: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """Each different line once: an `id`, its first `place`, its `copies` and its signature."""
     hashed = _lines(docs).withColumn("hashes", token_hashes(F.col("line")))
     merged = hashed.groupBy(_FINGERPRINT).agg(
         F.min("place").alias("place"),
         F.count("*").alias("copies"),
         F.first("hashes").alias("hashes"),
     )
-    return with_row_ids(merged, "id")
+    stored = Generations(docs.sparkSession)
+    signed = signatures(stored.advance(merged), buckets, percent)
+    return stored.advance(signed.withColumn("id", F.monotonically_increasing_id()))
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
@@ -98,8 +100,8 @@ def _matched(meetings: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 def _later_matches(docs: DataFrame, percent: int, buckets: int) -> DataFrame:
     """The `numbers` of the lines to remove from each document, by its `identity`."""
-    distinct = _distinct_lines(docs)
-    screened = materialize(_screened(postings(distinct, buckets, percent), percent))
+    distinct = _distinct_lines(docs, percent, buckets)
+    screened = materialize(_screened(postings(distinct), percent))
 
     suspected = screened.select("id", F.lit(True).alias("suspect")).distinct()
     noted = materialize(

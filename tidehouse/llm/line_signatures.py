@@ -60,8 +60,8 @@ def _parity(keys: Column) -> Column:
     return F.aggregate(keys, F.lit(0).cast("long"), flipped)
 
 
-def postings(lines: DataFrame, buckets: int, percent: int) -> DataFrame:
-    """One row per line and `token` of its prefix, with its `id`, `size`, `rest` and `PARITIES`.
+def signatures(lines: DataFrame, buckets: int, percent: int) -> DataFrame:
+    """Replace each line's `hashes` by its `size`, its `PARITIES` and its `prefix`.
 
     A token's key is its level of frequency followed by its hash, and the prefix is as many of the
     smallest keys that two lines with a similarity of `percent` must share one.
@@ -82,11 +82,16 @@ def postings(lines: DataFrame, buckets: int, percent: int) -> DataFrame:
         *(parity.alias(name) for parity, name in zip(parities, PARITIES)),
         F.slice(keys, 1, may_lack + 1).alias("prefix"),
     )
+    others = lines.drop("hashes").columns
     # Outside of any lambda, and with no null possible, the keys get Spark's primitive sort.
     keyed = lines.withColumn("levels", rarity_table(lines, buckets)).select(
-        "id", F.sort_array(F.transform("hashes", key)).alias("keys")
+        *others, F.sort_array(F.transform("hashes", key)).alias("keys")
     )
-    signed = materialize(keyed.select("id", *signature))
+    return keyed.select(*others, *signature)
+
+
+def postings(signed: DataFrame) -> DataFrame:
+    """One row per line and `token` of its prefix, with its `id`, `size`, `rest` and `PARITIES`."""
     placed = signed.select("*", F.posexplode("prefix").alias("at", "token"))
     rest = (F.col("size") - F.col("at")).alias("rest")
     return placed.select("token", "id", "size", rest, *PARITIES)
