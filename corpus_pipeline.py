@@ -21,7 +21,7 @@ from tidehouse.storage.scratch import materialize_result
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, as null and empty texts are, or repetitive, or what a rule rejects."""
+    """Drop what a rule rejects, and what is repetitive or too short, as null texts are."""
     return drop_rejected(docs, trained_rules(spark, sf_dir))
 
 

@@ -29,7 +29,8 @@ _SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu za é ß".split()
 
 
 def prose(random: Random, words: int) -> str:
-    return " ".join("".join(random.choices(_SYLLABLES, k=random.randint(2, 4))) for _ in range(words))
+    syllables = (random.choices(_SYLLABLES, k=random.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def edited(random: Random, text: str, changes: int) -> str:

@@ -32,7 +32,9 @@ def test_query_equals_brute_force(spark, shop_archive):
     assert_rows(deduplicated_lines(spark, smallest), expected_rows(texts))
 
 
-@pytest.mark.parametrize(("percent", "buckets", "screened"), [(80, 1 << 12, 1 << 16), (55, 64, 1024)])
+@pytest.mark.parametrize(
+    ("percent", "buckets", "screened"), [(80, 1 << 12, 1 << 16), (55, 64, 1024)]
+)
 def test_close_calls_of_every_length_equal_brute_force(
     spark, monkeypatch, percent, buckets, screened
 ):

@@ -15,7 +15,7 @@ MARKS = st.none() | st.integers(0, 3)
 
 
 def assert_sound(packed, rows: list[tuple], packing: Packing) -> float:
-    """Nothing is lost or cut needlessly, and no bin breaks a limit. Returns how full the bins are."""
+    """Nothing is lost or cut needlessly, and no bin breaks a limit. Returns how full they are."""
     pieces, bins = packed.collect(), defaultdict(list)
     assert Counter((p.doc_id, p.start, " ".join(words(p.text))) for p in pieces) == Counter(
         (doc_id, start, " ".join(found[start : start + packing.capacity]))
@@ -66,8 +66,8 @@ def test_odd_rows_a_hot_source_and_many_copies_are_packed_alike_however_partitio
     random, packing = Random(0), Packing(capacity=100, per_source=1, pool_size=200)
     rows = odd_rows() + [(200, "a copy", "en", "mirror")] * 150
     rows += [
-        (number, prose(random, random.randint(1, 130)), "en", f"site {random.randint(0, 2) * number}")
-        for number in range(300, 600)
+        (n, prose(random, random.randint(1, 130)), "en", f"site {random.randint(0, 2) * n}")
+        for n in range(300, 600)
     ]
     docs = with_clashing_columns(documents(spark, rows))
     packed = pack_documents(docs, packing)

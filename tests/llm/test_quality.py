@@ -59,7 +59,7 @@ def test_covering_recovers_hidden_conjunctions_despite_wrong_labels():
     features = random.random((6000, len(names)))
     bad = (features[:, 0] > 0.9) | ((features[:, 1] > 0.6) & (features[:, 2] <= 0.3))
     rules = cover(features, bad ^ (random.random(len(bad)) < 0.02)).rules
-    learned = {frozenset((c.feature, c.above, round(c.threshold, 1)) for c in rule) for rule in rules}
+    learned = {frozenset((*part[:2], round(part.threshold, 1)) for part in rule) for rule in rules}
     assert len(rules) <= 3
     assert learned >= {
         frozenset([(names[0], True, 0.9)]),
@@ -89,7 +89,7 @@ def test_classifier_agrees_with_held_out_labels(spark, shop_archive):
 
 
 def test_a_doubtful_text_follows_its_site_and_sparse_sites_follow_the_corpus(spark):
-    # The model takes a text without symbols for good and one with three for bad; one leaves it torn.
+    # To this model no symbol means good and three mean bad, while one leaves it torn.
     model = QualityModel(4.0, (-4 / np.log(2), *[0.0] * (len(FEATURES) - 1)), 0.0)
     good, doubtful, bad = "a", "#", "###"
     sites = {

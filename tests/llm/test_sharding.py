@@ -24,10 +24,9 @@ def test_query_places_every_document(spark, shop_archive):
     texts = stored(shop_archive, "documents").select(["doc_id", "text"])
     sharded = shard_assignments(spark, shop_archive)
     assert_balanced_and_gapless(sharded, 40, len(texts))
-    assert_rows(
-        sharded.drop("shard", "slot"),
-        ((n, len(text.encode()) + 16, crc32(text.encode()), "rows", None) for n, text in tuples(texts)),
-    )
+    encoded = ((doc_id, text.encode()) for doc_id, text in tuples(texts))
+    expected = ((doc_id, len(text) + 16, crc32(text), "rows", None) for doc_id, text in encoded)
+    assert_rows(sharded.drop("shard", "slot"), expected)
 
 
 @given(st.lists(st.integers(0, 40), min_size=12, max_size=12), st.sampled_from([0.0, 0.1, 1.0]))
@@ -40,7 +39,8 @@ def test_a_key_passes_only_full_shards_on_its_way_clockwise(counts, slack):
     assert all(load <= capacities[shard] for shard, load in loads.items())
     for home, shard in zip(homes, shards):
         clockwise = ring.owners[home:] + ring.owners[:home]
-        assert all(loads[other] == capacities[other] for other in clockwise[: clockwise.index(shard)])
+        passed = clockwise[: clockwise.index(shard)]
+        assert all(loads[other] == capacities[other] for other in passed)
 
 
 def test_few_keys_move_when_a_shard_or_rows_are_added(spark):
@@ -64,7 +64,8 @@ def test_odd_rows_and_a_hot_key_are_balanced_and_written(spark, tmp_path):
     assert_balanced_and_gapless(sharded, 5, docs.count())
     write_shards(sharded, f"{tmp_path}/shards", rows_per_file=50)
     written = spark.read.parquet(f"{tmp_path}/shards")
-    assert_rows(written.select("doc_id", "text", "rank"), tuples(docs.select("doc_id", "text", "rank")))
+    own = ["doc_id", "text", "rank"]
+    assert_rows(written.select(own), tuples(docs.select(own)))
     assert written.groupBy(F.input_file_name()).count().count() == 10
 
 

@@ -16,13 +16,14 @@ ODD_URLS = [
     *(None, "", "example.org/es/", "://", "http://org", "http://ORG/", "http://notorg/"),
     *("http://a.Example.org/es/1?x=/y#z", "http://example.org/en/1", "http://example.org/en/2"),
     *("http://badexample.org/es/", "http://a.com/FR/", "http://a.com?/de/", "http://a.com:80/de/"),
-    *("x?to=http://É.com/de/\n", "http://a.com/de/", "http://a.com/de/", "http://a.org/" + "é" * 50_000),
+    *("x?to=http://É.com/de/\n", "http://a.com/de/", "http://a.com/de/"),
+    "http://a.org/" + "é" * 50_000,
 ]
 
 
 def made_up_urls(random: Random, count: int) -> list[tuple[str, bool]]:
     def url(rejected: bool) -> str:
-        names = ("win", "bet", "pills", "free", "x") if rejected else ("news", "wiki", "docs", "free")
+        names = ("win bet pills free x" if rejected else "news wiki docs free").split()
         host = "-".join(random.choices(names, k=2))
         return f"https://{host}{random.randint(0, 99)}.test/{random.randint(0, 9999)}"
 
@@ -46,7 +47,8 @@ def test_query_follows_the_rules_and_the_model_learns_them(spark, shop_archive):
 def test_odd_urls_and_clashing_columns(spark):
     pages = pa.table({"page_id": [None, *range(1, len(ODD_URLS))], "url": ODD_URLS})
     mine = dict.fromkeys(("host", "rule", "verdict", "rejected", "block_probability"), F.lit(1))
-    assert_follows_rules(filter_urls(spark.createDataFrame(pages).withColumns(mine), URL_RULES), pages)
+    judged = filter_urls(spark.createDataFrame(pages).withColumns(mine), URL_RULES)
+    assert_follows_rules(judged, pages)
 
 
 def test_ratios_equal_plain_witten_bell_smoothing(spark):
@@ -77,7 +79,8 @@ def test_unseen_urls_are_told_apart_with_calibrated_probabilities(spark, max_gra
     model = fit_url_model(training, max_grams=max_grams)
     assert len(model.grams) <= max_grams + 1
     right = ((F.col("verdict") == "block") == F.col("rejected")).cast("int")
-    accuracy, mean = filter_urls(unseen, [], model).agg(F.avg(right), F.avg("block_probability")).first()
+    judged = filter_urls(unseen, [], model)
+    accuracy, mean = judged.agg(F.avg(right), F.avg("block_probability")).first()
     assert accuracy > 0.95 and mean == pytest.approx(0.25, abs=0.03)
 
 

@@ -29,7 +29,9 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np
     """The chunks of a few texts at a time, in UTF-8, with their hashes."""
     for texts in portions(batch["text"] for batch in batches):
         chunks = [
-            text[start:end].encode() for text in texts.to_pylist() for start, end in chunk_spans(text)
+            text[start:end].encode()
+            for text in texts.to_pylist()
+            for start, end in chunk_spans(text)
         ]
         yield chunks, np.fromiter(map(xxh3_64_intdigest, chunks), np.uint64).view(np.int64)
 
@@ -62,7 +64,10 @@ class BytePairCodec:
         self._definition = self._broadcast(definition)
 
     def shared_chunks(
-        self, docs: DataFrame, max_chunks: int = MAX_SHARED_CHUNKS, max_bytes: int = MAX_SHARED_BYTES
+        self,
+        docs: DataFrame,
+        max_chunks: int = MAX_SHARED_CHUNKS,
+        max_bytes: int = MAX_SHARED_BYTES,
     ) -> SharedChunks:
         """Encode once the chunks that occur most often, and more than once, in all of `docs`.
 
@@ -74,7 +79,8 @@ class BytePairCodec:
         def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             missing = set(wanted)
             for chunks, hashes in _chunks(batches):
-                found = {key: chunk for key, chunk in zip(hashes.tolist(), chunks) if key in missing}
+                keyed = zip(hashes.tolist(), chunks)
+                found = {key: chunk for key, chunk in keyed if key in missing}
                 missing.difference_update(found)
                 yield pa.record_batch({"chunk": pa.array(list(found.values()), pa.string())})
 

@@ -43,7 +43,7 @@ def _words(text: bytes) -> list[bytes]:
 
 @dataclass(frozen=True)
 class MinHash:
-    """Texts are alike if their sets of word shingles have a Jaccard similarity of `percent` or more.
+    """Texts are alike if the Jaccard similarity of their sets of shingles reaches `percent`.
 
     With the defaults, a pair at exactly 75% shares no band less than once in a million times, and
     its sketches differ by more than `sigmas` standard deviations more rarely still.
@@ -62,7 +62,7 @@ class MinHash:
     def sketch_distance(self, sigmas: float = 0.0) -> float:
         """In how many bits the sketches of two texts at the threshold differ, plus a margin."""
         share = 1 - self.percent / 100
-        # Each sample that differs flips two bits, and a bit stays as it was if flipped evenly often.
+        # Each sample that differs flips two bits, and an even number of flips cancels out.
         even = math.exp(-4 * self.samples * share / _SKETCH_BITS)
         from_sampling = (2 * even) ** 2 * self.samples * share * (1 - share)
         from_folding = _SKETCH_BITS / 4 * (1 - even**2) - 2 * self.samples * share * even**2

@@ -85,7 +85,8 @@ def _best_condition(features: np.ndarray, bad: np.ndarray) -> Condition | None:
             continue
         rows_below = np.cumsum(np.bincount(positions))[:-1]
         bad_below = np.cumsum(np.bincount(positions, bad))[:-1]
-        sides = {False: (bad_below, rows_below), True: (bad.sum() - bad_below, len(bad) - rows_below)}
+        bad_above, rows_above = bad.sum() - bad_below, len(bad) - rows_below
+        sides = {False: (bad_below, rows_below), True: (bad_above, rows_above)}
         for above, (hits, covered) in sides.items():
             gains = hits * np.log(np.maximum(hits, 1) / covered / bad.mean())
             cut = int(gains.argmax())

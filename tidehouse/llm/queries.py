@@ -37,7 +37,7 @@ URL_RULES = (
 
 
 def is_held_out() -> Column:
-    """Whether a document is in the quarter whose labels no model sees, so that it can judge them."""
+    """Whether a document is in the quarter whose labels serve only to judge the models."""
     remainder = F.crc32(F.col("doc_id").cast("string")) % 4
     return remainder.eqNullSafe(2)
 
@@ -80,7 +80,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode each document, and give digests of both. The default is $TOKENIZER_DIR."""
     codec = BytePairCodec(spark, Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     encoded = encode_documents(documents(spark, data_dir), codec)

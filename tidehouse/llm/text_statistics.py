@@ -49,7 +49,7 @@ def _words_in_repeats(windows: Column) -> Column:
 
         return F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda a, b: a + b)
 
-    placed = F.transform(windows, lambda w, index: F.struct(w.alias("window"), index.alias("start")))
+    placed = F.transform(windows, lambda run, at: F.struct(run.alias("window"), at.alias("start")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
     return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
 

@@ -201,8 +201,9 @@ def _minimise(vectors: pa.Table, size: int, sparsity: float, fairness: float) ->
     """
     labelled = vectors["label"].is_valid().to_numpy()
     targets, counts = vectors["label"].fill_null(0).to_numpy(), vectors["count"].to_numpy()
-    features, values = (pc.list_flatten(vectors[name]).to_numpy() for name in ("features", "values"))
-    owners = np.repeat(np.arange(len(vectors)), pc.list_value_length(vectors["features"]).to_numpy())
+    features = pc.list_flatten(vectors["features"]).to_numpy()
+    values = pc.list_flatten(vectors["values"]).to_numpy()
+    owners = np.repeat(np.arange(len(vectors)), pc.list_value_length(vectors["values"]).to_numpy())
     by_feature = np.argsort(features, kind="stable")
     ends = np.cumsum(np.bincount(features, minlength=size))
     columns = [(owners[part], values[part]) for part in np.split(by_feature, ends)[:-1]]
@@ -265,7 +266,9 @@ def fit_toxicity_model(
     return ToxicityModel({name: w for name, w in zip(features, fitted) if w}, *fitted[-2:])
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add to every row its `score` from 0 to 1, and `predicted`: 1 from `threshold` on, else 0."""
     scored = docs.withColumn("score", model.score(F.col("text")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
