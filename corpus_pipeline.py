@@ -31,7 +31,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are similar to an earlier one. Every row stays, even if emptied."""
+    """Remove the lines that are similar to an earlier one, and the documents that this empties."""
     return drop_repeated_lines(docs)
 
 

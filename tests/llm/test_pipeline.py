@@ -25,7 +25,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, shop_archive):
 
     ids = sorted(polite)
     expected = corpora.without_similar_lines(polite[doc_id] for doc_id in ids)
-    assert trimmed == {doc_id: text for doc_id, (text, _) in zip(ids, expected)}
+    assert trimmed == {doc_id: text for doc_id, (text, _) in zip(ids, expected) if text.strip()}
     groups = corpora.near_duplicates(list(trimmed.items()))
     assert unique == {doc_id: trimmed[doc_id] for doc_id, *_, kept in groups if kept}
 
@@ -38,7 +38,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, shop_archive):
 
 @pytest.mark.parametrize(
     ("name", "rows_left"),
-    [("quality_rules", 10), ("toxicity", 21), ("line_dedup", 21), ("minhash_near_dedup", 16)],
+    [("quality_rules", 10), ("toxicity", 21), ("line_dedup", 19), ("minhash_near_dedup", 16)],
 )
 def test_a_stage_keeps_the_columns_of_odd_rows(spark, shop_archive, name, rows_left):
     docs = with_clashing_columns(documents(spark, odd_rows()))

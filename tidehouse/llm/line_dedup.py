@@ -170,8 +170,12 @@ def dedup_lines(
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """The texts of `dedup_lines` with the rows' own columns; `n_chars`, if present, is updated."""
-    cleaned = _cleaned(docs, percent, RARITY_BUCKETS).select("row.*")
+    """The texts of `dedup_lines` with the rows' own columns; `n_chars`, if present, is updated.
+
+    A document that loses all its words goes with them. One that never had any stays as it is.
+    """
+    has_content = (F.col("n_removed_lines") == 0) | has_word(F.col("row.text"))
+    cleaned = _cleaned(docs, percent, RARITY_BUCKETS).filter(has_content).select("row.*")
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
