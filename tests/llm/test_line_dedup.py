@@ -1,5 +1,4 @@
 from random import Random
-from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,11 +72,21 @@ def test_prefixes_are_shuffled_once_and_no_row_carries_the_rarity_table(spark):
 
 
 def test_words_with_the_same_hash_are_told_apart(spark):
-    assert crc32(b"plumless") == crc32(b"buckeroo")
-    texts = ["plumless", "buckeroo", "plumless buckeroo a b", "plumless buckeroo a b c"]
+    vocabulary = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    hashed = vocabulary.select("word", token_hashes(F.col("word")).alias("hashes"))
+    alike = hashed.groupBy("hashes").agg(F.collect_list("word").alias("words"))
+    one, other = alike.filter(F.size("words") == 2).first().words
+    texts = [one, other, f"{one} {other} a b", f"{one} {other} a b c"]
     found = dedup_lines(documents(spark, enumerate(texts)), rarity_buckets=16)
     assert_rows(found.select("doc_id", "text", "n_removed_lines"), expected_rows(texts))
 
 
+def test_only_ascii_white_space_separates_words(spark):
+    spaces = [" ", "\t", "\x0b", "\x0c", "\r", "\x1f", "\x85", "\xa0", "\u2003"]
+    texts = [f"{space}a{space}b\n{space}\n{space}" for space in spaces]
+    found = dedup_lines(documents(spark, enumerate(texts)), rarity_buckets=16)
+    assert_rows(found.select("doc_id", "n_removed_lines"), [(0, 0), *((n, 1) for n in range(1, 9))])
+
+
 def test_no_rows(spark):
     assert dedup_lines(documents(spark, []), rarity_buckets=16).isEmpty()

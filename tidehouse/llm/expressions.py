@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
+_RARE_SPACE = "\t\x0b\x0c\r"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute `value` once and hand it to `body`.
@@ -31,12 +34,20 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(_replaced(text, WHITE_SPACE[1:], " "), " "), "")
 
 
+def word_set(line: Column) -> Column:
+    """The distinct words of one line. Looking for a character is cheaper than replacing it."""
+    has_rare_space = reduce(or_, map(line.contains, _RARE_SPACE))
+    spaced = F.when(has_rare_space, _replaced(line, _RARE_SPACE, " ")).otherwise(line)
+    return F.array_remove(F.array_distinct(F.split(spaced, " ")), "")
+
+
 def without_white_space(text: Column) -> Column:
     return _replaced(text, WHITE_SPACE, "")
 
 
 def has_word(text: Column) -> Column:
-    return text.rlike(r"\S")
+    """Whether a text has a word. Its first character mostly tells, without decoding the rest."""
+    return (F.ascii(text) > ord(" ")) | text.rlike(r"\S")
 
 
 def identity() -> Column:

@@ -8,7 +8,7 @@ Near Duplicate Detection" (2008), and the parity filter is that of Sandes et al.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidehouse.llm.expressions import words
+from tidehouse.llm.expressions import word_set
 from tidehouse.storage.scratch import materialize
 
 RARITY_BUCKETS = 1 << 20
@@ -27,9 +27,7 @@ def token_hashes(line: Column) -> Column:
 
     Words whose hashes collide still count separately, so that can add candidates but not lose any.
     """
-    return F.transform(
-        F.array_distinct(words(line)), lambda word: (F.crc32(word) - _HALF_RANGE).cast("int")
-    )
+    return F.transform(word_set(line), lambda word: F.hash(word))
 
 
 def rarity_table(lines: DataFrame, buckets: int = RARITY_BUCKETS) -> Column:
@@ -125,6 +123,6 @@ def may_match(percent: int, own: str = "", other: str = "other_") -> Column:
 
 def are_similar(percent: int) -> Column:
     """Whether the Jaccard similarity of the words of `line` and `other_line` reaches `percent`."""
-    shared = F.size(F.array_intersect(words(F.col("line")), words(F.col("other_line"))))
+    shared = F.size(F.array_intersect(word_set(F.col("line")), word_set(F.col("other_line"))))
     sizes = F.col("size").cast("long") + F.col("other_size")
     return (100 + percent) * shared.cast("long") >= percent * sizes
