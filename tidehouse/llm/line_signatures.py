@@ -105,20 +105,23 @@ def may_match(percent: int, own: str = "", other: str = "other_") -> Column:
     def both(name: str) -> tuple[Column, Column]:
         return F.col(own + name).cast("long"), F.col(other + name).cast("long")
 
+    def allows(unshared: Column) -> Column:
+        return (100 + percent) * unshared <= (100 - percent) * (size + other_size)
+
     size, other_size = both("size")
     length = 100 * F.least(size, other_size) >= percent * F.greatest(size, other_size)
     most_shared = F.least(*both("rest"))
     position = (100 + percent) * most_shared >= percent * (size + other_size)
 
     # Every bit in which two parity words differ takes a token that only one of the lines has.
-    remainder, *quarters = (one.bitwiseXOR(another) for one, another in map(both, PARITIES))
-    least_unshared = F.lit(0)
+    whole, *quarters = (one.bitwiseXOR(another) for one, another in map(both, PARITIES))
+    remainder, least_unshared = whole, F.lit(0)
     for quarter in (F.coalesce(quarter, F.lit(0)) for quarter in quarters):
         least_unshared += F.bit_count(quarter)
         remainder = remainder.bitwiseXOR(quarter)
     least_unshared += F.bit_count(remainder)
-    parity = (100 + percent) * least_unshared <= (100 - percent) * (size + other_size)
-    return length & position & parity
+    # One count of bits turns most pairs away, so it comes before the finer tests.
+    return allows(F.bit_count(whole)) & position & length & allows(least_unshared)
 
 
 def are_similar(percent: int) -> Column:
