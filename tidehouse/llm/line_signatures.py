@@ -50,12 +50,13 @@ def is_rarer_than(token_key: Column, count: int) -> Column:
     return token_key < (_LEVELS_PER_DOUBLING * (count.bit_length() - 1)) << _LEVEL_SHIFT
 
 
-def _parity(keys: Column) -> Column:
-    def flipped(bits: Column, key: Column) -> Column:
-        place = key.bitwiseAND(63).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+def _parity(hashes: Column) -> Column:
+    """A word in which each hash has flipped one bit. A shift reads only a hash's last six bits."""
 
-    return F.aggregate(keys, F.lit(0).cast("long"), flipped)
+    def flipped(bits: Column, hashed: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), hashed))
+
+    return F.aggregate(hashes, F.lit(0).cast("long"), flipped)
 
 
 def signatures(lines: DataFrame, buckets: int, percent: int) -> DataFrame:
@@ -69,11 +70,11 @@ def signatures(lines: DataFrame, buckets: int, percent: int) -> DataFrame:
         return F.coalesce(F.col("levels")[hashed.bitwiseAND(buckets - 1)] + hashed, F.lit(0))
 
     def of_quarter(quarter: int) -> Column:
-        own = F.filter(keys, lambda key: key.bitwiseAND(3 << 6) == quarter << 6)
+        own = F.filter(hashes, lambda hashed: hashed.bitwiseAND(3 << 6) == quarter << 6)
         return F.when(F.size(keys) > _QUARTER_FROM[quarter], _parity(own))
 
-    keys = F.col("keys")
-    parities = [_parity(keys), *map(of_quarter, _QUARTER_FROM)]
+    hashes, keys = F.col("hashes"), F.col("keys")
+    parities = [_parity(hashes), *map(of_quarter, _QUARTER_FROM)]
     may_lack = (F.size(keys).cast("long") * (100 - percent) / 100).cast("int")
     signature = (
         F.size(keys).alias("size"),
@@ -83,7 +84,7 @@ def signatures(lines: DataFrame, buckets: int, percent: int) -> DataFrame:
     others = lines.drop("hashes").columns
     # Outside of any lambda, and with no null possible, the keys get Spark's primitive sort.
     keyed = lines.withColumn("levels", rarity_table(lines, buckets)).select(
-        *others, F.sort_array(F.transform("hashes", key)).alias("keys")
+        *others, hashes, F.sort_array(F.transform(hashes, key)).alias("keys")
     )
     return keyed.select(*others, *signature)
 
