@@ -23,6 +23,7 @@ from tidehouse.llm.line_signatures import (
     token_hashes,
 )
 from tidehouse.operators.joins import split_join, stack, tiled_join
+from tidehouse.session import configured
 from tidehouse.storage.scratch import Generations, materialize, materialize_result
 
 SIMILARITY_PERCENT = 80
@@ -31,6 +32,8 @@ _FINGERPRINT = ["hash", "second_hash"]
 _SCREENED_BELOW = 1 << 16
 _CROWD = 4
 _LANES = 4
+# Hashes have too many values for a dictionary to repay the work of building it.
+_PLAIN_PARQUET = {"parquet.enable.dictionary": "false"}
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -55,8 +58,9 @@ def _distinct_lines(docs: DataFrame, percent: int, buckets: int) -> DataFrame:
         F.first("hashes").alias("hashes"),
     )
     stored = Generations(docs.sparkSession)
-    signed = signatures(stored.advance(merged), buckets, percent)
-    return stored.advance(signed.withColumn("id", F.monotonically_increasing_id()))
+    with configured(docs.sparkSession, _PLAIN_PARQUET):
+        signed = signatures(stored.advance(merged), buckets, percent)
+        return stored.advance(signed.withColumn("id", F.monotonically_increasing_id()))
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
