@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidehouse.llm.expressions import word_set
+from tidehouse.session import configured
 from tidehouse.storage.scratch import materialize
 
 RARITY_BUCKETS = 1 << 20
@@ -18,6 +19,8 @@ _LEVEL_SHIFT = 32
 _HALF_RANGE = 1 << 31
 # A quarter of a line's tokens get a parity word of their own once it has more than so many.
 _QUARTER_FROM = {1: 64, 2: 144, 3: 224}
+# By default Spark's generated map holds 65,536 keys, and the others go to a slower one.
+_LARGE_COUNTING_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 PARITIES = ["parity", *(f"parity_{quarter}" for quarter in _QUARTER_FROM)]
 
@@ -38,11 +41,15 @@ def rarity_table(lines: DataFrame, buckets: int = RARITY_BUCKETS) -> Column:
     """
     found = lines.select(F.explode("hashes").alias("hash"))
     met = found.select(F.col("hash").bitwiseAND(buckets - 1).cast("long").alias("bucket"))
-    counts = met.union(lines.sparkSession.range(buckets)).groupBy("bucket").count()
+    # Counting before the union keeps every token inside one generated loop.
+    once_each = lines.sparkSession.range(buckets).select("id", F.lit(1))
+    padded = met.groupBy("bucket").count().union(once_each)
+    counts = padded.groupBy("bucket").agg(F.sum("count").alias("count"))
     level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(127))
     entries = F.sort_array(F.collect_list(F.col("bucket") * 128 + level))
     levels = F.transform(entries, lambda both: F.shiftleft(both % 128, _LEVEL_SHIFT) + _HALF_RANGE)
-    return materialize(counts.agg(levels.alias("levels"))).scalar()
+    with configured(lines.sparkSession, _LARGE_COUNTING_MAP):
+        return materialize(counts.agg(levels.alias("levels"))).scalar()
 
 
 def is_rarer_than(token_key: Column, count: int) -> Column:
