@@ -97,8 +97,12 @@ def signatures(lines: DataFrame, buckets: int, percent: int) -> DataFrame:
 
 
 def postings(signed: DataFrame) -> DataFrame:
-    """One row per line and `token` of its prefix, with its `id`, `size`, `rest` and `PARITIES`."""
-    placed = signed.select("*", F.posexplode("prefix").alias("at", "token"))
+    """One row per line and `token` of its prefix, with its `id`, `size`, `rest` and `PARITIES`.
+
+    A parity word that a line is too short for is 0, which spares each comparison a test for null.
+    """
+    filled = [F.coalesce(name, F.lit(0)).alias(name) for name in ("id", "size", *PARITIES)]
+    placed = signed.select(*filled, F.posexplode("prefix").alias("at", "token"))
     rest = (F.col("size") - F.col("at")).alias("rest")
     return placed.select("token", "id", "size", rest, *PARITIES)
 
@@ -124,7 +128,8 @@ def may_match(percent: int, own: str = "", other: str = "other_") -> Column:
     # Every bit in which two parity words differ takes a token that only one of the lines has.
     whole, *quarters = (one.bitwiseXOR(another) for one, another in map(both, PARITIES))
     remainder, least_unshared = whole, F.lit(0)
-    for quarter in (F.coalesce(quarter, F.lit(0)) for quarter in quarters):
+    for differing, too_short in zip(quarters, _QUARTER_FROM.values()):
+        quarter = F.when(F.least(size, other_size) > too_short, differing).otherwise(0)
         least_unshared += F.bit_count(quarter)
         remainder = remainder.bitwiseXOR(quarter)
     least_unshared += F.bit_count(remainder)
