@@ -38,7 +38,7 @@ def word_set(line: Column) -> Column:
     """The distinct words of one line. Looking for a character is cheaper than replacing it."""
     has_rare_space = reduce(or_, map(line.contains, _RARE_SPACE))
     spaced = F.when(has_rare_space, _replaced(line, _RARE_SPACE, " ")).otherwise(line)
-    return F.array_remove(F.array_distinct(F.split(spaced, " ")), "")
+    return F.array_except(F.split(spaced, " "), F.array(F.lit("")))
 
 
 def without_white_space(text: Column) -> Column:
