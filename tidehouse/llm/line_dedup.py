@@ -34,6 +34,8 @@ _CROWD = 4
 _LANES = 4
 # Hashes have too many values for a dictionary to repay the work of building it.
 _PLAIN_PARQUET = {"parquet.enable.dictionary": "false"}
+# Where each partition of one side is measured to be this small, a join needn't sort the other.
+_LOOK_UP_BY_HASH = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -102,11 +104,8 @@ def _matched(meetings: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return materialize(similar.select("id").distinct())
 
 
-def _later_matches(docs: DataFrame, percent: int, buckets: int) -> DataFrame:
-    """The `numbers` of the lines to remove from each document, by its `identity`."""
-    distinct = _distinct_lines(docs, percent, buckets)
-    screened = materialize(_screened(postings(distinct), percent))
-
+def _repeats(docs: DataFrame, distinct: DataFrame, screened: DataFrame, percent: int) -> DataFrame:
+    """The `identity` and `number` of each copy or confirmed variant of an earlier line."""
     suspected = screened.select("id", F.lit(True).alias("suspect")).distinct()
     noted = materialize(
         distinct.join(suspected, "id", "left")
@@ -123,7 +122,7 @@ def _later_matches(docs: DataFrame, percent: int, buckets: int) -> DataFrame:
         .select("id", "place", "is_copy", "line")
     )
     originals = occurrences.filter(~F.col("is_copy"))
-    texts = originals.select("id", "line").distinct()
+    texts = materialize(originals.select("id", "line").distinct())
 
     tried = split_join(suspects, _as_other(_earliest_of_crowds(suspects)), ["token"], "inner")
     settled = _matched(tried, texts, percent)
@@ -131,7 +130,15 @@ def _later_matches(docs: DataFrame, percent: int, buckets: int) -> DataFrame:
     rest = _matched(tiled_join(still_open, _as_other(suspects), ["token"]), texts, percent)
 
     variants = split_join(originals, stack(settled, rest), ["id"], "left_semi")
-    removed = stack(occurrences.filter("is_copy"), variants).select("place.*")
+    return stack(occurrences.filter("is_copy"), variants).select("place.*")
+
+
+def _later_matches(docs: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """The `numbers` of the lines to remove from each document, by its `identity`."""
+    distinct = _distinct_lines(docs, percent, buckets)
+    screened = materialize(_screened(postings(distinct), percent))
+    with configured(docs.sparkSession, _LOOK_UP_BY_HASH):
+        removed = _repeats(docs, distinct, screened, percent)
     return removed.groupBy("identity").agg(F.collect_set("number").alias("numbers"))
 
 
