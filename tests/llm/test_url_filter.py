@@ -1,7 +1,9 @@
 """URL rules and the character models. All addresses here are made up for the tests."""
 
 import math
+from collections import Counter, defaultdict
 from random import Random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -11,6 +13,7 @@ from tests.llm.corpora import run_sql, stored
 from tests.support import assert_same
 from tidehouse.llm.queries import URL_RULES, url_verdicts
 from tidehouse.llm.url_filter import filter_urls, fit_url_model
+from tidehouse.session import configured
 
 ODD_URLS = [
     *(None, "", "example.org/es/", "://", "http://org", "http://ORG/", "http://notorg/"),
@@ -63,21 +66,71 @@ def test_ratios_equal_plain_witten_bell_smoothing(spark):
         return (seen.count(character) + kinds * shorter) / (len(seen) + kinds) if seen else shorter
 
     model = fit_url_model(labelled, order=3)
-    for url in ("https://win-docs7.test/1", "ftp://ÿ", ""):
+    urls = ("https://win-docs7.test/1", "ftp://ÿ", "")
+    ratios = dict(model.with_ratio(spark.createDataFrame(zip(urls), "url string")).collect())
+    for url in urls:
         padded = f"\x02\x02{url}\x03"
         steps = [(padded[at : at + 2], padded[at + 2]) for at in range(len(url) + 1)]
         total = sum(math.log(likelihood(True, *step) / likelihood(False, *step)) for step in steps)
-        assert model.ratio(url) == pytest.approx(total / len(steps))
+        assert ratios[url] == pytest.approx(total / len(steps))
 
 
-@pytest.mark.parametrize("max_grams", [300, 100_000])
-def test_unseen_urls_are_told_apart_with_calibrated_probabilities(spark, max_grams):
+def test_the_rarest_grams_of_a_large_model_count_whether_or_not_it_is_broadcast(spark):
+    random = Random(0)
+    rows = [
+        (f"{url}/{''.join(random.choices(ascii_lowercase, k=60))}", rejected)
+        for url, rejected in made_up_urls(random, 1200)
+    ]
+    labelled = spark.createDataFrame(rows, "url string, rejected boolean")
+
+    def steps(url: str) -> list[tuple[str, str]]:
+        padded = f"\x02\x02\x02\x02{url}\x03"
+        return [(padded[at : at + 4], padded[at + 4]) for at in range(len(url) + 1)]
+
+    followers = defaultdict(Counter)
+    for url, rejected in labelled.filter(F.pmod(F.xxhash64("url"), F.lit(5)) != 0).collect():
+        for context, character in steps(url):
+            for start in range(5):
+                followers[rejected, context[start:]][character] += 1
+    assert len({key[1] + last for key, seen in followers.items() for last in seen}) > 120_000
+
+    def likelihood(rejected: bool, context: str, character: str) -> float:
+        shorter = likelihood(rejected, context[1:], character) if context else 1 / 256
+        seen = followers[rejected, context]
+        kinds = len(seen)
+        return (seen[character] + kinds * shorter) / (seen.total() + kinds) if seen else shorter
+
+    model = fit_url_model(labelled)
+
+    def expected(url: str) -> float:
+        logs = [math.log(likelihood(True, *step) / likelihood(False, *step)) for step in steps(url)]
+        return 1 / (1 + math.exp(-model.intercept - model.slope * sum(logs) / len(logs)))
+
+    urls = [url for url, _ in rows[:200]] + [None, "", "ftp://ÿ😀", rows[0][0]]
+    pages = spark.createDataFrame(enumerate(urls), "page_id long, url string")
+
+    def probabilities(pages) -> list[float]:
+        return [row.block_probability for row in sorted(filter_urls(pages, [], model).collect())]
+
+    found = probabilities(pages)
+    assert found == pytest.approx([expected(url or "") for url in urls], rel=1e-9)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert probabilities(pages.repartition(7)) == found
+
+
+def test_a_model_of_one_class_gives_even_odds(spark):
+    rows = [(url, True) for url, _ in made_up_urls(Random(0), 20)]
+    labelled = spark.createDataFrame(rows, "url string, rejected boolean")
+    judged = filter_urls(labelled, [], fit_url_model(labelled))
+    assert [row.block_probability for row in judged.collect()] == [0.5] * 20
+
+
+def test_unseen_urls_are_told_apart_with_calibrated_probabilities(spark):
     training, unseen = (
         spark.createDataFrame(made_up_urls(Random(seed), 3000), "url string, rejected boolean")
         for seed in (1, 2)
     )
-    model = fit_url_model(training, max_grams=max_grams)
-    assert len(model.grams) <= max_grams + 1
+    model = fit_url_model(training)
     right = ((F.col("verdict") == "block") == F.col("rejected")).cast("int")
     judged = filter_urls(unseen, [], model)
     accuracy, mean = judged.agg(F.avg(right), F.avg("block_probability")).first()

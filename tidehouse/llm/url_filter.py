@@ -2,65 +2,108 @@
 
 One variable-order Markov model is counted from all accepted URLs and one from all rejected ones,
 with Witten-Bell smoothing. The difference of their log-likelihoods per character is calibrated into
-a probability by Platt scaling on URLs that were held back from the counts.
+a probability by Platt scaling on URLs that were held back from the counts. The models keep every
+gram, so they are tables that grow with the input, and URLs are scored by joins.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidehouse.llm.batches import portions
 from tidehouse.llm.expressions import let, sigmoid
-from tidehouse.llm.frames import with_fields
+from tidehouse.llm.frames import with_fields, with_row_ids
 from tidehouse.llm.learning import fit_logistic
 from tidehouse.llm.urls import ALLOW, BLOCK, UrlRule, host_of, longest_rule, path_of
+from tidehouse.operators.joins import split_join
 from tidehouse.storage.scratch import materialize
 
 ORDER = 5
-MAX_GRAMS = 100_000
 
 _START, _END = "\x02", "\x03"
 _UNIFORM = 1 / 256
 _FOLDS = 5
+_URL, _RATIO = "#url", "#ratio"
+# Unlike doubles, decimals add up to the same sum in any order.
+_SUMMAND = "decimal(18, 14)"
+
+
+def _longest_grams(url: Column, order: int) -> Column:
+    """For each character of a URL and for its end, the `order` characters that end there."""
+    padded = F.concat(F.lit(_START * (order - 1)), url, F.lit(_END))
+    return let(
+        F.regexp_extract_all(padded, F.lit("(?s)."), 0),
+        lambda characters: F.transform(
+            F.sequence(F.lit(0), F.size(characters) - order),
+            lambda start: F.concat(*(characters[start + step] for step in range(order))),
+        ),
+    )
+
+
+def _endings(gram: Column, order: int) -> Column:
+    return F.array(*(F.right(gram, F.lit(length)) for length in range(1, order + 1)))
+
+
+def _context(gram: Column) -> Column:
+    return F.left(gram, F.length(gram) - 1)
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Both models in one back-off table, as logarithms of rejected over accepted."""
+    """Both models in two scratch tables, whose arrays are indexed by class: accepted, rejected.
+
+    `grams` has the `shares` that each `gram` takes of its context's probability, and `backoffs`
+    the `weights` that each `context` leaves to the next shorter one.
+    """
 
     order: int
-    grams: dict[str, float]
-    backoffs: dict[str, float]
+    grams: DataFrame
+    backoffs: DataFrame
     slope: float = 1.0
     intercept: float = 0.0
 
-    def ratio(self, url: str) -> float:
-        """The log-likelihood difference per character, the end of the URL counting as one."""
-        padded, total = _START * (self.order - 1) + url + _END, 0.0
-        for start in range(len(url) + 1):
-            gram = padded[start : start + self.order]
-            while gram and gram not in self.grams:
-                total += self.backoffs.get(gram[:-1], 0.0)
-                gram = gram[1:]
-            total += self.grams.get(gram, 0.0)
-        return total / (len(url) + 1)
-
-    def ratio_of(self, url: Column) -> Column:
-        @F.arrow_udf("double")
-        def ratios(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for urls in portions(arrays):
-                yield pa.array(map(self.ratio, urls.to_pylist()), pa.float64())
-
-        return ratios(url)
-
-    def block_probability(self, url: Column) -> Column:
-        return sigmoid(self.intercept + self.slope * self.ratio_of(url))
+    def with_ratio(self, rows: DataFrame, name: str = "ratio") -> DataFrame:
+        """Add the log-likelihood difference per character of `url`, its end counting as one."""
+        rows = rows.withColumn(_URL, F.coalesce("url", F.lit("")))
+        # Grams carry a number, as a copy of the URL with each would take its length squared.
+        urls = with_row_ids(rows.select(_URL).distinct(), "id")
+        longest = F.explode(_longest_grams(F.col(_URL), self.order))
+        steps = urls.select("id", longest.alias("longest"))
+        step_ratios = materialize(self._step_ratios(steps.select("longest").distinct()))
+        ratios = (
+            split_join(steps, step_ratios, ["longest"])
+            .groupBy("id")
+            .agg((F.sum("ratio").cast("double") / F.count("*")).alias(_RATIO))
+        )
+        scored = split_join(rows, materialize(urls.join(ratios, "id").drop("id")), [_URL])
+        return scored.withColumn(name, F.col(_RATIO)).drop(_URL, _RATIO)
+
+    def with_block_probability(self, rows: DataFrame) -> DataFrame:
+        name = "block_probability"
+        probability = sigmoid(self.intercept + self.slope * F.col(name))
+        return self.with_ratio(rows, name).withColumn(name, probability)
+
+    def _step_ratios(self, steps: DataFrame) -> DataFrame:
+        """Each `longest` gram's `ratio`, with every context interpolated with the next shorter."""
+        endings = steps.select(
+            "longest", F.posexplode(_endings(F.col("longest"), self.order)).alias("depth", "gram")
+        ).withColumn("context", _context(F.col("gram")))
+        found = split_join(split_join(endings, self.grams, ["gram"]), self.backoffs, ["context"])
+
+        def likelihood(label: int) -> Column:
+            result = F.lit(_UNIFORM)
+            for depth in range(self.order):
+                share, weight = (
+                    F.max(F.when(F.col("depth") == depth, F.col(name)[label]))
+                    for name in ("shares", "weights")
+                )
+                result = F.coalesce(share, F.lit(0.0)) + F.coalesce(weight, F.lit(1.0)) * result
+            return result
+
+        ratio = F.log(likelihood(1) / likelihood(0))
+        return found.groupBy("longest").agg(ratio.cast(_SUMMAND).alias("ratio"))
 
 
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
@@ -68,26 +111,18 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
 
     They hold its `counts`, and for its context the `totals` and the number of distinct `followers`.
     """
-    padded = F.concat(F.lit(_START * (order - 1)), "url", F.lit(_END))
-    longest = let(
-        F.regexp_extract_all(padded, F.lit("(?s)."), 0),
-        lambda characters: F.transform(
-            F.sequence(F.lit(0), F.size(characters) - order),
-            lambda start: F.concat(*(characters[start + step] for step in range(order))),
-        ),
-    )
+    longest = _longest_grams(F.col("url"), order)
     gram, classes = F.col("gram"), {"accepted": ~F.col("rejected"), "refused": F.col("rejected")}
-    endings = F.array(*(F.right(gram, F.lit(length)) for length in range(1, order + 1)))
     counts = (
         labelled.select("rejected", F.explode(longest).alias("gram"))
         .groupBy("gram")
         .agg(*(F.count_if(is_class).alias(name) for name, is_class in classes.items()))
-        .select(F.explode(endings).alias("gram"), *classes)
+        .select(F.explode(_endings(gram, order)).alias("gram"), *classes)
         .groupBy("gram")
         .agg(*(F.sum(name).alias(name) for name in classes))
     )
     # A context has at most one row per character of the alphabet.
-    context = Window.partitionBy(F.left(gram, F.length(gram) - 1))
+    context = Window.partitionBy(_context(gram))
     return counts.select(
         gram,
         F.array(*classes).alias("counts"),
@@ -96,28 +131,25 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _smooth(counted: Iterable[Row], order: int) -> UrlModel:
-    """Interpolate each context with the next shorter one, which also gets the pruned mass."""
-    by_context = defaultdict(list)
-    for row in sorted(counted, key=lambda row: len(row.gram)):
-        by_context[row.gram[:-1]].append(row)
-    likelihoods, backoffs = {"": np.full(2, _UNIFORM)}, {}
-    for context, rows in by_context.items():
-        mass = np.maximum(np.add(rows[0].totals, rows[0].followers), 1)
-        shares = np.array([row.counts for row in rows]) / mass
-        left_over = 1 - shares.sum(axis=0)
-        backoffs[context] = math.log(left_over[1] / left_over[0])
-        for row, share in zip(rows, shares):
-            likelihoods[row.gram] = share + left_over * likelihoods[row.gram[1:]]
-    grams = {gram: math.log(both[1] / both[0]) for gram, both in likelihoods.items()}
-    return UrlModel(order, grams, backoffs)
+def _smooth(counted: DataFrame, order: int) -> UrlModel:
+    """A context backs off once for each distinct follower, and wholly in a class that lacks it."""
+    gram, masses = F.col("gram"), F.zip_with("totals", "followers", lambda n, kinds: n + kinds)
+
+    def fractions(name: str, if_unseen: float) -> Column:
+        return F.zip_with(
+            name, masses, lambda part, mass: F.when(mass > 0, part / mass).otherwise(if_unseen)
+        )
+
+    grams = counted.select(gram, fractions("counts", 0.0).alias("shares"))
+    contexts = counted.select(_context(gram).alias("context"), "totals", "followers").distinct()
+    backoffs = contexts.select("context", fractions("followers", 1.0).alias("weights"))
+    return UrlModel(order, grams, materialize(backoffs))
 
 
 def _calibrate(model: UrlModel, held_back: DataFrame) -> UrlModel:
     """Fit the probability of rejection to a histogram of the held-back URLs' ratios."""
     # A ratio per character is bounded by the logarithms of the counts, and with it the histogram.
-    ratio = F.round(model.ratio_of(F.col("url")), 2).alias("ratio")
-    bins = held_back.select(ratio, "rejected").groupBy("ratio", "rejected").count().collect()
+    bins = model.with_ratio(held_back).groupBy(F.round("ratio", 2), "rejected").count().collect()
     ratios, rejected, counts = np.array(sorted(bins), dtype=float).reshape(-1, 3).T
     if len(set(rejected)) < 2:
         return model
@@ -125,25 +157,19 @@ def _calibrate(model: UrlModel, held_back: DataFrame) -> UrlModel:
     return replace(model, slope=float(slope), intercept=intercept)
 
 
-def fit_url_model(labelled: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> UrlModel:
+def fit_url_model(labelled: DataFrame, order: int = ORDER) -> UrlModel:
     """Fit on all distinct rows of `url` and boolean `rejected`; those with a null are ignored.
 
-    A fifth of them calibrate and the others are counted. The model keeps the `max_grams` most
-    frequent grams, so contexts are long where there is evidence and short elsewhere. Unless both
-    classes occur in the counts, it gives every URL even odds.
+    A fifth of them calibrate and the others are counted. The model keeps every gram, however rare.
+    Unless both classes occur in the counts, it gives every URL even odds.
     """
     labelled = materialize(labelled.select("url", "rejected").dropna().distinct())
     held_back = F.pmod(F.xxhash64("url"), F.lit(_FOLDS)) == 0
-    # A gram is never more frequent than its ending, so every kept gram can back off.
-    kept = (
-        _count_grams(labelled.filter(~held_back), order)
-        .orderBy(F.desc(F.col("counts")[0] + F.col("counts")[1]), F.length("gram"), "gram")
-        .limit(max_grams)
-        .collect()
-    )
-    if not kept or not all(kept[0].totals):
-        return UrlModel(order, {}, {})
-    return _calibrate(_smooth(kept, order), labelled.filter(held_back))
+    training = labelled.filter(~held_back)
+    if training.select("rejected").distinct().count() < 2:
+        return _smooth(_count_grams(training.limit(0), order), order)
+    model = _smooth(materialize(_count_grams(training, order)), order)
+    return _calibrate(model, labelled.filter(held_back))
 
 
 def filter_urls(
@@ -170,5 +196,5 @@ def filter_urls(
     )
     model = model or fit_url_model(ruled.select(url, (F.col("verdict") == BLOCK).alias("rejected")))
     guess = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
-    scored = ruled.withColumn("block_probability", model.block_probability(url))
+    scored = model.with_block_probability(ruled)
     return scored.withColumn("verdict", F.coalesce("verdict", guess))
