@@ -77,6 +77,12 @@ def test_odd_rows_a_hot_source_and_many_copies_are_packed_alike_however_partitio
         assert len(words(" ".join(sequence.texts))) == sequence.length
 
 
+def test_the_half_filled_bins_of_different_pools_are_merged(spark):
+    packing = Packing(capacity=10, pool_size=7)
+    rows = [(n, f"a b c d {n}", "en", f"site {n}") for n in range(210)]
+    assert assert_sound(pack_documents(documents(spark, rows), packing), rows, packing) == 1
+
+
 def test_a_piece_that_fits_no_bin_is_an_error(spark):
     pieces = spark.createDataFrame([(11, "a", 1)], "length int, source string, cluster int")
     with pytest.raises(PythonException, match="exceeds the capacity"):

@@ -3,9 +3,11 @@
 After Ding et al., "Fewer Truncations Improve Language Modeling" (2024): only documents longer than
 a sequence are cut, and the pieces are placed by decreasing length. In addition a sequence holds at
 most one piece of a duplicate cluster and only a few of one source. Pieces are dealt at random into
-pools of a fixed size, each of which mirrors the corpus and is packed by itself.
+pools of a fixed size, each of which mirrors the corpus and is packed by itself. The bins that
+they leave with room are then pooled and packed again, for as long as that saves a bin.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Hashable, Iterable, Iterator
 from dataclasses import dataclass
@@ -19,7 +21,8 @@ from pyspark.sql.types import StructType
 
 from tidehouse.llm.expressions import identity, let, text_or_empty, without_white_space, words
 from tidehouse.llm.frames import ranked
-from tidehouse.operators.joins import split_join
+from tidehouse.operators.joins import split_join, stack
+from tidehouse.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -75,32 +78,69 @@ def best_fit(
         insort(bins, chosen.with_piece(length, source, cluster))
 
 
-def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
-    """Add `bin` and `offset` to rows with a `length`, a `source` and a `cluster`.
-
-    Lengths may be in any unit, such as BPE tokens, and must not exceed the capacity. A piece of
-    length 0 gets no bin. Bins are numbered uniquely, with gaps. The result depends on the rows
-    alone, not on how they are partitioned.
-    """
+def _pack_pools(pieces: DataFrame, pool_of: Column, packing: Packing) -> DataFrame:
+    """Pack each pool of whole bins anew under their numbers, unless that would take more bins."""
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("length", "descending"), ("rank", "ascending")])
         columns = [pool[name].to_pylist() for name in ("length", "source", "cluster")]
         if (columns[0][0] or 0) > packing.capacity:
             raise ValueError(f"a piece of length {columns[0][0]} exceeds the capacity")
-        for name, values in zip(("bin", "offset"), zip(*best_fit(*columns, packing))):
-            pool = pool.append_column(name, pa.array(values, pa.int64()))
+        bins, offsets = zip(*best_fit(*columns, packing))
+        filled = {n: at + length for n, at, length in zip(bins, offsets, columns[0]) if length}
+        numbers = dict(enumerate(sorted(set(pool["bin"].to_pylist()))))
+        if len(filled) > len(numbers):
+            return pool
+        places = {
+            "bin": pa.array(map(numbers.get, bins), pa.int64()),
+            "offset": pa.array(offsets, pa.int64()),
+            "has_room": pa.array(n in filled and filled[n] < packing.capacity for n in bins),
+        }
+        for name, values in places.items():
+            pool = pool.drop_columns(name).append_column(name, values)
         return pool
 
+    pooled = pieces.withColumn("pool", pool_of)
+    schema = StructType(list(pooled.drop("bin", "offset", "has_room").schema))
+    schema.add("bin", "long").add("offset", "long").add("has_room", "boolean")
+    return pooled.select(schema.names).groupBy("pool").applyInArrow(pack_pool, schema)
+
+
+def _repack_leftovers(packed: DataFrame, pools: int, packing: Packing) -> DataFrame:
+    """Pool the bins with room again, until they all met in one pool or a pass saves no bin."""
+    has_room, starts_bin = F.col("has_room"), F.col("offset") == 0
+    counts = [F.count_if(which) for which in (starts_bin, starts_bin & has_room, has_room)]
+    settled, bins_before = [], None
+    while pools > 1:
+        packed = materialize(packed)
+        bins, leftover_bins, leftover_pieces = packed.agg(*counts).first()
+        if bins == bins_before or leftover_bins < 2:
+            break
+        settled.append(packed.filter(~has_room))
+        pools, bins_before = math.ceil(leftover_pieces / packing.pool_size), leftover_bins
+        pool_of = F.pmod(F.xxhash64("bin", F.lit(len(settled))), F.lit(pools))
+        packed = _pack_pools(packed.filter(has_room), pool_of, packing)
+    return stack(*settled, packed)
+
+
+def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
+    """Add `bin` and `offset` to rows with a `length`, a `source` and a `cluster`.
+
+    Lengths may be in any unit, such as BPE tokens, and must not exceed the capacity. A piece of
+    length 0 gets no bin. Bins are numbered uniquely, with gaps. The result depends on the rows
+    alone, not on how they are partitioned.
+    """
     pieces = pieces.drop("bin", "offset")
     shuffled = pieces.select(
         F.struct("*").alias("row"), "length", "source", "cluster", F.xxhash64("*").alias("lot")
     )
-    pooled = ranked(shuffled, ["lot"]).withColumn("pool", F.expr(f"rank div {packing.pool_size}"))
-    schema = StructType(list(pooled.schema)).add("bin", "long").add("offset", "long")
-    packed = pooled.groupBy("pool").applyInArrow(pack_pool, schema)
-    number = packed["pool"] * packing.pool_size + packed["bin"]
-    return packed.select("row.*", number.alias("bin"), packed["offset"])
+    # Every piece starts with a bin number of its own, so the first pass always has enough.
+    alone = ranked(shuffled, ["lot"]).withColumns(
+        {"bin": F.col("rank"), "offset": F.lit(0).cast("long"), "has_room": F.lit(True)}
+    )
+    packed = _pack_pools(alone, F.expr(f"rank div {packing.pool_size}"), packing)
+    pools = math.ceil(alone.count() / packing.pool_size)
+    return _repack_leftovers(packed, pools, packing).select("row.*", "bin", "offset")
 
 
 def _cuts(n_words: Column, capacity: int) -> Column:
