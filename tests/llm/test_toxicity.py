@@ -1,6 +1,7 @@
 """The toxicity classifier. All sentences here, the rude ones too, are made up for the tests."""
 
 from random import Random
+from string import ascii_lowercase
 from zlib import crc32
 
 import pyarrow as pa
@@ -60,6 +61,16 @@ def test_an_insult_counts_wherever_it_stands_and_in_any_form(spark):
     assert clean == null == empty < 0.1 and at_the_end > 0.9
 
 
+def test_every_insult_of_a_large_lexicon_is_learned(spark):
+    random = Random(0)
+    insults = ["".join(random.choices(ascii_lowercase, k=8)) for _ in range(600)]
+    rows = [(insult, 1) for insult in insults * 3] + [("hello", 0)] * 4000
+    docs = documents(spark, [(n, f"{word} {n}") for n, (word, _) in enumerate(rows)])
+    model = fit_toxicity_model(docs, labels(spark, "toxic", [label for _, label in rows]))
+    clean, *rude = scores(spark, model, "hello", *insults)
+    assert clean < 0.3 < min(rude)
+
+
 def test_the_training_sample_is_bounded_even_if_ids_repeat(spark):
     docs = documents(spark, [(number % 20, f"text {number}") for number in range(200)])
     assert labelled_sample(docs, labels(spark, "toxic", [0, 1] * 50), "toxic", 7).count() == 7

@@ -26,7 +26,6 @@ from tidehouse.llm.learning import MAX_TRAINING_ROWS, labelled_sample, probabili
 from tidehouse.storage.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.3
-MAX_FEATURES = 2048
 
 # English words for groups of people. A word is swapped for the others on its line.
 IDENTITY_TERMS = (
@@ -49,6 +48,8 @@ _SATURATION = 3
 _SHORT_TEXT_TOKENS = 64
 _TALLY_ENTRIES = 400_000
 _MAX_SWEEPS = 200
+# Chi-squared with one degree of freedom exceeds this by chance one time in twenty.
+_SIGNIFICANT = 3.84
 _VECTORS = pa.schema(
     [
         ("label", pa.int32()),
@@ -139,8 +140,8 @@ def _tally_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield from map(flushed, (0, 1))
 
 
-def _select_features(sample: DataFrame, max_features: int) -> list[str]:
-    """The features whose texts are most surprisingly often toxic, by their likelihood ratio."""
+def _select_features(sample: DataFrame) -> list[str]:
+    """All features whose texts are significantly often toxic, by a likelihood-ratio test."""
     toxic_texts, all_texts = sample.agg(F.sum("label"), F.count("*")).first()
     base_rate = ((toxic_texts or 0) + 1) / (all_texts + 2)
     toxic, texts = F.col("toxic"), F.col("texts")
@@ -148,15 +149,15 @@ def _select_features(sample: DataFrame, max_features: int) -> list[str]:
     def surprise(count: Column, rate: float) -> Column:
         return count * F.log(F.greatest(count, F.lit(1)) / (texts * rate))
 
+    evidence = 2 * (surprise(toxic, base_rate) + surprise(texts - toxic, 1 - base_rate))
     chosen = (
         sample.mapInArrow(_tally_features, "feature string, label int, texts long")
         .groupBy("feature")
         .agg(F.sum(texts * F.col("label")).alias("toxic"), F.sum(texts).alias("texts"))
-        .filter((toxic > 1) & (toxic > texts * base_rate))
-        .orderBy(-surprise(toxic, base_rate) - surprise(texts - toxic, 1 - base_rate), "feature")
-        .limit(max_features)
+        .filter((toxic > 1) & (toxic > texts * base_rate) & (evidence > _SIGNIFICANT))
+        .select(-evidence, "feature")
     )
-    return [row.feature for row in chosen.collect()]
+    return [row.feature for row in sorted(chosen.collect())]
 
 
 def _counterfactual_changes(
@@ -243,9 +244,8 @@ def fit_toxicity_model(
     fairness: float = 1.0,
     sparsity: float = 1.0,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
-    """Fit on at most `max_rows` texts with a `toxic` label, using at most `max_features`.
+    """Fit on at most `max_rows` texts with a `toxic` label, using every significant feature.
 
     `fairness` weighs a counterfactual against a labelled text, and 0 turns them off. `sparsity` is
     the L1 penalty. If no text is labelled toxic, the model scores everything 0.
@@ -257,7 +257,7 @@ def fit_toxicity_model(
         sample = materialize(labelled_sample(docs, labels, "toxic", max_rows))
         if sample.filter(F.col("label") == 1).isEmpty():
             return ToxicityModel({}, -math.inf, 0.0)
-        features = _select_features(sample, max_features)
+        features = _select_features(sample)
         vectorise = partial(_vectorise, vocabulary=Vocabulary(features), substitutes=substitutes)
         # Swaps change a few saturating counts, so however many there are, few of them differ.
         vectors = sample.mapInArrow(vectorise, _VECTORS_DDL).groupBy(_VECTORS.names).count()
