@@ -1,6 +1,7 @@
 """Building small archives and comparing results."""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import redirect_stdout
@@ -11,7 +12,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tidehouse.operators.rules import rule_history
 from tidehouse.plans.catalogue import with_terms
@@ -147,6 +149,27 @@ def history(spark: SparkSession, rules: list[dict], changes: Iterable[dict] = ()
     return rule_history(snapshot, frame(spark, "rule_changes", changes))
 
 
+def record_writes(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """A list that gets every frame that is written as Parquet from now on."""
+    written, parquet = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *args, **options) -> None:
+        written.append(writer._df)
+        parquet(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return written
+
+
+def shuffles_of(column: str, frames: Iterable[DataFrame]) -> int:
+    """How many of the shuffles that are planned for `frames` carry `column`."""
+    with redirect_stdout(StringIO()) as printed:
+        for rows in frames:
+            rows.explain("formatted")
+    carried = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", printed.getvalue())
+    return sum(column in re.findall(r"(\w+)#", columns) for columns in carried)
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and describe the plan that adaptive execution ended up with."""
     result.collect()

@@ -3,14 +3,27 @@
 import json
 import os
 from datetime import timedelta
+from itertools import accumulate
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import START, START_MS, assert_rows, change, history, log, rule, tuples
+from tests.support import (
+    START,
+    START_MS,
+    assert_rows,
+    change,
+    history,
+    log,
+    record_writes,
+    rule,
+    shuffles_of,
+    tuples,
+)
 from tests.test_restarts import Crash, crash_after_each_commit
 from tidehouse.cli import main
 from tidehouse.functions.times import DAY_MS
@@ -20,6 +33,7 @@ from tidehouse.session import configured
 from tidehouse.sources.csv_files import read_lines
 from tidehouse.sources.topics import FolderTopics, RecordFolder
 from tidehouse.storage.dimension_store import DimensionStore
+from tidehouse.storage.files import ScratchFolder
 from tidehouse.storage.tables import AppendTable
 from tidehouse.streaming.file_drops import LandedFiles, start_file_drop
 from tidehouse.streaming.logs import start_resend_dedup
@@ -134,6 +148,41 @@ def test_an_archive_has_one_order_whatever_the_limit_and_the_failures(
     assert len(list(tmp_path.glob("archive/batch=*"))) == (4 if limit else 1)
 
 
+def test_archiving_shuffles_payloads_once_and_copies_them_once(spark, tmp_path, monkeypatch):
+    export(tmp_path / "broker", (0, 0, 2, "b"), (0, 1, 1, "c"), (1, 0, 1, "a"))
+    archive = FolderTopics(spark, tmp_path / "archive")
+    broker = RecordFolder(spark, tmp_path / "broker")
+    monkeypatch.setattr(ScratchFolder, "remove", lambda _: None)
+    written = record_writes(monkeypatch)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        TopicArchiver(broker, {"raw": 2}, "group", archive, tmp_path / "state").drain()
+        filled = [rows for rows in written if "payload" in rows.columns and not rows.isEmpty()]
+        assert shuffles_of("payload", filled) == 1
+    assert ["seq" in rows.columns for rows in filled] == [False, True]
+    assert_rows(archive.read().select("seq", "payload"), enumerate(['"a"', '"b"', '"c"'], 1))
+
+
+def test_replay_order_holds_over_gaps_in_offsets_and_a_clock_far_ahead(spark, tmp_path):
+    random, partitions, timed = Random(5), [], []
+    for partition, (count, gap) in enumerate([(300, 1), (200, 700), (90, 50_000)]):
+        offsets = list(accumulate(random.randint(1, gap) for _ in range(count)))
+        seconds = [place // 3 + random.randint(-9, 9) for place in range(count)]
+        if partition == 0:
+            seconds[120] = 10**6
+        records = [(partition, *sent, "m") for sent in zip(offsets, seconds)]
+        partitions.append(records)
+        timed += zip(accumulate(seconds, max), records)
+    for part in (slice(70), slice(70, 150), slice(150, None)):
+        records = [record for records in partitions for record in records[part]]
+        export(tmp_path / "broker", *random.sample(records, len(records)))
+    archive = FolderTopics(spark, tmp_path / "archive")
+    broker = RecordFolder(spark, tmp_path / "broker")
+    with configured(spark, {"spark.sql.shuffle.partitions": "13"}):
+        TopicArchiver(broker, {"raw": 3}, "group", archive, tmp_path / "state").drain(1)
+    expected = [(seq, *record[:2]) for seq, (_, record) in enumerate(sorted(timed), 1)]
+    assert_rows(archive.read().select("seq", "partition_id", "msg_offset"), expected)
+
+
 def test_a_later_message_on_a_shorter_partition_stays_later(spark, tmp_path):
     def price(text: str) -> dict:
         return change("sku_info", "update", id=1, price=text)

@@ -22,6 +22,7 @@ from tests.support import (
 from tidehouse.jobs.backfill import backfill_facts, compact_archive, replay_parked
 from tidehouse.jobs.ingest import publish_rule_feed
 from tidehouse.operators.envelopes import to_changes
+from tidehouse.operators.rejects import accepted
 from tidehouse.operators.routing import route
 from tidehouse.operators.rules import rule_history, versions_of
 from tidehouse.plans.inputs import read_rule_history, read_rule_versions
@@ -222,3 +223,14 @@ def test_envelopes_become_plain_changes_with_their_types(spark):
         "unknown_op",
         "no_image",
     ]
+
+
+def test_filtering_changes_does_not_unpack_their_envelopes_again(spark, tmp_path):
+    envelope = {"op": "c", "source": {"table": "cart"}, "after": {"id": 1}}
+    hollow = [envelope | {"payload": content} for content in (None, 1, {})]
+    deliver(tmp_path, "db_changes", messages(envelope, {"payload": envelope}, *hollow, "{"))
+    rewritten = to_changes(read_table(spark, str(tmp_path), "db_changes"))
+    reasons = [None, None, "unknown_op", "unknown_op", "unknown_op", "not_object"]
+    assert_rows(rewritten.select("seq", "reason"), enumerate(reasons, 1))
+    whole, filtered = final_plan(rewritten), final_plan(accepted(rewritten))
+    assert filtered.count("variant_get") == whole.count("variant_get")

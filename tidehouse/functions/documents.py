@@ -62,6 +62,11 @@ def document() -> Column:
     return _get(None, "", "variant")
 
 
+def typed(path: str, data_type: str) -> Column:
+    """A part of the payload as `data_type`, read in place; null if it is absent or doesn't fit."""
+    return _get(None, path, data_type)
+
+
 def text(path: str, node: Column | None = None) -> Column:
     """A field as text, so that 1 and "1" read alike; null if it is absent or JSON null."""
     return restored_text(_get(node, path, "string"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidehouse.functions.documents import document, to_json, with_document
+from tidehouse.functions.documents import to_json, typed, with_document
 from tidehouse.functions.times import SECOND_MS
 from tidehouse.operators.joins import stack
 from tidehouse.sources.archive import RULE_FIELDS
@@ -14,12 +14,15 @@ def open_envelopes(messages: DataFrame, row_type: str = "map<string, variant>")
 
     `broken` says that the payload is no JSON object.
     """
-    unwrapped = F.coalesce(F.try_variant_get(document(), "$.payload", "variant"), document())
-    envelope = unwrapped.try_cast(
+    shape = (
         "struct<op string, source struct<db string, table string, ts_ms bigint, ts_us bigint>, "
         f"before {row_type}, after {row_type}>"
     )
-    opened = with_document(messages).withColumn("envelope", envelope)
+    # A path that leads nowhere costs far more than a struct's field that stays null.
+    wrapped = typed("", "struct<payload variant>")["payload"]
+    envelope = F.nvl2(wrapped, typed("payload", shape), typed("", shape))
+    # Filters can't move below a generator, so they don't unpack the envelope anew for each field.
+    opened = with_document(messages).withColumn("envelope", F.explode_outer(F.array(envelope)))
     return opened.select(*messages.columns, "envelope.*", F.col("doc").isNull().alias("broken"))
 
 

@@ -32,14 +32,16 @@ class AppendTable:
         self._partition_by = list(partition_by)
         self._schema_file = self.folder / "_schema.json"
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, compression: str | None = None
+    ) -> None:
         """Add `rows`, unless this batch has added its rows before."""
         name = f"{batch.writer}-{batch.number:010d}" if batch else str(uuid4())
         target = self.folder / f"batch={name}"
         if target.exists():
             return
         draft = self.folder / f"_draft-{uuid4().hex}"
-        rows.write.parquet(draft.path, partitionBy=self._partition_by)
+        rows.write.parquet(draft.path, partitionBy=self._partition_by, compression=compression)
         if not self._schema_file.exists():
             self._schema_file.write_json(rows.schema.jsonValue())
         draft.publish_as(target)

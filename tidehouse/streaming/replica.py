@@ -1,23 +1,25 @@
 """A replica of the source database, kept from its capture envelopes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidehouse.functions.documents import member_texts
 from tidehouse.operators.changes import ROW_KEY, parse_changes
 from tidehouse.operators.envelopes import to_changes
-from tidehouse.operators.joins import split_join
+from tidehouse.operators.joins import split_join, stack
 from tidehouse.operators.rejects import accepted, raw_if_rejected, rejected
 from tidehouse.session import concurrently
 from tidehouse.sources.topics import Topics
 from tidehouse.storage.journal import Batch
-from tidehouse.storage.keyed import KeyedTable, differences
+from tidehouse.storage.keyed import REMOVED, KeyedTable
 from tidehouse.storage.scratch import materialize
 from tidehouse.storage.tables import AppendTable
 from tidehouse.streaming.runner import start_job
 
 CHANGE_TOPIC = "ods_db_changes"
+# A row with more changes in one batch has them combined before they are brought together.
+BUSY_ROW_CHANGES = 4_096
 
 
 class Replica(KeyedTable):
@@ -48,17 +50,37 @@ class Replica(KeyedTable):
         )
         resets = changes.filter(operation != "update").select(*ROW_KEY, "commit")
         self.create(written.schema)
-        before = materialize(self.matching(changes, ROW_KEY))
-        latest = materialize(
-            before.unionByName(written)
-            .unionByName(resets, allowMissingColumns=True)
-            .groupBy(self.keys)
-            .agg(F.max_by("content", "commit").alias("content"), F.max("commit").alias("commit"))
+        new = stack(written, resets)
+        busy = materialize(
+            changes.groupBy(*ROW_KEY).count().filter(F.col("count") > BUSY_ROW_CHANGES)
+        )
+        versions = stack(
+            self.matching(changes, ROW_KEY).withColumn("stored", F.struct("content", "commit")),
+            split_join(new, busy, ROW_KEY, "left_anti"),
+            self._latest(split_join(new, busy, ROW_KEY, "left_semi")),
+        )
+        self.upsert(self._changed_cells(versions), batch)
+
+    def _latest(self, versions: DataFrame, *more: Column) -> DataFrame:
+        return versions.groupBy(self.keys).agg(
+            F.max_by("content", "commit").alias("content"), F.max("commit").alias("commit"), *more
+        )
+
+    def _changed_cells(self, versions: DataFrame) -> DataFrame:
+        """The cells that differ from what is `stored`, marked `REMOVED` if a reset has ended them.
+
+        One shuffle by row serves every step. It also keeps a row's cells side by side, where their
+        common key and commit take little room.
+        """
+        latest = self._latest(versions.repartition(*ROW_KEY), F.max("stored").alias("stored"))
+        commit, stored = F.col("commit"), F.col("stored")
+        reset = F.max(F.when(F.isnull("field"), commit)).over(Window.partitionBy(*ROW_KEY))
+        is_new = ~stored.eqNullSafe(F.struct("content", "commit"))
+        return (
+            latest.withColumn(REMOVED, F.coalesce(commit < reset, F.lit(False)))
+            .filter(F.when(F.col(REMOVED), stored.isNotNull()).otherwise(is_new))
+            .drop("stored")
         )
-        reset = latest.filter(F.isnull("field")).select(*ROW_KEY, F.col("commit").alias("reset"))
-        stands = F.col("reset").isNull() | (F.col("commit") >= F.col("reset"))
-        after = split_join(latest, reset, ROW_KEY).filter(stands).drop("reset")
-        self.upsert(differences(before, after), batch)
 
 
 def start_envelope_replica(

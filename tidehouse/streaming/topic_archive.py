@@ -3,24 +3,33 @@
 A message's *replay time* is the greatest broker time in its partition up to its own. A topic is
 ordered by replay time, then partition, then offset, which follows the broker's clock and still
 keeps each partition's order. The place in that order becomes `seq`.
+
+Payloads are nearly all of a topic's bytes. So the order is cut into even chunks without them, and a
+payload is shuffled only to be written: into the archive, or among the messages held back.
 """
 
 from collections.abc import Mapping
 from copy import deepcopy
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidehouse.operators.sequences import greatest_before, sum_before, with_running
+from tidehouse.functions.aggregates import total
+from tidehouse.operators.sequences import greatest_before, with_running
 from tidehouse.session import concurrently
 from tidehouse.sources.topics import Broker, FolderTopics
 from tidehouse.storage.journal import Batch, Journal
-from tidehouse.storage.scratch import materialize, scratch_scope
+from tidehouse.storage.scratch import materialize, scratch_path, scratch_scope
 from tidehouse.storage.tables import VersionedTable
-from tidehouse.streaming.runner import start_job
-
-_MESSAGE = ["topic", "partition_id", "msg_offset"]
+from tidehouse.streaming.runner import start_single_pass
+
+_PARTITION = ["topic", "partition_id"]
+_MESSAGE = [*_PARTITION, "msg_offset"]
+_CONTENT = [*_MESSAGE, "arrived_at", "payload"]
+_ORDER = ["replay_time", "partition_id", "msg_offset"]
+_BLOCK_BITS = 14
+_COMPRESSION = "zstd"
 _EARLIEST, _LATEST = -(2**63), 2**63 - 1
 _OFFSETS = "consumer_group string, topic string, partition_id int, next_offset long"
 
@@ -30,6 +39,59 @@ def _of_topic(progress: Mapping[str, dict], name: str, data_type: str = "long")
     return F.coalesce(*(F.when(F.col("topic") == topic, value) for topic, value in values.items()))
 
 
+def _replay_times(messages: DataFrame, own_time: Column) -> DataFrame:
+    """The greatest `own_time` in its partition up to each message, found by blocks of offsets."""
+    block, time = [*_PARTITION, "block"], F.col("replay_time")
+    times = messages.select(
+        *_MESSAGE,
+        own_time.alias("replay_time"),
+        F.shiftright("msg_offset", _BLOCK_BITS).alias("block"),
+    )
+    peaks = times.groupBy(block).agg(F.max(time).alias("peak"))
+    carried = with_running(peaks, _PARTITION, ["block"], before=greatest_before(F.col("peak")))
+    in_block = F.max(time).over(Window.partitionBy(block).orderBy("msg_offset"))
+    replay_time = F.greatest("before", in_block).alias("replay_time")
+    return times.join(carried, block).select(*_MESSAGE, replay_time)
+
+
+def _runs(times: DataFrame, is_due: Column) -> DataFrame:
+    """Cut the replay order into chunks, and describe each by the runs of offsets that it holds.
+
+    Replay times never fall along a partition, so its share of a chunk is one run, divided only
+    where a batch or what is `due` ends. There are no more runs for more messages.
+    """
+    chunks = int(times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunked = times.repartitionByRange(chunks, "topic", *_ORDER).withColumns(
+        {"chunk": F.spark_partition_id(), "due": is_due}
+    )
+    return materialize(
+        chunked.groupBy(*_PARTITION, "taken_in", "chunk", "due").agg(
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            F.min("replay_time").alias("first_time"),
+            F.count("*").alias("length"),
+        )
+    )
+
+
+def _replayed(messages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The messages in `runs`, with their `replay_time` and their 1-based `place` per topic."""
+    earlier = Window.partitionBy("topic").orderBy("chunk")
+    ahead = F.sum("length").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
+    runs = runs.withColumn("ahead", F.coalesce(ahead, F.lit(0)))
+    origin = [*_PARTITION, "taken_in"]
+    in_run = Window.partitionBy("chunk", *origin).orderBy("msg_offset")
+    in_chunk = Window.partitionBy("topic", "chunk").orderBy(_ORDER)
+    reached = F.max(F.unix_micros("arrived_at")).over(in_run)
+    return (
+        messages.join(F.broadcast(runs), origin)
+        .filter(F.col("msg_offset").between(F.col("first_offset"), F.col("last_offset")))
+        .repartition("chunk")
+        .withColumn("replay_time", F.greatest("first_time", reached))
+        .withColumn("place", F.col("ahead") + F.row_number().over(in_chunk))
+    )
+
+
 class TopicArchiver:
     """Copies `topics`, given with their numbers of partitions, from a broker into `archive`.
 
@@ -82,9 +144,9 @@ class TopicArchiver:
         return fresh | deepcopy(self._held.properties().get("progress", {}))
 
     def _start(self, limit: int | None, interval: str | None) -> StreamingQuery:
-        def handle(batch: Batch, messages: DataFrame) -> None:
+        def handle(messages: DataFrame, batch: Batch) -> None:
             if not self._held.has_applied(batch):
-                self._take(messages, batch, in_full=not limit)
+                self._take(self._fetched(messages), batch, in_full=not limit)
 
         self._finish_drain()
         messages = self._broker.subscribe(self._topics, self._group, limit, **self._options).select(
@@ -94,19 +156,21 @@ class TopicArchiver:
             F.col("timestamp").alias("arrived_at"),
             F.col("value").cast("string").alias("payload"),
         )
-        return start_job(handle, self._checkpoint, interval, messages=messages)
+        return start_single_pass(handle, self._checkpoint, interval, messages)
+
+    def _fetched(self, messages: DataFrame) -> DataFrame:
+        """A copy of a batch in the job's own session, so that the broker is read only once."""
+        path = scratch_path(self._spark)
+        messages.write.parquet(path, compression=_COMPRESSION)
+        return self._spark.read.schema(messages.schema).parquet(path)
 
     def _take(self, messages: DataFrame, batch: Batch, in_full: bool) -> None:
-        progress, arrival = self._progress(), F.unix_micros("arrived_at")
+        progress, taken_in = self._progress(), {"taken_in": F.lit(batch.number)}
         so_far = F.get(_of_topic(progress, "clocks", "array<long>"), F.col("partition_id"))
-        scanned = with_running(
-            messages.drop("payload"), _MESSAGE[:2], ["msg_offset"], before=greatest_before(arrival)
-        )
-        replay_time = F.greatest(arrival, "before", so_far).alias("replay_time")
-        times = scanned.select(*_MESSAGE, replay_time, F.lit(batch.number).alias("taken_in"))
-        timed = materialize(messages.join(times, _MESSAGE))
+        own_time = F.greatest(F.unix_micros("arrived_at"), so_far)
+        times = _replay_times(messages, own_time)
 
-        ends = timed.groupBy(_MESSAGE[:2]).agg(F.max("msg_offset") + 1, F.max("replay_time"))
+        ends = messages.groupBy(_PARTITION).agg(F.max("msg_offset") + 1, F.max(own_time))
         for topic, partition, next_offset, clock in ends.collect():
             own = progress[topic]
             added = partition + 1 - len(own["offsets"])
@@ -115,39 +179,43 @@ class TopicArchiver:
             own["offsets"][partition], own["clocks"][partition] = next_offset, clock
         for own in progress.values():
             own["due"] = _LATEST if in_full else min(own["clocks"])
-        self._release(timed, progress, batch)
+        self._release(messages.withColumns(taken_in), times.withColumns(taken_in), progress, batch)
 
     def _finish_drain(self) -> None:
         """Release all that is held, if a drain has decided so and hasn't got to the end of it."""
         if (drain := self._drains.state()) and not self._held.has_applied(Batch(*drain["batch"])):
             progress = {topic: own | {"due": _LATEST} for topic, own in self._progress().items()}
+            nothing = self._held.read().limit(0)
             with scratch_scope(self._spark):
-                self._release(self._held.read().limit(0), progress, Batch(*drain["batch"]))
+                self._release(nothing, nothing, progress, Batch(*drain["batch"]))
 
-    def _release(self, new: DataFrame, progress: dict[str, dict], batch: Batch) -> None:
-        """Archive what lies before each topic's `due` time, and hold the rest of what is `new`."""
-        replay_time, pending = F.col("replay_time"), new
+    def _release(
+        self, new: DataFrame, times: DataFrame, progress: dict[str, dict], batch: Batch
+    ) -> None:
+        """Archive what lies before each topic's `due` time, and hold the rest of what is `new`.
+
+        `times` has the replay times of the new messages.
+        """
+        replay_time, due, pending = F.col("replay_time"), F.col("due"), new
         if self._held.holds():
-            still_held = replay_time >= _of_topic(self._progress(), "due")
-            pending = new.unionByName(self._held.read().filter(still_held))
-        is_due = replay_time < _of_topic(progress, "due")
-        due, order = pending.filter(is_due), ["replay_time", *_MESSAGE[1:]]
+            held = self._held.read().filter(replay_time >= _of_topic(self._progress(), "due"))
+            pending = new.unionByName(held.select(new.columns))
+            times = times.unionByName(held.select(times.columns))
+        runs = _runs(times, replay_time < _of_topic(progress, "due"))
 
         def archive() -> None:
-            ranked = with_running(due.drop("payload"), ["topic"], order, rank=sum_before(F.lit(1)))
-            seq = _of_topic(progress, "seq") + F.col("rank") + 1
-            places = ranked.select(*_MESSAGE, seq.alias("seq"))
-            rows = due.join(places, _MESSAGE).select("seq", *_MESSAGE, "arrived_at", "payload")
-            self._archive.table.append(rows, batch)
-
-        tallies = pending.groupBy("topic", "taken_in").agg(
-            F.count_if(is_due).alias("released"), F.count_if(~is_due).alias("held")
+            seq = _of_topic(progress, "seq") + F.col("place")
+            rows = _replayed(pending, runs.filter(due)).select(seq.alias("seq"), *_CONTENT)
+            self._archive.table.append(rows, batch, _COMPRESSION)
+
+        tallies = runs.groupBy("topic", "taken_in").agg(
+            total(F.when(due, F.col("length"))).alias("released"),
+            total(F.when(~due, F.col("length"))).alias("held"),
         )
         counts, _ = concurrently(self._spark, tallies.collect, archive)
         for tally in counts:
             progress[tally.topic]["seq"] += tally.released
         # What an earlier batch holds is never rewritten, only dropped when all of it has gone.
         emptied = {row.taken_in for row in counts} - {row.taken_in for row in counts if row.held}
-        self._held.replace(
-            new.filter(~is_due), batch, {"taken_in": emptied}, progress=progress, last_batch=batch
-        )
+        rest = _replayed(new, runs.filter(~due)).select(*_CONTENT, "replay_time", "taken_in")
+        self._held.replace(rest, batch, {"taken_in": emptied}, progress=progress, last_batch=batch)
