@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import (
     START,
@@ -162,6 +163,24 @@ def test_archiving_shuffles_payloads_once_and_copies_them_once(spark, tmp_path,
     assert_rows(archive.read().select("seq", "payload"), enumerate(['"a"', '"b"', '"c"'], 1))
 
 
+def test_a_large_batch_is_archived_in_small_even_shares(spark, tmp_path):
+    number = F.col("id")
+    spark.range(4_000).select(
+        F.lit("raw").alias("topic"),
+        (number % 2).cast("int").alias("partition"),
+        F.shiftright(number, 1).alias("offset"),
+        F.timestamp_seconds(number).alias("timestamp"),
+        F.rpad(number.cast("string"), 60_000, "x").cast("binary").alias("value"),
+    ).write.parquet(f"{tmp_path}/broker")
+    archive = FolderTopics(spark, tmp_path / "archive")
+    broker = RecordFolder(spark, tmp_path / "broker")
+    TopicArchiver(broker, {"raw": 2}, "group", archive, tmp_path / "state").drain()
+    shares = archive.read().groupBy(F.input_file_name()).agg(F.sum(F.octet_length("payload")))
+    assert max(size for _, size in shares.collect()) < 48 << 20
+    expected = [(place + 1, place % 2, place // 2) for place in range(4_000)]
+    assert_rows(archive.read().select("seq", "partition_id", "msg_offset"), expected)
+
+
 def test_replay_order_holds_over_gaps_in_offsets_and_a_clock_far_ahead(spark, tmp_path):
     random, partitions, timed = Random(5), [], []
     for partition, (count, gap) in enumerate([(300, 1), (200, 700), (90, 50_000)]):

@@ -76,11 +76,18 @@ class VersionedTable:
     Partitions are named as `{column: values}`, by values that need no escaping in a path.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        compression: str | None = None,
+    ):
         self.spark = spark
         self._data = Location(spark, f"{path}/data")
         self._journal = Journal(spark, f"{path}/journal")
         self._partition_by = list(partition_by)
+        self._compression = compression
 
     def exists(self) -> bool:
         return bool(self._journal.state())
@@ -156,7 +163,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = str(uuid4())
-        rows.write.parquet(f"{self._data.path}/write={write}", partitionBy=self._partition_by)
+        path = f"{self._data.path}/write={write}"
+        rows.write.parquet(path, partitionBy=self._partition_by, compression=self._compression)
         return self._written(write)
 
     def _commit(

@@ -5,11 +5,13 @@ ordered by replay time, then partition, then offset, which follows the broker's
 keeps each partition's order. The place in that order becomes `seq`.
 
 Payloads are nearly all of a topic's bytes. So the order is cut into even chunks without them, and a
-payload is shuffled only to be written: into the archive, or among the messages held back.
+payload is shuffled only to be written: into the archive, or among the messages held back. A larger
+batch makes more chunks, so that a task can sort its own in memory.
 """
 
 from collections.abc import Mapping
 from copy import deepcopy
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidehouse.functions.aggregates import total
 from tidehouse.operators.sequences import greatest_before, with_running
+from tidehouse.operators.sizing import row_bytes, sorting_tasks
 from tidehouse.session import concurrently
 from tidehouse.sources.topics import Broker, FolderTopics
 from tidehouse.storage.journal import Batch, Journal
@@ -54,13 +57,13 @@ def _replay_times(messages: DataFrame, own_time: Column) -> DataFrame:
     return times.join(carried, block).select(*_MESSAGE, replay_time)
 
 
-def _runs(times: DataFrame, is_due: Column) -> DataFrame:
+def _runs(times: DataFrame, is_due: Column, tasks: int) -> DataFrame:
     """Cut the replay order into chunks, and describe each by the runs of offsets that it holds.
 
     Replay times never fall along a partition, so its share of a chunk is one run, divided only
-    where a batch or what is `due` ends. There are no more runs for more messages.
+    where a batch or what is `due` ends. Each of the `tasks` gets as many chunks as any other.
     """
-    chunks = int(times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = tasks * ceil(int(times.sparkSession.conf.get("spark.sql.shuffle.partitions")) / tasks)
     chunked = times.repartitionByRange(chunks, "topic", *_ORDER).withColumns(
         {"chunk": F.spark_partition_id(), "due": is_due}
     )
@@ -74,7 +77,7 @@ def _runs(times: DataFrame, is_due: Column) -> DataFrame:
     )
 
 
-def _replayed(messages: DataFrame, runs: DataFrame) -> DataFrame:
+def _replayed(messages: DataFrame, runs: DataFrame, tasks: int) -> DataFrame:
     """The messages in `runs`, with their `replay_time` and their 1-based `place` per topic."""
     earlier = Window.partitionBy("topic").orderBy("chunk")
     ahead = F.sum("length").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
@@ -86,7 +89,7 @@ def _replayed(messages: DataFrame, runs: DataFrame) -> DataFrame:
     return (
         messages.join(F.broadcast(runs), origin)
         .filter(F.col("msg_offset").between(F.col("first_offset"), F.col("last_offset")))
-        .repartition("chunk")
+        .repartitionById(tasks, "chunk")
         .withColumn("replay_time", F.greatest("first_time", reached))
         .withColumn("place", F.col("ahead") + F.row_number().over(in_chunk))
     )
@@ -111,7 +114,7 @@ class TopicArchiver:
         self._spark = archive.table.spark
         self._broker, self._topics, self._group = broker, topics, group
         self._archive, self._checkpoint, self._options = archive, checkpoint, options or {}
-        self._held = VersionedTable(self._spark, f"{checkpoint}/held", ["taken_in"])
+        self._held = VersionedTable(self._spark, f"{checkpoint}/held", ["taken_in"], _COMPRESSION)
         self._drains = Journal(self._spark, f"{checkpoint}/drains")
 
     def drain(self, limit: int | None = None) -> None:
@@ -201,11 +204,12 @@ class TopicArchiver:
             held = self._held.read().filter(replay_time >= _of_topic(self._progress(), "due"))
             pending = new.unionByName(held.select(new.columns))
             times = times.unionByName(held.select(times.columns))
-        runs = _runs(times, replay_time < _of_topic(progress, "due"))
+        tasks = sorting_tasks(pending, row_bytes("payload"))
+        runs = _runs(times, replay_time < _of_topic(progress, "due"), tasks)
 
         def archive() -> None:
             seq = _of_topic(progress, "seq") + F.col("place")
-            rows = _replayed(pending, runs.filter(due)).select(seq.alias("seq"), *_CONTENT)
+            rows = _replayed(pending, runs.filter(due), tasks).select(seq.alias("seq"), *_CONTENT)
             self._archive.table.append(rows, batch, _COMPRESSION)
 
         tallies = runs.groupBy("topic", "taken_in").agg(
@@ -217,5 +221,5 @@ class TopicArchiver:
             progress[tally.topic]["seq"] += tally.released
         # What an earlier batch holds is never rewritten, only dropped when all of it has gone.
         emptied = {row.taken_in for row in counts} - {row.taken_in for row in counts if row.held}
-        rest = _replayed(new, runs.filter(~due)).select(*_CONTENT, "replay_time", "taken_in")
+        rest = _replayed(new, runs.filter(~due), tasks).select(*_CONTENT, "replay_time", "taken_in")
         self._held.replace(rest, batch, {"taken_in": emptied}, progress=progress, last_batch=batch)
