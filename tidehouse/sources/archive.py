@@ -37,6 +37,7 @@ STORED_DIMENSIONS = ("dim_user", "dim_sku", "dim_category", "dim_area")
 
 _SMALL_TOPIC_BYTES = 32 << 20
 _MIN_TASK_BYTES = 256 << 10
+_TASKS_PER_CORE = 3
 
 
 def _spread(rows: DataFrame, path: str) -> DataFrame:
@@ -48,6 +49,15 @@ def _spread(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(tasks, "seq") if tasks > 1 and size < _SMALL_TOPIC_BYTES else rows
 
 
+def spread_evenly(messages: DataFrame) -> DataFrame:
+    """Share out a topic of any size, ahead of work that costs far more than a shuffle.
+
+    A scan can't divide a Parquet row group, so a topic in a few large ones would idle most cores.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(_TASKS_PER_CORE * cores, "seq")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the archive. Feeds have fixed schemas; a dimension's is that of its files."""
     path = f"{data_dir}/{name}.parquet"
