@@ -44,6 +44,23 @@ def test_cells_are_written_only_into_the_replica(spark, tmp_path, monkeypatch):
     assert_rows(replica.cells(), replayed(rows))
 
 
+def test_a_change_is_shuffled_as_one_row_however_many_cells_it_has(spark, tmp_path, monkeypatch):
+    cells = {f"field_{number}": str(number) for number in range(20)}
+    rows = [(seq, "cart", str(seq), "insert", 1, cells) for seq in range(50)]
+    rows += [(50, "cart", "0", "delete", 2, None), (51, "cart", "1", "insert", 2, {})]
+    gathered, changed_cells = [], Replica._changed_cells
+
+    def counted(replica, versions):
+        gathered.append(versions.count())
+        return changed_cells(replica, versions)
+
+    monkeypatch.setattr(Replica, "_changed_cells", counted)
+    replica = Replica(spark, tmp_path)
+    replica.apply(changes(spark, rows), Batch("job", 0))
+    assert gathered == [len(rows)]
+    assert_rows(replica.cells(), replayed(rows[2:50]))
+
+
 def test_late_changes_settle_alike_in_busy_and_quiet_rows(spark, tmp_path):
     random, rows = Random(3), []
     for seq in range(18_000):

@@ -15,6 +15,7 @@ from tidehouse.storage.journal import Batch, Journal
 from tidehouse.storage.scratch import (
     Generations,
     materialize,
+    materialize_parts,
     materialize_result,
     scratch_scope,
     shared_folder,
@@ -93,6 +94,19 @@ def test_only_results_outlast_their_computations(spark):
     assert not any(map(exists, files))
 
 
+def test_rows_are_divided_into_parts_without_being_sorted(spark):
+    rows = spark.range(100).withColumn("part", F.when(F.col("id") % 2 == 0, "a").otherwise("b"))
+    settings = spark.conf.getAll
+    parts = materialize_parts(spark, rows, "part", ["a", "b"])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription()
+    assert ") WriteFiles" in plan and ") Sort" not in plan
+    assert spark.conf.getAll == settings
+    assert_rows(parts["a"], zip(range(0, 100, 2)))
+    assert_rows(parts["b"], zip(range(1, 100, 2)))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)

@@ -18,9 +18,9 @@ _ROW_BYTES = 100
 _DIRECT_SHUFFLE_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
 
 
-def row_bytes(text: str | Column) -> Column:
-    """About how much memory it takes to sort a row that carries `text`."""
-    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + _ROW_BYTES
+def row_bytes(text: str | Column, pieces: int | Column = 1) -> Column:
+    """About how much memory it takes to sort a row that carries `text`, whole or in `pieces`."""
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + pieces * _ROW_BYTES
 
 
 def sorting_tasks(rows: DataFrame, size: Column) -> int:

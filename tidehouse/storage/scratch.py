@@ -15,6 +15,7 @@ from tidehouse.storage.files import Location, ScratchFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 _scoped_folder: ContextVar[ScratchFolder | None] = ContextVar("scoped_folder", default=None)
 
@@ -99,7 +100,9 @@ def materialize_parts(
 ) -> dict[str, DataFrame]:
     """Compute `rows` once into one scratch table for each of the `names` in their `column`."""
     root = Location(spark, scratch_path(spark))
-    rows.write.parquet(root.path, partitionBy=column)
+    # Unless a task may keep more files open than it needs, it first sorts all its rows by name.
+    with configured(rows.sparkSession, {_OPEN_FILES_SETTING: str(len(names) + 1)}):
+        rows.write.parquet(root.path, partitionBy=column)
     schema = rows.drop(column).schema
 
     def part(folder: Location) -> DataFrame:

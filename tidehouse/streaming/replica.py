@@ -9,6 +9,7 @@ from tidehouse.operators.changes import ROW_KEY, parse_changes
 from tidehouse.operators.envelopes import to_changes
 from tidehouse.operators.joins import split_join, stack
 from tidehouse.operators.rejects import accepted, raw_if_rejected, rejected
+from tidehouse.operators.sizing import row_bytes, sorting_tasks
 from tidehouse.session import concurrently
 from tidehouse.sources.topics import Topics
 from tidehouse.storage.journal import Batch
@@ -22,6 +23,20 @@ CHANGE_TOPIC = "ods_db_changes"
 BUSY_ROW_CHANGES = 4_096
 
 
+def _cell_by_cell(changes: DataFrame, *others: Column) -> DataFrame:
+    """A row for each cell that a change writes, and one with a null field if it resets the row."""
+    operation, nothing = F.col("operation"), F.lit(None).cast("string")
+    written = F.when(operation != "delete", F.map_entries("cells"))
+    reset = F.when(operation != "update", _entry(nothing, nothing))
+    entries = F.concat(*(F.coalesce(some, F.array()) for some in (written, reset, *others)))
+    kept = changes.drop("operation", "cells", "field", "content").columns
+    return changes.select(*kept, F.inline(entries).alias("field", "content"))
+
+
+def _entry(field: Column, content: Column) -> Column:
+    return F.array(F.struct(field.alias("key"), content.alias("value")))
+
+
 class Replica(KeyedTable):
     """The cells of every source row, each with the commit that set it last.
 
@@ -43,21 +58,17 @@ class Replica(KeyedTable):
 
     def apply(self, changes: DataFrame, batch: Batch) -> None:
         """Take in changes that have an `operation`, a commit time `ts` and their row as `cells`."""
-        operation = F.col("operation")
-        changes = changes.withColumn("commit", F.struct("ts", "seq"))
-        written = changes.filter(operation != "delete").select(
-            *ROW_KEY, F.explode("cells").alias("field", "content"), "commit"
+        changes = changes.dropna(subset="operation").select(
+            *ROW_KEY, F.struct("ts", "seq").alias("commit"), "operation", "cells"
         )
-        resets = changes.filter(operation != "update").select(*ROW_KEY, "commit")
-        self.create(written.schema)
-        new = stack(written, resets)
+        self.create(_cell_by_cell(changes).select(*self.keys, "content", "commit").schema)
         busy = materialize(
             changes.groupBy(*ROW_KEY).count().filter(F.col("count") > BUSY_ROW_CHANGES)
         )
         versions = stack(
             self.matching(changes, ROW_KEY).withColumn("stored", F.struct("content", "commit")),
-            split_join(new, busy, ROW_KEY, "left_anti"),
-            self._latest(split_join(new, busy, ROW_KEY, "left_semi")),
+            split_join(changes, busy, ROW_KEY, "left_anti"),
+            self._latest(_cell_by_cell(split_join(changes, busy, ROW_KEY, "left_semi"))),
         )
         self.upsert(self._changed_cells(versions), batch)
 
@@ -70,9 +81,14 @@ class Replica(KeyedTable):
         """The cells that differ from what is `stored`, marked `REMOVED` if a reset has ended them.
 
         One shuffle by row serves every step. It also keeps a row's cells side by side, where their
-        common key and commit take little room.
+        common key and commit take little room. `versions` are single cells or whole changes, which
+        are taken apart only after the shuffle.
         """
-        latest = self._latest(versions.repartition(*ROW_KEY), F.max("stored").alias("stored"))
+        texts = F.array_join(F.map_values("cells"), "")
+        size = F.nvl2("cells", row_bytes(texts, F.size("cells") + 1), row_bytes("content"))
+        gathered = versions.repartition(sorting_tasks(versions, size), *ROW_KEY)
+        single = F.when(F.isnull("operation"), _entry(F.col("field"), F.col("content")))
+        latest = self._latest(_cell_by_cell(gathered, single), F.max("stored").alias("stored"))
         commit, stored = F.col("commit"), F.col("stored")
         reset = F.max(F.when(F.isnull("field"), commit)).over(Window.partitionBy(*ROW_KEY))
         is_new = ~stored.eqNullSafe(F.struct("content", "commit"))
