@@ -71,6 +71,35 @@ def test_prefixes_are_shuffled_once_and_no_row_carries_the_rarity_table(spark):
         assert "ReusedExchange" in final_plan(screened)
 
 
+def test_words_are_hashed_and_shuffled_once_and_never_stored(spark, tmp_path):
+    path = str(tmp_path / "documents")
+    documents(spark, enumerate(["a b\nc d", "a b\ne"])).write.parquet(path)
+    docs = spark.read.parquet(path)
+    signed = line_dedup._distinct_lines(docs, 80, 16)
+    assert set(signed.inputFiles()) == set(docs.inputFiles())
+    assert "ReusedExchange" in final_plan(signed)
+
+
+def test_lines_of_unlike_length_do_not_meet_on_a_frequent_word(spark):
+    lines = [" ".join(map(str, range(n, n + size))) for size in (4, 40) for n in range(40)] * 64
+    hashed = documents(spark, enumerate(lines)).select(token_hashes(F.col("text")).alias("hashes"))
+    signed = signatures(hashed, 1 << 12, 80).withColumn("id", F.monotonically_increasing_id())
+    sizes = postings(materialize(signed)).groupBy("token").agg(F.count_distinct("size").alias("n"))
+    assert_rows(sizes.select("n").distinct(), [(1,)])
+
+
+@pytest.mark.parametrize("percent", [80, 35])
+def test_lines_that_just_match_across_classes_of_size_equal_brute_force(spark, percent):
+    texts = []
+    for size in range(1, 130):
+        words = [f"w{size}_{n}" for n in range(size)]
+        fewest = -(-size * percent // 100)
+        pair = [" ".join(words), " ".join(words[:fewest])]
+        texts += pair if size % 2 else reversed(pair)
+    found = dedup_lines(documents(spark, enumerate(texts)), percent, rarity_buckets=4)
+    assert_rows(found.select("doc_id", "text", "n_removed_lines"), expected_rows(texts, percent))
+
+
 def test_words_with_the_same_hash_are_told_apart(spark):
     vocabulary = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("word"))
     hashed = vocabulary.select("word", token_hashes(F.col("word")).alias("hashes"))

@@ -34,11 +34,26 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(_replaced(text, WHITE_SPACE[1:], " "), " "), "")
 
 
-def word_set(line: Column) -> Column:
-    """The distinct words of one line. Looking for a character is cheaper than replacing it."""
+def _split_line(line: Column, body: Callable[[Column], Column] = lambda parts: parts) -> Column:
+    """Hand `body` the words of a line, with empty strings among them.
+
+    Looking for a character is cheaper than replacing it, and stays in generated code even if `body`
+    has a lambda.
+    """
     has_rare_space = reduce(or_, map(line.contains, _RARE_SPACE))
-    spaced = F.when(has_rare_space, _replaced(line, _RARE_SPACE, " ")).otherwise(line)
-    return F.array_except(F.split(spaced, " "), F.array(F.lit("")))
+    spaced = _replaced(line, _RARE_SPACE, " ")
+    return F.when(has_rare_space, body(F.split(spaced, " "))).otherwise(body(F.split(line, " ")))
+
+
+def map_word_set(line: Column, each: Callable[[Column], Column]) -> Column:
+    """One value for `each` distinct word of one line."""
+    empty = F.array(F.lit(""))
+    return _split_line(line, lambda parts: F.transform(F.array_except(parts, empty), each))
+
+
+def words_missing_from(other: Column, line: Column) -> Column:
+    """The distinct words of one `line` that the `other` lacks."""
+    return F.array_remove(F.array_except(_split_line(line), _split_line(other)), "")
 
 
 def without_white_space(text: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidehouse.llm.expressions import has_word, identity, let
 from tidehouse.llm.line_signatures import (
     RARITY_BUCKETS,
+    SIMILARITY_PERCENT,
     are_similar,
     is_rarer_than,
     may_match,
@@ -24,9 +25,7 @@ from tidehouse.llm.line_signatures import (
 )
 from tidehouse.operators.joins import split_join, stack, tiled_join
 from tidehouse.session import configured
-from tidehouse.storage.scratch import Generations, materialize, materialize_result
-
-SIMILARITY_PERCENT = 80
+from tidehouse.storage.scratch import materialize, materialize_result
 
 _FINGERPRINT = ["hash", "second_hash"]
 _SCREENED_BELOW = 1 << 16
@@ -52,17 +51,12 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _distinct_lines(docs: DataFrame, percent: int, buckets: int) -> DataFrame:
-    """Each different line once: an `id`, its first `place`, its `copies` and its signature."""
+    """Each different line once: an `id`, its fingerprint, its `copies` and its signature."""
     hashed = _lines(docs).withColumn("hashes", token_hashes(F.col("line")))
-    merged = hashed.groupBy(_FINGERPRINT).agg(
-        F.min("place").alias("place"),
-        F.count("*").alias("copies"),
-        F.first("hashes").alias("hashes"),
-    )
-    stored = Generations(docs.sparkSession)
-    with configured(docs.sparkSession, _PLAIN_PARQUET):
-        signed = signatures(stored.advance(merged), buckets, percent)
-        return stored.advance(signed.withColumn("id", F.monotonically_increasing_id()))
+    merged = hashed.groupBy(*_FINGERPRINT, "hashes").agg(F.count("*").alias("copies"))
+    # Always true. With no column to prune, counting and signing read one and the same shuffle.
+    whole = merged.filter(F.col("copies") > 0)
+    return signatures(whole, buckets, percent).withColumn("id", F.monotonically_increasing_id())
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
@@ -72,36 +66,64 @@ def _as_other(rows: DataFrame) -> DataFrame:
 def _screened(prefixes: DataFrame, percent: int) -> DataFrame:
     """The postings on whose token a line may meet a similar one.
 
-    A semi-join reads all lines of a token in one task, so frequent tokens pass unscreened.
+    A semi-join reads all lines of a token in one task, so frequent tokens pass unscreened: their
+    postings are scattered, and each passes by meeting itself.
     """
-    is_rare = is_rarer_than(F.col("token"), _SCREENED_BELOW)
-    own, other = (prefixes.filter(is_rare).alias(name) for name in ("own", "other"))
-    meet = (F.col("own.token") == F.col("other.token")) & (F.col("own.id") != F.col("other.id"))
-    # With equal columns and a symmetric condition, both sides read one and the same shuffle.
-    screened = own.join(other, may_match(percent, "own.", "other.") & meet, "left_semi")
-    return stack(screened, prefixes.filter(~is_rare))
+
+    def is_rare(side: str) -> Column:
+        return is_rarer_than(F.col(f"{side}.token"), _SCREENED_BELOW)
+
+    def venue(side: str) -> Column:
+        token = F.col(f"{side}.token")
+        return F.when(is_rare(side), token).otherwise(F.xxhash64(token, f"{side}.id"))
+
+    is_near = may_match(percent, "own.", "other.") & (F.col("own.id") != F.col("other.id"))
+    passes = (venue("own") == venue("other")) & (is_near | ~is_rare("own"))
+    # With equal columns and keys, both sides read one and the same shuffle.
+    return prefixes.alias("own").join(prefixes.alias("other"), passes, "left_semi")
 
 
 def _earliest_of_crowds(suspects: DataFrame) -> DataFrame:
     """A few of the earliest lines of each token that many suspects share."""
-    lane = F.pmod(F.xxhash64("id"), F.lit(_LANES))
-    lanes = suspects.groupBy("token", lane).agg(
-        F.min_by(F.struct("*"), "place").alias("earliest"), F.count("*").alias("lines")
-    )
-    return lanes.filter(F.col("lines") >= _CROWD).select("earliest.*")
+    lane = F.pmod(F.xxhash64("rank"), F.lit(_LANES))
+    # Numbers are aggregated by hash, whereas a struct of them would need a sort.
+    earliest = (F.min_by(name, "rank").alias(name) for name in suspects.drop("token").columns)
+    lanes = suspects.groupBy("token", lane).agg(*earliest, F.count("*").alias("lines"))
+    return lanes.filter(F.col("lines") >= _CROWD).select(suspects.columns)
 
 
 def _matched(meetings: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The `id` of each line that is similar to an earlier one that it meets."""
+    """The `rank` of each line that is similar to an earlier one that it meets."""
     pairs = (
-        meetings.filter(may_match(percent) & (F.col("other_place") < F.col("place")))
-        .select("id", "size", "other_id", "other_size")
+        meetings.filter(may_match(percent) & (F.col("other_rank") < F.col("rank")))
+        .select("rank", "size", "other_rank", "other_size")
         .distinct()
     )
-    one_side = split_join(pairs, texts, ["id"], "inner")
-    both_sides = split_join(one_side, _as_other(texts), ["other_id"], "inner")
+    one_side = split_join(pairs, texts, ["rank"], "inner")
+    both_sides = split_join(one_side, _as_other(texts), ["other_rank"], "inner")
     similar = both_sides.filter(are_similar(percent))
-    return materialize(similar.select("id").distinct())
+    return materialize(similar.select("rank").distinct())
+
+
+def _firsts(occurrences: DataFrame) -> DataFrame:
+    """Each `id` once, with its `line`, its `first_place` and a `rank` in the order of those."""
+    firsts = occurrences.groupBy("id").agg(
+        F.min("place").alias("first_place"), F.first("line").alias("line")
+    )
+    return firsts.sort("first_place").withColumn("rank", F.monotonically_increasing_id())
+
+
+def _variants(firsts: DataFrame, screened: DataFrame, percent: int) -> DataFrame:
+    """The `rank` of each suspect that is confirmed to be similar to an earlier one."""
+    suspected = firsts.filter(F.col("line").isNotNull())
+    suspects = materialize(screened.join(suspected.select("id", "rank"), "id").drop("id"))
+    texts = suspected.select("rank", "line")
+
+    tried = split_join(suspects, _as_other(_earliest_of_crowds(suspects)), ["token"], "inner")
+    settled = _matched(tried, texts, percent)
+    still_open = suspects.join(settled, "rank", "left_anti")
+    rest = _matched(tiled_join(still_open, _as_other(suspects), ["token"]), texts, percent)
+    return stack(settled, rest)
 
 
 def _repeats(docs: DataFrame, distinct: DataFrame, screened: DataFrame, percent: int) -> DataFrame:
@@ -110,35 +132,25 @@ def _repeats(docs: DataFrame, distinct: DataFrame, screened: DataFrame, percent:
     noted = materialize(
         distinct.join(suspected, "id", "left")
         .filter(F.col("suspect") | (F.col("copies") > 1))
-        .select(*_FINGERPRINT, "id", "suspect", F.col("place").alias("first_place"))
+        .select(*_FINGERPRINT, "id", "suspect")
     )
-    places = noted.filter("suspect").select("id", F.col("first_place").alias("place"))
-    suspects = materialize(screened.join(places, "id"))
-    is_copy = F.col("place") != F.col("first_place")
+    found = split_join(_lines(docs), noted, _FINGERPRINT, "inner")
     occurrences = materialize(
-        split_join(_lines(docs), noted, _FINGERPRINT, "inner")
-        .filter(is_copy | F.col("suspect"))
-        .withColumns({"is_copy": is_copy, "line": F.when(~is_copy, F.col("line"))})
-        .select("id", "place", "is_copy", "line")
+        found.select("id", "place", F.when(F.col("suspect"), F.col("line")).alias("line"))
     )
-    originals = occurrences.filter(~F.col("is_copy"))
-    texts = materialize(originals.select("id", "line").distinct())
-
-    tried = split_join(suspects, _as_other(_earliest_of_crowds(suspects)), ["token"], "inner")
-    settled = _matched(tried, texts, percent)
-    still_open = suspects.join(settled, "id", "left_anti")
-    rest = _matched(tiled_join(still_open, _as_other(suspects), ["token"]), texts, percent)
-
-    variants = split_join(originals, stack(settled, rest), ["id"], "left_semi")
-    return stack(occurrences.filter("is_copy"), variants).select("place.*")
+    firsts = materialize(_firsts(occurrences))
+    staying = firsts.join(_variants(firsts, screened, percent), "rank", "left_anti")
+    judged = split_join(occurrences, staying.select("id", "first_place"), ["id"])
+    return judged.filter(~F.col("place").eqNullSafe(F.col("first_place"))).select("place.*")
 
 
 def _later_matches(docs: DataFrame, percent: int, buckets: int) -> DataFrame:
     """The `numbers` of the lines to remove from each document, by its `identity`."""
-    distinct = _distinct_lines(docs, percent, buckets)
-    screened = materialize(_screened(postings(distinct), percent))
-    with configured(docs.sparkSession, _LOOK_UP_BY_HASH):
-        removed = _repeats(docs, distinct, screened, percent)
+    with configured(docs.sparkSession, _PLAIN_PARQUET):
+        distinct = materialize(_distinct_lines(docs, percent, buckets))
+        screened = materialize(_screened(postings(distinct, percent), percent))
+        with configured(docs.sparkSession, _LOOK_UP_BY_HASH):
+            removed = _repeats(docs, distinct, screened, percent)
     return removed.groupBy("identity").agg(F.collect_set("number").alias("numbers"))
 
 

@@ -8,19 +8,23 @@ Near Duplicate Detection" (2008), and the parity filter is that of Sandes et al.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidehouse.llm.expressions import word_set
-from tidehouse.session import configured
-from tidehouse.storage.scratch import materialize
+from tidehouse.llm.expressions import let, map_word_set, words_missing_from
 
+SIMILARITY_PERCENT = 80
 RARITY_BUCKETS = 1 << 20
 
 _LEVELS_PER_DOUBLING = 3
+_SIZE_CLASSES_PER_DOUBLING = 3
+_TOP_LEVEL = 127
 _LEVEL_SHIFT = 32
 _HALF_RANGE = 1 << 31
 # A quarter of a line's tokens get a parity word of their own once it has more than so many.
 _QUARTER_FROM = {1: 64, 2: 144, 3: 224}
-# By default Spark's generated map holds 65,536 keys, and the others go to a slower one.
-_LARGE_COUNTING_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
+# Any task meets a large share of the buckets, so counts are sent in few rows and by few tasks.
+_BUCKETS_PER_ROW = 16
+_PARTITIONS_PER_COUNT = 4
+# Comparing the few lines of a rarer token is cheaper than dividing them by size.
+_DIVIDED_FROM = 64
 
 PARITIES = ["parity", *(f"parity_{quarter}" for quarter in _QUARTER_FROM)]
 
@@ -30,7 +34,7 @@ def token_hashes(line: Column) -> Column:
 
     Words whose hashes collide still count separately, so that can add candidates but not lose any.
     """
-    return F.transform(word_set(line), lambda word: F.hash(word))
+    return map_word_set(line, lambda word: F.hash(word))
 
 
 def rarity_table(lines: DataFrame, buckets: int = RARITY_BUCKETS) -> Column:
@@ -39,17 +43,27 @@ def rarity_table(lines: DataFrame, buckets: int = RARITY_BUCKETS) -> Column:
     It has `buckets` entries, a power of two, whatever the vocabulary. Tokens that share a bucket
     seem more frequent than they are. That costs only speed, as any one order of tokens is exact.
     """
-    found = lines.select(F.explode("hashes").alias("hash"))
-    met = found.select(F.col("hash").bitwiseAND(buckets - 1).cast("long").alias("bucket"))
-    # Counting before the union keeps every token inside one generated loop.
-    once_each = lines.sparkSession.range(buckets).select("id", F.lit(1))
-    padded = met.groupBy("bucket").count().union(once_each)
-    counts = padded.groupBy("bucket").agg(F.sum("count").alias("count"))
-    level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(127))
-    entries = F.sort_array(F.collect_list(F.col("bucket") * 128 + level))
-    levels = F.transform(entries, lambda both: F.shiftleft(both % 128, _LEVEL_SHIFT) + _HALF_RANGE)
-    with configured(lines.sparkSession, _LARGE_COUNTING_MAP):
-        return materialize(counts.agg(levels.alias("levels"))).scalar()
+
+    def level(count: Column) -> Column:
+        return F.least(_LEVELS_PER_DOUBLING * F.log2(count + 1), F.lit(_TOP_LEVEL)).cast("byte")
+
+    spark, width = lines.sparkSession, min(buckets, _BUCKETS_PER_ROW)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(spark.sparkContext.defaultParallelism, partitions // _PARTITIONS_PER_COUNT)
+    bucket = F.col("hash").bitwiseAND(buckets - 1)
+    # A plain explode implies a filter, for which Spark would compute the hashes anew.
+    found = lines.coalesce(tasks).select(F.explode_outer("hashes").alias("hash"))
+    met = found.select(
+        F.shiftright(bucket, width.bit_length() - 1).cast("long").alias("row"),
+        bucket.bitwiseAND(width - 1).alias("column"),
+    )
+    counters = (F.count(F.when(F.col("column") == column, 1)) for column in range(width))
+    counted = met.groupBy("row").agg(F.array(*counters).alias("counts"))
+    every_row = spark.range(buckets // width).toDF("row")
+    counts = F.coalesce("counts", F.array_repeat(F.lit(0), width)).alias("counts")
+    in_order = F.sort_array(F.collect_list(F.struct("row", counts)))
+    table = F.transform(F.flatten(in_order["counts"]), level)
+    return every_row.join(counted, "row", "left").agg(table.alias("table")).scalar()
 
 
 def is_rarer_than(token_key: Column, count: int) -> Column:
@@ -73,8 +87,14 @@ def signatures(lines: DataFrame, buckets: int, percent: int) -> DataFrame:
     smallest keys that two lines with a similarity of `percent` must share one.
     """
 
-    def key(hashed: Column) -> Column:
-        return F.coalesce(F.col("levels")[hashed.bitwiseAND(buckets - 1)] + hashed, F.lit(0))
+    def keys_by(levels: Column) -> Column:
+        step = 1 << _LEVEL_SHIFT
+        bases = F.sequence(F.lit(_HALF_RANGE), F.lit(_TOP_LEVEL * step + _HALF_RANGE), F.lit(step))
+
+        def key(hashed: Column) -> Column:
+            return F.coalesce(bases[levels[hashed.bitwiseAND(buckets - 1)]] + hashed, F.lit(0))
+
+        return F.transform(hashes, key)
 
     def of_quarter(quarter: int) -> Column:
         own = F.filter(hashes, lambda hashed: hashed.bitwiseAND(3 << 6) == quarter << 6)
@@ -91,20 +111,41 @@ def signatures(lines: DataFrame, buckets: int, percent: int) -> DataFrame:
     others = lines.drop("hashes").columns
     # Outside of any lambda, and with no null possible, the keys get Spark's primitive sort.
     keyed = lines.withColumn("levels", rarity_table(lines, buckets)).select(
-        *others, hashes, F.sort_array(F.transform(hashes, key)).alias("keys")
+        *others, hashes, F.sort_array(let(F.col("levels"), keys_by)).alias("keys")
     )
     return keyed.select(*others, *signature)
 
 
-def postings(signed: DataFrame) -> DataFrame:
-    """One row per line and `token` of its prefix, with its `id`, `size`, `rest` and `PARITIES`.
+def _size_classes(percent: int) -> Column:
+    """The classes of size that the longer line of a similar pair can have, given one's posting.
 
-    A parity word that a line is too short for is 0, which spares each comparison a test for null.
+    That is the line's own size, or a greater one for which its `rest` still is overlap enough.
+    """
+
+    def size_class(tokens: Column) -> Column:
+        return F.floor(_SIZE_CLASSES_PER_DOUBLING * F.log2(tokens))
+
+    size = F.col("size")
+    longest = F.floor(F.col("rest").cast("long") * (100 + percent) / percent) - size
+    return F.sequence(size_class(size), size_class(F.greatest(size, longest)))
+
+
+def postings(signed: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """The rows on which lines meet: a `token` of a prefix, `id`, `size`, `rest` and `PARITIES`.
+
+    All but the rarest tokens are varied by class of size, so that lines too different in length
+    never meet. `percent` must be that of the signatures. A parity word that a line is too short for
+    is 0, which spares each comparison a test for null.
     """
     filled = [F.coalesce(name, F.lit(0)).alias(name) for name in ("id", "size", *PARITIES)]
-    placed = signed.select(*filled, F.posexplode("prefix").alias("at", "token"))
-    rest = (F.col("size") - F.col("at")).alias("rest")
-    return placed.select("token", "id", "size", rest, *PARITIES)
+    placed = signed.select(*filled, F.posexplode("prefix").alias("at", "key"))
+    is_undivided = is_rarer_than(F.col("key"), _DIVIDED_FROM)
+    classes = F.when(is_undivided, F.array(F.lit(0))).otherwise(_size_classes(percent))
+    divided = placed.withColumn("rest", F.col("size") - F.col("at")).select(
+        "*", F.explode(classes).alias("size_class")
+    )
+    token = F.col("key").bitwiseXOR(F.col("size_class")).alias("token")
+    return divided.select(token, "id", "size", "rest", *PARITIES)
 
 
 def may_match(percent: int, own: str = "", other: str = "other_") -> Column:
@@ -139,6 +180,6 @@ def may_match(percent: int, own: str = "", other: str = "other_") -> Column:
 
 def are_similar(percent: int) -> Column:
     """Whether the Jaccard similarity of the words of `line` and `other_line` reaches `percent`."""
-    shared = F.size(F.array_intersect(word_set(F.col("line")), word_set(F.col("other_line"))))
-    sizes = F.col("size").cast("long") + F.col("other_size")
-    return (100 + percent) * shared.cast("long") >= percent * sizes
+    size = F.col("size").cast("long")
+    shared = size - F.size(words_missing_from(F.col("other_line"), F.col("line")))
+    return (100 + percent) * shared >= percent * (size + F.col("other_size"))
